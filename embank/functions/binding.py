@@ -1,12 +1,20 @@
 """Ways to use a costly expression several times while evaluating it once."""
 
+import functools
 import json
 from collections.abc import Callable, Iterable
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[[], Column]) -> Callable[[], Column]:
+    """Reuse a fixed expression for as long as Spark runs. Building a large one takes thousands of calls to the JVM."""
+    for_context = functools.lru_cache(maxsize=1)(lambda _: build())
+    return functools.wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and pass it to ``body``."""
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))

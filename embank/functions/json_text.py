@@ -14,6 +14,7 @@ from embank.functions.text import JSON_NUMBER, matches
 
 _OBJECT = "map<string,string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_MARK = "$"
 _SEAL = secrets.token_hex(8)
 
@@ -35,10 +36,10 @@ def _parse_whole(text: Column, data_type: str) -> Column:
 
 def _mark_strings(text: Column) -> Column:
     """Valid JSON with a mark at the start of every string, which tells ``"1"`` from ``1`` once both are text."""
-    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', rf'"\{_STRING_MARK}$1"')
+    return F.regexp_replace(text, f'"({_STRING_CONTENT})"', rf'"\{_STRING_MARK}$1"')
 
 
-def _last_member(members: Column, key: str) -> Column:
+def _last_member(members: Column, key: Column | str) -> Column:
     return F.try_element_at(F.map_values(F.map_filter(members, lambda name, _: name == key)), F.lit(-1))
 
 
@@ -63,6 +64,17 @@ def string_member(text: Column, members: Column, key: str) -> Column:
     return let(_last_member(members, key), if_string)
 
 
+def member_as_written(text: Column, key: Column, value: Column) -> Column:
+    """The ``value`` that :func:`object_members` found under ``key``, with a number in the form that ``text`` gives it.
+
+    Spark turns very large and very small numbers into scientific notation. Only those are looked up again, in a copy of
+    the text whose numbers are quoted.
+    """
+    quoted = F.regexp_replace(text, f'"({_STRING_CONTENT})"|({JSON_NUMBER})', '"$1$2"')
+    is_rewritten = (value.contains("E") & matches(value, JSON_NUMBER)) | value.endswith('Infinity"')
+    return F.when(is_rewritten, _last_member(F.from_json(quoted, _OBJECT), key)).otherwise(value)
+
+
 def opens_array(text: Column) -> Column:
     """Whether the text starts like a JSON array. A cheap test that saves parsing ordinary values."""
     return text.rlike(r"\A\s*\[")
@@ -100,7 +112,7 @@ def is_nested(text: Column) -> Column:
 
 
 def same_value(a: Column, b: Column) -> Column:
-    """Whether two cell texts are both null, equal, or the same JSON apart from spacing, key order and trailing zeros."""
+    """Whether two texts are both null, equal, or the same JSON apart from spacing, key order and trailing zeros."""
 
     def canonical(text: Column) -> Column:
         is_json = matches(text, rf"(?s)[\[{{].*|{JSON_NUMBER}") & _parse_whole(text, "string").isNotNull()

@@ -44,11 +44,13 @@ def _is_written_as(text: Column, geometry_type: str) -> Column:
 
 
 def _vertices_in(text: Column) -> Column:
+    """The vertices in a piece of text whose syntax has been checked."""
+
     def pair_up(numbers: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(numbers) - 2, F.lit(2))
         return F.transform(starts, lambda at: F.struct(numbers[at].alias("x"), numbers[at + 1].alias("y")))
 
-    return let(F.regexp_extract_all(text, F.lit(_NUMBER), 0).cast("array<double>"), pair_up)
+    return let(F.regexp_extract_all(text, F.lit("[-+.0-9][-+.0-9eE]*"), 0).cast("array<double>"), pair_up)
 
 
 def _is_finite_vertex(vertex: Column) -> Column:
@@ -116,4 +118,4 @@ def ewkt_to_geojson(ewkt: Column) -> Column:
     body = F.substring(ewkt, F.instr(ewkt, "("), F.length(ewkt))
     positions = F.when(geometry_type == POINT, body).otherwise(F.regexp_replace(body, "[^(),]+", "($0)"))
     name = constant(_GEOJSON_TYPES, "map<string,string>")[geometry_type]
-    return F.concat(F.lit('{"type":"'), name, F.lit('","coordinates":'), F.translate(positions, "( )", "[,]"), F.lit("}"))
+    return F.format_string('{"type":"%s","coordinates":%s}', name, F.translate(positions, "( )", "[,]"))

@@ -30,7 +30,7 @@ def _terms() -> Column:
 
 
 def examples(defects: DataFrame, codes: DataFrame, test_from: datetime.date) -> DataFrame:
-    """Each defect's ``terms``, its ``true_code`` if it has a usable one, and its ``split``: train, test or unlabelled."""
+    """Each defect's ``terms``, its ``true_code`` if that is usable, and its ``split``: train, test or unlabelled."""
     usable = codes.where(F.col("code") != UNDEFINED_CODE).select("tableref", "code", F.col("code").alias("label"))
     labelled = with_label(defects, "true_code", F.col("typedesordreid"), F.lit(DEFECT_TYPE_LOOKUP), usable)
     is_recent = as_date(F.col("date_debut")) >= F.lit(test_from)
@@ -45,7 +45,8 @@ def suggest(rows: DataFrame) -> DataFrame:
     kept = [*RECORD_KEY, "split", "true_code"]
     if training.isEmpty():
         nothing = F.lit(None)
-        return others.select(*kept, nothing.cast("string").alias("suggested_code"), nothing.cast("double").alias("confidence"))
+        blanks = {"suggested_code": nothing.cast("string"), "confidence": nothing.cast("double")}
+        return others.select(*kept).withColumns(blanks)
     indexer = StringIndexer(inputCol="true_code", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS)
     model = Pipeline(stages=[hashing, NaiveBayes(smoothing=_SMOOTHING)]).fit(indexer.transform(training))
@@ -55,7 +56,7 @@ def suggest(rows: DataFrame) -> DataFrame:
 
 
 def evaluate(rows: DataFrame, suggestions: DataFrame) -> dict[str, float | None]:
-    """The test ``accuracy`` of the suggestions, beside the ``baseline`` of always giving the commonest training code."""
+    """The test ``accuracy`` of the suggestions, and the ``baseline`` of always giving the commonest training code."""
     commonest = rows.where(F.col("split") == "train").agg(F.mode("true_code", deterministic=True)).first()[0]
     truth = F.col("true_code")
     scores = suggestions.where(F.col("split") == "test").agg(

@@ -55,14 +55,17 @@ def examples(defects: DataFrame, test_from: datetime.date) -> DataFrame:
     )
     is_recent = F.col("next_day") >= F.lit(test_from)
     split = F.when(is_recent, "test").when(~is_recent, "train").when(F.col("is_open"), "forecast")
-    return stage(steps.select(*RECORD_KEY, "_pos", split.alias("split"), *_TRAITS, "next_urgent").dropna(subset="split"))
+    labelled = steps.select(*RECORD_KEY, "_pos", split.alias("split"), *_TRAITS, "next_urgent")
+    return stage(labelled.dropna(subset="split"))
 
 
 def predict(rows: DataFrame) -> DataFrame:
     """Learn from the training examples and give each other one a ``probability`` of ``next_urgent``."""
     is_training = F.col("split") == "train"
     counts = materialize(
-        rows.where(is_training).groupBy(*_TRAITS).agg(F.count("*").alias("seen"), F.count_if("next_urgent").alias("urgent"))
+        rows.where(is_training)
+        .groupBy(*_TRAITS)
+        .agg(F.count("*").alias("seen"), F.count_if("next_urgent").alias("urgent"))
     )
     shrunk = (F.col("urgent") + _PRIOR_WEIGHT * F.col("probability")) / (F.col("seen") + _PRIOR_WEIGHT)
     scored = rows.where(~is_training).withColumn("probability", F.lit(0.5))

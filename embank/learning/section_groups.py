@@ -26,7 +26,9 @@ def group(sections: DataFrame, n_groups: int = 5, n_starts: int = 3) -> DataFram
     """Add ``group_no``, learned from the measures scaled to unit variance. The tightest of several starts is kept."""
     sections = stage(sections)
     moments = sections.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
-    scaled = {f"scaled_{name}": (F.col(name) - mean) / spread for name, (mean, spread) in zip(MEASURES, moments) if spread}
+    scaled = {
+        f"scaled_{name}": (F.col(name) - mean) / spread for name, (mean, spread) in zip(MEASURES, moments) if spread
+    }
     if not scaled:
         return sections.withColumn("group_no", F.lit(0))
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(sections.withColumns(scaled))

@@ -24,7 +24,7 @@ def _is_view() -> Column:
 
 def spatial_tables(listing: DataFrame) -> DataFrame:
     """The base tables that have a ``geometry`` column, with their number of columns."""
-    tables = listing.where(~_is_view()).groupBy("tenant", "table_name")
+    tables = listing.where(~_is_view()).distinct().groupBy("tenant", "table_name")
     described = tables.agg(
         F.count("*").cast("int").alias("n_columns"), F.bool_or(F.col("column_name") == "geometry").alias("is_spatial")
     )
@@ -57,7 +57,8 @@ def listed_relations(listing: DataFrame) -> DataFrame:
         return owned.where(F.col("level") == level).select("tenant", "owner", F.col("view_name").alias(role))
 
     to_children = at_level(LAYER_LEVEL, "parent").join(at_level(CHILD_LEVEL, "child"), ["tenant", "owner"])
-    pointers = at_level(GRANDCHILD_LEVEL, "child").join(listing.withColumnRenamed("table_name", "child"), ["tenant", "child"])
+    columns = listing.withColumnRenamed("table_name", "child").distinct()
+    pointers = at_level(GRANDCHILD_LEVEL, "child").join(columns, ["tenant", "child"])
     targets = at_level(CHILD_LEVEL, "parent").withColumn("column_name", parent_id_column("parent"))
     to_grandchildren = targets.join(pointers, ["tenant", "owner", "column_name"])
     return child_relations(to_children).unionByName(grandchild_relations(to_grandchildren))
@@ -67,7 +68,7 @@ def schema_drift(listing: DataFrame, schemas: Schemas, profile: DataFrame) -> Da
     """The columns on which listed tables and the model disagree, with the values that a missing column would lose."""
     column_key = ["tenant", "table_name", "column_name"]
     declared = constant(schemas, "map<string,array<string>>")[F.col("table_name")]
-    listed = listing.where(~_is_view())
+    listed = listing.where(~_is_view()).distinct()
     surplus = listed.where(~F.array_contains(declared, F.col("column_name")).eqNullSafe(True)).select(
         *column_key, F.when(declared.isNull(), "unknown_table").otherwise("stale_column").alias("drift")
     )

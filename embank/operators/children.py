@@ -26,8 +26,9 @@ GRANDCHILD_KEY = (*CHILD_KEY, "child_key")
 def array_elements(parents: DataFrame, array_name: str, dropped_keys: Sequence[str] = ("_id",)) -> DataFrame:
     """One row per element of every array among the non-technical ``cells``, whose key goes into ``array_name``."""
     carried = [name for name in parents.columns if name != "cells"]
-    arrays = long_form(parents, array_name).where(opens_array(F.col("value")) & ~F.col(array_name).isin(*TECHNICAL_COLUMNS))
-    return arrays.select(*carried, array_name, F.posexplode(array_objects(F.col("value"))).alias("at", "element")).select(
+    value = F.col("value")
+    arrays = long_form(parents, array_name).where(opens_array(value) & ~F.col(array_name).isin(*TECHNICAL_COLUMNS))
+    return arrays.select("*", F.posexplode(array_objects(value)).alias("at", "element")).select(
         *carried,
         array_name,
         (F.col("at") + 1).alias("_pos"),

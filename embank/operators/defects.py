@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embank.conventions import DEFECT, SECTION, URGENCY_LEVELS, URGENCY_LOOKUP, URGENT_LEVEL
-from embank.functions.binding import let, with_fields, with_values
+from embank.functions.binding import built_once, let, with_fields, with_values
 from embank.functions.json_text import array_objects
 from embank.functions.text import as_date, code_of
 from embank.operators import hierarchy, shapes
@@ -17,6 +17,7 @@ SECTION_KEY = ("tenant", "section_id")
 GRID_SIZES_M = (100, 1000, 10000)
 
 
+@built_once
 def observations() -> Column:
     """The elements of a record's ``observations``; null where an element is no object."""
     return array_objects(F.col("observations"))

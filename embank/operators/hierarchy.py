@@ -35,7 +35,8 @@ def section_chains(assets: DataFrame) -> DataFrame:
         own_id.alias("system_id"),
         F.coalesce("designation", "tenant").alias("system_name"),
     )
-    linked = sections.join(levees.join(systems, ["tenant", "systemeendiguementid"], "left"), ["tenant", "digueid"], "left")
+    upper_links = levees.join(systems, ["tenant", "systemeendiguementid"], "left")
+    linked = sections.join(upper_links, ["tenant", "digueid"], "left")
     missing = F.when(F.isnull("levee_id"), F.col("digueid")).when(F.isnull("system_id"), F.col("systemeendiguementid"))
     return linked.select("tenant", "section_id", "levee_id", "system_id", "system_name", missing.alias("missing_id"))
 

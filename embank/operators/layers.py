@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embank.conventions import LAYER_SUFFIXES, LINE, POINT, VIEW_PREFIX
 from embank.functions import planar, wkt
-from embank.functions.binding import constant, let
+from embank.functions.binding import built_once, constant, let
 from embank.operators import hierarchy, shapes
 from embank.operators.ordering import number_rows
 from embank.operators.records import TABLE_KEY
@@ -25,6 +25,7 @@ def layer_name() -> Column:
     return F.concat(F.lit(VIEW_PREFIX), "cls", suffix).alias("view_name")
 
 
+@built_once
 def _drawn_geometry() -> Column:
     shape, kind = F.col("shape"), F.col("kind")
 
@@ -63,6 +64,7 @@ def number_layers(rows: DataFrame) -> DataFrame:
     return number_rows(rows, VIEW_KEY, ["_id"])
 
 
+@built_once
 def geom_text() -> Column:
     """The drawn ``geom`` as canonical text."""
     return wkt.to_ewkt(F.col("geom")).alias("geom")

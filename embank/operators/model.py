@@ -102,7 +102,7 @@ class ClassModel:
 
         Each pass joins the known paths with each other, which doubles the depth covered.
         """
-        paths = materialize(self.supertypes().select("cls", F.col("supertype").alias("ancestor"), F.lit(1).alias("hops")))
+        paths = materialize(self.supertypes().toDF("cls", "ancestor").withColumn("hops", F.lit(1)))
         depth = 1
         while not paths.where(F.col("hops") == depth).isEmpty():
             joined = paths.toDF("cls", "via", "before").join(paths.toDF("via", "ancestor", "after"), "via")
@@ -172,7 +172,7 @@ class ClassModel:
         stay_or_climb = F.posexplode(F.concat(F.array("ancestor"), F.coalesce("supertypes", F.array())))
         hops = (F.col("hops") + F.least("choice", F.lit(1))).alias("hops")
         for _ in range(self.max_hops):
-            choices = paths.join(parents, "ancestor", "left").select("cls", "hops", stay_or_climb.alias("choice", "next"))
+            choices = paths.join(parents, "ancestor", "left").select("*", stay_or_climb.alias("choice", "next"))
             paths = _shortest(choices.select("cls", F.col("next").alias("ancestor"), hops))
         return paths
 

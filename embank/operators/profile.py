@@ -28,7 +28,7 @@ def kind_from_counts() -> Column:
 
 def is_scalar(column: str) -> Column:
     """Aggregate: whether the column has values and none of them is nested."""
-    return F.bool_or(is_nested(F.col(column))).eqNullSafe(False)
+    return (F.count(column) > 0) & ~F.bool_or(is_nested(F.col(column)))
 
 
 def profile_filled_columns(records: DataFrame) -> DataFrame:

@@ -57,7 +57,10 @@ def _touching_crowds(spots: DataFrame, radius: float) -> list[DataFrame]:
     unsettled pairs are split again, and a pair of single spots is always settled.
     """
     probe, target = F.col("probe"), F.col("target")
-    gaps = (F.greatest(probe[f"min_{a}"] - target[f"max_{a}"], target[f"min_{a}"] - probe[f"max_{a}"], F.lit(0.0)) for a in "xy")
+    gaps = (
+        F.greatest(probe[low] - target[high], target[low] - probe[high], F.lit(0.0))
+        for low, high in (("min_x", "max_x"), ("min_y", "max_y"))
+    )
     may_touch, do_touch = F.hypot(*gaps) <= radius, distance(probe, target) <= radius
     spots = spots.withColumns({"parent": F.col("cell"), "box": F.col("cell")})
     boxes = _boxes(spots)

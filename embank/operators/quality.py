@@ -50,7 +50,7 @@ def _array_fault(elements: Column, inner_keys: Column) -> Column:
 def invalid_values(records: DataFrame, child_columns: DataFrame) -> DataFrame:
     """``(tenant, cls, _id, column_name, reason, value)`` for the cells of spatial records that views cannot use.
 
-    ``child_columns`` lists the columns that should hold arrays of objects, each with the ``inner_keys`` that should too.
+    ``child_columns`` lists the columns that should hold arrays of objects, each with its ``inner_keys`` that should.
     """
     name, value, inner_keys = F.col("column_name"), F.col("value"), F.col("inner_keys")
     reason = (
@@ -74,7 +74,8 @@ def require_valid(faults: DataFrame) -> None:
 
 def undeclared_keys(documents: DataFrame, schemas: Schemas, model: ClassModel) -> DataFrame:
     """Count the keys that loading drops, and flag those that only the limit on inheritance depth loses."""
-    kept = constant({name: [*columns, *ENVELOPE_KEYS] for name, columns in schemas.items()}, "map<string,array<string>>")
+    expected = {name: [*columns, *ENVELOPE_KEYS] for name, columns in schemas.items()}
+    kept = constant(expected, "map<string,array<string>>")
     dropped = F.array_except(F.transform(F.map_keys("members"), fold), kept[F.col("cls")]).alias("keys")
     counts = (
         one_per_id(record_candidates(route(documents, schemas), dropped))

@@ -5,14 +5,15 @@ text, so that all tenants and classes pass through one plan however much their t
 cells into ordinary columns for operators that need only a few.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embank.conventions import CLASS_PREFIX_LENGTH, LOOKUP_CLASS_PREFIX
-from embank.functions.binding import constant, is_among, let, with_fields
-from embank.functions.json_text import object_members, string_member
+from embank.functions.binding import built_once, constant, is_among, let, with_fields
+from embank.functions.json_text import member_as_written, object_members, string_member
 from embank.functions.maps import entry, last_wins, without_nulls
 from embank.functions.text import fold
 from embank.operators.model import Schemas
@@ -28,6 +29,9 @@ UNKNOWN_CLASS = "unknown_class"
 RECORD_KEY = ("tenant", "_id")
 TABLE_KEY = ("tenant", "cls")
 
+# Up to this many classes, searching the raw text for their names costs less than parsing the other documents.
+_FEW_CLASSES = 5
+
 
 def of_class(records: DataFrame, *classes: str) -> DataFrame:
     """The records of the given classes."""
@@ -44,13 +48,18 @@ def assign_tenants(documents: DataFrame, registry: DataFrame) -> DataFrame:
     return documents.join(tenant_sources(registry), "source_db")
 
 
-def route(documents: DataFrame, classes: Iterable[str], prefix_length: int = CLASS_PREFIX_LENGTH) -> DataFrame:
-    """Parse ``doc`` and add its raw ``members``, its ``cls`` and a ``status``: loaded, or the reason for skipping it."""
+@built_once
+def _members_and_class() -> Column:
     doc = F.col("doc")
 
     def describe(members: Column) -> Column:
         return F.struct(members.alias("members"), string_member(doc, members, "@class").alias("_class"))
 
+    return let(object_members(doc), describe)
+
+
+def route(documents: DataFrame, classes: Iterable[str], prefix_length: int = CLASS_PREFIX_LENGTH) -> DataFrame:
+    """Parse ``doc`` and add its raw ``members``, its ``cls`` and a ``status``: loaded, or the reason to skip it."""
     qualified = F.col("_class")
     name = F.when(qualified != "", F.substr(qualified, F.lit(prefix_length + 1)))
     status = (
@@ -61,7 +70,7 @@ def route(documents: DataFrame, classes: Iterable[str], prefix_length: int = CLA
         .when(is_among(F.lower(name), classes), LOADED)
         .otherwise(UNKNOWN_CLASS)
     )
-    parsed = with_fields(documents, let(object_members(doc), describe))
+    parsed = with_fields(documents, _members_and_class())
     return parsed.select(*documents.columns, "members", F.lower(name).alias("cls"), status.alias("status"))
 
 
@@ -82,14 +91,16 @@ def declared_cells(schemas: Schemas) -> Column:
     Of keys that are equal once folded the last wins, and ``_id`` always comes from ``doc_id``. Only the values that are
     kept get folded.
     """
-    by_class = {name: dict.fromkeys(columns, True) for name, columns in schemas.items()}
-    members = F.transform(F.map_entries("members"), lambda member: entry(fold(member["key"]), member["value"]))
-    entries = F.concat(members, F.array(entry("_id", F.col("doc_id"))))
+    by_class = {name: dict.fromkeys(set(columns) - {"_id"}, True) for name, columns in schemas.items()}
     declared = let(
         constant(by_class, "map<string,map<string,boolean>>")[F.col("cls")],
-        lambda is_declared: F.filter(entries, lambda member: is_declared[member["key"]]),
+        lambda is_declared: F.map_filter("members", lambda key, _: is_declared[fold(key)].isNotNull()),
     )
-    return F.transform_values(without_nulls(last_wins(declared)), lambda _, value: fold(value))
+    written = F.transform_values(declared, lambda key, value: member_as_written(F.col("doc"), key, value))
+    entries = F.transform(F.map_entries(written), lambda member: entry(fold(member["key"]), fold(member["value"])))
+    if any("_id" in columns for columns in schemas.values()):
+        entries = F.array_append(entries, entry("_id", fold(F.col("doc_id"))))
+    return without_nulls(last_wins(entries))
 
 
 def parse_documents(documents: DataFrame, schemas: Schemas) -> DataFrame:
@@ -110,6 +121,15 @@ def one_per_id(candidates: DataFrame) -> DataFrame:
     return first_per_key(candidates, RECORD_KEY, "doc_id").drop("doc_id")
 
 
+def _may_be_of(classes: Iterable[str]) -> Column:
+    """A test on the raw text that every document of the classes passes, however it spells or escapes its class."""
+    doc = F.col("doc")
+    named = f'.{{{CLASS_PREFIX_LENGTH}}}(?i:{"|".join(map(re.escape, classes))})"'
+    not_plain_ascii = r'[\p{ASCII}&&[^"\\]]*+[^"]'
+    has_escaped_letter = doc.contains(r"\u00") & doc.rlike(r"\\u00[467]")
+    return doc.rlike(rf'"@class"\s*:\s*"(?:{named}|{not_plain_ascii})') | has_escaped_letter
+
+
 def build_records(
     documents: DataFrame, schemas: Schemas, classes: Iterable[str] | None = None, columns: Iterable[str] | None = None
 ) -> DataFrame:
@@ -119,9 +139,11 @@ def build_records(
     """
     wanted = narrow(schemas, classes, columns)
     is_wanted = is_among("cls", wanted)
-    candidates = record_candidates(route(documents, schemas), declared_cells(wanted).alias("cells"))
     # A document of an unwanted class can still displace a wanted one, but only if its id holds a capital.
-    may_displace = F.col("doc_id") != F.col("_id")
+    may_displace = F.col("doc_id") != fold(F.col("doc_id"))
+    if len(wanted) <= _FEW_CLASSES:
+        documents = documents.where(may_displace | _may_be_of(wanted))
+    candidates = record_candidates(route(documents, schemas), declared_cells(wanted).alias("cells"))
     return one_per_id(candidates.where(is_wanted | may_displace)).where(is_wanted)
 
 

@@ -1,11 +1,11 @@
 """The stored geometry of records: parsed, checked, measured and reduced to an anchor."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embank.conventions import LINE, POINT
 from embank.functions import planar, wkt
-from embank.functions.binding import let, with_fields, with_values
+from embank.functions.binding import built_once, let, with_fields, with_values
 from embank.operators.ordering import slice_in_order, with_running
 from embank.sources.scratch import stage
 
@@ -13,10 +13,20 @@ ANCHOR_COLUMNS = ("geometry", "positiondebut")
 COLUMNS = (*ANCHOR_COLUMNS, "positionfin")
 
 
+@built_once
+def stored_shape() -> Column:
+    """The parsed ``geometry`` of a record; null unless it is valid."""
+    return wkt.parse_geometry(F.col("geometry"))
+
+
+@built_once
+def _measured_shape() -> Column:
+    return let(stored_shape(), lambda shape: F.struct(shape.alias("shape"), planar.measures(shape).alias("measures")))
+
+
 def with_shape(records: DataFrame) -> DataFrame:
     """Add the parsed ``shape`` of ``geometry`` and its ``length_m``, ``area_m2`` and ``kind``; all null if invalid."""
-    measured = let(wkt.parse_geometry(F.col("geometry")), lambda shape: F.struct(shape.alias("shape"), planar.measures(shape).alias("measures")))
-    return with_fields(records, measured).select(*records.columns, "shape", "measures.*")
+    return with_fields(records, _measured_shape()).select(*records.columns, "shape", "measures.*")
 
 
 def of_kind(records: DataFrame, *kinds: str) -> DataFrame:
@@ -27,7 +37,7 @@ def of_kind(records: DataFrame, *kinds: str) -> DataFrame:
 def normalize(records: DataFrame) -> DataFrame:
     """Each stored geometry with ``is_valid`` and, if so, its ``geom_type``, ``n_vertices`` and canonical ``geom``."""
     shape = F.col("shape")
-    parsed = with_values(records.where(F.isnotnull("geometry")), shape=wkt.parse_geometry(F.col("geometry")))
+    parsed = with_values(records.where(F.isnotnull("geometry")), shape=stored_shape())
     return parsed.select(
         "tenant",
         "cls",
@@ -41,7 +51,7 @@ def normalize(records: DataFrame) -> DataFrame:
 
 def anchored(records: DataFrame) -> DataFrame:
     """The records that can be placed, with ``x`` and ``y``: the surveyed start, or else the first stored vertex."""
-    stored = planar.first_vertex(wkt.parse_geometry(F.col("geometry")))
+    stored = planar.first_vertex(stored_shape())
     placed = with_fields(records, F.coalesce(wkt.parse_point(F.col("positiondebut")), stored))
     return placed.where(F.isnotnull("x")).drop(*ANCHOR_COLUMNS)
 

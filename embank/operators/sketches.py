@@ -40,7 +40,8 @@ def frequent_values(records: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every value that makes up ``min_share`` of a class column, and none below half of that, with estimated counts."""
     cut_off = 0.75 * min_share
     # Tracking n items bounds the error of a count by 3.5 / n of the column, here a fifth of min_share.
-    sketch = F.call_function("approx_top_k", F.col("value"), F.lit(round(2 / min_share)), F.lit(round(17.5 / min_share)))
+    n_reported, n_tracked = round(2 / min_share), round(17.5 / min_share)
+    sketch = F.call_function("approx_top_k", F.col("value"), F.lit(n_reported), F.lit(n_tracked))
     items = _sketch_flat_columns(records, sketch).select("cls", "column_name", "n_values", F.inline("sketch"))
     return items.where(F.col("count") >= cut_off * F.col("n_values")).select(
         "cls", "column_name", F.col("item").alias("value"), "n_values", F.col("count").alias("approx_count")

@@ -47,7 +47,8 @@ def _nearest_segment(segments: Column) -> Column:
     def measure(segment: Column, at: Column) -> Column:
         def describe(foot: Column) -> Column:
             away = planar.to_millimetres(planar.distance(_anchor(), foot))
-            return F.struct(away.alias("distance_m"), at.alias("segment"), planar.distance(segment["a"], foot).alias("along_m"))
+            along = planar.distance(segment["a"], foot)
+            return F.struct(away.alias("distance_m"), at.alias("segment"), along.alias("along_m"))
 
         return let(planar.nearest_on_segment(_anchor(), segment["a"], segment["b"]), describe)
 
@@ -62,7 +63,8 @@ def _projection(runs: Column) -> Column:
             def rank(best: Column) -> Column:
                 return F.struct(best["distance_m"].alias("distance_m"), at.alias("run"), best.alias("best"))
 
-            return F.when(planar.box_distance(_anchor(), run["box"]) <= reach, let(_nearest_segment(run["segments"]), rank))
+            is_in_reach = planar.box_distance(_anchor(), run["box"]) <= reach
+            return F.when(is_in_reach, let(_nearest_segment(run["segments"]), rank))
 
         return F.array_min(F.transform(runs, best_of))
 
@@ -78,7 +80,7 @@ def _projection(runs: Column) -> Column:
 
 def locate_defects(records: DataFrame) -> DataFrame:
     """Each defect's distance from its own section and along it. ``records`` is read twice, so stage it."""
-    defects = shapes.anchored(of_class(records, DEFECT)).select(*RECORD_KEY, F.col("linearid").alias("section_id"), "x", "y")
+    defects = shapes.anchored(of_class(records, DEFECT)).withColumnRenamed("linearid", "section_id")
     located = with_fields(defects.join(_section_runs(records), ["tenant", "section_id"]), _projection(F.col("runs")))
     return located.select(*RECORD_KEY, "section_id", "distance_m", "chainage_m")
 

@@ -16,10 +16,13 @@ COLUMNS = ("linearid", "prdebut", "prfin")
 
 
 def with_stretch(records: DataFrame) -> DataFrame:
-    """Replace ``prdebut`` and ``prfin`` by the bounds ``min_m`` and ``max_m``; both null unless the start is a number."""
+    """Replace ``prdebut`` and ``prfin`` by the bounds ``min_m`` and ``max_m``; null unless the start is a number."""
     parsed = with_values(records, start=as_number(F.col("prdebut")), end=as_number(F.col("prfin")))
     has_start = F.isnotnull("start")
-    bounds = {"min_m": F.when(has_start, F.least("start", "end")), "max_m": F.when(has_start, F.greatest("start", "end"))}
+    bounds = {
+        "min_m": F.when(has_start, F.least("start", "end")),
+        "max_m": F.when(has_start, F.greatest("start", "end")),
+    }
     return parsed.withColumns(bounds).drop("prdebut", "prfin", "start", "end")
 
 
@@ -33,8 +36,12 @@ def defects_on_structures(records: DataFrame) -> DataFrame:
     placed = stage(placed.select("tenant", "linearid", "cls", "_id", "min_m", "max_m"))
     on_section, is_defect = ["tenant", "linearid"], F.col("cls") == DEFECT
     described = F.struct("_id", "cls", "max_m")
-    starts = placed.select(*on_section, is_defect.alias("defect_is_later"), F.col("min_m").alias("m"), described.alias("later"))
-    spans = placed.select(*on_section, (~is_defect).alias("defect_is_later"), "min_m", "max_m", described.alias("earlier"))
+    starts = placed.select(
+        *on_section, is_defect.alias("defect_is_later"), F.col("min_m").alias("m"), described.alias("later")
+    )
+    spans = placed.select(
+        *on_section, (~is_defect).alias("defect_is_later"), "min_m", "max_m", described.alias("earlier")
+    )
     pairs = points_in_boxes(starts, spans, [*on_section, "defect_is_later"], ["m"], finest_cell=1.0)
     defect_is_later, later, earlier = F.col("defect_is_later"), F.col("later"), F.col("earlier")
     defect = F.when(defect_is_later, later).otherwise(earlier)

@@ -3,7 +3,7 @@
 import dataclasses
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embank.operators import conversion, quality
@@ -78,11 +78,16 @@ def register(warehouse: Warehouse, requests: DataFrame) -> None:
     warehouse.registry.add(named_pairs(requests).select("source_db", "tenant").distinct())
 
 
+def single_pair(spark: SparkSession, source_db: str, tenant: str) -> DataFrame:
+    """A registry of one source and one tenant."""
+    return metadata_frame(spark, [{"source_db": source_db, "tenant": tenant}], SCHEMAS["source_registry"])
+
+
 def load_source(
     warehouse: Warehouse, documents: DataFrame, source_db: str, tenant: str, schemas: Schemas, run: Run
 ) -> None:
     """Load one source into one tenant, replacing all it held, and register the pair. Other tenants are untouched."""
-    pair = metadata_frame(warehouse.spark, [{"source_db": source_db, "tenant": tenant}], SCHEMAS["source_registry"])
+    pair = single_pair(warehouse.spark, source_db, tenant)
     load_tenants(warehouse, documents.where(F.col("source_db") == source_db), pair, schemas, run)
     register(warehouse, pair)
 

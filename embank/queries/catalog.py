@@ -9,6 +9,46 @@ from embank.plans.run import Run
 from embank.queries.snapshot import Snapshot
 from embank.sources.scratch import distinct_keys, materialize
 
+# DuckDB statements of the same results, which the tests compare with.
+SPATIAL_TABLES_SQL = """
+    SELECT tenant, table_name, count(DISTINCT column_name)::INTEGER AS n_columns
+    FROM catalog_columns
+    WHERE NOT starts_with(table_name, 'v_')
+    GROUP BY tenant, table_name
+    HAVING bool_or(column_name = 'geometry')
+"""
+VIEW_LEVELS_SQL = """
+    SELECT tenant, table_name AS view_name,
+           CASE WHEN regexp_full_match(table_name, '(?s)v_.+_[plm]') THEN 'niv0'
+                WHEN bool_or(column_name = '_id') THEN 'niv1'
+                ELSE 'niv2' END AS level,
+           CASE WHEN level = 'niv0' THEN table_name[3:-3] END AS object_name
+    FROM catalog_columns
+    WHERE starts_with(table_name, 'v_')
+    GROUP BY tenant, table_name
+"""
+VIEW_OWNERS_SQL = f"""
+    WITH views AS ({VIEW_LEVELS_SQL})
+    SELECT v.tenant, v.view_name, v.level, arg_max(layer.object_name, layer.view_name) AS owner
+    FROM views v
+    LEFT JOIN views layer ON layer.tenant = v.tenant AND layer.level = 'niv0' AND layer.view_name <= v.view_name
+    GROUP BY v.tenant, v.view_name, v.level
+"""
+VIEW_RELATIONS_SQL = f"""
+    WITH views AS ({VIEW_OWNERS_SQL}),
+    pairs AS (
+        SELECT p.tenant, p.view_name AS parent, c.view_name AS child, p.level AS parent_level, c.level AS child_level
+        FROM views p JOIN views c ON c.tenant = p.tenant AND c.owner = p.owner
+    )
+    SELECT tenant, parent, child, 'r1-' || parent || '-' || child AS relation, '_id' AS parent_key, '_id' AS child_key
+    FROM pairs
+    WHERE parent_level = 'niv0' AND child_level = 'niv1'
+    UNION
+    SELECT tenant, parent, child, 'r2-' || parent || '-' || child, 'id', column_name
+    FROM pairs JOIN catalog_columns USING (tenant)
+    WHERE parent_level = 'niv1' AND child_level = 'niv2' AND table_name = child AND column_name = 'id' || parent
+"""
+
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).table("catalog_columns")

@@ -13,6 +13,8 @@ TUNING = {
     # JSON and WKT cost far more to parse than to read, and a few kilobytes may fan out into many tables.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # The JVM never compiles a larger method, and the fused code for a table of a hundred columns is larger.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches are kept for every column of every class, which is more groups than Spark hashes by default.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
@@ -20,6 +22,8 @@ TUNING = {
 _STARTUP = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The jobs share many stages, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows the building of large expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

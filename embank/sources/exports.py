@@ -64,6 +64,11 @@ def to_documents(lines: DataFrame, keyed: bool = False) -> DataFrame:
     return with_fields(lines, F.from_json(line, _KEYED_LINE)).select("source_db", or_digest(F.col("doc_id")), doc)
 
 
+def read_documents(spark: SparkSession, root: str, registry: DataFrame, keyed: bool = False) -> DataFrame:
+    """``(source_db, doc_id, doc)`` from the export folders of the registered sources."""
+    return to_documents(read_lines(spark, root, registry), keyed)
+
+
 def audit(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """What arrived for each registered pair: lines, distinct lines, malformed lines and characters."""
     line = F.col("line")

@@ -40,12 +40,6 @@ def list_below(spark: SparkSession, root: str, pattern: str) -> set[str]:
     return {"/".join(status.getPath().toString().split("/")[-depth:]) for status in found}
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-
-
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed when the application ends. An existing folder is refused."""
     file_system, path = _resolve(spark, location)

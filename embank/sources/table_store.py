@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embank.functions.binding import constant, is_among
+from embank.functions.binding import constant, is_among, let
 from embank.functions.maps import without_nulls
 from embank.sources.folders import folder_column, folder_name, list_below
 from embank.sources.journal import Ledger
@@ -192,9 +192,13 @@ class TableStore:
                     fields[stored_name] = sql_type
                     variants[column].add(f"string(`{stored_name}`)")
         texts = ", ".join(f"coalesce({', '.join(sorted(variant))})" for variant in variants.values())
-        names, values = constant(list(variants), "array<string>"), F.expr(f"array({texts})").cast("array<string>")
+        places = constant({column: at for at, column in enumerate(variants)}, "map<string,int>")
+        cells = let(
+            F.expr(f"cast(array({texts}) as array<string>)"),
+            lambda values: F.transform_values(places, lambda _, at: values[at]),
+        )
         return self._scan(batch, tables, fields).select(
             F.col("_tenant").alias("tenant"),
             F.col("_table").alias(self._name_column),
-            without_nulls(F.map_from_arrays(names, values)).alias("cells"),
+            without_nulls(cells).alias("cells"),
         )

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embank.session import side_by_side
+from embank.session import side_by_side, tune
 from embank.sources.journal import Journal, RunJournal
 from embank.sources.scratch import metadata_frame
 from embank.sources.table_store import Table, TableStore
@@ -17,7 +17,7 @@ class Warehouse:
     """A folder on any file system that Spark can use. It is created by the first job that writes to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.tables = TableStore(spark, f"{root}/tables", "cls")
         self.typed_tables = TableStore(spark, f"{root}/typed_tables", "cls")
         self.layers = TableStore(spark, f"{root}/layers", "view_name")

@@ -19,7 +19,8 @@ def append_documents(warehouse: Warehouse, documents: DataFrame, schemas: Schema
     """Append the records of ``documents(tenant, source_db, doc_id, doc)`` that their tenant does not hold yet.
 
     The stored ids are the memory of what was loaded. A repeat thus adds nothing however late it comes, even in a
-    replayed batch, and the stream needs no state that grows with the warehouse.
+    replayed batch, and the stream needs no state that grows with the warehouse. Of ids that collide once folded, the
+    first to arrive stays.
     """
     parsed = stage(parse_documents(documents, schemas))
     warehouse.skipped_documents.add(run.id, parsed.where(F.col("status") != LOADED).drop("cells").distinct())
