@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embank.functions.binding import let
 from embank.functions.maps import has_repeats, last_wins
-from embank.functions.text import JSON_NUMBER, matches
+from embank.functions.text import JSON_NUMBER, as_number, matches
 
 _OBJECT = "map<string,string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -80,15 +80,11 @@ def opens_array(text: Column) -> Column:
     return text.rlike(r"\A\s*\[")
 
 
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array as text; null if the text is no valid array."""
-    return F.when(opens_array(text), _parse_whole(text, "array<string>"))
-
-
 def _elements_opening_with(text: Column, opening: str) -> Column:
     """The elements of an array, each null unless its marked form starts with ``opening``."""
     marked = F.from_json(_mark_strings(text), "array<string>")
-    return F.zip_with(array_elements(text), marked, lambda element, mark: F.when(mark.startswith(opening), element))
+    elements = F.when(opens_array(text), _parse_whole(text, "array<string>"))
+    return F.zip_with(elements, marked, lambda element, mark: F.when(mark.startswith(opening), element))
 
 
 def array_strings(text: Column) -> Column:
@@ -112,10 +108,14 @@ def is_nested(text: Column) -> Column:
 
 
 def same_value(a: Column, b: Column) -> Column:
-    """Whether two texts are both null, equal, or the same JSON apart from spacing, key order and trailing zeros."""
+    """Whether two texts are both null, equal, the same number, or the same JSON apart from spacing and key order."""
+
+    def number(text: Column) -> Column:
+        # The decimal tells apart long integers that share a double.
+        return F.when(as_number(text).isNotNull(), F.struct(as_number(text), text.try_cast("decimal(38,0)")))
 
-    def canonical(text: Column) -> Column:
-        is_json = matches(text, rf"(?s)[\[{{].*|{JSON_NUMBER}") & _parse_whole(text, "string").isNotNull()
-        return F.when(is_json, F.to_json(F.try_parse_json(text)))
+    def container(text: Column) -> Column:
+        is_container = text.rlike(r"\A[\[{]") & _parse_whole(text, "string").isNotNull()
+        return F.when(is_container, F.to_json(F.try_parse_json(text)))
 
-    return a.eqNullSafe(b) | (canonical(a) == canonical(b)).eqNullSafe(True)
+    return a.eqNullSafe(b) | F.coalesce(number(a) == number(b), container(a) == container(b), F.lit(False))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from embank.functions.kernels import label_components
 from embank.sources.scratch import stage
 
-MAX_EDGES_PER_TASK = 500_000
+MAX_EDGES_PER_TASK = 50_000
 
 
 def _fits_in_tasks(edges: DataFrame, limit: int) -> bool:

@@ -68,6 +68,11 @@ def link_objects(assets: DataFrame, spatial: Iterable[str]) -> DataFrame:
     return attach_chains(objects, section_chains(assets), chained_tables(objects))
 
 
+def is_orphan() -> Column:
+    """Whether a linked object needs a chain and has no whole one."""
+    return F.col("needs_chain") & F.isnull("system_id")
+
+
 def qualified_designation() -> Column:
     """The system's name, a space and the object's own designation; null without the latter."""
     return F.concat("system_name", F.lit(" "), "designation")
@@ -76,7 +81,7 @@ def qualified_designation() -> Column:
 def qualify(linked: DataFrame) -> DataFrame:
     """Drop the orphans among linked objects and prefix the designation of those that have a chain."""
     needs_chain = F.col("needs_chain")
-    return linked.where(~needs_chain | F.isnotnull("system_id")).withColumns(
+    return linked.where(~is_orphan()).withColumns(
         {
             "system_id": F.when(needs_chain, F.col("system_id")),
             "designation": F.when(needs_chain, qualified_designation()).otherwise(F.col("designation")),
@@ -87,7 +92,7 @@ def qualify(linked: DataFrame) -> DataFrame:
 def orphans(linked: DataFrame) -> DataFrame:
     """The objects that :func:`qualify` drops, with the ``broken_link`` and the ``missing_id`` that found nothing."""
     no_section = F.isnull("section_id")
-    return linked.where(F.col("needs_chain") & F.isnull("system_id")).withColumns(
+    return linked.where(is_orphan()).withColumns(
         {
             "broken_link": F.when(no_section, "section").when(F.isnull("levee_id"), "levee").otherwise("system"),
             "missing_id": F.when(no_section, F.col("linearid")).otherwise(F.col("missing_id")),

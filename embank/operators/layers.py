@@ -17,6 +17,7 @@ from embank.operators.records import TABLE_KEY
 
 COLUMNS = (*hierarchy.COLUMNS, *shapes.COLUMNS)
 VIEW_KEY = ("tenant", "view_name")
+MAPPED = "mapped"
 
 
 def layer_name() -> Column:
@@ -91,3 +92,21 @@ def extents(drawn: DataFrame, spatial: Iterable[str]) -> DataFrame:
         *(F.max(f"box.{bound}").alias(bound) for bound in ("max_x", "max_y")),
     )
     return existing_layers(drawn).drop("cls").join(filled, list(VIEW_KEY), "left").fillna({"n_rows": 0})
+
+
+def with_placement(assets: DataFrame) -> DataFrame:
+    """Replace ``geometry`` by ``placement``: mapped, no_geometry or invalid_geometry."""
+    geometry = F.col("geometry")
+    placement = (
+        F.when(geometry.isNull(), "no_geometry")
+        .when(shapes.stored_shape().isNull(), "invalid_geometry")
+        .otherwise(MAPPED)
+    )
+    return assets.withColumn("placement", placement).drop(geometry)
+
+
+def account_for(placed: DataFrame, spatial: Iterable[str]) -> DataFrame:
+    """The spatial records of :func:`with_placement`, where one that only lacks its chain has the placement orphan."""
+    is_orphan = (F.col("placement") == MAPPED) & hierarchy.is_orphan()
+    linked = hierarchy.link_objects(placed, spatial)
+    return linked.withColumn("placement", F.when(is_orphan, "orphan").otherwise(F.col("placement")))

@@ -6,7 +6,7 @@ cells into ordinary columns for operators that need only a few.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ def declared_cells(schemas: Schemas) -> Column:
     Of keys that are equal once folded the last wins, and ``_id`` always comes from ``doc_id``. Only the values that are
     kept get folded.
     """
-    by_class = {name: dict.fromkeys(set(columns) - {"_id"}, True) for name, columns in schemas.items()}
+    by_class = {name: {column: True for column in columns if column != "_id"} for name, columns in schemas.items()}
     declared = let(
         constant(by_class, "map<string,map<string,boolean>>")[F.col("cls")],
         lambda is_declared: F.map_filter("members", lambda key, _: is_declared[fold(key)].isNotNull()),
@@ -106,8 +106,9 @@ def declared_cells(schemas: Schemas) -> Column:
 def parse_documents(documents: DataFrame, schemas: Schemas) -> DataFrame:
     """Route the documents and give the loadable ones their ``cells``. Only the others keep their ``doc``."""
     is_loadable = F.col("status") == LOADED
-    parsed = {"cells": F.when(is_loadable, declared_cells(schemas)), "doc": F.when(~is_loadable, F.col("doc"))}
-    return route(documents, schemas).withColumns(parsed).drop("members")
+    # Two steps, because within one projection the lambdas behind the cells would see the new doc.
+    parsed = route(documents, schemas).withColumn("cells", F.when(is_loadable, declared_cells(schemas)))
+    return parsed.withColumn("doc", F.when(~is_loadable, F.col("doc"))).drop("members")
 
 
 def record_candidates(routed: DataFrame, *columns: Column | str) -> DataFrame:
@@ -131,11 +132,15 @@ def _may_be_of(classes: Iterable[str]) -> Column:
 
 
 def build_records(
-    documents: DataFrame, schemas: Schemas, classes: Iterable[str] | None = None, columns: Iterable[str] | None = None
+    documents: DataFrame,
+    schemas: Schemas,
+    classes: Iterable[str] | None = None,
+    columns: Iterable[str] | None = None,
+    keep_value: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The records of ``documents(tenant, doc_id, doc)``, in one pass and one shuffle.
 
-    Naming ``classes`` and ``columns`` keeps everything else out of the shuffle.
+    Naming ``classes`` and ``columns``, or a test ``keep_value`` for cells, keeps everything else out of the shuffle.
     """
     wanted = narrow(schemas, classes, columns)
     is_wanted = is_among("cls", wanted)
@@ -143,7 +148,10 @@ def build_records(
     may_displace = F.col("doc_id") != fold(F.col("doc_id"))
     if len(wanted) <= _FEW_CLASSES:
         documents = documents.where(may_displace | _may_be_of(wanted))
-    candidates = record_candidates(route(documents, schemas), declared_cells(wanted).alias("cells"))
+    cells = declared_cells(wanted)
+    if keep_value:
+        cells = F.map_filter(cells, lambda _, value: keep_value(value))
+    candidates = record_candidates(route(documents, schemas), cells.alias("cells"))
     return one_per_id(candidates.where(is_wanted | may_displace)).where(is_wanted)
 
 
@@ -155,7 +163,7 @@ def cell(column: str) -> Column:
 def widen(records: DataFrame, columns: Iterable[str], keep: Iterable[str] | None = None) -> DataFrame:
     """Turn the named cells into columns, null where a row has none. ``cells`` stays only with the keys in ``keep``."""
     others = [name for name in records.columns if name != "cells"]
-    kept = [] if keep is None else [F.map_filter("cells", lambda name, _: name.isin(*keep)).alias("cells")]
+    kept = [] if keep is None else [F.map_filter("cells", lambda name, _: name.isin(sorted(keep))).alias("cells")]
     return records.select(*others, *(cell(name) for name in dict.fromkeys(columns) if name not in others), *kept)
 
 

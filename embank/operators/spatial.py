@@ -86,24 +86,30 @@ def locate_defects(records: DataFrame) -> DataFrame:
 
 
 def nearest_sections(objects: DataFrame, records: DataFrame, max_distance_m: float = 500.0) -> DataFrame:
-    """For each object with an anchor, the nearest section among ``records`` of its tenant; null if none is in reach."""
-    anchors = stage(shapes.anchored(objects).select("tenant", "cls", "_id", "x", "y"))
-    reach = max_distance_m + _ROUNDING_SLACK_M
-    surroundings = _section_runs(records).select("tenant", "section_id", F.inline("runs")).select(
-        "tenant",
-        "section_id",
-        "segments",
-        *((F.col(f"box.min_{axis}") - reach).alias(f"min_{axis}") for axis in "xy"),
-        *((F.col(f"box.max_{axis}") + reach).alias(f"max_{axis}") for axis in "xy"),
+    """For each object with an anchor, the nearest section among ``records`` of its tenant; null if none is in reach.
+
+    Objects on one spot are searched for once, and so are sections that lie on top of each other.
+    """
+    spot, reach = ["tenant", "x", "y"], max_distance_m + _ROUNDING_SLACK_M
+    anchors = stage(shapes.anchored(objects).select(*spot, "cls", "_id"))
+    surroundings = (
+        _section_runs(records)
+        .select("tenant", "section_id", F.inline("runs"))
+        .groupBy("tenant", "segments")
+        .agg(
+            F.min("section_id").alias("section_id"),
+            *((F.min(f"box.min_{axis}") - reach).alias(f"min_{axis}") for axis in "xy"),
+            *((F.max(f"box.max_{axis}") + reach).alias(f"max_{axis}") for axis in "xy"),
+        )
     )
     nearest = (
-        points_in_boxes(anchors, stage(surroundings), ["tenant"], ["x", "y"], finest_cell=2 * reach)
+        points_in_boxes(anchors.select(*spot).distinct(), stage(surroundings), ["tenant"], ["x", "y"], 2 * reach)
         .withColumn("distance_m", _nearest_segment(F.col("segments"))["distance_m"])
-        .groupBy(*RECORD_KEY)
+        .groupBy(*spot)
         .agg(F.min(F.struct("distance_m", "section_id")).alias("nearest"))
         .where(F.col("nearest.distance_m") <= max_distance_m)
     )
-    proposed = anchors.join(nearest, list(RECORD_KEY), "left")
+    proposed = anchors.join(stage(nearest), spot, "left")
     return proposed.select("tenant", "cls", "_id", "nearest.section_id", "nearest.distance_m")
 
 

@@ -10,7 +10,7 @@ from embank.conventions import HIDDEN_COLUMNS, VIEW_PREFIX
 from embank.functions.maps import entry, overlay
 from embank.operators import children, layers, lookups
 from embank.operators.layers import VIEW_KEY
-from embank.operators.profile import layer_attributes, profile_filled_columns
+from embank.operators.profile import layer_attributes
 from embank.operators.records import TABLE_KEY, cell
 from embank.operators.relations import parent_id_column
 from embank.sources.scratch import materialize, stage
@@ -57,10 +57,13 @@ def _rename_decoded(keys: DataFrame, resolution: DataFrame, on: Sequence[str]) -
 
 
 class LayerBuilder:
-    """The layers of some records, which must include the levees and systems. ``records`` is read twice."""
+    """The layers of some records, which must include the levees and systems, given the ``profile`` of their columns.
 
-    def __init__(self, records: DataFrame, spatial: Iterable[str]):
-        self._attributes = materialize(layer_attributes(profile_filled_columns(records), spatial))
+    ``layers`` lists the layers that exist, and ``rows`` holds their rows before decoding and numbering.
+    """
+
+    def __init__(self, records: DataFrame, profile: DataFrame, spatial: Iterable[str]):
+        self._attributes = materialize(layer_attributes(profile, spatial))
         self._keys = self._attributes.groupBy(*TABLE_KEY).agg(F.collect_set("column_name").alias("keys"))
         is_shown = F.map_from_arrays("keys", F.array_repeat(F.lit(True), F.size("keys"))).alias("is_shown")
         assets = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embank.operators import catalog
 from embank.operators.profile import profile_filled_columns
-from embank.plans.publish import store_relations
+from embank.plans.publish import write_relations
 from embank.plans.run import Run
 from embank.queries.snapshot import Snapshot
 from embank.sources.scratch import distinct_keys, materialize
@@ -74,7 +74,8 @@ def link_catalog_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = _listing(spark, data_dir)
     links = materialize(catalog.listed_relations(listing))
     tenants = [tenant for (tenant,) in distinct_keys(listing, "tenant")]
-    store_relations(Snapshot(spark, data_dir).new_warehouse(), links, tenants, Run())
+    store = Snapshot(spark, data_dir).new_warehouse().relations
+    store.amend(write_relations(store, links, tenants, Run()))
     return links
 
 

@@ -5,13 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embank.conventions import DEFECT, TECHNICAL_COLUMNS
+from embank.conventions import DEFECT
 from embank.functions.binding import is_among
+from embank.functions.json_text import opens_array
 from embank.operators import children, layers, lookups, relations, views
 from embank.operators.layers import VIEW_KEY
-from embank.operators.records import widen
+from embank.operators.records import assign_tenants, build_records, widen
 from embank.plans.load import sources_by_tenant
-from embank.plans.publish import store_relations, write_views
+from embank.plans.publish import write_relations, write_views
 from embank.plans.run import Run
 from embank.queries.layers import drawn_assets
 from embank.queries.snapshot import Snapshot
@@ -21,13 +22,10 @@ _OBSERVATION_TEXTS = ("id", "date", "evolution", "nombre")
 _OBSERVATION_LABELS = {"urgenceid": "urgence", "suiviid": "suivi"}
 
 
-def _array_candidates(data: Snapshot) -> set[str]:
-    return set().union(*data.schemas.values()) - set(TECHNICAL_COLUMNS)
-
-
 def all_child_rows(data: Snapshot) -> DataFrame:
     """The rows of every tenant's child views."""
-    return children.child_rows(data.records(data.spatial, _array_candidates(data)))
+    documents = assign_tenants(data.documents, data.registry)
+    return children.child_rows(build_records(documents, data.schemas, data.spatial, data.view_columns, opens_array))
 
 
 def _child_rows_of(drawn: DataFrame, spatial: Iterable[str]) -> DataFrame:
@@ -105,11 +103,12 @@ def follow_defect_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_view_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the relations between each tenant's views, with the child rows that each reaches and misses."""
     data = Snapshot(spark, data_dir)
-    drawn = drawn_assets(data, data.spatial, cells=_array_candidates(data))
+    drawn = drawn_assets(data, data.spatial, cells=data.view_columns)
     mapped, child_rows = layers.layer_rows(drawn, data.spatial), _child_rows_of(drawn, data.spatial)
     grandchild_rows = children.grandchild_rows(child_rows)
     links = materialize(relations.counted_relations(layers.existing_layers(drawn), mapped, child_rows, grandchild_rows))
-    store_relations(data.new_warehouse(), links, sources_by_tenant(data.registry), Run())
+    store = data.new_warehouse().relations
+    store.amend(write_relations(store, links, sources_by_tenant(data.registry), Run()))
     return links
 
 

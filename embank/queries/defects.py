@@ -3,9 +3,10 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from embank.conventions import DEFECT, SECTION, WORK
-from embank.operators import defects, groups, hierarchy, shapes, stretches
+from embank.conventions import DEFECT, SECTION, URGENT_LEVEL, WORK
+from embank.operators import defects, groups, hierarchy, layers, shapes, stretches
 from embank.queries.snapshot import Snapshot
 from embank.sources.scratch import stage
 
@@ -18,6 +19,16 @@ def defect_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return defects.current_state(data.wide([DEFECT], defects.COLUMNS), data.table("lookup_codes"))
 
 
+def unmapped_urgent_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open, urgent defects that appear on no map layer, and why, since nobody looking at a map will find them."""
+    columns = [*hierarchy.COLUMNS, *defects.COLUMNS, "geometry"]
+    assets = Snapshot(spark, data_dir).wide([DEFECT, *hierarchy.CLASSES], columns)
+    accounted = layers.account_for(stage(layers.with_placement(defects.with_state(assets))), [DEFECT])
+    is_pressing = F.col("is_open") & (F.col("urgency") >= URGENT_LEVEL)
+    unmapped = accounted.where(is_pressing & (F.col("placement") != layers.MAPPED))
+    return unmapped.select("tenant", "_id", "designation", "urgency", "rated_on", "placement")
+
+
 def hierarchy_defect_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levee length and defect counts per section, levee, system and tenant."""
     columns = ["geometry", *hierarchy.COLUMNS, *defects.COLUMNS]

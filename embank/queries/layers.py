@@ -29,7 +29,7 @@ def drawn_assets(
 
 
 def _coded_columns(data: Snapshot) -> list[str]:
-    return lookups.possibly_coded(data.table("lookup_mapping"), set().union(*data.schemas.values()))
+    return lookups.possibly_coded(data.table("lookup_mapping"), data.view_columns)
 
 
 def _resolution(data: Snapshot, records: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_attribute_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes that each tenant's layers show."""
     data = Snapshot(spark, data_dir)
-    return profile.layer_attributes(profile.profile_filled_columns(data.records(data.spatial)), data.spatial)
+    records = data.records(data.spatial, data.view_columns)
+    return profile.layer_attributes(profile.profile_filled_columns(records), data.spatial)
 
 
 def qualify_designations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def defect_point_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_layer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all layers as line-delimited GeoJSON, and describe each feature found in the files."""
     data = Snapshot(spark, data_dir)
-    views = LayerBuilder(stage(data.records(data.asset_classes)), data.spatial).views(data.coding)
+    records = stage(data.records(data.asset_classes, data.view_columns))
+    views = LayerBuilder(records, profile.profile_filled_columns(records), data.spatial).views(data.coding)
     export = FeatureExport(spark, scratch_folder(spark, "features"))
     export.replace(views.rows, sources_by_tenant(data.registry))
     return export.read().select(

@@ -1,8 +1,9 @@
 """Queries on what loading and view building lose, and on the distribution of values."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from embank.operators import children, hierarchy, lookups, quality, sketches
+from embank.operators import children, hierarchy, layers, lookups, quality, sketches
 from embank.operators.layers import VIEW_KEY
 from embank.operators.records import assign_tenants
 from embank.plans.publish import quarantine_values
@@ -21,6 +22,14 @@ def hierarchy_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.orphans(linked).select("tenant", "cls", "_id", "broken_link", "missing_id")
 
 
+def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every record of every spatial table: on a map layer, or off it for a named reason."""
+    data = Snapshot(spark, data_dir)
+    placed = stage(layers.with_placement(data.wide(data.asset_classes, [*hierarchy.COLUMNS, "geometry"])))
+    accounted = layers.account_for(placed, data.spatial)
+    return accounted.groupBy("tenant", "cls", "placement").agg(F.count("*").alias("n_records"))
+
+
 def quarantine_invalid_values(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine and return the values that would break view building. If ``strict``, fail on the first of them."""
     data, run = Snapshot(spark, data_dir), Run()

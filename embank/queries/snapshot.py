@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from embank.conventions import TECHNICAL_COLUMNS
 from embank.operators import hierarchy
 from embank.operators.model import ClassModel, Schemas, spatial_classes
 from embank.operators.records import assign_tenants, build_records, widen
@@ -68,6 +69,11 @@ class Snapshot:
         """The classes that layers depend on: the spatial ones and those of the hierarchy."""
         return [*self.spatial, *hierarchy.CLASSES]
 
+    @property
+    def view_columns(self) -> set[str]:
+        """The columns that views can draw on: all but the technical ones."""
+        return set().union(*self.schemas.values()) - set(TECHNICAL_COLUMNS)
+
     def records(
         self,
         classes: Iterable[str] | None = None,

@@ -134,6 +134,23 @@ class TableStore:
         tenants = {table.tenant for table in tables}
         self.publish(tenants, {table.key: table for table in [*self.catalog(tenants), *tables]}.values())
 
+    def append(self, rows: DataFrame, blanks: Sequence[Table], max_batches: int = 32) -> None:
+        """Add rows to the tables that ``blanks`` describe, and publish those that got any.
+
+        A table that has come to lie in ``max_batches`` batches has all but the oldest folded into the new one.
+        """
+        published = {table.key: table for table in self.catalog({blank.tenant for blank in blanks})}
+        tables, scattered = [], []
+        for blank in blanks:
+            batches = list(published.get(blank.key, blank).batches.items())
+            if len(batches) >= max_batches:
+                scattered.append(dataclasses.replace(published[blank.key], batches=dict(batches[1:])))
+                del batches[1:]
+            tables.append(dataclasses.replace(blank, batches=dict(batches)))
+        folded_in = self.rows(scattered)
+        written = self.write(rows.select(*folded_in.columns).union(folded_in), tables)
+        self.amend([after for before, after in zip(tables, written) if after != before])
+
     def rows(self, tables: Iterable[Table] | None = None, columns: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given tables or of all, with their non-null ``cells`` as text. Only ``columns`` are read."""
         by_batch = defaultdict(list)

@@ -36,6 +36,10 @@ class UpsertTable:
         """One row per key."""
         return self._winners(self._scan(self._parts()))
 
+    def matching(self, probes: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``probes``, whose columns are a part of the key."""
+        return self._winners(self._scan(self._parts()).join(probes, probes.columns, "left_semi"))
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys, and replace the stored rows that they take precedence over."""
         parts, new_part = self._parts(), uuid.uuid4().hex

@@ -187,8 +187,10 @@ class UrgencyAlerts(FeedJob):
     def _relink(self, batch: DataFrame) -> None:
         """Put the versions of the batch's documents in order again, and store each change with its predecessor."""
         arrived = stage(batch.distinct())
-        known = self._table.read().select(*arrived.columns).union(self._exported)
-        versions = arrived.unionByName(known.join(arrived, list(self._DOCUMENT), "left_semi")).distinct()
+        documents = arrived.select(*self._DOCUMENT)
+        stored = self._table.matching(documents).select(*arrived.columns)
+        exported = self._exported.join(documents, documents.columns, "left_semi")
+        versions = arrived.unionByName(stored).unionByName(exported).distinct()
         ordered = slice_in_order(versions, self._DOCUMENT, ["seq"])
         linked = with_running(ordered, self._DOCUMENT, "previous", "max", F.struct("seq", "new_urgency"))
         old, new = F.col("previous.new_urgency"), F.col("new_urgency")

@@ -1,7 +1,5 @@
 """Loading exported documents into the class tables as they arrive."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,15 +23,9 @@ def append_documents(warehouse: Warehouse, documents: DataFrame, schemas: Schema
     parsed = stage(parse_documents(documents, schemas))
     warehouse.skipped_documents.add(run.id, parsed.where(F.col("status") != LOADED).drop("cells").distinct())
     sources = sources_by_tenant(parsed)
-    stored = {table.key: table for table in warehouse.tables.catalog(sources)}
-    known = warehouse.records(stored.values(), columns=())
+    known = warehouse.records(warehouse.tables.catalog(sources), columns=())
     unseen = one_per_id(record_candidates(parsed, "cells")).join(known, list(RECORD_KEY), "left_anti")
-    tables = [
-        dataclasses.replace(blank, batches=stored[blank.key].batches) if blank.key in stored else blank
-        for blank in blank_tables(sources, schemas, run)
-    ]
-    written = warehouse.tables.write(unseen, tables)
-    warehouse.tables.amend([after for before, after in zip(tables, written) if after != before])
+    warehouse.tables.append(unseen, blank_tables(sources, schemas, run))
 
 
 def start_loading(

@@ -225,6 +225,7 @@ def _observed_defects():
         defect("d7", observations=[], photos=[{}], commentaire='Ligne 1\n"Éboulis"\u2028', dateMaj="2024-1-1"),
         defect("d8", observations=[observation("o8", "1500-03-01", 1, photos="none", **odd_keys)], linearId="gone"),
         defect("d9", observations=[{"author": [{"a": 1}], "détails/x": [{"b": 1}]}], author=[{"name": "n"}]),
+        defect("d10", geometry="POINT EMPTY", observations=[observation("o10", "2025-01-01", 4)]),
         document("c9", "Crete", linearId="t1", observations=[{"date": "2020-01-01"}, {"date": "2020-01-01\n"}]),
     ]
 

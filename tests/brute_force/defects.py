@@ -40,6 +40,12 @@ def defect_current_state(w):
         yield r.tenant, r.id, len(_observations(r)), level, day, label, is_open(r)
 
 
+def unmapped_urgent_defects(w):
+    for r in w.of_class("desordre"):
+        if is_open(r) and urgency(r) in (3, 4) and w.placement(r) != "mapped":
+            yield r.tenant, r.id, r["designation"], urgency(r), ratings(r)[-1][0], w.placement(r)
+
+
 def hierarchy_defect_rollup(w):
     defects, nodes = by_section(w.of_class("desordre")), defaultdict(list)
     for section in w.of_class("troncondigue"):

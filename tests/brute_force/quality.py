@@ -13,6 +13,10 @@ def hierarchy_orphans(w):
             yield r.tenant, r.cls, r.id, ("section", "levee", "system")[len(found)], missing_id
 
 
+def reconcile_layer_counts(w):
+    return [(*key, n) for key, n in Counter((r.tenant, r.cls, w.placement(r)) for r in w.spatial_records).items()]
+
+
 def _only_objects(array):
     return array is not None and all(isinstance(element, dict) for element in array)
 

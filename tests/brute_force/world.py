@@ -249,6 +249,11 @@ class World:
         )
         return [(record, *outcome) for record, outcome in outcomes if outcome]
 
+    def placement(self, record):
+        if not record.shape:
+            return "no_geometry" if record["geometry"] is None else "invalid_geometry"
+        return "orphan" if self.needs_chain(record) and not self.qualify(record) else "mapped"
+
     @cached_property
     def layers(self):
         return {(record.tenant, record.layer): record.cls for record in self.records if record.layer}
