@@ -1,5 +1,7 @@
 """Planar measures and predicates on the geometries of :mod:`embank.functions.wkt`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,9 +53,8 @@ def distance(a: Column, b: Column) -> Column:
     return F.hypot(a["x"] - b["x"], a["y"] - b["y"])
 
 
-def path_length(path: Column) -> Column:
-    """The length of one line or ring."""
-    return total(F.transform(F.slice(path, 2, F.size(path)), lambda end, at: distance(path[at], end)))
+def _sum_over_segments(path: Column, term: Callable[[Column, Column], Column]) -> Column:
+    return total(F.transform(F.slice(path, 2, F.size(path)), lambda end, at: term(path[at], end)))
 
 
 def bounding_box(points: Column) -> Column:
@@ -79,21 +80,26 @@ def _cross(origin: Column, a: Column, b: Column) -> Column:
     return (a["x"] - x) * (b["y"] - y) - (b["x"] - x) * (a["y"] - y)
 
 
-def _ring_area(ring: Column) -> Column:
-    # Triangles fan out from the first vertex, so that a small ring far from the origin keeps its precision.
-    triangles = F.transform(F.slice(ring, 2, F.size(ring)), lambda end, at: _cross(ring[0], ring[at], end))
-    return F.abs(total(triangles)) / 2
+def _polygon_area(rings: Column) -> Column:
+    def signed_area(ring: Column, at: Column) -> Column:
+        # Triangles fan out from the first vertex, so that a small ring far from the origin keeps its precision.
+        doubled = F.abs(_sum_over_segments(ring, lambda a, b: _cross(ring[0], a, b)))
+        return doubled * F.when(at == 0, 0.5).otherwise(-0.5)
+
+    return total(F.transform(rings, signed_area))
+
 
+def _area_uncertainty(a: Column, b: Column) -> Column:
+    """The area that an edge can sweep through the rounding of its coordinates."""
+    sweeps = [(F.abs(a[one]) + F.abs(b[one])) * F.abs(a[other] - b[other]) for one, other in ("xy", "yx")]
+    return _COORDINATE_ERROR * (sweeps[0] + sweeps[1])
 
-def _area(geometry: Column, perimeter: Column) -> Column:
-    def polygon_area(rings: Column) -> Column:
-        return total(F.transform(rings, lambda ring, at: F.when(at == 0, 1).otherwise(-1) * _ring_area(ring)))
 
-    # A flat polygon is left with a trace of area by the rounding of its coordinates. That trace is not an area.
-    start = first_vertex(geometry)
-    trace = _COORDINATE_ERROR * perimeter * (F.hypot(start["x"], start["y"]) + perimeter)
-    summed = total(F.transform(geometry["parts"], polygon_area))
-    return let(summed, lambda area: F.when(F.abs(area) < trace, 0.0).otherwise(area))
+def _area(geometry: Column) -> Column:
+    """The area of a multi-polygon; exactly 0 if it is flat but for the rounding of its coordinates."""
+    uncertainty = total(F.transform(paths(geometry), lambda ring: _sum_over_segments(ring, _area_uncertainty)))
+    summed = total(F.transform(geometry["parts"], _polygon_area))
+    return let(summed, lambda area: F.when(F.abs(area) < uncertainty, 0.0).otherwise(area))
 
 
 def measures(geometry: Column) -> Column:
@@ -103,16 +109,17 @@ def measures(geometry: Column) -> Column:
     of length 0 and a flat polygon are points.
     """
 
-    def classify(length: Column, area: Column) -> Column:
+    def classify(sizes: Column) -> Column:
+        length, area = sizes[0], sizes[1]
         kind = F.when(area > 0, POLYGON).when(length > 0, LINE).otherwise(POINT)
         return F.struct(length.alias("length_m"), area.alias("area_m2"), kind.alias("kind"))
 
-    def measure(outline: Column) -> Column:
-        length = F.when(geometry["type"] == wkt.MULTILINESTRING, outline).otherwise(0.0)
-        area = F.when(geometry["type"] == wkt.MULTIPOLYGON, _area(geometry, outline)).otherwise(0.0)
-        return let(area, lambda known_area: classify(length, known_area))
-
-    return F.when(geometry.isNotNull(), let(total(F.transform(paths(geometry), path_length)), measure))
+    line_lengths = F.transform(paths(geometry), lambda line: _sum_over_segments(line, distance))
+    length_and_area = F.array(
+        F.when(geometry["type"] == wkt.MULTILINESTRING, total(line_lengths)).otherwise(0.0),
+        F.when(geometry["type"] == wkt.MULTIPOLYGON, _area(geometry)).otherwise(0.0),
+    )
+    return F.when(geometry.isNotNull(), let(length_and_area, classify))
 
 
 def nearest_on_segment(point: Column, a: Column, b: Column) -> Column:

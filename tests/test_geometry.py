@@ -44,6 +44,20 @@ def test_measures_and_kinds(spark):
         assert tuple(measured) == pytest.approx(expected, abs=1e-9)
 
 
+def test_flat_polygons_are_points_and_the_thinnest_others_are_not(spark):
+    rng = random.Random(2)
+
+    def polygon(bulge_cm):
+        x, y, dx, dy = rng.randint(0, 10**8), rng.randint(0, 10**9), rng.randint(1, 999), rng.randint(-999, 999)
+        steps = [0, *sorted(rng.sample(range(1, 50), 3)), 0]
+        ring = (f"{(x + n * dx) / 100} {(y + n * dy + bulge_cm * (n == steps[2])) / 100}" for n in steps)
+        return f"POLYGON (({', '.join(ring)}))"
+
+    texts = [polygon(bulge_cm) for bulge_cm in (0, 1) * 200] + ["POLYGON ((0 0, 1e15 0, 0 1, 0 0))"]
+    kinds = [measured.kind for measured in evaluate(spark, _measures, texts)]
+    assert kinds == ["point", "multipolygon"] * 200 + ["multipolygon"]
+
+
 def test_canonical_text(spark):
     assert evaluate(spark, lambda text: wkt.to_ewkt(wkt.parse_geometry(text)), CANONICAL) == list(CANONICAL.values())
 
