@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from embank.operators.conversion import declared_types
 from embank.operators.model import ClassModel
 from embank.operators.views import Lookups
-from embank.plans.load import load_source, single_pair, store_typed_tables
+from embank.plans.load import load_source, read_registry, single_pair, store_typed_tables
 from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views
 from embank.plans.refresh import Locations, refresh_all
@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--run-id": {"help": "name of the run in the logs; repeat it to resume an interrupted refresh"},
-    "--registry": {"required": True, "help": "Parquet table of (source_db, tenant), such as <warehouse>/registry"},
+    "--registry": {"help": "Parquet table of (source_db, tenant); by default the pairs that load has registered"},
     "--exports": {"required": True, "help": "folder with JSON Lines exports in subfolders source_db=<name>"},
     "--keyed": {"action": "store_true", "help": "export lines hold doc_id and doc rather than the bare document"},
     "--model": {"required": True, "help": "folder or glob of the Ecore XML files"},
@@ -61,8 +61,8 @@ def _load(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
     """Apply a change feed to the stored class tables."""
     changes = read_table(spark, "doc_changes", args.changes)
-    registry = read_table(spark, "source_registry", args.registry)
-    merge_changes(Warehouse(spark, args.warehouse), changes, registry, _model(spark, args).schemas(), run)
+    warehouse = Warehouse(spark, args.warehouse)
+    merge_changes(warehouse, changes, read_registry(warehouse, args.registry), _model(spark, args).schemas(), run)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:

@@ -7,21 +7,24 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def label_components(key: tuple[pa.Scalar], edges: pa.Table) -> pa.Table:
-    """``(tenant, node, component)`` for one tenant's edges ``(a, b)``, by hooking roots and jumping pointers."""
-    nodes = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
-    a, b = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
+    """``(tenant, node, component)`` for one tenant's edges ``(a, b)``, by hooking roots and jumping pointers.
+
+    A component is named after its least node, so a retried task gives the same names whatever the order of its rows.
+    """
+    names = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).unique().sort()
+    a, b = (pc.index_in(edges[end], names).to_numpy() for end in "ab")
+    root = np.arange(len(names))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    names = nodes.dictionary
     return pa.table({"tenant": pa.repeat(key[0], len(names)), "node": names, "component": names.take(root)})
 
 

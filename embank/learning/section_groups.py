@@ -22,7 +22,7 @@ def conditions(loads: DataFrame) -> DataFrame:
     )
 
 
-def group(sections: DataFrame, n_groups: int = 5, n_starts: int = 3) -> DataFrame:
+def group(sections: DataFrame, n_groups: int = 5, n_starts: int = 2) -> DataFrame:
     """Add ``group_no``, learned from the measures scaled to unit variance. The tightest of several starts is kept."""
     sections = stage(sections)
     moments = sections.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()

@@ -3,7 +3,7 @@
 import dataclasses
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embank.operators import conversion, quality
@@ -13,10 +13,15 @@ from embank.plans.run import Run
 from embank.session import side_by_side
 from embank.sources.scratch import collect_metadata, metadata_frame, stage
 from embank.sources.table_store import TEXT, Table, TableStore
-from embank.sources.tables import SCHEMAS
+from embank.sources.tables import SCHEMAS, read_table
 from embank.sources.warehouse import Warehouse
 
 
+def read_registry(warehouse: Warehouse, location: str | None) -> DataFrame:
+    """The registry at ``location``, or else the one that the warehouse keeps."""
+    return read_table(warehouse.spark, "source_registry", location) if location else warehouse.registry.read()
+
+
 def sources_by_tenant(registry: DataFrame) -> dict[str, str]:
     """The source of each registered tenant, in order of the tenants' names."""
     return dict(sorted(collect_metadata(tenant_sources(registry))))
@@ -68,14 +73,20 @@ def load_tenants(warehouse: Warehouse, documents: DataFrame, registry: DataFrame
     log_load(warehouse, outcomes, registry, run)
 
 
-def named_pairs(requests: DataFrame) -> DataFrame:
-    """The requests that name both a source and a tenant. The others are rejected."""
-    return requests.dropna(subset=["source_db", "tenant"])
+def names_a_pair() -> Column:
+    """Whether a request has both a source and a tenant."""
+    return F.isnotnull("source_db") & F.isnotnull("tenant")
 
 
-def register(warehouse: Warehouse, requests: DataFrame) -> None:
+def register(warehouse: Warehouse, pairs: DataFrame) -> None:
     """Add the ``(source_db, tenant)`` pairs that the warehouse's registry lacks."""
-    warehouse.registry.add(named_pairs(requests).select("source_db", "tenant").distinct())
+    warehouse.registry.add(pairs.select("source_db", "tenant").distinct())
+
+
+def register_requests(warehouse: Warehouse, requests: DataFrame) -> None:
+    """Register the pairs of load requests. Those that lack a name are rejected and go to quarantine."""
+    register(warehouse, requests.where(names_a_pair()))
+    warehouse.rejected_requests.add(requests.where(~names_a_pair()).distinct())
 
 
 def single_pair(spark: SparkSession, source_db: str, tenant: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from embank.functions.wkt import ewkt_to_geojson
 from embank.sources.folders import folder_column, folder_name, list_below
-from embank.sources.journal import Ledger
+from embank.sources.ledger import Ledger
 from embank.sources.scratch import metadata_frame
 
 _FEATURE = (
@@ -34,7 +34,7 @@ def _feature() -> Column:
 class FeatureExport:
     """Feature files in ``<root>/<batch>/tenant=<tenant>/layer=<layer>/``.
 
-    The JSON lines in ``<root>/index`` name the folders that make up each tenant's current export.
+    The last JSON Lines file under ``<root>/index`` names the folders that make up each tenant's current export.
     """
 
     def __init__(self, spark: SparkSession, root: str):

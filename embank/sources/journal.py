@@ -1,15 +1,13 @@
-"""Append-only tables, for logs, quarantines and records of what is published."""
+"""Append-only tables, for the registry, logs and quarantines."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from embank.functions.binding import is_among
 from embank.sources.folders import exists, folder_name
-from embank.sources.scratch import collect_metadata, metadata_frame
+from embank.sources.scratch import metadata_frame
 
 
 class Journal:
@@ -19,7 +17,7 @@ class Journal:
         self._spark = spark
         self._location = location
         self._schema = schema
-        self._key = list(key)
+        self._key = key
 
     def read(self) -> DataFrame:
         """The rows that the journal holds now."""
@@ -28,11 +26,11 @@ class Journal:
         return self._spark.read.schema(self._schema).parquet(self._location, recursiveFileLookup=True)
 
     def add(self, rows: DataFrame) -> None:
-        """Append the rows with a new key. Keys must be distinct within ``rows`` and hold no nulls."""
-        if exists(self._spark, self._location):
-            rows = rows.join(self.read(), self._key, "left_anti")
-        columns = StructType.fromDDL(self._schema).names
-        rows.select(*columns).hint("rebalance").write.mode("append").parquet(self._location)
+        """Append the rows with a new key. Keys must be distinct within ``rows``."""
+        held = self.read()
+        unseen = rows.join(held, [rows[name].eqNullSafe(held[name]) for name in self._key], "left_anti")
+        # In a shared folder, a later write would also commit what the tasks of a crashed one had finished.
+        unseen.select(*held.columns).hint("rebalance").write.parquet(f"{self._location}/{uuid.uuid4().hex}")
 
 
 class RunJournal:
@@ -55,38 +53,3 @@ class RunJournal:
     def _journal(self, run_id: str | None) -> Journal:
         location = self._location if run_id is None else f"{self._location}/{folder_name(run_id)}"
         return Journal(self._spark, location, self._schema, self._key)
-
-
-class Ledger:
-    """A JSON Lines table that says what is currently published for each owner, such as a tenant.
-
-    Jobs write their data to a new folder and then add one small file here. Readers therefore see all of an update or
-    none of it, and nothing that they may be reading is ever overwritten. There must be one writer at a time.
-    """
-
-    _SCHEMA = "owner string, version bigint, state string"
-
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._location = location
-
-    def current(self, owners: Iterable[str] | None = None) -> dict[str, list]:
-        """The latest state of the given owners, or of all."""
-        if not exists(self._spark, self._location):
-            return {}
-        entries = self._entries() if owners is None else self._entries().where(is_among("owner", owners))
-        latest = entries.groupBy("owner").agg(F.max_by("state", "version"))
-        return {owner: json.loads(state) for owner, state in sorted(collect_metadata(latest))}
-
-    def publish(self, states: Mapping[str, list]) -> None:
-        """Give some owners a new state, a list of JSON values, all at once."""
-        if not states:
-            return
-        latest = self._entries().agg(F.max("version")).first()[0] if exists(self._spark, self._location) else None
-        version = (latest or 0) + 1
-        entries = ({"owner": owner, "version": version, "state": state} for owner, state in states.items())
-        lines = metadata_frame(self._spark, ({"line": json.dumps(entry)} for entry in entries), "line string")
-        lines.coalesce(1).write.mode("append").text(self._location)
-
-    def _entries(self) -> DataFrame:
-        return self._spark.read.schema(self._SCHEMA).json(self._location)

@@ -1,0 +1,47 @@
+"""The record of which written folders are published."""
+
+import json
+import uuid
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import SparkSession
+
+from embank.sources.folders import list_below
+from embank.sources.scratch import collect_metadata, metadata_frame
+
+
+class Ledger:
+    """Numbered JSON Lines files, the last of which says what is published for each owner, such as a tenant.
+
+    Jobs write their data to a new folder and then add one file here. Readers therefore see all of an update or none of
+    it, and nothing that they may be reading is ever overwritten. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location
+
+    def current(self, owners: Iterable[str] | None = None) -> dict[str, list]:
+        """The state of the given owners, or of all."""
+        files = self._files()
+        lines = collect_metadata(self._spark.read.text(f"{self._location}/{files[-1]}").coalesce(1)) if files else []
+        states = {entry["owner"]: entry["state"] for entry in (json.loads(line.value) for line in lines)}
+        return states if owners is None else {owner: states[owner] for owner in sorted(states.keys() & set(owners))}
+
+    def publish(self, states: Mapping[str, list]) -> None:
+        """Give some owners a new state, a list of JSON values, all at once."""
+        if not states:
+            return
+        number = 1 + max((int(file.partition("-")[0]) for file in self._files()), default=0)
+        entries = sorted({**self.current(), **states}.items())
+        lines = ({"line": json.dumps({"owner": owner, "state": state})} for owner, state in entries)
+        # The random suffix keeps clear of whatever a failed attempt at this number left behind.
+        folder = f"{self._location}/{number:010}-{uuid.uuid4().hex}"
+        metadata_frame(self._spark, lines, "line string").coalesce(1).write.text(folder)
+
+    def superseded(self) -> list[str]:
+        """The folders of all files but the last, which nothing reads any more."""
+        return [f"{self._location}/{file.partition('/')[0]}" for file in self._files()[:-1]]
+
+    def _files(self) -> list[str]:
+        return sorted(list_below(self._spark, self._location, "*/part-*"))

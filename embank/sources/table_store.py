@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from embank.functions.binding import constant, is_among, let
 from embank.functions.maps import without_nulls
 from embank.sources.folders import folder_column, folder_name, list_below
-from embank.sources.journal import Ledger
+from embank.sources.ledger import Ledger
 from embank.sources.scratch import metadata_frame
 
 TEXT = "string"
@@ -185,10 +185,10 @@ class TableStore:
         return listed.join(counts, key, "left").fillna({"n_rows": 0})
 
     def superseded(self) -> list[str]:
-        """The table folders that nothing published refers to, for a retention policy to remove between runs."""
+        """The folders that nothing published refers to, for a retention policy to remove between runs."""
         in_use = {f"{batch}/{table.folder}" for table in self.catalog() for batch in table.batches}
         present = list_below(self._spark, self._data, "*/tenant=*/table=*")
-        return sorted(f"{self._data}/{folder}" for folder in present - in_use)
+        return sorted(f"{self._data}/{folder}" for folder in present - in_use) + self._ledger.superseded()
 
     def _scan(self, batch: str, tables: Sequence[Table], fields: dict[str, str]) -> DataFrame:
         root = f"{self._data}/{batch}"

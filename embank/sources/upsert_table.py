@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from embank.operators.ordering import first_per_key
-from embank.sources.journal import Ledger
+from embank.sources.folders import list_below
+from embank.sources.ledger import Ledger
 from embank.sources.scratch import metadata_frame
 
 _OWNER = "parts"
@@ -49,6 +50,11 @@ class UpsertTable:
         self._winners(rows).write.parquet(f"{self._data}/{new_part}")
         self._ledger.publish({_OWNER: [*parts, new_part]})
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses, for a retention policy to remove while its stream is stopped."""
+        merged = list_below(self._spark, self._data, "*") - set(self._parts())
+        return sorted(f"{self._data}/{part}" for part in merged) + self._ledger.superseded()
+
     def _parts(self) -> list[str]:
         return self._ledger.current().get(_OWNER, [])
 

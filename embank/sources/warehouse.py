@@ -37,6 +37,9 @@ class Warehouse:
         )
         self.attempts = RunJournal(spark, f"{root}/log/attempts", "attempt int, started_at timestamp", ["attempt"])
         self.completions = RunJournal(spark, f"{root}/log/completions", "tenant string, attempt int", ["tenant"])
+        self.rejected_requests = Journal(
+            spark, f"{root}/quarantine/requests", SCHEMAS["load_requests"], ["source_db", "tenant", "requested_at"]
+        )
         self.skipped_documents = RunJournal(
             spark,
             f"{root}/quarantine/documents",

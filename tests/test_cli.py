@@ -138,7 +138,7 @@ def test_a_second_export_replaces_the_first(spark, root, warehouse):
 
 def test_load_registers_the_pair_and_merge_applies_changes(spark, root):
     _run(root, "load --exports {root} {model} --source db_demo --tenant new", "second")
-    _run(root, "merge --registry {root}/second/registry {model} --changes {root}/doc_changes.parquet", "second")
+    _run(root, "merge {model} --changes {root}/doc_changes.parquet", "second")
     second = Warehouse(spark, f"{root}/second")
     assert_rows(second.registry.read(), [("db_demo", "new")])
     assert second.table("new", "desordre").count() == 5
