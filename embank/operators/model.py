@@ -15,7 +15,10 @@ from embank.sources.scratch import collect_metadata, materialize
 Schemas = dict[str, list[str]]
 
 _NOT_ELEMENTS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>"
-_CLASSIFIER = r"""(?s)<eClassifiers(?=[\s/>])(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+(?:/>|>.*?</eClassifiers\s*>)"""
+_INNERMOST_CLASSIFIER = (
+    r"""<eClassifiers(?=[\s/>])(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
+    r"(?:/>|>(?:[^<]++|<(?!/?eClassifiers[\s/>]))*+</eClassifiers\s*>)"
+)
 _CLASSIFIER_SCHEMA = (
     "_name string, _abstract string, _eSuperTypes string, "
     "eStructuralFeatures array<struct<_name: string, `_xsi:type`: string, _eType: string, _containment: string>>"
@@ -41,9 +44,22 @@ def _describe_feature(feature: Column) -> Column:
     )
 
 
+def _classifier_elements(xml: Column) -> Column:
+    """The text of every ``eClassifiers`` element, without any others that lie inside it."""
+
+    def peel(state: Column, _: Column) -> Column:
+        innermost = F.regexp_extract_all(state["rest"], F.lit(_INNERMOST_CLASSIFIER), 0)
+        rest = F.regexp_replace(state["rest"], _INNERMOST_CLASSIFIER, "")
+        return F.struct(rest.alias("rest"), F.concat(state["found"], innermost).alias("found"))
+
+    rest, found = F.regexp_replace(xml, _NOT_ELEMENTS, ""), F.array().cast("array<string>")
+    depths = F.sequence(F.lit(0), F.regexp_count(xml, F.lit("</eClassifiers")))
+    return F.aggregate(depths, F.struct(rest.alias("rest"), found.alias("found")), peel)["found"]
+
+
 def read_declarations(files: DataFrame) -> DataFrame:
-    """One row per named ``eClassifiers`` element of ``files(file_name, xml_text)``, in packages of any depth."""
-    elements = F.regexp_extract_all(F.regexp_replace("xml_text", _NOT_ELEMENTS, ""), F.lit(_CLASSIFIER), 0)
+    """One row per named ``eClassifiers`` element of ``files(file_name, xml_text)``, at any depth."""
+    elements = _classifier_elements(F.col("xml_text"))
     parsed = with_fields(
         files.select("file_name", F.explode(elements).alias("element")),
         F.from_xml("element", _CLASSIFIER_SCHEMA, {"ignoreSurroundingSpaces": "false"}),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from embank.functions.binding import with_fields, with_values
 from embank.functions.json_text import object_members
-from embank.sources.folders import folder_column, folder_name, list_below
+from embank.sources.folders import exists, folder_column, folder_name, list_below
 from embank.sources.scratch import collect_metadata, metadata_frame
 
 _FOLDER_PREFIX = "source_db="
@@ -35,7 +35,12 @@ def _tag_with_source(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str, registry: DataFrame) -> DataFrame:
-    """``(source_db, line)`` from the folders of the registered sources. Missing folders are passed over."""
+    """``(source_db, line)`` from the folders of the registered sources.
+
+    A source without a folder has no lines. A missing ``root`` is an error, lest a mistyped path empty every tenant.
+    """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"No exports at {root}")
     sources = collect_metadata(registry.select("source_db").distinct())
     folders = {_FOLDER_PREFIX + folder_name(row.source_db) for row in sources} & list_below(spark, root, "*")
     if not folders:

@@ -22,9 +22,11 @@ def append_documents(warehouse: Warehouse, documents: DataFrame, schemas: Schema
     """
     parsed = stage(parse_documents(documents, schemas))
     warehouse.skipped_documents.add(run.id, parsed.where(F.col("status") != LOADED).drop("cells").distinct())
-    sources = sources_by_tenant(parsed)
-    known = warehouse.records(warehouse.tables.catalog(sources), columns=())
-    unseen = one_per_id(record_candidates(parsed, "cells")).join(known, list(RECORD_KEY), "left_anti")
+    key, sources = list(RECORD_KEY), sources_by_tenant(parsed)
+    arrived = record_candidates(parsed, "cells")
+    # The stored ids are narrowed to the batch first, so that for a small batch they are scanned but not shuffled.
+    repeats = warehouse.records(warehouse.tables.catalog(sources), columns=()).join(arrived, key, "left_semi")
+    unseen = one_per_id(arrived).join(repeats, key, "left_anti")
     warehouse.tables.append(unseen, blank_tables(sources, schemas, run))
 
 

@@ -99,6 +99,9 @@ MODEL_FILES = [
             "<eSubpackages><eSubpackages>",
             classifier("Crete", "Objet", cote="EString", tenant="EString", gid="EInt", **{"a.b `c`": "EString"}),
             "</eSubpackages></eSubpackages>",
+            "<eClassifiers name='Outer &#233;&amp;'><eAnnotations><![CDATA[</eClassifiers>]]>",
+            classifier("Inner", "Element", inner="EString"),
+            "</eAnnotations><eStructuralFeatures name='outer'/><eStructuralFeatures/></eClassifiers>",
             classifier("TalusDigue", "Objet"),
             classifier("PeuplementVegetation", "Objet"),
             classifier("BorneDigue", "Spatial"),

@@ -104,6 +104,13 @@ def test_a_source_without_a_folder_gives_no_tables(warehouse):
         warehouse.table("other", "desordre")
 
 
+def test_a_mistyped_export_root_empties_nothing(root, warehouse):
+    before = warehouse.tables.catalog()
+    with pytest.raises(FileNotFoundError, match="typo"):
+        _run(root, "load --exports {root}/typo {model} --source db_demo --tenant demo")
+    assert warehouse.tables.catalog() == before
+
+
 def test_strict_publishing_names_the_record_and_keeps_the_old_views(root, warehouse):
     before = warehouse.layers.catalog()
     with pytest.raises(ValueError, match="bad_geometry .* 'd3'"):
