@@ -1 +1 @@
-"""Column expressions for text, JSON and geometry. They use built-in functions only and run in the JVM."""
+"""Column expressions for text, JSON and geometry. Only ``kernels`` runs outside the JVM."""

@@ -18,7 +18,12 @@ MULTILINESTRING = "MULTILINESTRING"
 MULTIPOLYGON = "MULTIPOLYGON"
 
 _BRACKET_DEPTHS = {POINT: 1, MULTIPOINT: 1, MULTILINESTRING: 2, MULTIPOLYGON: 3}
-_GEOJSON_TYPES = {name.upper(): name for name in ("Point", "MultiPoint", "MultiLineString", "MultiPolygon")}
+_GEOJSON_TYPES = {
+    POINT: "Point",
+    MULTIPOINT: "MultiPoint",
+    MULTILINESTRING: "MultiLineString",
+    MULTIPOLYGON: "MultiPolygon",
+}
 
 
 def _list_of(item: str, at_least: int = 1) -> str:

@@ -26,6 +26,7 @@ _CELL = ["tenant", "cell"]
 def cell_of(radius: float) -> Column:
     """The name of the cell that holds ``x`` and ``y``. Its side is a power of two, so the division is exact."""
     side = 2.0 ** math.floor(math.log2(radius / 1.5))
+    # Adding zero turns -0.0 into 0.0, which would otherwise be two names.
     return F.concat_ws(" ", *(F.rint(F.col(axis) / side) + 0.0 for axis in "xy")).alias("cell")
 
 

@@ -56,7 +56,7 @@ def anchored(records: DataFrame) -> DataFrame:
     return placed.where(F.isnotnull("x")).drop(*ANCHOR_COLUMNS)
 
 
-def survey_offsets(records: DataFrame) -> DataFrame:
+def position_offsets(records: DataFrame) -> DataFrame:
     """How far the surveyed ends of points and lines lie from the stored ones, ranked from the worst per tenant."""
     shape = F.col("shape")
     surveyed = with_values(records, start=wkt.parse_point(F.col("positiondebut"))).where(F.isnotnull("start"))

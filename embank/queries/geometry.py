@@ -31,9 +31,9 @@ def geometry_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surveyed_position_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far surveyed positions move objects from their stored geometry, which exposes survey errors."""
+    """How far surveyed positions move objects from their stored geometry, which exposes faulty readings."""
     data = Snapshot(spark, data_dir)
-    return shapes.survey_offsets(data.wide(data.spatial, shapes.COLUMNS))
+    return shapes.position_offsets(data.wide(data.spatial, shapes.COLUMNS))
 
 
 def locate_defects_on_sections(spark: SparkSession, data_dir: str) -> DataFrame:
