@@ -13,18 +13,23 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each numbered node, the least one that the edges ``a``-``b`` connect it to, by hooking and pointer jumping."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def label_components(key: tuple[pa.Scalar], edges: pa.Table) -> pa.Table:
-    """``(tenant, node, component)`` for one tenant's edges ``(a, b)``, by hooking roots and jumping pointers.
+    """``(tenant, node, component)`` for one tenant's edges ``(a, b)``.
 
     A component is named after its least node, so a retried task gives the same names whatever the order of its rows.
     """
     names = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).unique().sort()
-    a, b = (pc.index_in(edges[end], names).to_numpy() for end in "ab")
-    root = np.arange(len(names))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = least_connected(len(names), *(pc.index_in(edges[end], names).to_numpy() for end in "ab"))
     return pa.table({"tenant": pa.repeat(key[0], len(names)), "node": names, "component": names.take(root)})
 
 

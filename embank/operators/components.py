@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     while not _fits_in_tasks(edges, max_edges_per_task):
         passes.append(stage(_leaders(edges, seed=len(passes))))
         edges = stage(_contract(edges, passes[-1]))
-    labels = edges.groupBy("tenant").applyInArrow(label_components, "tenant string, node string, component string")
+    node = edges.schema["a"].dataType.simpleString()
+    labels = edges.groupBy("tenant").applyInArrow(label_components, f"tenant string, node {node}, component {node}")
     for leaders in reversed(passes):
         followed = leaders.join(labels.withColumnRenamed("node", "leader"), ["tenant", "leader"], "left")
         labels = followed.select("tenant", "node", F.coalesce("component", "leader").alias("component"))

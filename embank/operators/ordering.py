@@ -24,8 +24,9 @@ _AGGREGATES = {
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key. Spark trims each key to one row before the shuffle, so a hot key does no harm."""
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = "_rank".rjust(1 + max(map(len, rows.columns)), "_")
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return ranked.where(F.col(rank) == 1).drop(rank)
 
 
 def slice_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

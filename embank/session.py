@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These affect speed only, and can be set on a running session.
+# These affect speed, memory and disk only, and can be set on a running session.
 TUNING = {
     # One section or one referenced record may attract a large share of the rows of a join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,6 +17,10 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches are kept for every column of every class, which is more groups than Spark hashes by default.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A Python worker needs many times the size of the batch that it is working on.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Jobs continue from staged tables, so the shuffle files of a finished step only take up the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 _STARTUP = {

@@ -15,6 +15,9 @@ BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 METADATA_MAX_ROWS = 1_000_000
 
+# Parquet options that keep a row group within a task's memory even when single rows take megabytes.
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -41,7 +44,7 @@ def stage(rows: DataFrame) -> DataFrame:
     joins from the true size.
     """
     location = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(location)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
