@@ -37,11 +37,15 @@ def with_results(rows: DataFrame, results: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
+def other_columns(rows: DataFrame, *names: str) -> Column:
+    """A struct of all columns but the named ones."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name not in names))
+
+
 def keeping_columns(rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that sees only the ``used`` columns by name, and return exactly the input's columns."""
     held = spare_name()
-    others = F.struct(*(rows[at] for at, name in enumerate(rows.columns) if name not in used))
-    result = step(rows.select(*used, others.alias(held)))
+    result = step(rows.select(*used, other_columns(rows, *used).alias(held)))
     return result.select(*(name if name in used else F.col(held)[name].alias(name) for name in rows.columns))
 
 

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embank.llm.frames import document_key, look_up, spare_name, whole_text, with_results, words_of
+from embank.llm.frames import document_key, look_up, other_columns, spare_name, whole_text, with_results, words_of
 from embank.operators.ordering import first_per_key, slice_in_order, with_running
 from embank.session import tune
 from embank.sources.scratch import metadata_frame, stage
@@ -39,8 +39,8 @@ def source_targets(
 
 def _row_key(docs: DataFrame) -> Column:
     """Equal only for rows that are equal in every column."""
-    others = F.struct(*(docs[at] for at, name in enumerate(docs.columns) if name != "text"))
-    return F.struct(document_key().alias("document"), F.xxhash64(F.to_json(others)).alias("others"))
+    others = F.xxhash64(F.to_json(other_columns(docs, "text")))
+    return F.struct(document_key().alias("document"), others.alias("others"))
 
 
 @dataclasses.dataclass(frozen=True)
