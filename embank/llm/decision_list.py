@@ -93,26 +93,24 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that pick out the target rows, which must come in random order.
 
-    A rule is grown on two thirds of the rows that earlier rules left, and pruned to its most precise beginning on the
-    other third; ties go to the shorter one. Learning ends at a rule that covers too few targets or too much else.
+    A rule is grown on two thirds of the rows that earlier rules left, and pruned to the beginning that makes the fewest
+    errors on the other third; ties go to the shorter. Learning ends at a rule with too few targets or too much else.
     """
+
+    def tally(rule: Rule, rows: np.ndarray) -> tuple[int, int]:
+        covered = is_target[rows & rule.covers(statistics)]
+        return np.count_nonzero(covered), np.count_nonzero(~covered)
+
     rules, is_left = [], np.ones(len(is_target), bool)
     while True:
         rank = np.where(is_target, np.cumsum(is_left & is_target), np.cumsum(is_left & ~is_target))
         for_pruning = is_left & (rank % _PRUNE_ON_ONE_IN == 0)
-
-        def precision(rule: Rule, rows: np.ndarray) -> float:
-            covered = is_target[rows & rule.covers(statistics)]
-            return covered.mean() if len(covered) else 0.0
-
-        sound = [
-            rule
-            for rule in _grow(statistics, is_target, is_left & ~for_pruning)
-            if precision(rule, is_left) >= min_precision
-            and precision(rule, for_pruning) > 0.5
-            and is_target[is_left & rule.covers(statistics)].sum() >= min_covered
-        ]
-        if not sound:
+        best, best_worth = None, 0
+        for rule in _grow(statistics, is_target, is_left & ~for_pruning):
+            (hits, misses), worth = tally(rule, is_left), operator.sub(*tally(rule, for_pruning))
+            if worth > best_worth and hits >= max(min_covered, min_precision * (hits + misses)):
+                best, best_worth = rule, worth
+        if not best:
             return rules
-        rules.append(max(sound, key=lambda rule: precision(rule, for_pruning)))
-        is_left &= ~rules[-1].covers(statistics)
+        rules.append(best)
+        is_left &= ~best.covers(statistics)
