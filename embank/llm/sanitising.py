@@ -133,9 +133,9 @@ def _sanitise_text(text: str, risky: set[str], policy: Policy) -> tuple[list[Spa
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` and ``sanitised`` to ``docs(doc_id, text, ...)``, replacing columns of those names.
 
-    Every identifier is masked. In a document that holds an entity, each term that gives it away is replaced by its
-    first generalisation that does not, or removed if there is none. ``spans`` lists the identifiers by kind and then
-    these terms, as kind ``term``. A disclosure right at the threshold is allowed.
+    Every identifier is masked. A term that stands near an entity and gives it away is replaced, throughout that
+    document, by its first generalisation that does not, or removed if there is none. ``spans`` lists the identifiers by
+    kind and then these terms, as kind ``term``. A disclosure right at the threshold is allowed.
 
     Every row comes back once, whatever its id, and repeated rows count as separate documents. Texts are read whole. One
     without an identifier, such as a null or empty one, has no spans and stays as it is. Only texts that may hold an
