@@ -65,7 +65,7 @@ _WEAK = (
     _Detector("secret", "secret", r"://[^\s:/@]*:([^\s/@]+)@"),
     _Detector("endpoint", "endpoint", r"""://(?:[^\s/@]*@)?([A-Za-z0-9][^\s"'<>?#,;]*)"""),
     _Detector("identifier", "identifier", r"\b(?:ASIA|AIDA|AROA)[A-Z0-9]{16}\b"),
-    _Detector("identifier", "identifier", _setting("user(?:name)?|login|uid|(?:client|account|app|key|user)[_ -]?id", 3)),
+    _Detector("identifier", "identifier", _setting("user(?:name)?|login|(?:u|client|account|app|key|user)[_ -]?id", 3)),
     _Detector("secret", "secret", _setting("pass(?:word|wd|phrase)?|pwd|pin|secret|token|(?:api|access)[_-]?key", 4)),
     _Detector("endpoint", "endpoint", _setting("host(?:name)?|server|endpoint", 3)),
     _Detector("secret", "random", "[A-Za-z0-9+/_-]{20,}={0,2}", _looks_random),
@@ -107,7 +107,8 @@ def _scan() -> Column:
         for detector in _CERTAIN + _WEAK:
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern)).to_pylist():
                 matching[row].append(detector)
-        return pa.array([_parts(text.as_py(), found) if found else [] for text, found in zip(texts, matching)], arrow_type)
+        parts = [_parts(text.as_py(), detectors) if detectors else [] for text, detectors in zip(texts, matching)]
+        return pa.array(parts, arrow_type)
 
     return scan(whole_text())
 
@@ -162,4 +163,5 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 def redact_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """As :func:`find_secrets`, and add ``redacted``: the text with the name of its kind in the place of each span."""
     redact = per_row(lambda text, spans: rewrite(text, masks(Span(**span) for span in spans)), "string")
-    return find_secrets(docs, max_gap).withColumn("redacted", F.when(F.isnotnull("text"), redact(whole_text(), "spans")))
+    redacted = F.when(F.isnotnull("text"), redact(whole_text(), "spans"))
+    return find_secrets(docs, max_gap).withColumn("redacted", redacted)

@@ -19,7 +19,7 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclasses.dataclass(frozen=True)
 class Ftrl:
-    """Follow the regularised leader, with a learning rate per weight and the elastic-net penalties ``l1`` and ``l2``."""
+    """Follow the regularised leader, with a learning rate per weight and elastic-net penalties ``l1`` and ``l2``."""
 
     alpha: float = 1.0
     beta: float = 0.1

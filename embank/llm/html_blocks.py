@@ -108,7 +108,8 @@ class _Reader:
             self._end_implied(tag)
         if tag == "br":
             self.text(" ")
-        if tag in _VOID or tag in ("html", "head", "body") or (tag not in _BLOCKS and attributes[-2:] in ("/", '"/', " /")):
+        closes_itself = tag not in _BLOCKS and attributes[-2:] in ("/", '"/', " /")
+        if closes_itself or tag in _VOID or tag in ("html", "head", "body"):
             return
         step, is_furniture = _describe(tag, attributes) if attributes else (tag, False)
         is_furniture |= tag in _FURNITURE_TAGS and not (tag == "header" and self._open["article"])
@@ -116,7 +117,8 @@ class _Reader:
         path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1 if tag in _BLOCKS else parent.path
         # Whatever wraps the main element is the page itself, even if it is a form or has an unlucky class.
         is_furniture = tag != "main" and (is_furniture or parent.is_furniture)
-        self._top = Element(tag, path, parent, is_furniture, len(self.page.blocks), links=tag == "a" and not is_furniture)
+        is_link = tag == "a" and not is_furniture
+        self._top = Element(tag, path, parent, is_furniture, len(self.page.blocks), links=int(is_link))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:

@@ -45,7 +45,7 @@ def _extract(source: str, winners: list[int] | None) -> str:
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """``(host, pages, paths)``: the hash of each host, its number of pages and its winning paths, the strongest first."""
+    """``(host, pages, paths)``: the hash of each host, its number of pages and its winning paths, strongest first."""
     ballots = pages.select(_host().alias("host"), per_row(_vote, "bigint")(whole_text("html")).alias("path"))
     votes = stage(ballots.where(F.isnotnull("host")).groupBy("host", "path").agg(F.count("*").alias("votes")))
     cast = F.when(F.isnotnull("path"), F.col("votes"))

@@ -34,7 +34,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int = MAX_HASHES, seed: int = 0) -> "Banding":
-        """The most selective banding within ``max_hashes`` that finds a pair at ``threshold`` with chance ``recall``."""
+        """The most selective banding within ``max_hashes`` that reaches ``recall`` for pairs at ``threshold``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
 

@@ -65,7 +65,8 @@ def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings())
     n_shards = _by_dimensions({length: math.ceil(rows * length / settings.shard_values) for length, rows in sizes})
 
     def grow(rows: pa.Table) -> pa.Table:
-        forest = Forest.grow(rows["vec_id"].to_numpy(), _matrix(rows), settings.trees, settings.leaf_size, settings.seed)
+        ids = rows["vec_id"].to_numpy()
+        forest = Forest.grow(ids, _matrix(rows), settings.trees, settings.leaf_size, settings.seed)
         archive = forest.calibrated(settings.k, settings.recall, settings.seed).to_bytes()
         return rows.select(["dimensions", "shard"]).slice(0, 1).append_column("forest", pa.array([archive]))
 

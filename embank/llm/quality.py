@@ -30,7 +30,8 @@ def _words_in_twins(ordered: Column) -> Column:
         return F.when(one["window"] == following["window"], F.array(one["start"], following["start"]))
 
     twins = F.array_distinct(F.flatten(F.array_compact(F.zip_with(*_neighbours(ordered, 2), starts))))
-    return F.size(F.array_distinct(F.flatten(F.transform(twins, lambda at: F.array(*(at + i for i in range(_WINDOW)))))))
+    covered = F.transform(twins, lambda start: F.array(*(start + shift for shift in range(_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -124,4 +125,5 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     failure = _base_failure(counts)
     reason = F.coalesce(failure, first_match(rules, _statistics(counts)))
     counted = with_results(with_values(docs, **{name: text_counts()}), counts)
-    return counted.withColumns({"base_failed": failure.isNotNull(), "kept": reason.isNull(), "reason": reason}).drop(name)
+    verdict = {"base_failed": failure.isNotNull(), "kept": reason.isNull(), "reason": reason}
+    return counted.withColumns(verdict).drop(name)

@@ -68,7 +68,7 @@ class Coder:
         return b"".join([header, checkpoints.tobytes(), *streams])
 
     def decode(self, frame: bytes, first: int = 0, stop: int | None = None) -> np.ndarray:
-        """The symbols ``first:stop`` of a block, from only the segments that hold them. Damage raises ``ValueError``."""
+        """The symbols ``first:stop`` of a block, from only their segments. Damage raises ``ValueError``."""
         magic, table_checksum, size, lanes, segment_steps = struct.unpack_from(_HEADER, frame)
         if (magic, table_checksum) != (_MAGIC, self._table_checksum):
             raise ValueError("The block was not encoded with this frequency table")

@@ -3,7 +3,7 @@
 A token folder holds three Parquet tables, so that Spark's writer commits it on any file system:
 
 ``frequencies``  the one table ``(id, frequency)`` that all blocks share, counted over the whole corpus
-``blocks``       a file per shard and a row per block: its documents, their lengths and its :mod:`~embank.llm.rans` frame
+``blocks``       a file per shard and a row per block: its documents, their lengths and its rANS frame
 ``shards``       the number of tokens before each shard; it is written last and so marks the folder as complete
 """
 

@@ -67,7 +67,8 @@ def test_the_interval_join_equals_a_comparison_of_all_pairs(spark, max_gap):
         for name in rng.choices(["user", "pwd", "host"], k=8):
             text += f"{' ' * rng.randint(1, 25)}{name}="
             value = "x" * rng.choice([4, 7, 60])
-            parts.append(({"user": "identifier", "pwd": "secret", "host": "endpoint"}[name], len(text), len(text + value)))
+            kind = {"user": "identifier", "pwd": "secret", "host": "endpoint"}[name]
+            parts.append((kind, len(text), len(text + value)))
             text += value
 
         def are_linked(a, b):

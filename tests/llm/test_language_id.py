@@ -63,8 +63,10 @@ def test_odd_rows_and_columns(spark, model):
     rows = identified.collect()
     assert len(rows) == len(ODD_ROWS) + 2
     for row in rows:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     assert_other_columns_kept(identified, "lang_pred", "score")
     kept = keep_identified(docs, model)
     assert_other_columns_kept(kept)

@@ -18,11 +18,13 @@ SINGLE_PAGES = {
         <nav>Home</nav><div id="cookieNotice">We use them</div><main><article><header><h1>Title</h1></header>
         <p>One.</p><div class="ad-slot">Buy</div><aside>Aside</aside><form>Name<input></form><!-- <p>no</p> -->
         <ul><li><a href=1>Up</a><li><a href=2>Back</a><li><a href=3>Next</a></ul><p hidden>no</p>
-        <p>Two.</p><section id="comments"><article><p>First!</p></article></section></article></main><footer>c</footer>""",
+        <p>Two.</p><section id="comments"><article><p>First!</p></article></section></article></main>
+        <footer>c</footer>""",
         "Title\n\nOne.\n\nTwo.",
     ),
     "markup": (
-        '<article><P>a <b>bo</b>ld&nbsp;\n &lt;i&gt; &amp;amp; &#233;<br>next <a title="x > y" href=/>1 < 2</a></article>',
+        '<article><P>a <b>bo</b>ld&nbsp;\n &lt;i&gt; &amp;amp; &#233;<br>next '
+        '<a title="x > y" href=/>1 < 2</a></article>',
         "a bold <i> &amp; é next 1 < 2",
     ),
     "unclosed": (
@@ -46,7 +48,8 @@ SINGLE_PAGES = {
 
 @pytest.fixture(scope="module")
 def single_pages(spark):
-    pages = documents(spark, [(name, None, page) for name, (page, _) in SINGLE_PAGES.items()], "n string, url string, html string")
+    rows = [(name, None, page) for name, (page, _) in SINGLE_PAGES.items()]
+    pages = documents(spark, rows, "n string, url string, html string")
     return dict(rows_of(extract_main_text(pages).select("n", "text")))
 
 

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, documents, wit
 
 def _is_card(value):
     digits = re.findall("[0-9]", value)[::-1]
-    return 13 <= len(digits) <= 19 and sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits)) % 10 == 0
+    total = sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(digits))
+    return 13 <= len(digits) <= 19 and total % 10 == 0
 
 
 PLAIN_PATTERNS = {
@@ -27,8 +28,12 @@ PLAIN_PATTERNS = {
 
 
 def brute_force(text):
-    found = ((kind, m, test) for kind, (pattern, test) in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, match, test in found if test(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, test) in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if test(match[0])
+    ]
 
 
 def test_identifiers_equal_the_plain_patterns(spark):
