@@ -4,19 +4,25 @@ Objects are read as maps from key to text: a string gives its content, any other
 """
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from embank.functions.binding import let
+from embank.functions.kernels import canonical_json
 from embank.functions.maps import has_repeats, last_wins
-from embank.functions.text import JSON_NUMBER, as_number, matches
+from embank.functions.text import JSON_NUMBER, matches
 
 _OBJECT = "map<string,string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_MARK = "$"
 _SEAL = secrets.token_hex(8)
+# Spark reads numbers through a double, which rounds these or gives them an exponent.
+_FRAGILE_NUMBER = r"[:,\[]\s*+-?+(?:0\.000|[0-9]{8,}+\.|[0-9]++(?:\.[0-9]{9}|(?:\.[0-9]++)?+[eE]))"
+# Everything up to the next number outside a string, and that number if it stands where a value may.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)({JSON_NUMBER})(?=\s*+[,\]}}])'
 
 
 def _parse_whole(text: Column, data_type: str) -> Column:
@@ -34,6 +40,20 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     return let(F.from_json(embedded, f"body map<string,{data_type}>, corrupt string", _STRICT), unwrap)
 
 
+def _with_exact_numbers(text: Column, parse: Callable[[Column], Column], restore: Callable[[Column], Column]) -> Column:
+    """Parse JSON. If it may hold a fragile number, its numbers pass through the parser as sealed strings."""
+
+    def read(is_fragile: Column) -> Column:
+        sealed = F.when(is_fragile, F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SEAL}$2"')).otherwise(text)
+        return let(let(sealed, parse), lambda parsed: F.when(is_fragile, restore(parsed)).otherwise(parsed))
+
+    return let(text.rlike(_FRAGILE_NUMBER), read)
+
+
+def _unseal(members: Column) -> Column:
+    return F.transform_values(members, lambda _, value: F.regexp_replace(value, f'"?{_SEAL}([^"]*)"?', "$1"))
+
+
 def _mark_strings(text: Column) -> Column:
     """Valid JSON with a mark at the start of every string, which tells ``"1"`` from ``1`` once both are text."""
     return F.regexp_replace(text, f'"({_STRING_CONTENT})"', rf'"\{_STRING_MARK}$1"')
@@ -49,7 +69,7 @@ def _without_repeated_keys(members: Column) -> Column:
 
 def object_members(text: Column) -> Column:
     """The members of a JSON object in order, repeated keys included; null if the text is anything else."""
-    return _parse_whole(text, _OBJECT)
+    return _with_exact_numbers(text, lambda sealed: _parse_whole(sealed, _OBJECT), _unseal)
 
 
 def string_member(text: Column, members: Column, key: str) -> Column:
@@ -64,17 +84,6 @@ def string_member(text: Column, members: Column, key: str) -> Column:
     return let(_last_member(members, key), if_string)
 
 
-def member_as_written(text: Column, key: Column, value: Column) -> Column:
-    """The ``value`` that :func:`object_members` found under ``key``, with a number in the form that ``text`` gives it.
-
-    Spark turns very large and very small numbers into scientific notation. Only those are looked up again, in a copy of
-    the text whose numbers are quoted.
-    """
-    quoted = F.regexp_replace(text, f'"({_STRING_CONTENT})"|({JSON_NUMBER})', '"$1$2"')
-    is_rewritten = (value.contains("E") & matches(value, JSON_NUMBER)) | value.endswith('Infinity"')
-    return F.when(is_rewritten, _last_member(F.from_json(quoted, _OBJECT), key)).otherwise(value)
-
-
 def opens_array(text: Column) -> Column:
     """Whether the text starts like a JSON array. A cheap test that saves parsing ordinary values."""
     return text.rlike(r"\A\s*\[")
@@ -97,9 +106,13 @@ def array_objects(text: Column) -> Column:
 
     An element that is no object is null and keeps its place. The result is null if the text is no valid array.
     """
-    only_objects = F.when(text.rlike(r"\A\s*\[\s*[{\]]"), _parse_whole(text, f"array<{_OBJECT}>"))
-    mixed = F.transform(_elements_opening_with(text, "{"), lambda element: F.from_json(element, _OBJECT))
-    return F.transform(F.coalesce(only_objects, mixed), _without_repeated_keys)
+
+    def parse(sealed: Column) -> Column:
+        only_objects = F.when(sealed.rlike(r"\A\s*\[\s*[{\]]"), _parse_whole(sealed, f"array<{_OBJECT}>"))
+        mixed = F.transform(_elements_opening_with(sealed, "{"), lambda element: F.from_json(element, _OBJECT))
+        return F.transform(F.coalesce(only_objects, mixed), _without_repeated_keys)
+
+    return _with_exact_numbers(text, parse, lambda elements: F.transform(elements, _unseal))
 
 
 def is_nested(text: Column) -> Column:
@@ -107,15 +120,12 @@ def is_nested(text: Column) -> Column:
     return text.rlike(r"\A\s*\[\s*\{") & _parse_whole(text, "array<string>").isNotNull()
 
 
-def same_value(a: Column, b: Column) -> Column:
-    """Whether two texts are both null, equal, the same number, or the same JSON apart from spacing and key order."""
-
-    def number(text: Column) -> Column:
-        # The decimal tells apart long integers that share a double.
-        return F.when(as_number(text).isNotNull(), F.struct(as_number(text), text.try_cast("decimal(38,0)")))
+def canonical(texts: Column) -> Column:
+    """An array of texts, with those that are JSON rewritten so that equal JSON is equal text."""
+    return F.arrow_udf(canonical_json, "array<string>")(texts)
 
-    def container(text: Column) -> Column:
-        is_container = text.rlike(r"\A[\[{]") & _parse_whole(text, "string").isNotNull()
-        return F.when(is_container, F.to_json(F.try_parse_json(text)))
 
-    return a.eqNullSafe(b) | F.coalesce(number(a) == number(b), container(a) == container(b), F.lit(False))
+def same_value(a: Column, b: Column) -> Column:
+    """Whether two texts are both null, equal, or the same JSON. Only unequal texts are sent to Python."""
+    forms = canonical(F.when(a != b, F.array(a, b)))
+    return a.eqNullSafe(b) | (F.size(F.array_distinct(forms)) == 1).eqNullSafe(True)

@@ -1,8 +1,9 @@
-"""The two steps that need a loop, as vectorised NumPy over the Arrow batches that Spark hands to a task.
+"""The few steps that need a loop or recursion, over the Arrow batches that Spark hands to a task.
 
 The module is shipped inside the tasks, so executors do not need the library installed.
 """
 
+import json
 import sys
 
 import numpy as np
@@ -14,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each numbered node, the least one that the edges ``a``-``b`` connect it to, by hooking and pointer jumping."""
+    """For each numbered node, the least one that the edges ``a``-``b`` connect it to, by pointer jumping."""
     root = np.arange(n_nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -74,3 +75,28 @@ def simplify_lines(multi_lines: pa.Array, tolerance: float) -> pa.Array:
     kept_before = np.append(0, np.cumsum(kept))
     simplified = pa.ListArray.from_arrays(kept_before[bounds], vertices.filter(kept))
     return pa.ListArray.from_arrays(_offsets(multi_lines), simplified, mask=multi_lines.is_null())
+
+
+def _exact_number(text: str) -> dict[None, str]:
+    """A number as its significant digits and their power of ten, in a form that no parsed JSON value has."""
+    mantissa, _, exponent = text.lower().partition("e")
+    whole, _, fraction = mantissa.partition(".")
+    digits = (whole + fraction).lstrip("-0")
+    power = int(exponent or 0) - len(fraction) + len(digits) - len(digits.rstrip("0"))
+    return {None: f"{'-' * text.startswith('-')}{digits.rstrip('0')}e{power}" if digits else "0"}
+
+
+def _canonical_text(text: str | None) -> str | None:
+    if text is None or text != text.strip():
+        return text
+    numbers = {"parse_int": _exact_number, "parse_float": _exact_number, "parse_constant": int}
+    try:
+        return "json " + ascii(json.loads(text, object_hook=lambda members: dict(sorted(members.items())), **numbers))
+    except (ValueError, RecursionError):
+        return "text " + text
+
+
+def canonical_json(texts: pa.Array) -> pa.Array:
+    """For lists of texts, forms that ignore JSON's spacing, key order, overridden keys and notation of numbers."""
+    forms = pa.array(map(_canonical_text, texts.flatten().to_pylist()), pa.string())
+    return pa.ListArray.from_arrays(_offsets(texts), forms, mask=texts.is_null())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from embank.conventions import CLASS_PREFIX_LENGTH, LOOKUP_CLASS_PREFIX
 from embank.functions.binding import built_once, constant, is_among, let, with_fields
-from embank.functions.json_text import member_as_written, object_members, string_member
+from embank.functions.json_text import object_members, string_member
 from embank.functions.maps import entry, last_wins, without_nulls
 from embank.functions.text import fold
 from embank.operators.model import Schemas
@@ -96,8 +96,7 @@ def declared_cells(schemas: Schemas) -> Column:
         constant(by_class, "map<string,map<string,boolean>>")[F.col("cls")],
         lambda is_declared: F.map_filter("members", lambda key, _: is_declared[fold(key)].isNotNull()),
     )
-    written = F.transform_values(declared, lambda key, value: member_as_written(F.col("doc"), key, value))
-    entries = F.transform(F.map_entries(written), lambda member: entry(fold(member["key"]), fold(member["value"])))
+    entries = F.transform(F.map_entries(declared), lambda member: entry(fold(member["key"]), fold(member["value"])))
     if any("_id" in columns for columns in schemas.values()):
         entries = F.array_append(entries, entry("_id", fold(F.col("doc_id"))))
     return without_nulls(last_wins(entries))
@@ -106,9 +105,8 @@ def declared_cells(schemas: Schemas) -> Column:
 def parse_documents(documents: DataFrame, schemas: Schemas) -> DataFrame:
     """Route the documents and give the loadable ones their ``cells``. Only the others keep their ``doc``."""
     is_loadable = F.col("status") == LOADED
-    # Two steps, because within one projection the lambdas behind the cells would see the new doc.
-    parsed = route(documents, schemas).withColumn("cells", F.when(is_loadable, declared_cells(schemas)))
-    return parsed.withColumn("doc", F.when(~is_loadable, F.col("doc"))).drop("members")
+    parsed = {"cells": F.when(is_loadable, declared_cells(schemas)), "doc": F.when(~is_loadable, F.col("doc"))}
+    return route(documents, schemas).withColumns(parsed).drop("members")
 
 
 def record_candidates(routed: DataFrame, *columns: Column | str) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 import math
 from collections import Counter
+from decimal import Decimal
+from pathlib import Path
 
 from tests.brute_force.values import INVALID, parse_json
 
@@ -18,7 +20,8 @@ def rows_of(frame):
 def canonical_json(text):
     if parse_json(text) is INVALID or text != text.strip():
         return text
-    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+    exact = json.loads(text, parse_int=Decimal, parse_float=Decimal)
+    return json.dumps(exact, sort_keys=True, default=lambda number: {"number": number.as_integer_ratio()})
 
 
 def _close(a, b):
@@ -50,3 +53,12 @@ def assert_same_rows(columns, actual, expected):
 
 def assert_rows(frame, expected):
     assert_same_rows(frame.columns, rows_of(frame), expected)
+
+
+def files_in(root, pattern="**"):
+    """The data files below some folders. Spark names every file anew, so equal names mean untouched files."""
+    return {str(file.relative_to(root)) for file in Path(root).glob(f"{pattern}/part-*")}
+
+
+def rewritten_since(before, root, pattern="**"):
+    return sorted({file.rpartition("/")[0] for file in before ^ files_in(root, pattern)})
