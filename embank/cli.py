@@ -11,9 +11,10 @@ from embank.operators.model import ClassModel
 from embank.operators.views import Lookups
 from embank.plans.load import load_source, read_registry, single_pair, store_typed_tables
 from embank.plans.merge import merge_changes
-from embank.plans.publish import publish_views
+from embank.plans.publish import publish_views, stored_tenants
 from embank.plans.refresh import Locations, refresh_all
 from embank.plans.run import Run
+from embank.plans.view_refresh import refresh_views
 from embank.session import build_session
 from embank.sources.exports import read_documents, read_model_files
 from embank.sources.geojson import FeatureExport
@@ -37,6 +38,7 @@ _OPTIONS = {
     "--tenants": {"nargs": "+", "help": "only these tenants"},
     "--tenants-per-wave": {"type": int, "help": "complete this many tenants at a time"},
     "--strict": {"action": "store_true", "help": "fail on an invalid value instead of leaving it out"},
+    "--only-changed": {"action": "store_true", "help": "leave the files of views that come out the same untouched"},
     "--output": {"required": True, "help": "folder for the feature files"},
 }
 
@@ -70,7 +72,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
     coding = Lookups(
         read_table(spark, "lookup_mapping", args.lookup_mapping), read_table(spark, "lookup_codes", args.lookup_codes)
     )
-    publish_views(Warehouse(spark, args.warehouse), coding, run, args.tenants, args.strict)
+    publish = refresh_views if args.only_changed else publish_views
+    publish(Warehouse(spark, args.warehouse), coding, run, args.tenants, args.strict)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
@@ -83,7 +86,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace, _: Run) -> None:
     """Write the published layers as line-delimited GeoJSON."""
     warehouse = Warehouse(spark, args.warehouse)
-    tenants = args.tenants or {table.tenant for table in warehouse.tables.catalog()}
+    tenants = args.tenants or stored_tenants(warehouse)
     FeatureExport(spark, args.output).replace(warehouse.layers.rows(warehouse.layers.catalog(tenants)), tenants)
 
 
@@ -94,7 +97,7 @@ _COMMANDS = {
     ),
     "load": (_load, "--exports --keyed --model --source --tenant"),
     "merge": (_merge, "--registry --model --changes"),
-    "publish": (_publish, "--lookup-mapping --lookup-codes --tenants --strict"),
+    "publish": (_publish, "--lookup-mapping --lookup-codes --tenants --strict --only-changed"),
     "convert": (_convert, "--model --tenants"),
     "export": (_export, "--output --tenants"),
 }

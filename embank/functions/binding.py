@@ -2,6 +2,7 @@
 
 import functools
 import json
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark import SparkContext
@@ -39,6 +40,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def quoted(text: str) -> str:
+    """A text as an SQL literal. Dollar signs are escaped too, or Spark would substitute ``${...}``."""
+    return "'" + re.sub(r"['\\$\x00-\x1f]", lambda match: f"\\u{ord(match[0]):04x}", text) + "'"
+
+
 def is_among(value: Column | str, names: Iterable[str]) -> Column:
     """Whether a text is one of many names, which are passed as a single literal."""
     return F.array_contains(constant(sorted(names), "array<string>"), F.col(value) if isinstance(value, str) else value)

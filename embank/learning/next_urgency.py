@@ -15,7 +15,7 @@ from embank.functions.binding import let
 from embank.functions.text import code_of
 from embank.operators import defects as defect_state
 from embank.operators.records import RECORD_KEY
-from embank.sources.scratch import materialize, stage
+from embank.sources.scratch import stage
 
 COLUMNS = (*defect_state.COLUMNS, "typedesordreid")
 
@@ -62,7 +62,7 @@ def examples(defects: DataFrame, test_from: datetime.date) -> DataFrame:
 def predict(rows: DataFrame) -> DataFrame:
     """Learn from the training examples and give each other one a ``probability`` of ``next_urgent``."""
     is_training = F.col("split") == "train"
-    counts = materialize(
+    counts = stage(
         rows.where(is_training)
         .groupBy(*_TRAITS)
         .agg(F.count("*").alias("seen"), F.count_if("next_urgent").alias("urgent"))

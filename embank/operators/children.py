@@ -17,7 +17,7 @@ from embank.operators.layers import VIEW_KEY
 from embank.operators.ordering import number_rows
 from embank.operators.profile import kind_from_counts, value_counts
 from embank.operators.records import TABLE_KEY, cell, long_form
-from embank.sources.scratch import materialize, stage
+from embank.sources.scratch import stage
 
 CHILD_KEY = (*TABLE_KEY, "column_name")
 GRANDCHILD_KEY = (*CHILD_KEY, "child_key")
@@ -40,12 +40,19 @@ def _in_nested_arrays(elements: DataFrame, array_key: Sequence[str]) -> DataFram
     """Keep the elements of the columns in which some array starts with an object. Each array is parsed only once."""
     staged = stage(elements)
     nested = staged.where((F.col("_pos") == 1) & F.isnotnull("cells")).select(*array_key).distinct()
-    return staged.join(materialize(nested), list(array_key), "left_semi")
+    return staged.join(stage(nested), list(array_key), "left_semi")
 
 
-def child_rows(records: DataFrame) -> DataFrame:
-    """The rows of all child views of the given records, which should be those of spatial classes."""
-    rows = _in_nested_arrays(array_elements(records, "column_name"), CHILD_KEY)
+def child_rows(records: DataFrame, only_links: bool = False) -> DataFrame:
+    """The rows of all child views of the given records, which should be those of spatial classes.
+
+    With ``only_links`` they keep just their ``id`` and their arrays, which is all that :func:`grandchild_rows` reads.
+    """
+    elements = array_elements(records, "column_name")
+    if only_links:
+        links = F.map_filter("cells", lambda key, text: (key == "id") | opens_array(text))
+        elements = elements.withColumn("cells", links)
+    rows = _in_nested_arrays(elements, CHILD_KEY)
     return rows.withColumn("view_name", F.concat(F.lit(VIEW_PREFIX), "cls", "column_name"))
 
 
@@ -96,12 +103,12 @@ def grandchild_keys(grandchildren: DataFrame) -> DataFrame:
 def view_keys(rows: DataFrame, owner: str) -> DataFrame:
     """``(tenant, view_name, owner, keys)`` for child or grandchild rows; ``keys`` may be empty."""
     keys = rows.select(*VIEW_KEY, owner, F.explode_outer(F.map_keys("cells")).alias("key"))
-    return materialize(keys.groupBy(*VIEW_KEY).agg(F.min(owner).alias("owner"), F.collect_set("key").alias("keys")))
+    return stage(keys.groupBy(*VIEW_KEY).agg(F.min(owner).alias("owner"), F.collect_set("key").alias("keys")))
 
 
-def one_row_per_key(rows: DataFrame, *carried: str) -> DataFrame:
-    """Child or grandchild rows in long form: a ``key_name`` and ``value`` for every key that their view has."""
-    keyed = rows.join(view_keys(rows, "cls"), list(VIEW_KEY)).withColumn("key_name", F.explode("keys"))
+def one_row_per_key(rows: DataFrame, keys: DataFrame, *carried: str) -> DataFrame:
+    """Child or grandchild rows in long form: a ``key_name`` and ``value`` for each of their :func:`view_keys`."""
+    keyed = rows.join(keys, list(VIEW_KEY)).withColumn("key_name", F.explode("keys"))
     return keyed.select(*VIEW_KEY, *carried, "key_name", F.col("cells")[F.col("key_name")].alias("value"))
 
 

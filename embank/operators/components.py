@@ -33,7 +33,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simple(edges)
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_per_task: int | None = None) -> DataFrame:
     """``(tenant, node, component)`` for the nodes that ``edges(tenant, a, b)`` link to another node.
 
     A component is named after one of its nodes. While some tenant has more edges than a task should hold, every node
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     """
     edges = stage(_simple(edges))
     passes = []
-    while not _fits_in_tasks(edges, max_edges_per_task):
+    while not _fits_in_tasks(edges, MAX_EDGES_PER_TASK if max_edges_per_task is None else max_edges_per_task):
         passes.append(stage(_leaders(edges, seed=len(passes))))
         edges = stage(_contract(edges, passes[-1]))
     node = edges.schema["a"].dataType.simpleString()

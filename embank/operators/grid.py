@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embank.functions.planar import distance
-from embank.sources.scratch import collect_metadata
 
 _LEVEL_RATIO = 4.0
 
@@ -27,7 +26,7 @@ def points_in_boxes(
     bounds = {axis: (F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in axes}
     half_extent = F.greatest(F.lit(finest_cell), *(high / 2 - low / 2 for low, high in bounds.values()))
     levelled = boxes.withColumn("_level", F.ceil(F.log(_LEVEL_RATIO, half_extent / finest_cell)))
-    levels = [row[0] for row in collect_metadata(levelled.select("_level").distinct())]
+    levels = [row[0] for row in levelled.select("_level").distinct().collect()]
     probes = points.withColumn("_level", F.explode(F.lit(levels).cast("array<bigint>")))
     side = finest_cell * F.pow(_LEVEL_RATIO, "_level")
     for axis, (low, high) in bounds.items():

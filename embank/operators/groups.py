@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from embank.conventions import DEFECT, LINE, WORK
 from embank.functions import planar
+from embank.functions.binding import with_values
 from embank.functions.json_text import array_strings
-from embank.functions.text import as_number
-from embank.operators import shapes
+from embank.functions.text import as_date, as_number
+from embank.operators import defects, shapes
 from embank.operators.components import connected_components
 from embank.operators.ordering import with_group_totals
 from embank.operators.proximity import cell_of, density_clusters, touching_cells
 from embank.operators.records import RECORD_KEY, of_class
+from embank.operators.skew import join_salted
 from embank.sources.scratch import stage
 
 CASE_COLUMNS = ("prestationids", "desordreids", "cout")
@@ -61,3 +63,40 @@ def cases(records: DataFrame) -> DataFrame:
         "total_cost": ("sum", "cost"),
     }
     return with_group_totals(labelled, _COMPONENT, ["_id"], **totals).select("tenant", "cls", "_id", *totals)
+
+
+def repair_outcomes(records: DataFrame) -> DataFrame:
+    """For each defect and finished work that either links to the other, the defect's urgency before and after it.
+
+    ``records`` is read several times, so stage it.
+    """
+    repaired = of_class(records, DEFECT).withColumnRenamed("_id", "defect_id")
+    works = of_class(records, WORK).withColumnRenamed("_id", "work_id")
+    work_id = F.explode(array_strings(F.col("prestationids"))).alias("work_id")
+    by_defects = repaired.select("tenant", "defect_id", work_id)
+    by_works = works.select("tenant", F.explode(array_strings(F.col("desordreids"))).alias("defect_id"), "work_id")
+    finished = works.select("tenant", "work_id", as_date(F.col("date_fin")).alias("finished_on")).dropna()
+    dated = join_salted(stage(by_defects.union(by_works).distinct()), finished, ["tenant", "work_id"], "defect_id")
+    history = defects.rated(defects.observations()).alias("history")
+    states = repaired.select("tenant", "defect_id", history, defects.is_open().alias("is_open"))
+    last = F.try_element_at(F.filter("history", lambda rating: rating["day"] <= F.col("finished_on")), F.lit(-1))
+    check = F.get(F.filter("history", lambda rating: rating["day"] > F.col("finished_on")), 0)
+    before, after = F.col("last.level"), F.col("check.level")
+    outcome = (
+        F.when(after.isNull(), "unchecked")
+        .when(before.isNull(), "no_baseline")
+        .when(after < before, "improved")
+        .when(after > before, "worsened")
+        .otherwise("unchanged")
+    )
+    return with_values(join_salted(dated, states, ["tenant", "defect_id"], "work_id"), last=last, check=check).select(
+        "tenant",
+        "defect_id",
+        "work_id",
+        "finished_on",
+        before.alias("urgency_before"),
+        after.alias("urgency_after"),
+        F.col("check.day").alias("checked_on"),
+        outcome.alias("outcome"),
+        "is_open",
+    )

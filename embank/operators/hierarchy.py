@@ -1,7 +1,7 @@
 """The chain from a placed object through its section and levee to its levee system.
 
-The functions take *assets*: records with :data:`COLUMNS` widened. The one large join is from objects to sections. The
-objects are on its preserved side, so adaptive execution can split a section that holds a large share of them.
+The functions take *assets*: records with :data:`COLUMNS` widened. The one large join is from objects to sections, and
+it splits a section, or the lack of one, that a large share of the objects have in common.
 """
 
 from collections.abc import Iterable
@@ -13,7 +13,8 @@ from embank.conventions import LEVEE, SECTION, SYSTEM
 from embank.functions.binding import is_among
 from embank.operators.profile import is_scalar
 from embank.operators.records import TABLE_KEY, of_class
-from embank.sources.scratch import materialize
+from embank.operators.skew import join_salted
+from embank.sources.scratch import stage
 
 CLASSES = (SECTION, LEVEE, SYSTEM)
 COLUMNS = ("designation", "linearid", "digueid", "systemeendiguementid")
@@ -50,14 +51,15 @@ def chained_tables(assets: DataFrame) -> DataFrame:
     """``(tenant, cls)`` of the tables whose records need a whole chain: those that use designations and sections."""
     uses_both = (is_scalar("designation") & is_scalar("linearid")).alias("uses_both")
     tables = assets.where(F.col("cls") != SECTION).groupBy(*TABLE_KEY).agg(uses_both)
-    return materialize(tables.where("uses_both").select(*TABLE_KEY))
+    return stage(tables.where("uses_both").select(*TABLE_KEY))
 
 
 def attach_chains(objects: DataFrame, chains: DataFrame, tables: DataFrame) -> DataFrame:
     """Add ``needs_chain`` and the columns of the object's chain, which are null if its section is unknown."""
+    chains = chains.withColumn("linearid", F.col("section_id"))
     return (
-        objects.join(tables.withColumn("needs_chain", F.lit(True)), list(TABLE_KEY), "left")
-        .join(chains.withColumn("linearid", F.col("section_id")), ["tenant", "linearid"], "left")
+        join_salted(objects, chains, ["tenant", "linearid"], "_id", how="left")
+        .join(tables.withColumn("needs_chain", F.lit(True)), list(TABLE_KEY), "left")
         .withColumn("needs_chain", F.isnotnull("needs_chain"))
     )
 

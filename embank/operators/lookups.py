@@ -14,7 +14,7 @@ from embank.functions.maps import entry, overlay
 from embank.functions.text import code_of, without_last
 from embank.operators.layers import VIEW_KEY
 from embank.operators.records import TABLE_KEY
-from embank.sources.scratch import collect_metadata, materialize
+from embank.sources.scratch import stage
 
 
 def layer_labels(codes: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def possibly_coded(mapping: DataFrame, columns: Iterable[str]) -> list[str]:
     """Those of ``columns`` that the mapping lists for any class, so that a query can leave the others unread."""
     columns = set(columns)
     listed = mapping.select(F.lower("attribute").alias("name")).where(is_among("name", map(str.lower, columns)))
-    names = {row.name for row in collect_metadata(listed.distinct())}
+    names = {row.name for row in listed.distinct().collect()}
     return sorted(column for column in columns if column.lower() in names)
 
 
@@ -76,7 +76,7 @@ def with_label(rows: DataFrame, name: str, value: Column, tableref: Column, labe
 
 def decode_long(rows: DataFrame, resolution: DataFrame, on: Sequence[str], labels: DataFrame) -> DataFrame:
     """One row per row and coded column of its table or view, with ``raw_value`` and ``label``."""
-    coded = rows.join(materialize(resolution), list(on)).withColumn("raw_value", F.col("cells")[F.col("column_name")])
+    coded = rows.join(stage(resolution), list(on)).withColumn("raw_value", F.col("cells")[F.col("column_name")])
     return with_label(coded.drop("cells"), "label", F.col("raw_value"), F.col("tableref"), labels)
 
 
@@ -87,7 +87,7 @@ def decode_cells(rows: DataFrame, resolution: DataFrame, on: Sequence[str], labe
     number of tables, and the rows need no regrouping.
     """
     listed = F.sort_array(F.collect_list(F.struct("column_name", "tableref", "output_name"))).alias("_coded")
-    by_table = materialize(resolution.groupBy(*on).agg(listed))
+    by_table = stage(resolution.groupBy(*on).agg(listed))
     n_slots = by_table.agg(F.max(F.size("_coded"))).first()[0]
     if not n_slots:
         return rows

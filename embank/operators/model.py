@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from embank.conventions import MAX_INHERITANCE_HOPS
 from embank.functions.binding import with_fields
-from embank.sources.scratch import collect_metadata, materialize
+from embank.sources.scratch import stage
 
 # The columns of each class table, by class.
 Schemas = dict[str, list[str]]
@@ -118,12 +118,12 @@ class ClassModel:
 
         Each pass joins the known paths with each other, which doubles the depth covered.
         """
-        paths = materialize(self.supertypes().toDF("cls", "ancestor").withColumn("hops", F.lit(1)))
+        paths = stage(self.supertypes().toDF("cls", "ancestor").withColumn("hops", F.lit(1)))
         depth = 1
         while not paths.where(F.col("hops") == depth).isEmpty():
             joined = paths.toDF("cls", "via", "before").join(paths.toDF("via", "ancestor", "after"), "via")
             longer = joined.select("cls", "ancestor", (F.col("before") + F.col("after")).alias("hops"))
-            paths = materialize(_shortest(paths.unionByName(longer)))
+            paths = stage(_shortest(paths.unionByName(longer)))
             depth *= 2
         defined = self.classes().select(F.col("cls").alias("ancestor"), F.lit(True).alias("is_defined"))
         return (
@@ -161,7 +161,7 @@ class ClassModel:
         spares each job a chain of joins.
         """
         supertypes, attributes = defaultdict(set), defaultdict(set)
-        for name, parents, own in collect_metadata(self._parsed.select("cls", "supertypes", "features.attribute")):
+        for name, parents, own in self._parsed.select("cls", "supertypes", "features.attribute").collect():
             supertypes[name].update(parents)
             attributes[name].update(own)
         schemas = {}
@@ -175,7 +175,7 @@ class ClassModel:
 
     @cached_property
     def _declarations(self) -> DataFrame:
-        return materialize(self._parsed)
+        return stage(self._parsed)
 
     def _features(self, owner: str) -> DataFrame:
         return self._declarations.select(F.col("cls").alias(owner), F.inline("features"))

@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embank.sources.scratch import materialize, stage
-
-SALT_BUCKETS = 256
+from embank.operators.skew import join_salted
+from embank.sources.scratch import stage
 
 # For each kind of aggregate: how it summarises rows, and how two summaries combine when either may be null.
 _AGGREGATES = {
@@ -43,7 +42,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     sliced = slice_in_order(rows, group, order)
     runs = sliced.groupBy(*group, "_slice").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("size")
-    shifts = materialize(runs.select(*group, "_slice", (before + 1 - F.col("first")).alias("_shift")))
+    shifts = stage(runs.select(*group, "_slice", (before + 1 - F.col("first")).alias("_shift")))
     return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
@@ -65,7 +64,7 @@ def with_running(
     # Only a group that straddles a boundary carries anything over, so at most one row per slice remains.
     carried = summaries.select(*run, summarise("summary").over(earlier(group, "_slice")).alias("_carried"))
     local = summarise(value).over(earlier(run, "_row"))
-    return sliced.join(materialize(carried.where(F.isnotnull("_carried"))), run, "left").select(
+    return sliced.join(stage(carried.where(F.isnotnull("_carried"))), run, "left").select(
         *sliced.columns, combine(F.col("_carried"), local).alias(name)
     )
 
@@ -75,15 +74,8 @@ def with_group_totals(
 ) -> DataFrame:
     """Give every row the sum, min or max of some values over its whole group, as in ``size=("sum", F.lit(1))``.
 
-    Groups are salted by the hash of ``spread_by``, both for the aggregation and for the join back. Group columns must
-    not be null, and ``rows`` is read twice.
+    In the join back, large groups are split by the hash of ``spread_by``. Group columns must not be null, and ``rows``
+    is read several times.
     """
-    bucket = [*group, "_salt"]
-    partial, final = [], []
-    for name, (how, value) in totals.items():
-        summarise, _ = _AGGREGATES[how]
-        partial.append(summarise(value).alias(name))
-        final.append(summarise(name).over(Window.partitionBy(*group)).alias(name))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALT_BUCKETS)))
-    by_bucket = salted.groupBy(*bucket).agg(*partial).select(*bucket, *final)
-    return salted.join(by_bucket, bucket).select(*rows.columns, *totals)
+    sums = rows.groupBy(*group).agg(*(_AGGREGATES[how][0](value).alias(name) for name, (how, value) in totals.items()))
+    return join_salted(rows, sums, group, *spread_by).select(*rows.columns, *totals)

@@ -14,6 +14,7 @@ from embank.functions.planar import distance
 from embank.operators.components import connected_components
 from embank.operators.grid import near_pairs
 from embank.operators.ordering import with_group_totals
+from embank.operators.skew import join_salted
 from embank.sources.scratch import stage
 
 # A cell with more distinct positions than this is crowded, and is never compared position by position with another.
@@ -117,7 +118,7 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int, crow
 
     labels = connected_components(touching_cells(cores, radius, crowd_size)).withColumnRenamed("node", "cell")
     cores = stage(cores.join(labels, _CELL, "left").withColumn("component", F.coalesce("component", "cell")))
-    cores = with_group_totals(cores, ["tenant", "component"], ["x", "y"], cluster_id=("min", "least_id"))
+    cores = stage(with_group_totals(cores, ["tenant", "component"], ["x", "y"], cluster_id=("min", "least_id")))
     borders = (
         near_pairs(spots.where(~F.col("is_core")).select(*_SPOT, "weight"), cores.select(*_SPOT, "cluster_id"), radius)
         .groupBy("tenant", "probe")
@@ -127,4 +128,5 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int, crow
     members = stage(borders.unionByName(cores.select(*_SPOT, "weight", "cluster_id", F.lit("core").alias("role"))))
     sized = with_group_totals(members, ["tenant", "cluster_id"], ["x", "y"], cluster_size=("sum", "weight"))
     role = F.coalesce("role", F.lit("noise")).alias("role")
-    return points.join(sized, _SPOT, "left").select("tenant", "_id", role, "cluster_id", "cluster_size")
+    labelled = join_salted(points, sized, _SPOT, "_id", how="left")
+    return labelled.select("tenant", "_id", role, "cluster_id", "cluster_size")

@@ -13,8 +13,9 @@ from embank.functions.text import fold
 from embank.operators import shapes
 from embank.operators.children import CHILD_KEY
 from embank.operators.model import ClassModel, Schemas
-from embank.operators.records import LOADED, TABLE_KEY, long_form, one_per_id, record_candidates, route
-from embank.sources.scratch import materialize
+from embank.operators.records import LOADED, TABLE_KEY, long_form, one_per_id, parse_documents, record_candidates, route
+from embank.operators.skew import join_salted
+from embank.sources.scratch import stage
 
 
 class InvalidValueError(ValueError):
@@ -27,6 +28,20 @@ def document_outcomes(documents: DataFrame, classes: Iterable[str]) -> DataFrame
     return routed.groupBy(*documents.columns, "cls", "status").agg(F.count("*").alias("n_copies"))
 
 
+def records_and_outcomes(documents: DataFrame, schemas: Schemas) -> DataFrame:
+    """The records and what became of each distinct document, both from one parse and one shuffle.
+
+    A row has either the ``cls`` and ``cells`` of a record, or an ``outcome`` with its ``n_copies``.
+    """
+    parsed = parse_documents(documents, schemas)
+    roles = F.when(F.col("status") == LOADED, F.lit([True, False])).otherwise(F.lit([False]))
+    is_record = F.col("is_record")
+    outcome = F.when(~is_record, F.struct("source_db", "doc_id", "cls", "status", "doc")).alias("outcome")
+    groups = parsed.withColumn("is_record", F.explode(roles)).groupBy(fold(F.col("doc_id")), "tenant", outcome)
+    record = F.min_by(F.when(is_record, F.struct("cls", "cells")), "doc_id").alias("record")
+    return groups.agg(record, F.count("*").alias("n_copies")).select("tenant", "record.*", "outcome", "n_copies")
+
+
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     """Documents and their repeats per tenant, class and status. A missing class shows as the empty string."""
     groups = outcomes.groupBy("tenant", F.coalesce("cls", F.lit("")).alias("cls"), "status", "source_db")
@@ -58,7 +73,7 @@ def invalid_values(records: DataFrame, child_columns: DataFrame) -> DataFrame:
         .when(name.isin("positiondebut", "positionfin") & wkt.parse_point(value).isNull(), "bad_position")
         .when(inner_keys.isNotNull(), let(array_objects(value), lambda elements: _array_fault(elements, inner_keys)))
     )
-    cells = long_form(records).join(materialize(child_columns), list(CHILD_KEY), "left")
+    cells = long_form(records).join(stage(child_columns), list(CHILD_KEY), "left")
     checked = with_values(cells.where(name.isin(*shapes.COLUMNS) | inner_keys.isNotNull()), reason=reason)
     return checked.where(F.isnotnull("reason")).select("tenant", "cls", "_id", "column_name", "reason", "value")
 
@@ -94,19 +109,19 @@ def reference_columns(model: ClassModel) -> DataFrame:
     """``(cls, column_name, type_name)`` of the columns that refer to other records rather than to lookup entries."""
     is_reference = (F.col("feature_kind") == "reference") & ~F.col("type_name").startswith(LOOKUP_CLASS_PREFIX.lower())
     references = model.inherited_attributes().where(is_reference)
-    return materialize(references.select("cls", F.col("attribute").alias("column_name"), "type_name"))
+    return stage(references.select("cls", F.col("attribute").alias("column_name"), "type_name"))
 
 
 def dangling_references(records: DataFrame, references: DataFrame, ancestors: DataFrame) -> DataFrame:
     """The references that find no record in their tenant, or one of the wrong class. ``records`` is read twice."""
     value = F.col("value")
     target_id = F.explode(F.coalesce(F.array_distinct(array_strings(value)), F.array(value))).alias("target_id")
-    claims = long_form(records).join(references, ["cls", "column_name"]).select("*", target_id)
+    claims = stage(long_form(records).join(references, ["cls", "column_name"]).select("*", target_id).drop("value"))
     targets = records.select("tenant", F.col("_id").alias("target_id"), F.col("cls").alias("target_cls"))
-    subtypes = materialize(ancestors.select(F.col("cls").alias("target_cls"), F.col("ancestor").alias("type_name")))
+    subtypes = stage(ancestors.select(F.col("cls").alias("target_cls"), F.col("ancestor").alias("type_name")))
     problem = F.when(F.isnull("target_cls"), "missing").otherwise("wrong_class").alias("problem")
     return (
-        claims.join(targets, ["tenant", "target_id"], "left")
+        join_salted(claims, targets, ["tenant", "target_id"], "_id", how="left")
         .where(~F.col("target_cls").eqNullSafe(F.col("type_name")))
         .join(subtypes, ["target_cls", "type_name"], "left_anti")
         .select("tenant", "cls", "_id", "column_name", "target_id", problem)

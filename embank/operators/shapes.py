@@ -7,6 +7,7 @@ from embank.conventions import LINE, POINT
 from embank.functions import planar, wkt
 from embank.functions.binding import built_once, let, with_fields, with_values
 from embank.operators.ordering import slice_in_order, with_running
+from embank.operators.skew import join_salted
 from embank.sources.scratch import stage
 
 ANCHOR_COLUMNS = ("geometry", "positiondebut")
@@ -74,4 +75,4 @@ def position_offsets(records: DataFrame) -> DataFrame:
     ties = slice_in_order(offsets.groupBy(*tie).count(), ["tenant"], [F.desc("start_offset_m")])
     ranks = with_running(ties, ["tenant"], "n_worse", "sum", F.col("count"))
     rank = (F.coalesce("n_worse", F.lit(0)) + 1).alias("offset_rank")
-    return offsets.join(ranks.select(*tie, rank), tie).select(*offsets.columns, "offset_rank")
+    return join_salted(offsets, ranks.select(*tie, rank), tie, "_id").select(*offsets.columns, "offset_rank")

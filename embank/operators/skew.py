@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from embank.sources.scratch import metadata_frame
+
 MAX_HOT_KEYS = 10_000
+ROWS_PER_TASK = 50_000
 
 
 def join_skewed(
@@ -20,3 +23,26 @@ def join_skewed(
     hot = table.where(F.col(weight) > total / max_hot)
     cold_rows = rows.join(F.broadcast(hot.select(*key)), list(key), "left_anti")
     return rows.join(F.broadcast(hot), list(key)).unionByName(cold_rows.join(table, list(key), how))
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], *spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join that splits each key of more than :data:`ROWS_PER_TASK` rows, null keys included.
+
+    Such a key's rows are dealt out by the hash of ``spread_by``, and its matches in ``table`` are copied to each share.
+    Shares go by rows and not by bytes, so this also splits keys whose cost lies in computing. ``rows`` is read twice.
+    """
+    key_hash = F.xxhash64(*key).alias("_key")
+    sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_shares"))
+    hot = sizes.where("_shares > 1").orderBy(F.desc("_shares")).take(MAX_HOT_KEYS)
+    if not hot:
+        return rows.join(table, list(key), how)
+    shares = F.broadcast(metadata_frame(rows.sparkSession, map(Row.asDict, hot), "_key bigint, _shares bigint"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", key_hash).join(shares, "_key", "left").fillna({"_shares": 1})
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), "_shares") + 1)
+    return dealt.join(salted(table, F.explode(F.sequence(F.lit(1), "_shares"))), [*key, "_salt"], how).drop("_salt")

@@ -10,6 +10,7 @@ from embank.functions.kernels import simplify_lines
 from embank.operators import shapes
 from embank.operators.grid import points_in_boxes
 from embank.operators.records import RECORD_KEY, of_class
+from embank.operators.skew import join_salted
 from embank.sources.scratch import stage
 
 _RUN_SEGMENTS = 32
@@ -80,8 +81,9 @@ def _projection(runs: Column) -> Column:
 
 def locate_defects(records: DataFrame) -> DataFrame:
     """Each defect's distance from its own section and along it. ``records`` is read twice, so stage it."""
-    defects = shapes.anchored(of_class(records, DEFECT)).withColumnRenamed("linearid", "section_id")
-    located = with_fields(defects.join(_section_runs(records), ["tenant", "section_id"]), _projection(F.col("runs")))
+    defects = stage(shapes.anchored(of_class(records, DEFECT)).withColumnRenamed("linearid", "section_id"))
+    on_section = join_salted(defects, _section_runs(records), ["tenant", "section_id"], "_id")
+    located = with_fields(on_section, _projection(F.col("runs")))
     return located.select(*RECORD_KEY, "section_id", "distance_m", "chainage_m")
 
 
@@ -109,7 +111,7 @@ def nearest_sections(objects: DataFrame, records: DataFrame, max_distance_m: flo
         .agg(F.min(F.struct("distance_m", "section_id")).alias("nearest"))
         .where(F.col("nearest.distance_m") <= max_distance_m)
     )
-    proposed = anchors.join(stage(nearest), spot, "left")
+    proposed = join_salted(anchors, stage(nearest), spot, "_id", how="left")
     return proposed.select("tenant", "cls", "_id", "nearest.section_id", "nearest.distance_m")
 
 

@@ -13,7 +13,7 @@ from embank.operators.layers import VIEW_KEY
 from embank.operators.profile import layer_attributes
 from embank.operators.records import TABLE_KEY, cell
 from embank.operators.relations import parent_id_column
-from embank.sources.scratch import materialize, stage
+from embank.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -21,10 +21,12 @@ class Views:
     """``rows(tenant, view_name, cells)`` and ``layouts(tenant, view_name, owner, columns)`` for many views.
 
     ``owner`` is the class or view that a view was built from, and ``columns`` pairs its columns with SQL types.
+    ``keys(tenant, view_name, keys)`` lists the columns that come from the data.
     """
 
     rows: DataFrame
     layouts: DataFrame
+    keys: DataFrame
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,7 @@ def _finish(rows: DataFrame, keys: DataFrame, own_columns: Sequence[tuple[Column
     return Views(
         rows.select(*VIEW_KEY, cells.alias("cells")),
         keys.select(*VIEW_KEY, "owner", F.concat(own, others).alias("columns")),
+        keys.select(*VIEW_KEY, "keys"),
     )
 
 
@@ -63,7 +66,7 @@ class LayerBuilder:
     """
 
     def __init__(self, records: DataFrame, profile: DataFrame, spatial: Iterable[str]):
-        self._attributes = materialize(layer_attributes(profile, spatial))
+        self._attributes = stage(layer_attributes(profile, spatial))
         self._keys = self._attributes.groupBy(*TABLE_KEY).agg(F.collect_set("column_name").alias("keys"))
         is_shown = F.map_from_arrays("keys", F.array_repeat(F.lit(True), F.size("keys"))).alias("is_shown")
         assets = (
@@ -78,7 +81,7 @@ class LayerBuilder:
 
     def views(self, coding: Lookups) -> Views:
         """The layers with ``gid``, ``geom`` and the attributes that each tenant uses."""
-        resolution = materialize(lookups.resolve_layer_columns(self._attributes, coding.mapping))
+        resolution = stage(lookups.resolve_layer_columns(self._attributes, coding.mapping))
         shown = F.transform_values(
             "cells", lambda name, value: F.when(name == "designation", F.col("designation")).otherwise(value)
         )
@@ -97,7 +100,7 @@ def child_views(numbered: DataFrame, coding: Lookups | None = None) -> Views:
     if coding:
         array_name = F.substr("view_name", F.length("owner") + len(VIEW_PREFIX) + 1).alias("column_name")
         listed = keys.select(*VIEW_KEY, array_name, F.explode("keys").alias("key_name"))
-        resolution = materialize(lookups.resolve_child_keys(listed, coding.mapping))
+        resolution = stage(lookups.resolve_child_keys(listed, coding.mapping))
         numbered = lookups.decode_cells(numbered, resolution, VIEW_KEY, lookups.child_labels(coding.codes))
         keys = _rename_decoded(keys, resolution, VIEW_KEY)
     own = {"gid": "bigint", "_id": "string", "_pos": "int"}

@@ -1,5 +1,6 @@
-"""Keeping stored map layers, with the columns ``gid``, ``_id``, ``designation`` and ``geom``, up to date.
+"""Base layers: light map layers with only ``gid``, ``_id``, ``designation`` and ``geom``, updated object by object.
 
+They are stored apart from the published layers, which :mod:`embank.plans.view_refresh` keeps up to date.
 The functions take *assets*: records with :data:`embank.operators.layers.COLUMNS` widened, stored or staged.
 """
 
@@ -16,6 +17,7 @@ from embank.operators.records import RECORD_KEY, TABLE_KEY, widen
 from embank.plans.run import Run
 from embank.sources.scratch import distinct_keys, stage
 from embank.sources.table_store import TEXT, Table, TableStore
+from embank.sources.warehouse import Warehouse
 
 _COLUMNS = {"gid": "bigint", "_id": TEXT, "designation": TEXT, "geom": TEXT}
 _SHOWN = ("designation", "geom")
@@ -29,7 +31,7 @@ def _map_rows(objects: DataFrame, chains: DataFrame, chained: DataFrame) -> Data
 
 def _rewrite(store: TableStore, rows: DataFrame, names: Iterable[tuple[str, str]], run: Run) -> None:
     blanks = [Table(tenant, name, _COLUMNS, "records", run.day) for tenant, name in sorted(names)]
-    store.amend(store.write(layers.number_layers(rows).select(*VIEW_KEY, to_cells(_COLUMNS)), blanks))
+    store.update(store.draft(layers.number_layers(rows).select(*VIEW_KEY, to_cells(_COLUMNS)), blanks), blanks)
 
 
 def _on_one_side(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -37,15 +39,15 @@ def _on_one_side(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.union(b).groupBy(*a.columns).count().where(F.col("count") == 1).drop("count")
 
 
-def store_layers(store: TableStore, assets: DataFrame, spatial: Iterable[str], run: Run) -> None:
-    """Build all layers of the assets and write them."""
+def store_layers(warehouse: Warehouse, assets: DataFrame, spatial: Iterable[str], run: Run) -> None:
+    """Build all base layers of the assets and write them."""
     objects = assets.where(is_among("cls", spatial))
     rows = stage(_map_rows(objects, hierarchy.section_chains(assets), hierarchy.chained_tables(objects)))
-    _rewrite(store, rows, distinct_keys(rows, *VIEW_KEY), run)
+    _rewrite(warehouse.base_layers, rows, distinct_keys(rows, *VIEW_KEY), run)
 
 
 def update_layers(
-    store: TableStore, old: DataFrame, new: DataFrame, edited: DataFrame, spatial: Iterable[str], run: Run
+    warehouse: Warehouse, old: DataFrame, new: DataFrame, edited: DataFrame, spatial: Iterable[str], run: Run
 ) -> DataFrame:
     """Bring layers built from the ``old`` assets in line with the ``new`` ones, and return the differences.
 
@@ -53,7 +55,7 @@ def update_layers(
     whose section gained, lost or renamed its system, or whose table began or ceased to need chains. Layers without a
     difference are not rewritten.
     """
-    key, is_spatial = list(RECORD_KEY), is_among("cls", spatial)
+    store, key, is_spatial = warehouse.base_layers, list(RECORD_KEY), is_among("cls", spatial)
     objects = new.where(is_spatial)
     chains, chained = stage(hierarchy.whole_chains(new)), hierarchy.chained_tables(objects)
     prefix = ("tenant", F.col("section_id").alias("linearid"), "system_name")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from embank.operators import conversion, quality
 from embank.operators.model import Schemas
-from embank.operators.records import LOADED, assign_tenants, build_records, tenant_sources
+from embank.operators.records import LOADED, TABLE_KEY, assign_tenants, tenant_sources
 from embank.plans.run import Run
 from embank.session import side_by_side
-from embank.sources.scratch import collect_metadata, metadata_frame, stage
-from embank.sources.table_store import TEXT, Table, TableStore
+from embank.sources.scratch import metadata_frame, scratch_scope, stage
+from embank.sources.table_store import TEXT, Draft, Table, TableStore
 from embank.sources.tables import SCHEMAS, read_table
 from embank.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def read_registry(warehouse: Warehouse, location: str | None) -> DataFrame:
 
 def sources_by_tenant(registry: DataFrame) -> dict[str, str]:
     """The source of each registered tenant, in order of the tenants' names."""
-    return dict(sorted(collect_metadata(tenant_sources(registry))))
+    return dict(sorted(tenant_sources(registry).collect()))
 
 
 def blank_tables(sources: Mapping[str, str], schemas: Schemas, run: Run) -> list[Table]:
@@ -37,12 +37,11 @@ def blank_tables(sources: Mapping[str, str], schemas: Schemas, run: Run) -> list
     ]
 
 
-def replace_class_tables(store: TableStore, records: DataFrame, tenants: Iterable[str], blanks: list[Table]) -> None:
-    """Make ``records`` all that the tenants hold. A table that had rows before and gets none stays, empty."""
-    tenants = list(tenants)
-    tables = {table.key: dataclasses.replace(table, batches={}) for table in store.catalog(tenants)}
-    tables.update({table.key: table for table in store.write(records, blanks) if table.batches or table.key in tables})
-    store.publish(tenants, tables.values())
+def replace_class_tables(store: TableStore, draft: Draft, tenants: Iterable[str]) -> None:
+    """Make the draft's rows all that the tenants hold. A table that had rows before and gets none stays, empty."""
+    tables = {table.key: table for table in store.catalog(tenants)}
+    tables |= {table.key: table for table in draft.tables if table.key in draft.parts or table.key in tables}
+    store.update(draft, list(tables.values()))
 
 
 def log_load(warehouse: Warehouse, outcomes: DataFrame, registry: DataFrame, run: Run) -> None:
@@ -54,23 +53,19 @@ def log_load(warehouse: Warehouse, outcomes: DataFrame, registry: DataFrame, run
 def load_tenants(warehouse: Warehouse, documents: DataFrame, registry: DataFrame, schemas: Schemas, run: Run) -> None:
     """Replace the class tables of every tenant in ``registry`` by its source's ``documents(source_db, doc_id, doc)``.
 
-    Skipped documents go to quarantine with the reason, and the run is logged. The documents are read twice, which costs
-    less than keeping a parsed copy of them.
+    Skipped documents go to quarantine with the reason, and the run is logged. Each document is read and parsed once.
     """
-    assigned = assign_tenants(documents, registry)
-
-    def set_aside() -> DataFrame:
-        outcomes = stage(quality.document_outcomes(assigned, schemas))
-        warehouse.skipped_documents.add(run.id, outcomes.where(F.col("status") != LOADED))
-        return outcomes
-
-    def load() -> None:
-        sources = sources_by_tenant(registry)
-        records = build_records(assigned, schemas)
-        replace_class_tables(warehouse.tables, records, sources, blank_tables(sources, schemas, run))
-
-    outcomes, _ = side_by_side(warehouse.spark, set_aside, load)
-    log_load(warehouse, outcomes, registry, run)
+    sources = sources_by_tenant(registry)
+    with scratch_scope():
+        sorted_out = quality.records_and_outcomes(assign_tenants(documents, registry), schemas)
+        draft = warehouse.tables.draft(sorted_out, blank_tables(sources, schemas, run))
+        outcomes = draft.rest().select("tenant", "outcome.*", "n_copies")
+        side_by_side(
+            warehouse.spark,
+            lambda: replace_class_tables(warehouse.tables, draft, sources),
+            lambda: warehouse.skipped_documents.add(run.id, outcomes.where(F.col("status") != LOADED)),
+        )
+        log_load(warehouse, outcomes, registry, run)
 
 
 def names_a_pair() -> Column:
@@ -114,7 +109,7 @@ def store_typed_tables(
     def typed(table: Table) -> Table:
         declared = types.get(table.name, {})
         columns = {name: conversion.SQL_TYPES.get(declared.get(name), TEXT) for name in table.columns}
-        return dataclasses.replace(table, columns=columns, stamped_on=run.day, batches={})
+        return dataclasses.replace(table, columns=columns, stamped_on=run.day)
 
-    tenants = {table.tenant for table in text_tables}
-    replace_class_tables(warehouse.typed_tables, checked, tenants, [typed(table) for table in text_tables])
+    draft = warehouse.typed_tables.draft(checked.select(*TABLE_KEY, "cells"), [typed(table) for table in text_tables])
+    replace_class_tables(warehouse.typed_tables, draft, {table.tenant for table in text_tables})

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embank.operators import catalog
 from embank.operators.profile import profile_filled_columns
-from embank.plans.publish import write_relations
+from embank.plans.publish import store_relations
 from embank.plans.run import Run
 from embank.queries.snapshot import Snapshot
-from embank.sources.scratch import distinct_keys, materialize
+from embank.sources.scratch import distinct_keys
 
 # DuckDB statements of the same results, which the tests compare with.
 SPATIAL_TABLES_SQL = """
@@ -72,11 +72,9 @@ def fill_view_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_catalog_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the relations and key pairs that a map project needs between the listed views."""
     listing = _listing(spark, data_dir)
-    links = materialize(catalog.listed_relations(listing))
     tenants = [tenant for (tenant,) in distinct_keys(listing, "tenant")]
     store = Snapshot(spark, data_dir).new_warehouse().relations
-    store.amend(write_relations(store, links, tenants, Run()))
-    return links
+    return store_relations(store, catalog.listed_relations(listing), tenants, Run())
 
 
 def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

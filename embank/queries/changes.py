@@ -10,15 +10,15 @@ from embank.plans.load import load_tenants
 from embank.plans.merge import merge_changes
 from embank.plans.run import Run
 from embank.queries.snapshot import Snapshot
-from embank.sources.scratch import materialize, scratch_folder, stage
+from embank.sources.scratch import scratch_folder, stage
 
 
 def next_night_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, reload each tenant whose source has changed since, and count every table's rows both times."""
     data = Snapshot(spark, data_dir)
     warehouse = data.loaded_warehouse()
-    before = warehouse.tables.summary().select(*TABLE_KEY, F.col("n_rows").alias("rows_before"))
-    changed = materialize(tenant_sources(data.registry).join(data.changes.select("source_db").distinct(), "source_db"))
+    before = stage(warehouse.tables.summary().select(*TABLE_KEY, F.col("n_rows").alias("rows_before")))
+    changed = stage(tenant_sources(data.registry).join(data.changes.select("source_db").distinct(), "source_db"))
     load_tenants(warehouse, changes.current_documents(data.documents, data.changes), changed, data.schemas, Run())
     counts = warehouse.tables.summary().join(before, list(TABLE_KEY), "left").fillna({"rows_before": 0})
     return counts.select(*TABLE_KEY, "rows_before", F.col("n_rows").alias("rows_after"))
@@ -28,7 +28,7 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, merge the change feed into the stored tables, and say what happened to each remaining record."""
     data, key = Snapshot(spark, data_dir), list(RECORD_KEY)
     warehouse = data.loaded_warehouse()
-    before = warehouse.records(columns=()).select(*key, F.lit(True).alias("existed"))
+    before = stage(warehouse.records(columns=()).select(*key, F.lit(True).alias("existed")))
     applied = merge_changes(warehouse, data.changes, data.registry, data.schemas, Run())
     merged = warehouse.records().select("tenant", "cls", "_id", cell("designation"), F.size("cells").alias("n_values"))
     action = F.when(F.isnull("seq"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
@@ -47,16 +47,16 @@ def changed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the layers of the export, bring them up to date with the change feed, and return what had to change."""
     data = Snapshot(spark, data_dir)
-    store = data.new_warehouse().layers
+    warehouse = data.new_warehouse()
     old = stage(data.wide(data.asset_classes, layers.COLUMNS))
-    store_layers(store, old, data.spatial, Run())
+    store_layers(warehouse, old, data.spatial, Run())
 
     touched = changes.touched_ids(data.changes)
     edited = assign_tenants(touched, data.registry)
     current = changes.current_documents(changes.touched_documents(data.documents, touched), data.changes)
     unedited = old.join(edited, list(RECORD_KEY), "left_anti")
     new = stage(unedited.unionByName(data.wide(data.asset_classes, layers.COLUMNS, current)))
-    return update_layers(store, old, new, edited, data.spatial, Run())
+    return update_layers(warehouse, old, new, edited, data.spatial, Run())
 
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,21 @@ from embank.operators import children, layers, lookups, relations, views
 from embank.operators.layers import VIEW_KEY
 from embank.operators.records import assign_tenants, build_records, widen
 from embank.plans.load import sources_by_tenant
-from embank.plans.publish import write_relations, write_views
+from embank.plans.publish import draft_views, store_relations
 from embank.plans.run import Run
 from embank.queries.layers import drawn_assets
 from embank.queries.snapshot import Snapshot
-from embank.sources.scratch import materialize
+from embank.sources.table_store import TableStore
 
 _OBSERVATION_TEXTS = ("id", "date", "evolution", "nombre")
 _OBSERVATION_LABELS = {"urgenceid": "urgence", "suiviid": "suivi"}
 
 
-def all_child_rows(data: Snapshot) -> DataFrame:
-    """The rows of every tenant's child views."""
+def all_child_rows(data: Snapshot, only_links: bool = False) -> DataFrame:
+    """The rows of every tenant's child views; with ``only_links``, just the cells that grandchild rows need."""
     documents = assign_tenants(data.documents, data.registry)
-    return children.child_rows(build_records(documents, data.schemas, data.spatial, data.view_columns, opens_array))
+    records = build_records(documents, data.schemas, data.spatial, data.view_columns, opens_array)
+    return children.child_rows(records, only_links)
 
 
 def _child_rows_of(drawn: DataFrame, spatial: Iterable[str]) -> DataFrame:
@@ -49,25 +50,31 @@ def discover_child_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_grandchild_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of every grandchild view, such as the photos of observations."""
-    return children.grandchild_keys(children.grandchild_rows(all_child_rows(Snapshot(spark, data_dir))))
+    parents = all_child_rows(Snapshot(spark, data_dir), only_links=True)
+    return children.grandchild_keys(children.grandchild_rows(parents))
+
+
+def _store(store: TableStore, built: views.Views) -> None:
+    draft = draft_views(store, built, Run())
+    store.update(draft, draft.tables)
 
 
 def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every array column as a child view with raw codes, and return one row per view row and key."""
     data = Snapshot(spark, data_dir)
     numbered = children.number_children(all_child_rows(data))
-    store = data.new_warehouse().children
-    store.amend(write_views(store, views.child_views(numbered), Run()))
-    return children.one_row_per_key(numbered, "gid", "_id", "_pos")
+    built = views.child_views(numbered)
+    _store(data.new_warehouse().children, built)
+    return children.one_row_per_key(numbered, built.keys, "gid", "_id", "_pos")
 
 
 def explode_grandchildren(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the arrays inside child rows as grandchild views, and return one row per view row and key."""
     data = Snapshot(spark, data_dir)
-    numbered = children.number_grandchildren(children.grandchild_rows(all_child_rows(data)))
-    store = data.new_warehouse().grandchildren
-    store.amend(write_views(store, views.grandchild_views(numbered), Run()))
-    return children.one_row_per_key(numbered, "gid", "parent_id", "_pos")
+    numbered = children.number_grandchildren(children.grandchild_rows(all_child_rows(data, only_links=True)))
+    built = views.grandchild_views(numbered)
+    _store(data.new_warehouse().grandchildren, built)
+    return children.one_row_per_key(numbered, built.keys, "gid", "parent_id", "_pos")
 
 
 def resolve_child_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +113,8 @@ def published_view_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = drawn_assets(data, data.spatial, cells=data.view_columns)
     mapped, child_rows = layers.layer_rows(drawn, data.spatial), _child_rows_of(drawn, data.spatial)
     grandchild_rows = children.grandchild_rows(child_rows)
-    links = materialize(relations.counted_relations(layers.existing_layers(drawn), mapped, child_rows, grandchild_rows))
-    store = data.new_warehouse().relations
-    store.amend(write_relations(store, links, sources_by_tenant(data.registry), Run()))
-    return links
+    links = relations.counted_relations(layers.existing_layers(drawn), mapped, child_rows, grandchild_rows)
+    return store_relations(data.new_warehouse().relations, links, sources_by_tenant(data.registry), Run())
 
 
 def photo_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,9 @@ def defect_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_defect_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defects and repair works that refer to each other, grouped into cases with a total cost."""
     return groups.cases(Snapshot(spark, data_dir).wide([DEFECT, WORK], groups.CASE_COLUMNS))
+
+
+def repair_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each finished repair lowered its defect's urgency, left it or raised it, or was never checked."""
+    records = Snapshot(spark, data_dir).wide([DEFECT, WORK], ["prestationids", "desordreids", *defects.COLUMNS])
+    return groups.repair_outcomes(stage(records))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embank.conventions import DEFECT, SECTION, STRUCTURES, TREE_STAND
-from embank.operators import groups, hierarchy, layers, shapes, spatial, stretches
+from embank.operators import groups, hierarchy, layers, recovery, shapes, spatial, stretches
 from embank.queries.snapshot import Snapshot
 from embank.sources.scratch import stage
 
@@ -63,3 +63,9 @@ def defects_on_structures(spark: SparkSession, data_dir: str) -> DataFrame:
 def connected_section_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections grouped into continuous lines of defence, which reveals gaps in a levee."""
     return groups.section_lines(Snapshot(spark, data_dir).wide([SECTION], ["geometry"]))
+
+
+def recover_missing_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shape for each object without a valid geometry, from its recorded distances along its section."""
+    data = Snapshot(spark, data_dir)
+    return recovery.recover_shapes(stage(data.wide(data.spatial, recovery.COLUMNS)))

@@ -1,4 +1,4 @@
-"""Queries that learn from the records. Test scores are logged at level INFO."""
+"""Queries that learn from the records."""
 
 import datetime
 import logging
@@ -9,26 +9,47 @@ from embank.conventions import DEFECT, SECTION
 from embank.learning import defect_types, next_urgency, section_groups
 from embank.operators import defects
 from embank.queries.snapshot import Snapshot
+from embank.sources.scratch import metadata_frame, scratch_folder
+from embank.sources.writers import appending
 
 TEST_FROM = datetime.date(2024, 1, 1)
 
 logger = logging.getLogger(__name__)
 
 
-def suggest_defect_type(spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM) -> DataFrame:
-    """A type learned from inspectors' comments for each defect that lacks a usable one, and for the test defects."""
+def _report(spark: SparkSession, measure: str, scores: dict[str, float | None], location: str | None) -> None:
+    """Add ``(measure, predictor, score)`` to the Parquet table at ``location``, or to a new one in scratch space."""
+    location = location or scratch_folder(spark, "scores")
+    entries = ({"measure": measure, "predictor": name, "score": score} for name, score in scores.items())
+    table = metadata_frame(spark, entries, "measure string, predictor string, score double")
+    appending(table.coalesce(1)).parquet(location)
+    logger.info("Test %s: %s, stored in %s", measure, scores, location)
+
+
+def suggest_defect_type(
+    spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM, scores_at: str | None = None
+) -> DataFrame:
+    """A type learned from inspectors' comments for each defect that lacks a usable one, and for the test defects.
+
+    The test accuracy and its baseline are stored at ``scores_at``.
+    """
     data = Snapshot(spark, data_dir)
     examples = defect_types.examples(data.wide([DEFECT], defect_types.COLUMNS), data.table("lookup_codes"), test_from)
     suggestions = defect_types.suggest(examples)
-    logger.info("Test accuracy of suggested defect types: %s", defect_types.evaluate(examples, suggestions))
+    _report(spark, "defect type accuracy", defect_types.evaluate(examples, suggestions), scores_at)
     return suggestions
 
 
-def predict_next_urgency(spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM) -> DataFrame:
-    """The chance that each open defect's next inspection rates it urgent, and the same for the test observations."""
+def predict_next_urgency(
+    spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM, scores_at: str | None = None
+) -> DataFrame:
+    """The chance that each open defect's next inspection rates it urgent, and the same for the test observations.
+
+    The test error and its two baselines are stored at ``scores_at``.
+    """
     examples = next_urgency.examples(Snapshot(spark, data_dir).wide([DEFECT], next_urgency.COLUMNS), test_from)
     predictions = next_urgency.predict(examples)
-    logger.info("Mean squared test error of urgency forecasts: %s", next_urgency.evaluate(examples, predictions))
+    _report(spark, "urgency squared error", next_urgency.evaluate(examples, predictions), scores_at)
     return predictions
 
 

@@ -12,7 +12,7 @@ from embank.queries.children import decoded_child_values
 from embank.queries.layers import decoded_layer_values
 from embank.queries.snapshot import Snapshot
 from embank.session import side_by_side
-from embank.sources.scratch import collect_metadata, stage
+from embank.sources.scratch import stage
 
 
 def hierarchy_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references declared by the model that point to no record, or to one of the wrong class."""
     data = Snapshot(spark, data_dir)
     references = quality.reference_columns(data.model)
-    columns = [row.column_name for row in collect_metadata(references)]
+    columns = [row.column_name for row in references.collect()]
     records, ancestors = side_by_side(spark, lambda: stage(data.records(columns=columns)), data.model.ancestors)
     return quality.dangling_references(records, references, ancestors)
 

@@ -1,5 +1,6 @@
 """Spark settings that suit the library's jobs, and a way to run independent jobs side by side."""
 
+import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,16 +22,21 @@ TUNING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Jobs continue from staged tables, so the shuffle files of a finished step only take up the executors' disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
-_STARTUP = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+    # A warehouse has thousands of small folders, and a task for each would cost more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Streams that accept changes however late keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+MAX_CONCURRENT_STEPS = 12
+
+_STARTUP = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # The jobs share many stages, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows the building of large expressions.
@@ -54,6 +60,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the small jobs of one fill the gaps of another. Returns their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(contextvars.copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

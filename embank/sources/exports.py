@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from embank.functions.binding import with_fields, with_values
 from embank.functions.json_text import object_members
 from embank.sources.folders import exists, folder_column, folder_name, list_below
-from embank.sources.scratch import collect_metadata, metadata_frame
+from embank.sources.scratch import metadata_frame
 
 _FOLDER_PREFIX = "source_db="
 _KEYED_LINE = "doc_id string, doc string"
@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, root: str, registry: DataFrame) -> DataFrame
     """
     if not exists(spark, root):
         raise FileNotFoundError(f"No exports at {root}")
-    sources = collect_metadata(registry.select("source_db").distinct())
+    sources = registry.select("source_db").distinct().collect()
     folders = {_FOLDER_PREFIX + folder_name(row.source_db) for row in sources} & list_below(spark, root, "*")
     if not folders:
         return metadata_frame(spark, [], "source_db string, line string")

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,25 @@ def list_below(spark: SparkSession, root: str, pattern: str) -> set[str]:
     """The paths that match a glob pattern, relative to ``root``."""
     file_system, path = _resolve(spark, f"{root}/{pattern}")
     depth = pattern.count("/") + 1
-    found = file_system.globStatus(path) or ()
-    return {"/".join(status.getPath().toString().split("/")[-depth:]) for status in found}
+    found = file_system.globStatus(path)
+    if not found:
+        return set()
+    # The paths cross from the JVM in one piece, since a call for each would take longer than the listing.
+    jvm = spark._jvm
+    paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)).mkString("\0")
+    return {"/".join(path.split("/")[-depth:]) for path in paths.split("\0")}
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing folder is refused."""
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Create a new folder, refusing an existing one. It goes when the application ends or the result is called."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+    def release() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return release

@@ -1,15 +1,15 @@
 """Layers as line-delimited GeoJSON, for map clients that have no access to the warehouse."""
 
-import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embank.functions.wkt import ewkt_to_geojson
+from embank.session import side_by_side
 from embank.sources.folders import folder_column, folder_name, list_below
-from embank.sources.ledger import Ledger
-from embank.sources.scratch import metadata_frame
+from embank.sources.scratch import StagedParts, distinct_keys, metadata_frame
 
 _FEATURE = (
     "tenant string, layer string, id string, "
@@ -32,38 +32,28 @@ def _feature() -> Column:
 
 
 class FeatureExport:
-    """Feature files in ``<root>/<batch>/tenant=<tenant>/layer=<layer>/``.
-
-    The last JSON Lines file under ``<root>/index`` names the folders that make up each tenant's current export.
-    """
+    """Feature files in ``<root>/tenant=<tenant>/layer=<layer>/``, a path that stays the same from export to export."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._index = Ledger(spark, f"{root}/index")
 
     def replace(self, layer_rows: DataFrame, tenants: Iterable[str]) -> None:
         """Make ``layer_rows(tenant, view_name, cells)`` the whole export of the given tenants."""
-        batch = uuid.uuid4().hex
-        lines = layer_rows.select(
-            _feature().alias("line"),
-            folder_column(F.col("tenant")).alias("tenant"),
-            folder_column(F.col("view_name")).alias("layer"),
-        )
-        lines.hint("rebalance", "tenant", "layer").write.partitionBy("tenant", "layer").text(f"{self._root}/{batch}")
-        tenant_of = {f"tenant={folder_name(tenant)}": tenant for tenant in tenants}
-        folders = {tenant: [] for tenant in tenant_of.values()}
-        for folder in sorted(list_below(self._spark, f"{self._root}/{batch}", "tenant=*/layer=*")):
-            folders[tenant_of[folder.split("/")[0]]].append(f"{batch}/{folder}")
-        self._index.publish(folders)
-
-    def folders(self, tenants: Iterable[str] | None = None) -> list[str]:
-        """The layer folders of the current export of the given tenants, or of all."""
-        return [f"{self._root}/{folder}" for folders in self._index.current(tenants).values() for folder in folders]
-
-    def read(self, tenants: Iterable[str] | None = None) -> DataFrame:
-        """The current features as ``(tenant, layer, id, geometry, properties)``, with coordinates as JSON text."""
-        tenant_folders = sorted({folder.rpartition("/")[0] for folder in self.folders(tenants)})
-        if not tenant_folders:
-            return metadata_frame(self._spark, [], _FEATURE)
-        return self._spark.read.schema(_FEATURE).json(tenant_folders, recursiveFileLookup=True, mode="FAILFAST")
+        entries = [{"tenant": tenant, "part": part} for part, tenant in enumerate(set(tenants))]
+        numbered = layer_rows.join(metadata_frame(self._spark, entries, "tenant string, part int"), "tenant")
+        lines = numbered.select("part", _feature().alias("line"), folder_column(F.col("view_name")).alias("layer"))
+        staged = StagedParts(lines.hint("rebalance", "part"))
+        filled = distinct_keys(staged.all(), "part")
+
+        def write(tenant: str, part: int) -> None:
+            own = staged.part(part) if (part,) in filled else lines.drop("part").limit(0)
+            writer = own.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("layer")
+            writer.text(f"{self._root}/tenant={folder_name(tenant)}")
+
+        side_by_side(self._spark, *(partial(write, **entry) for entry in entries))
+
+    def read(self) -> DataFrame:
+        """All features as ``(tenant, layer, id, geometry, properties)``, with coordinates as JSON text."""
+        folders = [f"{self._root}/{folder}" for folder in list_below(self._spark, self._root, "tenant=*")]
+        return self._spark.read.schema(_FEATURE).json(folders, recursiveFileLookup=True, mode="FAILFAST")

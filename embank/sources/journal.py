@@ -1,6 +1,5 @@
 """Append-only tables, for the registry, logs and quarantines."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from embank.sources.folders import exists, folder_name
 from embank.sources.scratch import metadata_frame
+from embank.sources.writers import appending
 
 
 class Journal:
@@ -29,8 +29,7 @@ class Journal:
         """Append the rows with a new key. Keys must be distinct within ``rows``."""
         held = self.read()
         unseen = rows.join(held, [rows[name].eqNullSafe(held[name]) for name in self._key], "left_anti")
-        # In a shared folder, a later write would also commit what the tasks of a crashed one had finished.
-        unseen.select(*held.columns).hint("rebalance").write.parquet(f"{self._location}/{uuid.uuid4().hex}")
+        appending(unseen.select(*held.columns).hint("rebalance")).parquet(self._location)
 
 
 class RunJournal:

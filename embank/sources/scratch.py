@@ -1,76 +1,87 @@
 """Intermediate results that are computed once, read many times and survive the loss of executors."""
 
+import contextlib
+import contextvars
+import pathlib
+import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from embank.sources.folders import make_temporary_folder
 
-BROADCAST_MAX_ROWS = 100_000
-BROADCAST_MAX_BYTES = 16 * 1024 * 1024
-METADATA_MAX_ROWS = 1_000_000
-
 # Parquet options that keep a row group within a task's memory even when single rows take megabytes.
 SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
+_scope: contextvars.ContextVar[contextlib.ExitStack | None] = contextvars.ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="embank-"))
-    return context.getCheckpointDir()
+    return pathlib.Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, which lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir``. It lasts to the end of the :func:`scratch_scope` or application."""
     folder = f"{_shared_root(spark).rstrip('/')}/embank-{purpose}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
+    release = make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(release)
     return folder
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, when the block ends, the scratch folders that were made inside it."""
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def _write_scratch(rows: DataFrame, *partition_by: str) -> str:
+    location = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    rows.write.options(**SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(location, compression="zstd")
+    return location
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage like a checkpoint, but each reader scans only the columns that it needs and Spark plans
     joins from the true size.
     """
-    location = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.options(**SMALL_ROW_GROUPS).parquet(location, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows))
 
 
-def materialize(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Compute a summary that is expected to be small.
+class StagedParts:
+    """Rows staged in a folder for each number in their column ``part``, so that each part can be read on its own."""
 
-    If its measured size is within bounds it becomes a local relation, which Spark can broadcast without first
-    shuffling the other side of a join. Otherwise it is staged and joins like any large table.
-    """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_MAX_BYTES:
-        return stage(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    def __init__(self, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._schema = rows.drop("part").schema
+        self._location = _write_scratch(rows, "part")
 
+    def all(self) -> DataFrame:
+        """All rows, with their ``part``."""
+        return self._spark.read.schema(StructType([*self._schema]).add("part", "integer")).parquet(self._location)
 
-def collect_metadata(rows: DataFrame, max_rows: int = METADATA_MAX_ROWS) -> list[Row]:
-    """Fetch the names of tenants, tables or columns that shape a plan, refusing a list too long to hold in memory."""
-    head = rows.take(max_rows + 1)
-    if len(head) > max_rows:
-        raise ValueError(f"More than {max_rows} rows of {', '.join(rows.columns)}; process fewer tenants at a time.")
-    return head
+    def part(self, number: int) -> DataFrame:
+        """The rows of a part that has any."""
+        return self._spark.read.schema(self._schema).parquet(f"{self._location}/part={number}")
 
 
 def distinct_keys(rows: DataFrame, *columns: str) -> set[tuple]:
-    """The distinct tenants, tables or columns that some rows name, fetched with :func:`collect_metadata`."""
-    return set(map(tuple, collect_metadata(rows.select(*columns).distinct())))
+    """The distinct tenants, tables or columns that some rows name. These shape a plan and so must be in memory."""
+    return set(map(tuple, rows.select(*columns).distinct().collect()))
 
 
 def metadata_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

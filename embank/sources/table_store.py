@@ -1,47 +1,43 @@
-"""One Parquet table per tenant and name, each with columns of its own.
+"""Plain Parquet tables, one per tenant and name, each with only its own columns.
 
-All tables of a job are written in a single pass to ``data/<batch>/tenant=<tenant>/table=<name>/``. Their files share
-the union of the columns, which costs next to nothing where a column is null throughout. The catalog says which batch
-holds each table and which of the columns are its own.
+A table lies in ``<root>/table=<name>/tenant=<tenant>/``, where any Parquet reader finds exactly its current rows. An
+ordinary table, partitioned by tenant, lists their columns, origins and dates. Tenants whose tables of one name have the
+same columns are written by one job.
 """
 
 import dataclasses
-import re
-import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from embank.functions.binding import constant, is_among, let
+from embank.functions.binding import constant, let, quoted
 from embank.functions.maps import without_nulls
+from embank.session import side_by_side
 from embank.sources.folders import folder_column, folder_name, list_below
-from embank.sources.ledger import Ledger
-from embank.sources.scratch import metadata_frame
+from embank.sources.scratch import StagedParts, distinct_keys, metadata_frame
+from embank.sources.writers import appending, replacing
 
 TEXT = "string"
 
-_RESERVED_COLUMNS = ("tenant", "table", "_tenant", "_table")
-# Beyond this many folders, listing a whole batch is cheaper than naming each of them.
-_MAX_NAMED_FOLDERS = 32
+_CATALOG = "tenant string, name string, columns map<string,string>, origin string, stamped_on string"
+_PARTITION_COLUMNS = ("table", "tenant")
+_NO_TABLE = -1
+# Tables are read together only up to this many distinct columns, so that one with many keys does not widen the rest.
+_MAX_SCAN_COLUMNS = 128
 
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A catalog entry.
-
-    ``columns`` gives the SQL type of each column, in order. ``origin`` is the source or table that it was made from.
-    ``batches`` names the batches that hold its rows, each with the columns that are stored there under another name.
-    """
+    """``columns`` gives the SQL type of each column, in order. ``origin`` is the source or table it was made from."""
 
     tenant: str
     name: str
     columns: dict[str, str]
     origin: str
     stamped_on: str
-    batches: dict[str, dict[str, str]] = dataclasses.field(default_factory=dict)
 
     @property
     def key(self) -> tuple[str, str]:
@@ -50,172 +46,201 @@ class Table:
 
     @property
     def folder(self) -> str:
-        """Where a batch keeps the table's files."""
-        return f"tenant={folder_name(self.tenant)}/table={folder_name(self.name)}"
-
-
-def _stored_names(tables: Iterable[Table]) -> dict[tuple[str, str], str]:
-    """A safe and distinct Parquet name for each (column, type). Column names come from data and can be anything."""
-    taken, stored = set(_RESERVED_COLUMNS), {}
-    for name, sql_type in sorted({column for table in tables for column in table.columns.items()}):
-        candidate = re.sub("[^a-z0-9_@]", "_", name) or "_"
-        while candidate in taken:
-            candidate += "_"
-        taken.add(candidate)
-        stored[name, sql_type] = candidate
-    return stored
-
-
-def _typed_columns(tables: Iterable[Table], stored: dict[tuple[str, str], str]) -> list[Column]:
-    """A column from ``cells`` for each stored name. One with several types is filled for the tables of each type."""
-    users = defaultdict(lambda: defaultdict(set))
-    for table in tables:
-        for column, sql_type in table.columns.items():
-            users[column][sql_type].add(table.name)
-    typed = []
-    for (column, sql_type), stored_name in stored.items():
-        value = F.try_element_at("cells", F.lit(column))
-        if len(users[column]) > 1:
-            value = F.when(is_among("_table", users[column][sql_type]), value)
-        typed.append((value if sql_type == TEXT else value.cast(sql_type)).alias(stored_name))
-    return typed
+        """Where a store keeps the table's files."""
+        return f"table={folder_name(self.name)}/tenant={folder_name(self.tenant)}"
+
+
+def stored_name(column: str) -> str:
+    """A column's name in files and in SQL.
+
+    Names come from data and can be anything, so punctuation and capitals are percent-encoded. The empty name and the
+    names of the partition columns get a final ``%``.
+    """
+
+    def escape(character: str) -> str:
+        is_plain = character in "_@" or (character.isalnum() and character.upper().lower() == character)
+        return character if is_plain else "".join(f"%{byte:02x}" for byte in character.encode())
+
+    return "".join(map(escape, column)) + "%" * (column in ("", *_PARTITION_COLUMNS))
+
+
+def stored_schema(columns: dict[str, str]) -> str:
+    """The DDL of some columns as they are stored."""
+    return ", ".join(f"`{stored_name(column)}` {sql_type}" for column, sql_type in columns.items())
+
+
+@dataclasses.dataclass(frozen=True)
+class Draft:
+    """Tables that are computed but not yet stored. ``parts`` says where those that have rows are staged."""
+
+    tables: Sequence[Table]
+    staged: StagedParts
+    parts: dict[tuple[str, str], int]
+
+    def rest(self) -> DataFrame:
+        """The rows that belong to none of the tables."""
+        return self.staged.all().where(F.col("part") == _NO_TABLE)
 
 
 class TableStore:
-    """The tables under one folder. Rows go in and out as ``(tenant, <name_column>, cells)``."""
+    """The tables of one kind. Rows go in and out as ``(tenant, <name_column>, cells)``.
 
-    def __init__(self, spark: SparkSession, root: str, name_column: str):
+    A tenant must have one writer at a time. DataFrames over a table end with its next replacement.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, kind: str, name_column: str):
         self._spark = spark
-        self._data = f"{root}/data"
+        self._root = f"{warehouse}/{kind}"
+        self._catalog = f"{warehouse}/catalog/{kind}"
         self._name_column = name_column
         self._key_schema = f"tenant string, {name_column} string"
-        self._ledger = Ledger(spark, f"{root}/catalog")
-
-    def catalog(self, tenants: Iterable[str] | None = None) -> list[Table]:
-        """The published tables of the given tenants, or of all."""
-        return [Table(**entry) for entries in self._ledger.current(tenants).values() for entry in entries]
-
-    def write(self, rows: DataFrame, tables: Sequence[Table]) -> list[Table]:
-        """Write rows to a new batch, and return ``tables`` with that batch added to each one that got rows.
-
-        Readers see nothing until :meth:`publish`. Rebalancing splits a huge table over many tasks and gives a small one
-        a single file.
-        """
-        if not tables:
-            return []
-        batch, stored = uuid.uuid4().hex, _stored_names(tables)
-        tenant, name = F.col("tenant"), F.col(self._name_column)
-        placed = rows.select(
-            folder_column(tenant).alias("tenant"),
-            folder_column(name).alias("table"),
-            tenant.alias("_tenant"),
-            name.alias("_table"),
-            "cells",
-        )
-        wide = placed.hint("rebalance", "tenant", "table").select(*_RESERVED_COLUMNS, *_typed_columns(tables, stored))
-        wide.write.partitionBy("tenant", "table").parquet(f"{self._data}/{batch}")
-        written = list_below(self._spark, f"{self._data}/{batch}", "tenant=*/table=*")
 
-        def with_batch(table: Table) -> Table:
-            renamed = {column[0]: stored[column] for column in table.columns.items() if stored[column] != column[0]}
-            return dataclasses.replace(table, batches={**table.batches, batch: renamed})
+    def location(self, table: Table) -> str:
+        """The folder of a table's files."""
+        return f"{self._root}/{table.folder}"
 
-        return [with_batch(table) if table.folder in written else table for table in tables]
+    def listing(self, tenants: Iterable[str] | None = None) -> DataFrame:
+        """The fields of :class:`Table` for the given tenants, or for all. Other tenants' entries are not read."""
+        folders = list_below(self._spark, self._catalog, "owner=*")
+        if tenants is not None:
+            folders &= {f"owner={folder_name(tenant)}" for tenant in tenants}
+        return self._spark.read.schema(_CATALOG).parquet(*(f"{self._catalog}/{folder}" for folder in folders))
 
-    def publish(self, tenants: Iterable[str], tables: Iterable[Table]) -> None:
-        """Make ``tables`` all that the given tenants have, in one step. Other tenants are untouched."""
-        states = {tenant: [] for tenant in tenants}
-        for table in tables:
-            states[table.tenant].append(vars(table))
-        self._ledger.publish(states)
+    def catalog(self, tenants: Iterable[str] | None = None) -> list[Table]:
+        """:meth:`listing` in memory, for a job that has to plan over those tables."""
+        listed = self.listing(tenants).withColumn("columns", F.map_entries("columns")).collect()
+        return [Table(tenant, name, dict(columns), *notes) for tenant, name, columns, *notes in sorted(listed)]
 
-    def amend(self, tables: Sequence[Table]) -> None:
-        """Publish some tables and keep the others of their tenants."""
-        tenants = {table.tenant for table in tables}
-        self.publish(tenants, {table.key: table for table in [*self.catalog(tenants), *tables]}.values())
+    def with_files(self, tables: Sequence[Table]) -> list[Table]:
+        """Those of the tables that have been written, even by a job that failed before it could list them."""
+        tenants = ",".join({folder_name(table.tenant) for table in tables})
+        present = list_below(self._spark, self._root, f"table=*/tenant={{{tenants}}}")
+        return [table for table in tables if table.folder in present]
 
-    def append(self, rows: DataFrame, blanks: Sequence[Table], max_batches: int = 32) -> None:
-        """Add rows to the tables that ``blanks`` describe, and publish those that got any.
+    def draft(self, rows: DataFrame, tables: Sequence[Table]) -> Draft:
+        """Compute the rows of some tables in one pass. They may derive from the very tables that they will replace.
 
-        A table that has come to lie in ``max_batches`` batches has all but the oldest folded into the new one.
+        Rebalancing splits a huge table over many tasks and gives a small one a single file.
         """
-        published = {table.key: table for table in self.catalog({blank.tenant for blank in blanks})}
-        tables, scattered = [], []
-        for blank in blanks:
-            batches = list(published.get(blank.key, blank).batches.items())
-            if len(batches) >= max_batches:
-                scattered.append(dataclasses.replace(published[blank.key], batches=dict(batches[1:])))
-                del batches[1:]
-            tables.append(dataclasses.replace(blank, batches=dict(batches)))
-        folded_in = self.rows(scattered)
-        written = self.write(rows.select(*folded_in.columns).union(folded_in), tables)
-        self.amend([after for before, after in zip(tables, written) if after != before])
+        key, layouts = ["tenant", self._name_column], {}
+        entries = (
+            dict(zip(key, table.key), part=layouts.setdefault((table.name, *table.columns.items()), len(layouts)))
+            for table in tables
+        )
+        numbered = rows.join(metadata_frame(self._spark, entries, f"{self._key_schema}, part int"), key, "left")
+        staged = StagedParts(numbered.fillna({"part": _NO_TABLE}).hint("rebalance", "part"))
+        filled = distinct_keys(staged.all().where(F.col("part") != _NO_TABLE), *key, "part")
+        return Draft(tables, staged, {(tenant, name): part for tenant, name, part in filled})
+
+    def replace(self, draft: Draft, tenants: Iterable[str]) -> None:
+        """Make the draft's tables all that the given tenants have. Other tenants are untouched."""
+        kept = {table.key for table in draft.tables}
+        self.update(draft, draft.tables, [table for table in self.catalog(tenants) if table.key not in kept])
+
+    def update(self, draft: Draft, tables: Sequence[Table], dropped: Sequence[Table] = ()) -> None:
+        """Replace ``tables`` by their rows in the draft, if any. ``dropped`` ones are emptied and leave the listing."""
+        emptied = [*dropped, *(table for table in tables if table.key not in draft.parts)]
+        side_by_side(
+            self._spark,
+            *self._writes(draft, tables, replacing),
+            *(partial(self._write_nothing, stored_schema(table.columns), self.location(table)) for table in emptied),
+        )
+        self._relist(tables, dropped)
+
+    def append(self, draft: Draft, tables: Sequence[Table]) -> None:
+        """Add the draft's rows to ``tables``, which must have the same columns wherever they have the same name."""
+        side_by_side(self._spark, *self._writes(draft, tables, appending))
+        self._relist(tables)
 
     def rows(self, tables: Iterable[Table] | None = None, columns: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given tables or of all, with their non-null ``cells`` as text. Only ``columns`` are read."""
-        by_batch = defaultdict(list)
-        for table in self.catalog() if tables is None else tables:
-            for batch in table.batches:
-                by_batch[batch].append(table)
-        if not by_batch:
+        wanted, scans = None if columns is None else set(columns), []
+        for table in sorted(self.catalog() if tables is None else tables, key=lambda table: table.name):
+            own = {name: sql_type for name, sql_type in table.columns.items() if wanted is None or name in wanted}
+            for fields, members in scans:
+                if own == fields or (len(own | fields) <= _MAX_SCAN_COLUMNS and own | fields == fields | own):
+                    fields.update(own)
+                    members.append(table)
+                    break
+            else:
+                scans.append((own, [table]))
+        if not scans:
             return metadata_frame(self._spark, [], f"{self._key_schema}, cells map<string,string>")
-        wanted = None if columns is None else set(columns)
-        return reduce(DataFrame.union, (self._gather(batch, held, wanted) for batch, held in by_batch.items()))
+        return reduce(DataFrame.union, (self._gather(*scan) for scan in scans))
 
     def table(self, tenant: str, name: str) -> DataFrame:
-        """One published table, with exactly its own columns. Raises ``KeyError`` if there is none."""
+        """One table, with its columns under their true names. Raises ``KeyError`` if there is none."""
         return self.open({table.name: table for table in self.catalog([tenant])}[name])
 
     def open(self, table: Table) -> DataFrame:
-        """The table of a catalog entry, with exactly its own columns."""
-        parts = []
-        for batch, renamed in table.batches.items():
-            fields = {renamed.get(column, column): sql_type for column, sql_type in table.columns.items()}
-            parts.append(self._scan(batch, [table], fields).select(*fields))
-        if not parts:
-            parts.append(self._spark.range(0).select(*map(F.lit(None).cast, table.columns.values())))
-        return reduce(DataFrame.union, parts).toDF(*table.columns)
+        """The table of a catalog entry, with its columns under their true names."""
+        return self._spark.read.schema(stored_schema(table.columns)).parquet(self.location(table)).toDF(*table.columns)
 
     def summary(self) -> DataFrame:
-        """``(tenant, <name_column>, origin, columns, n_rows)`` of every published table, counted from its files."""
-        tables, key = self.catalog(), ["tenant", self._name_column]
-        entries = ({**dict(zip(key, t.key)), "origin": t.origin, "columns": list(t.columns)} for t in tables)
-        listed = metadata_frame(self._spark, entries, f"{self._key_schema}, origin string, columns array<string>")
-        counts = self.rows(tables, columns=()).groupBy(*key).agg(F.count("*").alias("n_rows"))
-        return listed.join(counts, key, "left").fillna({"n_rows": 0})
-
-    def superseded(self) -> list[str]:
-        """The folders that nothing published refers to, for a retention policy to remove between runs."""
-        in_use = {f"{batch}/{table.folder}" for table in self.catalog() for batch in table.batches}
-        present = list_below(self._spark, self._data, "*/tenant=*/table=*")
-        return sorted(f"{self._data}/{folder}" for folder in present - in_use) + self._ledger.superseded()
-
-    def _scan(self, batch: str, tables: Sequence[Table], fields: dict[str, str]) -> DataFrame:
-        root = f"{self._data}/{batch}"
-        folders = [table.folder for table in tables]
-        fields = {**fields, **dict.fromkeys(_RESERVED_COLUMNS, TEXT)}
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in fields.items())
-        reader = self._spark.read.schema(schema).option("basePath", root)
-        if len(folders) <= _MAX_NAMED_FOLDERS:
-            return reader.parquet(*(f"{root}/{folder}" for folder in folders))
-        return reader.parquet(root).where(is_among(F.format_string("tenant=%s/table=%s", "tenant", "table"), folders))
-
-    def _gather(self, batch: str, tables: Sequence[Table], wanted: set[str] | None) -> DataFrame:
-        fields, variants = {}, defaultdict(set)
+        """``(tenant, <name_column>, origin, columns, n_rows)`` of every table, counted from its files."""
+        listed = self.listing()
+        if listed.inputFiles():
+            files = self._spark.read.schema("table string, tenant string").parquet(self._root)
+        else:
+            files = metadata_frame(self._spark, [], "table string, tenant string")
+        counts = files.groupBy(F.concat_ws("/", *_PARTITION_COLUMNS).alias("folder")).count()
+        folder = F.concat_ws("/", folder_column(F.col("name")), folder_column(F.col("tenant")))
+        return listed.join(counts, folder == F.col("folder"), "left").select(
+            "tenant",
+            F.col("name").alias(self._name_column),
+            "origin",
+            F.map_keys("columns").alias("columns"),
+            F.zeroifnull("count").alias("n_rows"),
+        )
+
+    def _writes(self, draft: Draft, tables: Sequence[Table], writer: Callable[..., DataFrameWriter]) -> list[Callable]:
+        def write(part: int, members: list[Table]) -> None:
+            rows = draft.staged.part(part).where(f"tenant IN ({', '.join(quoted(table.tenant) for table in members)})")
+            columns = (
+                f"cast(cells[{quoted(column)}] AS {sql_type}) AS `{stored_name(column)}`"
+                for column, sql_type in members[0].columns.items()
+            )
+            placed = rows.withColumn("tenant", tenant_folder).selectExpr(*columns, "tenant")
+            writer(placed, "tenant").parquet(f"{self._root}/table={folder_name(members[0].name)}")
+
+        tenant_folder, by_part = folder_column(F.col("tenant")), defaultdict(list)
         for table in tables:
-            for column, sql_type in table.columns.items():
-                if wanted is None or column in wanted:
-                    stored_name = table.batches[batch].get(column, column)
-                    fields[stored_name] = sql_type
-                    variants[column].add(f"string(`{stored_name}`)")
-        texts = ", ".join(f"coalesce({', '.join(sorted(variant))})" for variant in variants.values())
-        places = constant({column: at for at, column in enumerate(variants)}, "map<string,int>")
+            if table.key in draft.parts:
+                by_part[draft.parts[table.key]].append(table)
+        return [partial(write, part, members) for part, members in by_part.items()]
+
+    def _write_nothing(self, schema: str, location: str) -> None:
+        metadata_frame(self._spark, [], schema).write.parquet(location, mode="overwrite")
+
+    def _relist(self, tables: Sequence[Table], dropped: Sequence[Table] = ()) -> None:
+        tenants = {table.tenant for table in [*tables, *dropped]}
+        before = {table.key: table for table in self.catalog(tenants)}
+        after = before | {table.key: table for table in tables}
+        for table in dropped:
+            del after[table.key]
+        changed = {key[0] for key in before | after if before.get(key) != after.get(key)}
+        entries = [vars(table) for table in after.values() if table.tenant in changed]
+        if entries:
+            owned = metadata_frame(self._spark, entries, _CATALOG).withColumn("owner", folder_column(F.col("tenant")))
+            replacing(owned.repartition("owner"), "owner").parquet(self._catalog)
+        for tenant in changed - {entry["tenant"] for entry in entries}:
+            self._write_nothing(_CATALOG, f"{self._catalog}/owner={folder_name(tenant)}")
+
+    def _gather(self, fields: dict[str, str], tables: Sequence[Table]) -> DataFrame:
+        def true_name(folder: str, names: set[str]) -> Column:
+            digested = {folder_name(name): name for name in names if folder_name(name) != name}
+            return F.coalesce(constant(digested, "map<string,string>")[F.col(folder)], folder)
+
+        schema = ", ".join(filter(None, [stored_schema(fields), "table string, tenant string"]))
+        files = self._spark.read.schema(schema).option("basePath", self._root).parquet(*map(self.location, tables))
+        texts = ", ".join(f"string(`{stored_name(column)}`)" for column in fields)
+        places = constant({column: at for at, column in enumerate(fields)}, "map<string,int>")
         cells = let(
             F.expr(f"cast(array({texts}) as array<string>)"),
             lambda values: F.transform_values(places, lambda _, at: values[at]),
         )
-        return self._scan(batch, tables, fields).select(
-            F.col("_tenant").alias("tenant"),
-            F.col("_table").alias(self._name_column),
+        return files.select(
+            true_name("tenant", {table.tenant for table in tables}).alias("tenant"),
+            true_name("table", {table.name for table in tables}).alias(self._name_column),
             without_nulls(cells).alias("cells"),
         )

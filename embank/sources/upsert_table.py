@@ -1,6 +1,5 @@
-"""A keyed Parquet table for streams to upsert into."""
+"""A keyed Parquet table for merges and streams to upsert into."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,60 +7,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from embank.operators.ordering import first_per_key
-from embank.sources.folders import list_below
-from embank.sources.ledger import Ledger
-from embank.sources.scratch import metadata_frame
+from embank.sources.folders import folder_column, list_below
+from embank.sources.scratch import distinct_keys, stage
+from embank.sources.writers import replacing
 
-_OWNER = "parts"
+BUCKETS = 2
+
+_PARTITION = ("owner", "bucket")
 
 
 class UpsertTable:
     """Holds, for each key, the row with the greatest value in the column ``precedence``.
 
-    Upserts therefore commute: late, repeated and replayed rows change nothing. An upsert writes only its own rows, as a
-    new part that readers merge with the others. Every ``max_parts`` upserts the parts are merged on disk.
+    Upserts therefore commute: late, repeated and replayed rows change nothing. The table is partitioned by the first
+    key column, a source or tenant, and by a hash of the second. An upsert reads and rewrites only the partitions of its
+    own rows, so give ``buckets`` a value, once and for all, at which a partition is about the size of a file.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, key: Sequence[str], precedence: str, max_parts: int = 32
+        self, spark: SparkSession, root: str, schema: str, key: Sequence[str], precedence: str, buckets: int = BUCKETS
     ):
         self._spark = spark
-        self._data = f"{root}/data"
-        self._schema = schema
+        self._root = root
+        self._schema = StructType.fromDDL(schema)
         self._key = key
         self._precedence = precedence
-        self._max_parts = max_parts
-        self._ledger = Ledger(spark, f"{root}/catalog")
+        self._place = {"owner": folder_column(F.col(key[0])), "bucket": F.pmod(F.hash(key[1]), F.lit(buckets))}
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self._winners(self._scan(self._parts()))
+        return self._scan(list_below(self._spark, self._root, "owner=*/bucket=*"))
 
     def matching(self, probes: DataFrame) -> DataFrame:
-        """The rows that agree with one of ``probes``, whose columns are a part of the key."""
-        return self._winners(self._scan(self._parts()).join(probes, probes.columns, "left_semi"))
+        """The rows that agree with one of ``probes``, whose columns are the first two or more of the key."""
+        return self._partitions_of(probes).join(probes, probes.columns, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys, and replace the stored rows that they take precedence over."""
-        parts, new_part = self._parts(), uuid.uuid4().hex
-        rows = rows.select(*StructType.fromDDL(self._schema).names)
-        if len(parts) >= self._max_parts:
-            rows, parts = rows.unionByName(self._scan(parts)), []
-        self._winners(rows).write.parquet(f"{self._data}/{new_part}")
-        self._ledger.publish({_OWNER: [*parts, new_part]})
-
-    def superseded(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention policy to remove while its stream is stopped."""
-        merged = list_below(self._spark, self._data, "*") - set(self._parts())
-        return sorted(f"{self._data}/{part}" for part in merged) + self._ledger.superseded()
-
-    def _parts(self) -> list[str]:
-        return self._ledger.current().get(_OWNER, [])
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return metadata_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._data}/{part}" for part in parts))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._key, F.desc_nulls_last(self._precedence))
+        arrived = stage(rows.select(*self._schema.names))
+        merged = arrived.unionByName(self._partitions_of(arrived))
+        winners = first_per_key(merged, self._key, F.desc_nulls_last(self._precedence)).withColumns(self._place)
+        replacing(winners.hint("rebalance", *_PARTITION), *_PARTITION).parquet(self._root)
+
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        touched = distinct_keys(rows.withColumns(self._place), *_PARTITION)
+        present = list_below(self._spark, self._root, f"owner={{{','.join(dict(touched))}}}/bucket=*")
+        return self._scan(present & {f"owner={owner}/bucket={bucket}" for owner, bucket in touched})
+
+    def _scan(self, partitions: set[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._root}/{folder}" for folder in partitions))

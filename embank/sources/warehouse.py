@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from embank.session import side_by_side, tune
 from embank.sources.journal import Journal, RunJournal
-from embank.sources.scratch import metadata_frame
 from embank.sources.table_store import Table, TableStore
 from embank.sources.tables import SCHEMAS
+from embank.sources.upsert_table import UpsertTable
 
 
 class Warehouse:
@@ -18,12 +18,21 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = tune(spark)
-        self.tables = TableStore(spark, f"{root}/tables", "cls")
-        self.typed_tables = TableStore(spark, f"{root}/typed_tables", "cls")
-        self.layers = TableStore(spark, f"{root}/layers", "view_name")
-        self.children = TableStore(spark, f"{root}/children", "view_name")
-        self.grandchildren = TableStore(spark, f"{root}/grandchildren", "view_name")
-        self.relations = TableStore(spark, f"{root}/relations", "name")
+        self.root = root
+        self.tables = TableStore(spark, root, "tables", "cls")
+        self.typed_tables = TableStore(spark, root, "typed_tables", "cls")
+        self.layers = TableStore(spark, root, "layers", "view_name")
+        self.children = TableStore(spark, root, "children", "view_name")
+        self.grandchildren = TableStore(spark, root, "grandchildren", "view_name")
+        self.relations = TableStore(spark, root, "relations", "name")
+        self.base_layers = TableStore(spark, root, "base_layers", "view_name")
+        self.merged = UpsertTable(
+            spark,
+            f"{root}/merged",
+            "tenant string, _id string, source_db string, seq bigint",
+            ["tenant", "_id", "source_db"],
+            precedence="seq",
+        )
         self.registry = Journal(spark, f"{root}/registry", SCHEMAS["source_registry"], ["source_db", "tenant"])
         self.manifest = RunJournal(
             spark,
@@ -58,6 +67,11 @@ class Warehouse:
         """The stores of the views by nesting level."""
         return self.layers, self.children, self.grandchildren
 
+    @property
+    def stores(self) -> dict[str, TableStore]:
+        """The stores of the class tables and of the views, by the type of object that they hold."""
+        return {"table": self.tables, "layer": self.layers, "child": self.children, "grandchild": self.grandchildren}
+
     def records(self, tables: Iterable[Table] | None = None, columns: Iterable[str] | None = None) -> DataFrame:
         """The records ``(tenant, cls, _id, cells)`` of the given class tables or of all, reading only ``columns``."""
         rows = self.tables.rows(tables, None if columns is None else ["_id", *columns])
@@ -65,42 +79,23 @@ class Warehouse:
 
     def table(self, tenant: str, name: str) -> DataFrame:
         """A tenant's class table or view, with exactly its own columns. Raises ``KeyError`` if there is none."""
-        for store, table in self._published([tenant]):
-            if table.name == name:
-                return store.open(table)
+        for store in self.stores.values():
+            for table in store.catalog([tenant]):
+                if table.name == name:
+                    return store.open(table)
         raise KeyError(f"Tenant {tenant!r} has no table or view {name!r}")
 
-    def register_for_sql(self, tenant: str) -> list[str]:
-        """Make a tenant's class tables and views available to ``spark.sql`` under their names, which are returned."""
-        names = []
-        for store, table in self._published([tenant]):
-            store.open(table).createOrReplaceTempView(f"`{table.name.replace('`', '``')}`")
-            names.append(table.name)
-        return names
-
     def inventory(self) -> DataFrame:
         """``(tenant, object_name, origin, columns, n_rows, object_type, level)`` of all class tables and views."""
-        kinds = (
-            (self.tables, "table", None),
-            (self.layers, "layer", 0),
-            (self.children, "child", 1),
-            (self.grandchildren, "grandchild", 2),
-        )
-        summaries = side_by_side(self.spark, *(store.summary for store, _, _ in kinds))
+        summaries = side_by_side(self.spark, *(store.summary for store in self.stores.values()))
         labelled = (
             summary.withColumns({"object_type": F.lit(object_type), "level": F.lit(level).cast("int")})
-            for summary, (_, object_type, level) in zip(summaries, kinds)
+            for summary, object_type, level in zip(summaries, self.stores, (None, 0, 1, 2))
         )
         return reduce(DataFrame.union, labelled).withColumnRenamed("cls", "object_name")
 
     def column_listing(self) -> DataFrame:
         """``(tenant, table_name, column_name)`` for all class tables and views, as the catalog operators take it."""
-        entries = (
-            {"tenant": table.tenant, "table_name": table.name, "column_name": column}
-            for _, table in self._published(None)
-            for column in table.columns
-        )
-        return metadata_frame(self.spark, entries, SCHEMAS["catalog_columns"])
-
-    def _published(self, tenants: list[str] | None) -> Iterable[tuple[TableStore, Table]]:
-        return ((store, table) for store in (self.tables, *self.view_levels) for table in store.catalog(tenants))
+        listed = reduce(DataFrame.union, (store.listing() for store in self.stores.values()))
+        column_name = F.explode(F.map_keys("columns")).alias("column_name")
+        return listed.select("tenant", F.col("name").alias("table_name"), column_name)

@@ -18,8 +18,8 @@ from embank.operators.model import Schemas, spatial_classes
 from embank.operators.ordering import slice_in_order, with_running
 from embank.operators.records import LOADED, assign_tenants, declared_cells, narrow, route, widen
 from embank.operators.views import Lookups
-from embank.sources.scratch import materialize, stage
-from embank.sources.upsert_table import UpsertTable
+from embank.sources.scratch import scratch_folder, stage
+from embank.sources.upsert_table import BUCKETS, UpsertTable
 from embank.streaming.sinks import Schedule
 
 
@@ -40,8 +40,8 @@ class LatestDocuments(FeedJob):
         "source_db string, doc_id string, last_seq bigint, is_deleted boolean, cls string, status string, doc string"
     )
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Schemas):
-        self._table = UpsertTable(spark, root, self._SCHEMA, DOCUMENT_KEY, precedence="last_seq")
+    def __init__(self, spark: SparkSession, root: str, schemas: Schemas, buckets: int = BUCKETS):
+        self._table = UpsertTable(spark, root, self._SCHEMA, DOCUMENT_KEY, "last_seq", buckets)
         self._schemas = schemas
 
     def start(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -98,7 +98,7 @@ class NewChildKeys(FeedJob):
         self._table = UpsertTable(spark, root, self._SCHEMA, self._KEY, precedence="n_changes")
         self._registry = registry
         self._schemas = schemas
-        self._known = materialize(known.select(*self._KEY))
+        self._known = stage(known.select(*self._KEY))
 
     def start(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
         records = change_records(assign_tenants(changes, self._registry), self._schemas, spatial_classes(self._schemas))
@@ -132,7 +132,7 @@ class DefectPoints(FeedJob):
         self._schemas = schemas
         self._chains = stage(hierarchy.whole_chains(assets).withColumnRenamed("section_id", "linearid"))
         coded = lookups.coded_attributes(coding.mapping)
-        self._type_lookups = materialize(coded.where(F.col("column_name") == self._TYPE_COLUMN))
+        self._type_lookups = stage(coded.where(F.col("column_name") == self._TYPE_COLUMN))
         self._labels = lookups.layer_labels(coding.codes)
 
     def start(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -155,19 +155,27 @@ class UrgencyAlerts(FeedJob):
     predecessor closer, so the row with the later predecessor wins, which adds, alters or withdraws an alert.
     """
 
-    _SCHEMA = (
-        "tenant string, doc_id string, seq bigint, new_urgency int, "
-        "previous_seq bigint, old_urgency int, is_alert boolean"
-    )
+    _VERSION = "tenant string, doc_id string, seq bigint, new_urgency int"
+    _SCHEMA = f"{_VERSION}, previous_seq bigint, old_urgency int, is_alert boolean"
     _DOCUMENT = ("tenant", "doc_id")
 
-    def __init__(self, spark: SparkSession, root: str, registry: DataFrame, schemas: Schemas, exported: DataFrame):
-        self._table = UpsertTable(spark, root, self._SCHEMA, [*self._DOCUMENT, "seq"], precedence="previous_seq")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        registry: DataFrame,
+        schemas: Schemas,
+        exported: DataFrame,
+        buckets: int = BUCKETS,
+    ):
+        self._table = UpsertTable(spark, root, self._SCHEMA, [*self._DOCUMENT, "seq"], "previous_seq", buckets)
         self._registry = registry
         self._schemas = schemas
         # An exported document is a version without a seq, which sorts before all changes.
         as_changes = exported.withColumns({"seq": F.lit(None).cast("long"), "deleted": F.lit(False)})
-        self._exported = stage(self._urgencies(as_changes).dropna(subset="new_urgency").distinct())
+        baseline = scratch_folder(spark, "exported")
+        self._exported = UpsertTable(spark, baseline, self._VERSION, self._DOCUMENT, "seq", buckets)
+        self._exported.upsert(self._urgencies(as_changes).dropna(subset="new_urgency"))
 
     def start(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
         return schedule.start(self._urgencies(changes), self._relink)
@@ -189,8 +197,7 @@ class UrgencyAlerts(FeedJob):
         arrived = stage(batch.distinct())
         documents = arrived.select(*self._DOCUMENT)
         stored = self._table.matching(documents).select(*arrived.columns)
-        exported = self._exported.join(documents, documents.columns, "left_semi")
-        versions = arrived.unionByName(stored).unionByName(exported).distinct()
+        versions = arrived.unionByName(stored).unionByName(self._exported.matching(documents)).distinct()
         ordered = slice_in_order(versions, self._DOCUMENT, ["seq"])
         linked = with_running(ordered, self._DOCUMENT, "previous", "max", F.struct("seq", "new_urgency"))
         old, new = F.col("previous.new_urgency"), F.col("new_urgency")

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from embank.operators.model import Schemas
-from embank.operators.records import LOADED, RECORD_KEY, assign_tenants, one_per_id, parse_documents, record_candidates
+from embank.operators.records import (
+    LOADED,
+    RECORD_KEY,
+    TABLE_KEY,
+    assign_tenants,
+    one_per_id,
+    parse_documents,
+    record_candidates,
+)
 from embank.plans.load import blank_tables, sources_by_tenant
 from embank.plans.run import Run
-from embank.sources.scratch import stage
+from embank.sources.scratch import distinct_keys, stage
 from embank.sources.warehouse import Warehouse
 from embank.streaming.sinks import Schedule
 
@@ -22,12 +30,14 @@ def append_documents(warehouse: Warehouse, documents: DataFrame, schemas: Schema
     """
     parsed = stage(parse_documents(documents, schemas))
     warehouse.skipped_documents.add(run.id, parsed.where(F.col("status") != LOADED).drop("cells").distinct())
-    key, sources = list(RECORD_KEY), sources_by_tenant(parsed)
-    arrived = record_candidates(parsed, "cells")
+    key, blanks = list(RECORD_KEY), blank_tables(sources_by_tenant(parsed), schemas, run)
+    arrived, stored = record_candidates(parsed, "cells"), warehouse.tables.with_files(blanks)
     # The stored ids are narrowed to the batch first, so that for a small batch they are scanned but not shuffled.
-    repeats = warehouse.records(warehouse.tables.catalog(sources), columns=()).join(arrived, key, "left_semi")
-    unseen = one_per_id(arrived).join(repeats, key, "left_anti")
-    warehouse.tables.append(unseen, blank_tables(sources, schemas, run))
+    repeats = warehouse.records(stored, columns=()).join(arrived, key, "left_semi")
+    draft = warehouse.tables.draft(one_per_id(arrived).join(repeats, key, "left_anti"), blanks)
+    # A replayed batch adds no rows, but may still have to list the tables that its first try wrote.
+    named = distinct_keys(arrived, *TABLE_KEY) & {*draft.parts, *(table.key for table in stored)}
+    warehouse.tables.append(draft, [table for table in blanks if table.key in named])
 
 
 def start_loading(

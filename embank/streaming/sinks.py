@@ -4,8 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from embank.session import tune
+from embank.sources.scratch import scratch_scope
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -20,18 +24,27 @@ class Schedule:
 
     def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
         """A writer for the stream, which only lacks its sink."""
+        tune(stream.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> StreamingQuery:
         """Pass each batch to ``handle``. After a failure it may see a batch again, so it must be idempotent."""
-        return self.writer(stream, mode).foreachBatch(lambda batch, _: handle(batch)).start()
+
+        def run(batch: DataFrame, _: int) -> None:
+            with scratch_scope():
+                handle(batch)
+
+        return self.writer(stream, mode).foreachBatch(run).start()
 
 
 def replay(
     archive: DataFrame, deliver: Callable[[DataFrame], None], start: Callable[[], StreamingQuery], deliveries: int = 3
 ) -> None:
-    """Feed a whole archive to a stream in several deliveries of arbitrary order, stopping the stream after each."""
-    for delivery in archive.randomSplit([1.0] * deliveries, seed=0):
-        deliver(delivery)
+    """Feed a whole archive to a stream in several deliveries of arbitrary order, stopping the stream after each.
+
+    A row's content picks its delivery, so each row arrives once however the archive is split when it is read.
+    """
+    for delivery in range(deliveries):
+        deliver(archive.where(F.pmod(F.xxhash64(*archive.columns), F.lit(deliveries)) == delivery))
         start().awaitTermination()
