@@ -139,3 +139,21 @@ def linked_defect_work_groups(w):
         members = [w.by_id[key] for key in keys]
         costs = [to_number(r["cout"]) or 0.0 for r in members if r.cls == "prestation"]
         yield from ((r.tenant, r.cls, r.id, group_id, len(keys) - len(costs), len(costs), sum(costs)) for r in members)
+
+
+def repair_follow_up(w):
+    def targets(record, column):
+        return [item for item in to_array(record[column]) or () if isinstance(item, str)]
+
+    links = {(r.tenant, r.id, work) for r in w.of_class("desordre") for work in targets(r, "prestationids")}
+    links |= {(r.tenant, defect, r.id) for r in w.of_class("prestation") for defect in targets(r, "desordreids")}
+    for tenant, defect_id, work_id in links:
+        defect, work = w.find(tenant, "desordre", defect_id), w.find(tenant, "prestation", work_id)
+        if defect and work and (finished := to_date(work["date_fin"])):
+            before = next((level for day, _, level in reversed(ratings(defect)) if day <= finished), None)
+            checked, _, after = next((rating for rating in ratings(defect) if rating[0] > finished), [None] * 3)
+            if after and before:
+                outcome = "improved" if after < before else "worsened" if after > before else "unchanged"
+            else:
+                outcome = "no_baseline" if after else "unchecked"
+            yield tenant, defect_id, work_id, finished, before, after, checked, outcome, is_open(defect)

@@ -1,10 +1,18 @@
 """Expected rows of the queries on geometry."""
 
 import math
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 from tests.brute_force.quality import hierarchy_orphans
-from tests.brute_force.values import components, grouped, nearest_on_segment, segment_distance, to_number, to_point
+from tests.brute_force.values import (
+    Shape,
+    components,
+    grouped,
+    nearest_on_segment,
+    segment_distance,
+    to_number,
+    to_point,
+)
 
 
 def normalize_geometry(w):
@@ -105,3 +113,30 @@ def connected_section_lines(w):
         for group_id, members in grouped(sections, lambda s: least[s.id]).items():
             length = sum(s.shape.length for s in members)
             yield from ((tenant, s.id, group_id, len(members), length) for s in members)
+
+
+def _cut(section, low, high):
+    lines, walked = [], 0.0
+    for path in section.paths:
+        line = []
+        for a, b in pairwise(path):
+            start, walked = walked, walked + math.dist(a, b)
+            shares = ((min(max(m, start), walked) - start) / (walked - start or 1) for m in (low, high))
+            ends = [tuple((1 - share) * p + share * q for p, q in zip(a, b)) for share in shares]
+            if low == high <= walked:
+                return Shape("POINT", [[ends[:1]]])
+            if min(walked, high) > max(start, low):
+                line += ends[bool(line) :]
+        lines += [line] * bool(line)
+    return Shape("MULTILINESTRING", [lines])
+
+
+def recover_missing_geometry(w):
+    for r in w.spatial_records:
+        section = w.find(r.tenant, "troncondigue", r["linearid"])
+        if r.cls != "troncondigue" and not r.shape and stretch(r) and section and section.kind == "linestring":
+            *_, length = accumulate(math.dist(a, b) for a, b in section.shape.segments)
+            low, high = (min(max(m, 0.0), length) for m in stretch(r))
+            shape = _cut(section.shape, low, high)
+            kind, ends = "point" if low == high else "linestring", (*shape.vertices[0], *shape.vertices[-1])
+            yield r.tenant, r.cls, r.id, section.id, kind, low, high, *ends, shape.text

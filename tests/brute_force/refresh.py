@@ -1,5 +1,9 @@
 """Expected rows of the queries that run whole warehouse jobs."""
 
+from collections import Counter, defaultdict
+
+from tests.compare import canonical_json
+
 
 def _decoded(names, coded):
     return {name[:-2] if name in coded else name for name in names}
@@ -32,3 +36,56 @@ def resume_interrupted_refresh(w):
     for at, tenant in enumerate(w.sources):
         counts = (sum(row.tenant == tenant for row in rows) for rows in (w.records, view_rows))
         yield tenant, 1 if at < len(w.sources) // 2 else 2, *counts
+
+
+def _view_rows(w):
+    """The non-null cells of each row of each view."""
+
+    def decoded(cells, coded, label):
+        plain = {name: value for name, value in cells.items() if name not in coded}
+        return plain | {name[:-2]: label(tableref, cells.get(name)) for name, tableref in sorted(coded.items())}
+
+    rows = defaultdict(list)
+    for row in w.layer_rows:
+        table = row.tenant, row.record.cls
+        cells = row.record.cells | {"designation": row.designation}
+        attributes = {name: cells.get(name) for name in w.layer_attributes[table]}
+        shown = decoded(attributes, w.layer_lookups[table], w.layer_label)
+        rows[row.tenant, row.view].append(shown | {"gid": row.gid, "geom": row.geom.text})
+    for row in w.children:
+        shown = decoded(row.cells, w.child_lookups[row.tenant, row.view], w.child_label)
+        rows[row.tenant, row.view].append(shown | {"gid": row.gid, "_id": row.record.id, "_pos": row.pos})
+    for row in w.grandchildren:
+        own = {"gid": row.gid, "id" + row.parent.view: row.parent.cells.get("id"), "_pos": row.pos}
+        rows[row.tenant, row.view].append(row.cells | own)
+    for view in rows.values():
+        view[:] = [{name: canonical_json(str(v)) for name, v in row.items() if v is not None} for row in view]
+    return rows
+
+
+def incremental_view_refresh(w):
+    def counted(rows, *ignored):
+        return Counter(frozenset(cell for cell in row.items() if cell[0] not in ignored) for row in rows)
+
+    old, new = ({view[:3]: view[4] for view in _views(side)} for side in (w, w.next_night))
+    old_rows, new_rows = _view_rows(w), _view_rows(w.next_night)
+    for key in old | new:
+        before, after = old_rows[key[:2]], new_rows[key[:2]]
+        had, has = old.get(key, set()), new.get(key, set())
+        differs = had != has or counted(before) != counted(after)
+        action = "created" if not had else "vanished" if not has else "rewritten" if differs else "kept"
+        names = (",".join(sorted(columns)) for columns in (has, has - had, had - has))
+        was, now = counted(before, "gid"), counted(after, "gid")
+        yield *key, action, len(after), *names, (now - was).total(), (was - now).total()
+
+
+def publish_tenant_databases(w):
+    """Without ``database_name``, which is the library's to choose."""
+    for (tenant, cls), records in w.tables.items():
+        for column in w.schemas[cls]:
+            yield tenant, "table", cls, column, len(records), sum(column in r.cells for r in records), w.sources[tenant]
+    rows = _view_rows(w)
+    for tenant, view, level, n_rows, columns in _views(w):
+        for column in columns:
+            n_values = sum(column in row for row in rows[tenant, view])
+            yield tenant, ("layer", "child", "grandchild")[level], view, column, n_rows, n_values, None

@@ -1,18 +1,18 @@
 """The commands, run on export files, and the warehouse that they leave behind."""
 
 import json
-from pathlib import Path
 
 import pytest
 
 from embank.cli import main
 from embank.operators.catalog import listed_relations
 from embank.operators.views import for_display
+from embank.plans.databases import publish_databases
 from embank.plans.run import Run
 from embank.sources.geojson import FeatureExport
 from embank.sources.warehouse import Warehouse
 from tests import awkward, demo
-from tests.compare import assert_rows
+from tests.compare import assert_rows, files_in
 
 
 @pytest.fixture(scope="module")
@@ -74,12 +74,13 @@ def test_child_view_keeps_orphans_and_decodes_each_role(warehouse):
 
 
 def test_views_join_in_sql_along_their_relations(spark, warehouse):
-    assert "v_desordre_m" in warehouse.register_for_sql("demo")
-    photos = spark.table("v_desordreobservationsphotos")
+    assert publish_databases(warehouse, ["demo", "other"], "cli_") == {"demo": "cli_demo", "other": "cli_other"}
+    assert spark.catalog.databaseExists("cli_other")
+    photos = spark.table("cli_demo.v_desordreobservationsphotos")
     assert photos.columns == ["gid", "idv_desordreobservations", "_pos", "chemin", "id"]
     joined = spark.sql(
-        """SELECT designation, chemin FROM v_desordre_p JOIN v_desordreobservations o USING (_id)
-           JOIN v_desordreobservationsphotos ON idv_desordreobservations = o.id"""
+        """SELECT designation, chemin FROM cli_demo.v_desordre_p JOIN cli_demo.v_desordreobservations o USING (_id)
+           JOIN cli_demo.v_desordreobservationsphotos ON idv_desordreobservations = o.id"""
     )
     assert_rows(joined, [("se-a d1", "img/a.jpg"), ("se-a d1", "img/b.jpg")])
 
@@ -105,17 +106,23 @@ def test_a_source_without_a_folder_gives_no_tables(warehouse):
 
 
 def test_a_mistyped_export_root_empties_nothing(root, warehouse):
-    before = warehouse.tables.catalog()
+    before = files_in(root / "warehouse/tables")
     with pytest.raises(FileNotFoundError, match="typo"):
         _run(root, "load --exports {root}/typo {model} --source db_demo --tenant demo")
-    assert warehouse.tables.catalog() == before
+    assert files_in(root / "warehouse/tables") == before != set()
 
 
 def test_strict_publishing_names_the_record_and_keeps_the_old_views(root, warehouse):
-    before = warehouse.layers.catalog()
+    before = files_in(root / "warehouse/layers")
     with pytest.raises(ValueError, match="bad_geometry .* 'd3'"):
         _run(root, "publish {lookup_mapping} {lookup_codes} --tenants demo --strict")
-    assert warehouse.layers.catalog() == before
+    assert files_in(root / "warehouse/layers") == before != set()
+
+
+def test_publishing_only_what_changed_leaves_current_views_untouched(root, warehouse):
+    before = files_in(root / "warehouse", "*/table=v_*/*")
+    _run(root, "publish {lookup_mapping} {lookup_codes} --only-changed")
+    assert files_in(root / "warehouse", "*/table=v_*/*") == before != set()
 
 
 def test_typed_copies(root, warehouse):
@@ -127,12 +134,10 @@ def test_typed_copies(root, warehouse):
 
 
 def test_a_second_export_replaces_the_first(spark, root, warehouse):
-    for _ in range(2):
-        _run(root, "export --output {root}/features")
+    _run(root, "export --output {root}/features")
     export = FeatureExport(spark, f"{root}/features")
     assert export.read().count() == warehouse.layers.rows().count() == 5
-    (folder,) = (folder for folder in export.folders() if folder.endswith("tenant=demo/layer=v_desordre_l"))
-    (file,) = Path(folder).glob("part-*")
+    (file,) = root.glob("features/tenant=demo/layer=v_desordre_l/part-*")
     assert json.loads(file.read_bytes()) == {
         "type": "Feature",
         "id": "d2",
@@ -141,6 +146,10 @@ def test_a_second_export_replaces_the_first(spark, root, warehouse):
         "geometry": {"type": "MultiLineString", "coordinates": [[[1, 1], [4, 5]]]},
         "properties": {"gid": 1, "designation": 'demo Éboulis "a"\n', "linearid": "t2"},
     }
+    export.replace(warehouse.layers.rows().where("cells['_id'] NOT IN ('d2', 'd6')"), ["demo"])
+    lines = [line for part in root.glob("features/**/part-*") for line in part.read_bytes().splitlines()]
+    assert sorted(json.loads(line)["id"] for line in lines) == ["d1", "d4", "t1"]
+    assert not file.parent.exists()
 
 
 def test_load_registers_the_pair_and_merge_applies_changes(spark, root):

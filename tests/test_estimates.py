@@ -74,7 +74,7 @@ def test_quantiles(spark, world):
         assert any(abs(rank + 1 - percentile * n / 100) <= 0.005 * n + 1 for rank in ranks)
 
 
-def test_suggested_types_beat_the_commonest_type(spark, world):
+def test_suggested_types_beat_the_commonest_type(spark, world, tmp_path):
     training, others = Counter(), []
     for r in world.of_class("desordre"):
         code = to_code(r["typedesordreid"])
@@ -84,13 +84,19 @@ def test_suggested_types_beat_the_commonest_type(spark, world):
             others.append((r.tenant, r.id, "test", code))
         else:
             training[code] += 1
-    rows = learning.suggest_defect_type(spark, world.folder).collect()
+    rows = learning.suggest_defect_type(spark, world.folder, scores_at=str(tmp_path)).collect()
     assert Counter(row[:4] for row in rows) == Counter(others)
     assert all(row.suggested_code in training and 0 <= row.confidence <= 1 for row in rows)
     if training.total() >= 1000:
         held_out, commonest = [row for row in rows if row.split == "test"], training.most_common(1)[0][0]
         accuracy = fmean(row.suggested_code == row.true_code for row in held_out)
-        assert accuracy >= fmean(row.true_code == commonest for row in held_out) + 0.2
+        baseline = fmean(row.true_code == commonest for row in held_out)
+        assert accuracy >= baseline + 0.2
+        assert _stored_scores(spark, tmp_path) == pytest.approx({"accuracy": accuracy, "baseline": baseline})
+
+
+def _stored_scores(spark, location):
+    return dict(spark.read.parquet(str(location)).select("predictor", "score").collect())
 
 
 def test_held_out_labels_never_affect_suggestions(spark):
@@ -104,7 +110,7 @@ def test_held_out_labels_never_affect_suggestions(spark):
     assert suggestion([], "4") == (None, None)
 
 
-def test_urgency_forecasts_beat_both_baselines(spark, world):
+def test_urgency_forecasts_beat_both_baselines(spark, world, tmp_path):
     training, others = [], []
     for r in world.of_class("desordre"):
         rated = ratings(r)
@@ -115,7 +121,7 @@ def test_urgency_forecasts_beat_both_baselines(spark, world):
                 others.append((r.tenant, r.id, pos, "test", level, successor[2] >= 3))
             elif is_open(r):
                 others.append((r.tenant, r.id, pos, "forecast", level, None))
-    rows = learning.predict_next_urgency(spark, world.folder).collect()
+    rows = learning.predict_next_urgency(spark, world.folder, scores_at=str(tmp_path)).collect()
     assert Counter(row[:6] for row in rows) == Counter(others)
     assert all(0 <= row.probability <= 1 for row in rows)
 
@@ -124,7 +130,10 @@ def test_urgency_forecasts_beat_both_baselines(spark, world):
 
     if len(training) >= 500:
         share = fmean(training)
-        assert error(lambda row: row.probability) < min(error(lambda _: share), error(lambda row: row.level >= 3))
+        model = error(lambda row: row.probability)
+        baselines = {"training_share": error(lambda _: share), "no_change": error(lambda row: row.level >= 3)}
+        assert model < min(baselines.values())
+        assert _stored_scores(spark, tmp_path) == pytest.approx({"model": model, **baselines})
 
 
 def test_section_groups_are_tight(spark, world):
