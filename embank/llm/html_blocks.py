@@ -1,7 +1,8 @@
 """A page as a list of text blocks, each with the generalised path of the elements around it.
 
-A step of a path is a tag with its first class, or else its id, in which all numbers are alike: ``div.post-0``. Pages
-made from one template therefore share their paths. Elements that declare themselves page furniture give no blocks.
+A step of a path is a tag with its first class, or else its id, in which all numbers are alike: ``div.post-0``. A
+container that has neither goes by its place among such siblings. Pages made from one template therefore share their
+paths. Elements that declare themselves page furniture give no blocks.
 """
 
 import dataclasses
@@ -64,6 +65,8 @@ class Element:
     linked: int = 0
     links: int = 0
     score: float = 0.0
+    has_title: bool = False
+    nameless_children: int = 0
 
 
 class Page(NamedTuple):
@@ -114,6 +117,9 @@ class _Reader:
         step, is_furniture = _describe(tag, attributes) if attributes else (tag, False)
         is_furniture |= tag in _FURNITURE_TAGS and not (tag == "header" and self._open["article"])
         parent = self._top
+        if step in _CONTAINERS:
+            parent.nameless_children += 1
+            step = f"{tag}[{parent.nameless_children}]"
         path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1 if tag in _BLOCKS else parent.path
         # Whatever wraps the main element is the page itself, even if it is a form or has an unlucky class.
         is_furniture = tag != "main" and (is_furniture or parent.is_furniture)
@@ -168,6 +174,8 @@ class _Reader:
             parent.characters += element.characters
             parent.linked += element.linked
             parent.links += element.links
+            is_title = element.tag == "h1" and element.characters > 0
+            parent.has_title |= is_title or (element.has_title and not is_container)
             parent.score += element.score * (self._decay if is_container else 1)
         return element
 

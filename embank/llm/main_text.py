@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embank.llm.frames import per_row, spare_name, whole_text
-from embank.llm.html_blocks import Page, read_page
+from embank.llm.html_blocks import Element, Page, read_page
 from embank.operators.skew import join_skewed
 from embank.session import tune
 from embank.sources.scratch import stage
@@ -27,9 +27,13 @@ def _host() -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
+def _merit(container: Element) -> float:
+    """A container that holds the page's title itself is as good as an ``article``."""
+    return container.score * _TAG_BONUS.get("article" if container.has_title and container.parent else container.tag, 1)
+
+
 def _best_path(page: Page) -> int | None:
-    best = max(page.containers, key=lambda element: element.score * _TAG_BONUS.get(element.tag, 1), default=None)
-    return best and best.path
+    return max(page.containers, key=_merit).path if page.containers else None
 
 
 def _vote(source: str) -> int | None:

@@ -36,6 +36,10 @@ SINGLE_PAGES = {
         "same\n\nsame\n\nx\n\na source",
     ),
     "wrapped in a form": ('<form><div class="has-sidebar"><main><p>kept</p></main></div>no</form>', "kept"),
+    "unmarked comments": (
+        "<div><div><h1>Title</h1><p>The story.</p></div><div>" + "<div>So very true!</div>" * 4,
+        "Title\n\nThe story.",
+    ),
     "plain text": ("just  words", "just words"),
     "only furniture": ("<nav>Home</nav><script>never closed", ""),
     "deep": ("<div>" * 20_000 + "bottom", "bottom"),
