@@ -2,11 +2,13 @@
 
 1. Exact copies collapse to one *node* per distinct text.
 2. Nodes are shuffled on their band hashes. Two nodes that share such a *bucket* are a candidate pair.
-3. Candidates settle in *blocks* of bounded size, together with the others of their fullest bucket. Two blocks that meet
-   in some bucket make a *tile*, so each candidate pair lies in exactly one tile however many bands it shares.
-4. A tile verifies its candidate pairs on their full n-gram sets. It returns a link count and one edge per node, never
-   the pairs, so a large group of near copies spreads over many tasks and its links are not written out.
-5. The connected components of those edges are the classes.
+3. Candidates gather in *groups* around the fullest buckets. A large group gets a *core*, the n-grams that most of its
+   members have. Jaccard distance obeys the triangle inequality, so the members within half the allowed distance of the
+   core are all linked to each other. A flood of near copies is thus verified in linear time.
+4. The *tight* and the other members of a group are cut into *blocks* of bounded size. Two blocks that may hold a
+   candidate pair make a *tile*, so each remaining pair lies in exactly one tile however many bands it shares.
+5. A tile verifies its candidate pairs on their full n-gram sets. It returns a link count and one edge per node, never
+   the pairs. The connected components of all edges are the classes.
 """
 
 import dataclasses
@@ -18,13 +20,15 @@ from pyspark.sql import functions as F
 
 from embank.functions.kernels import least_connected
 from embank.llm.frames import look_up, per_row, spare_name, whole_text
-from embank.llm.minhash import Banding, ngram_hashes, overlaps
+from embank.llm.minhash import Banding, jaccard, ngram_hashes, ngram_set, overlaps
 from embank.operators.components import connected_components
 from embank.operators.ordering import first_per_key, with_group_totals
-from embank.operators.skew import join_skewed
+from embank.operators.skew import join_salted, join_skewed
 from embank.session import tune
 from embank.sources.scratch import stage
 
+_CORE_VOTERS = 31
+
 
 @dataclasses.dataclass(frozen=True)
 class Similarity:
@@ -64,26 +68,67 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return counted.withColumn("node", F.monotonically_increasing_id())
 
 
-def _in_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, block, buckets)`` for the nodes that share a bucket, with only the buckets that they share."""
-    members = texts.select("node", "bytes", F.explode("buckets").alias("bucket"))
+def _candidates(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, each with its ``group``, its ``text`` and only the ``buckets`` that it shares."""
+    members = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = stage(members.groupBy("bucket").count().where("count > 1"))
-    candidates = join_skewed(members, shared, ["bucket"], "count").groupBy("node", "bytes")
-    fullest = F.max(F.struct("count", "bucket"))["bucket"]
-    homed = stage(candidates.agg(fullest.alias("home"), F.collect_list("bucket").alias("buckets")))
-    load = F.greatest(F.lit(1 / similarity.block_texts), F.col("bytes") / similarity.block_bytes)
-    loaded = with_group_totals(homed, ["home"], ["node"], load=("sum", load.cast("decimal(20,9)")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.ceil("load").cast("bigint")))
-    return loaded.select("node", block.alias("block"), "buckets")
+    fullest = F.max(F.struct("count", "bucket")).alias("fullest")
+    seats = join_skewed(members, shared, ["bucket"], "count")
+    homed = stage(seats.groupBy("node").agg(fullest, F.collect_list("bucket").alias("buckets")))
+    # A near copy that misses its group's fullest bucket still finds it through the neighbours in its own.
+    neighbours = homed.select(F.explode("buckets").alias("bucket"), "fullest").groupBy("bucket")
+    leads = neighbours.agg(F.max("fullest")["bucket"].alias("group"))
+    grouped = join_salted(homed.select("node", "buckets", "fullest.bucket"), leads, ["bucket"], "node").drop("bucket")
+    bodies = docs.select(_fingerprint().alias("fingerprint"), whole_text().cast("binary").alias("text"))
+    distinct_bodies = first_per_key(bodies, ["fingerprint"], "fingerprint")
+    return distinct_bodies.join(grouped.join(texts.drop("buckets"), "node"), "fingerprint")
+
+
+def _with_tightness(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``is_tight``. Any core gives right results, so a few members suffice to choose one."""
+    n, least_similarity = similarity.n, (1 + similarity.threshold) / 2
+
+    def vote(voters: pa.Table) -> pa.Table:
+        ngrams, votes = np.unique_counts(np.concatenate([ngram_set(text, n) for text in voters["text"].to_pylist()]))
+        return pa.table({"group": voters["group"][:1], "core": [ngrams[2 * votes > len(voters)].tobytes()]})
+
+    def is_tight(text: bytes | None, core: bytes | None) -> bool:
+        return bool(core) and jaccard(ngram_set(text, n), np.frombuffer(core, np.uint64)) > least_similarity
+
+    large = stage(candidates.groupBy("group").count().where(F.col("count") > similarity.block_texts))
+    turn = F.row_number().over(Window.partitionBy("group").orderBy("fingerprint"))
+    voters = join_salted(candidates, large, ["group"], "node").select("group", "text", turn.alias("turn"))
+    cores = voters.where(F.col("turn") <= _CORE_VOTERS).groupBy("group").applyInArrow(vote, "group bigint, core binary")
+    compared = join_salted(candidates, stage(cores), ["group"], "node", how="left")
+    tightness = per_row(is_tight, "boolean")(F.when(F.isnotnull("core"), F.col("text")), "core")
+    return compared.select("node", "copies", "bytes", "buckets", "group", tightness.alias("is_tight"))
 
 
-def _blocks_met(placed: DataFrame) -> DataFrame:
-    """``(node, block, met)``: the blocks, its own among them, with which each node shares a bucket."""
-    seats = placed.select("node", "block", F.explode("buckets").alias("bucket"))
-    present = seats.select("bucket", "block").distinct()
-    meetings = present.withColumn("met", F.collect_list("block").over(Window.partitionBy("bucket")))
-    met = F.array_distinct(F.flatten(F.collect_list("met")))
-    return seats.join(meetings, ["bucket", "block"]).groupBy("node", "block").agg(met.alias("met"))
+def _in_parties(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``party``, the tight or the other members of a group, named by its least node, with its totals."""
+    load = F.greatest(F.lit(similarity.block_bytes // similarity.block_texts), "bytes")
+    totals = {"load": ("sum", load), "root": ("min", "node"), "party_copies": ("sum", "copies")}
+    blocks = F.ceil(F.col("load") / similarity.block_bytes).alias("blocks")
+    summed = with_group_totals(members, ["group", "is_tight"], ["node"], **totals)
+    return summed.withColumn("party", F.struct("root", blocks))
+
+
+def _visits(members: DataFrame) -> DataFrame:
+    """``(node, block, others)``: each node's own block, and the blocks that it has to be compared with."""
+
+    def is_open(party: Column) -> Column:
+        return ~F.col("is_tight") | (party != F.col("party"))
+
+    def blocks_of(party: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), party["blocks"] - 1), lambda number: F.xxhash64(party["root"], number))
+
+    seats = members.select("node", "party", "is_tight", F.explode("buckets").alias("bucket"))
+    present = seats.groupBy("bucket").agg(F.collect_set("party").alias("met"))
+    met = F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")
+    meetings = join_salted(seats, present, ["bucket"], "node").groupBy("node", "party", "is_tight").agg(met)
+    block = F.xxhash64("party.root", F.pmod(F.xxhash64("node"), F.col("party.blocks")))
+    others = F.flatten(F.transform(F.filter("met", is_open), blocks_of))
+    return meetings.select("node", block.alias("block"), others.alias("others"))
 
 
 def _verify(tiles: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
@@ -94,14 +139,17 @@ def _verify(tiles: DataFrame, similarity: Similarity, banding: Banding) -> DataF
         tile = tile.sort_by("node")
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         left, right = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in blocks)
-        sets = [np.unique_counts(ngram_hashes(text, n)).values for text in tile["text"].to_pylist()]
+        if not (len(left) and len(right)):
+            return pa.table(dict.fromkeys(("node", "root", "n_links"), nodes[:0]))
+        sets = [ngram_set(text, n) for text in tile["text"].to_pylist()]
         is_candidate = np.zeros((len(left), len(right)), bool)
         for band in np.array([banding.buckets(ngrams) for ngrams in sets]).T:
             is_candidate |= band[left, None] == band[right]
         if blocks[0] == blocks[1]:
             is_candidate = np.triu(is_candidate, 1)
         sizes, shared = np.array(list(map(len, sets))), overlaps(sets, left, right)
-        at_left, at_right = np.nonzero(is_candidate & (shared / (sizes[left, None] + sizes[right] - shared) >= threshold))
+        is_similar = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
+        at_left, at_right = np.nonzero(is_candidate & is_similar)
         a, b = left[at_left], right[at_right]
         n_links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
         links = {"node": nodes, "root": nodes[least_connected(len(nodes), a, b)], "n_links": n_links.astype(np.int64)}
@@ -111,12 +159,13 @@ def _verify(tiles: DataFrame, similarity: Similarity, banding: Banding) -> DataF
 
 
 def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
-    visits = _blocks_met(stage(_in_blocks(texts, similarity))).join(texts.select("node", "fingerprint", "copies"), "node")
-    bodies = docs.select(_fingerprint().alias("fingerprint"), whole_text().cast("binary").alias("text"))
-    candidates = first_per_key(bodies, ["fingerprint"], "fingerprint").join(visits, "fingerprint")
-    tiles = candidates.select("node", "block", "copies", "text", F.explode("met").alias("other"))
+    candidates = stage(_candidates(docs, texts))
+    members = stage(_in_parties(stage(_with_tightness(candidates, similarity)), similarity))
+    visitors = candidates.join(_visits(members), "node")
+    tiles = visitors.select("node", "block", "copies", "text", F.explode("others").alias("other"))
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return _verify(tiles.withColumns(corners), similarity, banding)
+    among_tight = members.where("is_tight").select("node", "root", F.col("party_copies") - F.col("copies"))
+    return _verify(tiles.withColumns(corners), similarity, banding).union(among_tight)
 
 
 def _classified_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

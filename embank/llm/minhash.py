@@ -23,6 +23,17 @@ def ngram_hashes(text: bytes, n: int) -> np.ndarray:
     return hashes
 
 
+def ngram_set(text: bytes, n: int) -> np.ndarray:
+    """The distinct :func:`ngram_hashes`, in ascending order."""
+    return np.unique_counts(ngram_hashes(text, n)).values
+
+
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """The similarity of two sets that are not both empty."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared / (len(a) + len(b) - shared)
+
+
 @dataclasses.dataclass(frozen=True)
 class Banding:
     """MinHash values in ``bands`` groups of ``rows``. Each value is the least of ``multiplier * hash + increment``."""

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from embank.llm import queries
+from embank.llm import jaccard_join, queries
 from embank.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from embank.llm.minhash import Banding
 from tests.compare import assert_rows
@@ -55,6 +55,20 @@ def test_classes_and_links_equal_brute_force(spark, rows, block_texts):
     assert_rows(jaccard_classes(docs, Similarity(block_texts=block_texts)), brute_force(rows)[0])
 
 
+def test_a_flood_of_near_copies_needs_no_tiles(spark, monkeypatch):
+    tile_rows, verify, size = [], jaccard_join._verify, 20_000
+
+    def counting(tiles, *settings):
+        tile_rows.append(tiles.count())
+        return verify(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    before, after = prose(0, 80), prose(1, 80)
+    flood = documents(spark, [(doc_id, f"{before} {doc_id} {after}") for doc_id in range(size)])
+    assert_rows(jaccard_classes(flood), [(doc_id, 0, size - 1) for doc_id in range(size)])
+    assert tile_rows == [0]
+
+
 def test_one_row_of_each_class_stays(spark, rows):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     expected, classes = brute_force(rows)
