@@ -35,6 +35,11 @@ def with_values(rows: DataFrame, **values: Column) -> DataFrame:
     return with_fields(rows, F.struct(*(value.alias(name) for name, value in values.items())))
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column, longer than any that the frames have."""
+    return stem.rjust(1 + max(len(name) for rows in frames for name in rows.columns), "_")
+
+
 def constant(value: object, data_type: str) -> Column:
     """Nested Python lists and dictionaries as a single literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

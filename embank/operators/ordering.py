@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embank.functions.binding import unused_name
 from embank.operators.skew import join_salted
 from embank.sources.scratch import stage
 
@@ -23,7 +24,7 @@ _AGGREGATES = {
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key. Spark trims each key to one row before the shuffle, so a hot key does no harm."""
-    rank = "_rank".rjust(1 + max(map(len, rows.columns)), "_")
+    rank = unused_name("rank", rows)
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return ranked.where(F.col(rank) == 1).drop(rank)
 

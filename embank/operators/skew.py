@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from embank.functions.binding import unused_name
 from embank.sources.scratch import metadata_frame
 
 MAX_HOT_KEYS = 10_000
@@ -33,16 +34,16 @@ def join_salted(
     Such a key's rows are dealt out by the hash of ``spread_by``, and its matches in ``table`` are copied to each share.
     Shares go by rows and not by bytes, so this also splits keys whose cost lies in computing. ``rows`` is read twice.
     """
-    key_hash = F.xxhash64(*key).alias("_key")
-    sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_shares"))
-    hot = sizes.where("_shares > 1").orderBy(F.desc("_shares")).take(MAX_HOT_KEYS)
+    key_hash, shares, salt = (unused_name(stem, rows, table) for stem in ("key", "shares", "salt"))
+    sizes = rows.groupBy(F.xxhash64(*key).alias(key_hash)).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias(shares))
+    hot = sizes.where(F.col(shares) > 1).orderBy(F.desc(shares)).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(table, list(key), how)
-    shares = F.broadcast(metadata_frame(rows.sparkSession, map(Row.asDict, hot), "_key bigint, _shares bigint"))
+    listed = metadata_frame(rows.sparkSession, map(Row.asDict, hot), f"{key_hash} bigint, {shares} bigint")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.select("*", key_hash).join(shares, "_key", "left").fillna({"_shares": 1})
-        return counted.select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, share: Column) -> DataFrame:
+        counted = side.withColumn(key_hash, F.xxhash64(*key)).join(F.broadcast(listed), key_hash, "left")
+        return counted.withColumn(shares, F.coalesce(shares, F.lit(1))).withColumn(salt, share).drop(key_hash, shares)
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), "_shares") + 1)
-    return dealt.join(salted(table, F.explode(F.sequence(F.lit(1), "_shares"))), [*key, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), shares) + 1)
+    return dealt.join(salted(table, F.explode(F.sequence(F.lit(1), shares))), [*key, salt], how).drop(salt)

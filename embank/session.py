@@ -37,6 +37,8 @@ MAX_CONCURRENT_STEPS = 12
 _STARTUP = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark describes every plan for its listeners, again at each adaptive step, which is slow in the longer modes.
+    "spark.sql.ui.explainMode": "simple",
     # The jobs share many stages, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows the building of large expressions.

@@ -29,7 +29,9 @@ def append_documents(warehouse: Warehouse, documents: DataFrame, schemas: Schema
     first to arrive stays.
     """
     parsed = stage(parse_documents(documents, schemas))
-    warehouse.skipped_documents.add(run.id, parsed.where(F.col("status") != LOADED).drop("cells").distinct())
+    skipped = parsed.where(F.col("status") != LOADED).drop("cells")
+    if not skipped.isEmpty():
+        warehouse.skipped_documents.add(run.id, skipped.distinct())
     key, blanks = list(RECORD_KEY), blank_tables(sources_by_tenant(parsed), schemas, run)
     arrived, stored = record_candidates(parsed, "cells"), warehouse.tables.with_files(blanks)
     # The stored ids are narrowed to the batch first, so that for a small batch they are scanned but not shuffled.
