@@ -1,9 +1,23 @@
 """Arrow's variable-length arrays as flat NumPy buffers with offsets, and back."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SLICE_BYTES = 512 * 1024
+
+
+def row_slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """Cut the columns of a batch into small slices, for steps that need many times the memory of their input."""
+    rows = len(columns[0])
+    step = max(1, rows * SLICE_BYTES // max(1, sum(column.nbytes for column in columns)))
+    for first in range(0, rows, step):
+        yield tuple(column.slice(first, step) for column in columns)
+    # Arrow would otherwise keep the batch's memory while the worker waits for its next task.
+    pa.default_memory_pool().release_unused()
+
 
 def offsets_of(lengths) -> np.ndarray:
     """Where each item starts when items of these lengths are laid end to end, followed by the total."""

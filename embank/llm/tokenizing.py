@@ -16,15 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from embank.llm.buffers import as_binaries, as_lists, concatenate_lists, flat_bytes, offsets_of
+from embank.llm.buffers import (
+    as_binaries,
+    as_lists,
+    concatenate_lists,
+    flat_bytes,
+    list_offsets,
+    offsets_of,
+    row_slices,
+)
 from embank.llm.frames import whole_text
 from embank.session import tune
 
 MAX_CACHED_WORDS = 1_000_000
 
-# Every character that some version of Unicode or of a regular expression engine counts as white space.
-_ANY_SPACE = r"\x00-\x20\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff"
-_WORD_BOUNDARY = rf"(?=[ \n.,])(?:(?<=[A-Za-z])|(?=[ \n])(?<=[^{_ANY_SPACE}]))"
+# Ranges without white space, which in UTF-8 can be told by their first byte.
+_VISIBLE = r"!-~\xc0-\u0fff\u4000-\ud7ff"
+_WORD_BOUNDARY = rf"(?=[ \n.,])(?:(?<=[A-Za-z])|(?=[ \n])(?<=[{_VISIBLE}]))"
 # The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _WORDS_PER_CALL = 512
@@ -61,6 +69,22 @@ def split_words(text: Column) -> Column:
     return F.split(text, _WORD_BOUNDARY)
 
 
+def split_batch(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """:func:`split_words` inside a task: all words of a batch, uncopied, and the number of words before each text."""
+    data, offsets = flat_bytes(texts)
+    before, after = data[:-1], data[1:]
+    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    after_visible = (before > 0x20) & (before < 0x7F)
+    after_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    after_visible[2:] |= (data[:-3] == 0xE0) | ((data[:-3] >= 0xE4) & (data[:-3] <= 0xED))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = after_visible & ((after == ord(" ")) | (after == ord("\n")))
+    starts[1:-1] |= after_letter & ((after == ord(".")) | (after == ord(",")))
+    starts[offsets] = True
+    cuts = np.flatnonzero(starts)
+    return as_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 def encode_words(words: pa.Array, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
     """The ids of each word. Many words go into one call, and their ids are told apart by the bytes they cover."""
     texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
@@ -76,22 +100,6 @@ def encode_words(words: pa.Array, tokenizer: Tokenizer, pieces: pa.Array) -> pa.
     return as_lists(ids, np.searchsorted(token_offsets, word_offsets))
 
 
-def _cut_batch(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of a batch of texts, without copying them, and the number of words before each text."""
-    data, offsets = flat_bytes(texts)
-    before, after = data[:-1], data[1:]
-    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    # The lead bytes from C3 to DF begin the two-byte letters, none of which is white space.
-    after_visible = (before > 0x20) & (before < 0x7F)
-    after_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = after_visible & ((after == ord(" ")) | (after == ord("\n")))
-    starts[1:-1] |= after_letter & ((after == ord(".")) | (after == ord(",")))
-    starts[offsets] = True
-    cuts = np.flatnonzero(starts)
-    return as_binaries(data, cuts), np.searchsorted(cuts, offsets)
-
-
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, max_cached_words: int = MAX_CACHED_WORDS) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, without a shuffle. A null or empty text has none.
 
@@ -101,13 +109,14 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, max_cached_words: int = MAX_
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         for texts in batches:
-            words, word_offsets = _cut_batch(texts)
+            words, word_offsets = split_batch(texts)
             # Numbers are given in order of first appearance, so the known words keep theirs.
             numbered = pa.concat_arrays([known, words]).dictionary_encode()
             known_ids = pa.concat_arrays([known_ids, encode_words(numbered.dictionary[len(known) :], *shared.value)])
-            yield concatenate_lists(known_ids.take(numbered.indices[len(known) :]), word_offsets)
+            for (documents,) in row_slices(as_lists(numbered.indices[len(known) :], word_offsets)):
+                yield concatenate_lists(known_ids.take(documents.flatten()), list_offsets(documents))
             known, known_ids = numbered.dictionary[:max_cached_words], known_ids[:max_cached_words]
 
     return docs.withColumn("ids", token_ids(whole_text()))

@@ -5,6 +5,8 @@ words are therefore broadcast and joined where the documents are. Only the rare
 to the table and back.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,16 +23,18 @@ from embank.llm.buffers import (
     list_offsets,
     offsets_of,
     pack_numbers,
+    row_slices,
     unpack_numbers,
 )
-from embank.llm.frames import document_key, look_up, spare_name, whole_text
-from embank.llm.tokenizing import encode_words, piece_table, split_words
+from embank.llm.frames import document_key, look_up, spare_name, whole_text, with_results
+from embank.llm.tokenizing import encode_words, piece_table, split_batch, split_words
 from embank.session import tune
 from embank.sources.scratch import stage
 
-# Together these bound the broadcast: a word has at most one four-byte id for each of its bytes.
-MAX_COMMON_WORDS = 500_000
-MAX_COMMON_WORD_BYTES = 32
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+# A few enormous words must not crowd out all others.
+_MAX_ENTRY_BYTES = 16 * 1024
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -45,27 +49,27 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return words.groupBy("word").count().withColumn("ids", word_ids("word"))
 
 
-def _is_common(table: DataFrame, max_words: int) -> Column:
-    """A condition that the most frequent short words meet, and no more than ``max_words`` of them."""
-    is_short = F.octet_length("word") <= MAX_COMMON_WORD_BYTES
+def _is_common(table: DataFrame, max_bytes: int) -> Column:
+    """A condition that the most frequent words meet, as many as fit into ``max_bytes`` with their ids and offsets."""
+    size = F.octet_length("word") + 4 * F.size("ids") + 8
     # A corpus of n words has fewer than sqrt(2n) different counts.
-    histogram = table.where(is_short).groupBy("count").agg(F.count("*").alias("words"))
-    ranked = histogram.withColumn("rank", F.sum("words").over(Window.orderBy(F.desc("count"))))
-    too_rare = ranked.where(F.col("rank") > max_words).agg(F.max("count")).first()[0] or 0
-    return is_short & (F.col("count") > too_rare)
+    histogram = table.where(size <= _MAX_ENTRY_BYTES).groupBy("count").agg(F.sum(size).alias("bytes"))
+    filled = histogram.withColumn("filled", F.sum("bytes").over(Window.orderBy(F.desc("count"))))
+    too_rare = filled.where(F.col("filled") > max_bytes).agg(F.max("count")).first()[0] or 0
+    return (size <= _MAX_ENTRY_BYTES) & (F.col("count") > too_rare)
 
 
 def _rare_word_ids(docs: DataFrame, rare_table: DataFrame, common: Broadcast) -> DataFrame:
     """For each document that has rare words: its key, and the ids of those words in order of position."""
 
     @F.arrow_udf("array<string>")
-    def rare_words(documents: pa.Array) -> pa.Array:
-        words = documents.flatten()
+    def rare_words(texts: pa.Array) -> pa.Array:
+        words, word_offsets = split_batch(texts)
         is_rare = pc.invert(pc.is_in(words, common.value["word"]))
         rare_before = offsets_of(is_rare.to_numpy(zero_copy_only=False))
-        return as_lists(words.filter(is_rare), rare_before[list_offsets(documents)])
+        return as_lists(words.filter(is_rare), rare_before[word_offsets])
 
-    listed = docs.select(document_key().alias("key"), rare_words(split_words(whole_text())).alias("words"))
+    listed = docs.select(document_key().alias("key"), rare_words(whole_text()).alias("words"))
     wanted = listed.select("key.*", F.posexplode_outer("words").alias("position", "word"))
     key = wanted.columns[:-2]
     # Repeated rows ask for the same positions, and one answer serves them all.
@@ -74,35 +78,41 @@ def _rare_word_ids(docs: DataFrame, rare_table: DataFrame, common: Broadcast) ->
     return found.select(F.struct(*key).alias("key"), "ids")
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
+def _ids_by_position(common_ids: pa.Array, packed_ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
+    """Each document's ids: those of the common word of each rank, and of its next rare word wherever the rank is 0."""
+    ranks, word_offsets = unpack_numbers(packed_ranks)
+    rare_ids = rare_ids.flatten().cast(common_ids.type)
+    rows = ranks.astype(np.int32) - 1
+    rows[ranks == 0] = len(common_ids) + np.arange(len(rare_ids))
+    return concatenate_lists(pa.concat_arrays([common_ids, rare_ids]).take(rows), word_offsets)
+
+
+def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Add ``ids`` to ``docs(doc_id, text, ...)``: exactly the tokenizer's ids for the whole text.
 
     Every row comes back once, also if its id is null or repeated. A null or empty text has no ids. An input column
-    named ``ids`` is replaced. The result does not depend on ``max_common_words``.
+    named ``ids`` is replaced. The result does not depend on ``max_broadcast_bytes``.
     """
     table = stage(word_table(docs, tokenizer))
-    is_common = _is_common(table, max_common_words)
+    is_common = _is_common(table, max_broadcast_bytes)
     commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")]).drop_columns("count")
     common = docs.sparkSession.sparkContext.broadcast(commonest_first)
     rare = stage(_rare_word_ids(docs, table.where(~is_common), common))
 
     @F.arrow_udf("binary")
-    def word_ranks(documents: pa.Array) -> pa.Array:
+    def word_ranks(texts: pa.Array) -> pa.Array:
         """Each word's rank among the common ones, or 0. This is far less to shuffle than the text or its ids."""
-        ranks = pc.index_in(documents.flatten(), common.value["word"]).fill_null(-1).to_numpy() + 1
-        return pack_numbers(ranks, list_offsets(documents))
+        words, word_offsets = split_batch(texts)
+        return pack_numbers(pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1, word_offsets)
 
     @F.arrow_udf("array<int>")
-    def assemble(packed_ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        ranks, word_offsets = unpack_numbers(packed_ranks)
-        common_ids = common.value["ids"]
-        rare_ids = rare_ids.flatten().cast(common_ids.type)
-        rows = ranks.astype(np.int32) - 1
-        rows[ranks == 0] = len(common_ids) + np.arange(len(rare_ids))
-        return concatenate_lists(pa.concat_arrays([*common_ids.chunks, rare_ids]).take(rows), word_offsets)
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        common_ids = common.value["ids"].combine_chunks()
+        for batch in batches:
+            yield from (_ids_by_position(common_ids, *rows) for rows in row_slices(*batch))
 
     key, ranks, rare_ids = spare_name(), spare_name(), spare_name()
-    ranked = docs.withColumns({key: document_key(), ranks: word_ranks(split_words(whole_text()))})
+    ranked = docs.withColumns({key: document_key(), ranks: word_ranks(whole_text())})
     joined = look_up(ranked, F.col(key), rare, rare_ids)
     return joined.withColumn("ids", assemble(ranks, rare_ids)).drop(key, ranks, rare_ids)
 
@@ -118,11 +128,17 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     unknown = len(pieces)
     shared = tune(rows.sparkSession).sparkContext.broadcast(pa.concat_arrays([pieces, pa.array([b""])]))
 
-    @F.arrow_udf("string")
-    def join_pieces(documents: pa.Array) -> pa.Array:
+    def spell(documents: pa.Array) -> pa.Array:
         ids = documents.flatten().fill_null(unknown).to_numpy()
         data, piece_offsets = flat_bytes(shared.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
         spelled = as_binaries(data, piece_offsets[list_offsets(documents)])
-        return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+        texts = pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+        return pa.StructArray.from_arrays([documents, texts], ["ids", "decoded"])
+
+    # Handing the ids back lets Spark run this in the same Python worker as a step that has just made them.
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (spell(*rows) for rows in row_slices(batch))
 
-    return rows.withColumn("decoded", join_pieces("ids"))
+    return with_results(rows, join_pieces("ids"))

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given as given_values
 from hypothesis import settings
@@ -14,10 +15,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from embank.llm import queries, rans, word_table
-from embank.llm.buffers import offsets_of, pack_numbers, unpack_numbers
+from embank.llm.buffers import as_lists, offsets_of, pack_numbers, unpack_numbers
 from embank.llm.token_files import read_token_files, write_token_files
-from embank.llm.tokenizing import load_tokenizer, tokenize
+from embank.llm.tokenizing import load_tokenizer, split_batch, split_words, tokenize
 from tests.compare import rows_of
+from tests.frames import evaluate
 from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, documents, with_clashing_columns
 
 _AWKWARD = [
@@ -25,6 +27,7 @@ _AWKWARD = [
     *map(chr, (0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x3000, 0xFEFF, 0x0301, 0x1E4D0, 0x0660)),
     *("'s", "'ll", " the", "<|endoftext|>", "<|", "word"),
 ]
+_CODE_PAGES = [*range(0, 0xD800, 256), *range(0xE000, 0x20000, 256)]
 IDS = "doc_id bigint, ids array<int>"
 
 
@@ -53,14 +56,25 @@ def test_cached_tokenizing_equals_the_tokenizer(spark, tokenizer, rows, max_cach
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-@pytest.mark.parametrize("max_common_words", [0, 100, 100_000])
-def test_the_word_table_encodes_and_decodes_as_the_tokenizer(spark, tokenizer, rows, max_common_words):
+@pytest.mark.parametrize("max_bytes", [0, 2_000, 10_000_000])
+def test_the_word_table_encodes_and_decodes_as_the_tokenizer(spark, tokenizer, rows, max_bytes):
     docs = with_clashing_columns(documents(spark, rows))
-    decoded = word_table.decode(word_table.encode(docs, tokenizer, max_common_words), tokenizer)
+    decoded = word_table.decode(word_table.encode(docs, tokenizer, max_bytes), tokenizer)
     _same(decoded.select("doc_id", "ids", "decoded"), [(key, _ids(tokenizer, text), text or "") for key, text in rows])
     assert_other_columns_kept(decoded, "ids", "decoded")
 
 
+def test_spark_and_the_tasks_split_alike_after_every_character(spark):
+    texts = ["".join(f"{chr(point)} {chr(point)}." for point in range(first, first + 256)) for first in _CODE_PAGES]
+    words, offsets = split_batch(pa.array(texts))
+    assert evaluate(spark, split_words, texts) == as_lists(words, offsets).to_pylist()
+
+
+def test_encoding_and_decoding_share_one_python_worker(spark, tokenizer, capsys):
+    word_table.decode(word_table.encode(documents(spark, [(1, "to be")]), tokenizer), tokenizer).explain()
+    assert "join_pieces(assemble(" in capsys.readouterr().out
+
+
 def test_each_distinct_word_has_one_row(spark, tokenizer):
     table = word_table.word_table(documents(spark, [(1, "to be, to be"), (2, "to be")]), tokenizer)
     _same(table.drop("ids"), [("to", 2), (" be", 3), (",", 1), (" to", 1)])
