@@ -6,35 +6,38 @@ every prefix of the mix close to the target proportions, and the mix ends when t
 """
 
 import dataclasses
-import math
-from collections.abc import Mapping
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embank.llm.frames import document_key, look_up, other_columns, spare_name, whole_text, with_results, words_of
+from embank.llm.frames import document_key, other_columns, spare_name, whole_text, with_results, words_of
 from embank.operators.ordering import first_per_key, slice_in_order, with_running
+from embank.operators.skew import join_salted
 from embank.session import tune
-from embank.sources.scratch import metadata_frame, stage
+from embank.sources.scratch import stage
 
-Source = str | None
 
+def _queue() -> Column:
+    """A key for ``source`` that is never null, and sorts like it with null last."""
+    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("null")).alias("queue")
 
-def source_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Share ``budget`` by weight. A source gets at most ``max_epochs`` times its size; the excess is shared again."""
-    if budget < 0 or max_epochs < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("The budget and weights must not be negative, and there must be at least one epoch")
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    budget_left, weight_left = Fraction(budget), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        targets[source] = min(Fraction(max_epochs * sizes[source]), budget_left * shares[source] / weight_left)
-        budget_left -= targets[source]
-        weight_left -= shares[source]
-    return targets
+
+def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """Add to ``sizes(source, source_size)`` the ``target``, a part of ``budget`` by ``weights(source, weight)``.
+
+    A source gets at most ``max_epochs`` times its size, and the excess is shared among the others. Sources reach their
+    limits in order of limit per weight. The budget left per weight left rises for as long as they do, and then falls,
+    so its greatest value is the rate at which all others are served.
+    """
+    if budget < 0 or max_epochs < 1:
+        raise ValueError("The budget must not be negative, and there must be at least one epoch")
+    weight, limit = F.col("weight"), max_epochs * F.col("source_size")
+    shares = weights.where(weight > 0).groupBy(_queue()).agg(F.sum(weight).cast("double").alias("weight"))
+    weighted = sizes.select("*", _queue()).join(shares, "queue", "left")
+    ordered = slice_in_order(weighted, [], [(limit / weight).asc_nulls_last(), "queue"])
+    swept = with_running(with_running(ordered, [], "spent", "sum", limit), [], "later", "sum", weight, following=True)
+    rate = swept.agg(F.max((budget - F.zeroifnull("spent")) / (weight + F.zeroifnull("later")))).first()[0] or 0.0
+    return ordered.select(*sizes.columns, F.least(limit, rate * F.zeroifnull(weight)).alias("target"))
 
 
 def _row_key(docs: DataFrame) -> Column:
@@ -61,16 +64,16 @@ class Mix:
         """An input row for each time it is taken, with its ``epoch`` and ``start``, the size of the mix before it."""
         key, turn = spare_name(), spare_name()
         keyed = self._docs.withColumn(key, _row_key(self._docs))
-        turns = self._served.select("key", F.struct("epoch", "start"))
-        taken = look_up(first_per_key(keyed, [key], "doc_id"), F.col(key), turns, turn, "inner")
+        turns = self._served.select(F.col("key").alias(key), F.struct("epoch", "start").alias(turn))
+        taken = join_salted(turns, first_per_key(keyed, [key], "doc_id"), [key], turn)
         return with_results(taken, F.col(turn)).drop(key, turn)
 
 
 class Sources:
     """The documents ``(doc_id, text, source, ...)`` measured once, ready to be mixed in any proportions.
 
-    ``size`` measures a document and counts its words by default. ``sizes`` holds the total of each source, one entry
-    for each weight that a mix needs. A null source is a source like any other.
+    ``size`` measures a document and counts its words by default. ``sizes(source, source_size)`` holds the total of each
+    source. A null source is a source like any other.
     """
 
     def __init__(self, docs: DataFrame, size: Column | None = None):
@@ -85,48 +88,28 @@ class Sources:
                 F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
             )
         )
-        self.sizes: dict[Source, int] = dict(self._measured.groupBy("source").sum("size").collect())
+        self.sizes = stage(self._measured.groupBy("source").agg(F.sum("size").alias("source_size")))
 
-    def mix(self, weights: Mapping[Source, float], budget: float, max_epochs: int = 1, seed: int = 0) -> Mix:
-        """Take documents worth ``budget``, or as much as ``max_epochs`` allows, in proportion to ``weights``.
+    def mix(self, weights: DataFrame, budget: float, max_epochs: int = 1, seed: int = 0) -> Mix:
+        """Take documents worth ``budget``, or as much as ``max_epochs`` allows, by ``weights(source, weight)``.
 
         Documents are taken whole, however long, so a source misses its target by about one document. Documents of size
-        zero, such as null and empty texts, and sources without a weight are never taken. Repeated rows and null or
-        repeated ids count as separate documents. Ties in finish time go to the source that sorts first, and the same
-        seed gives the same mix however the input is partitioned. An empty table gives an empty mix.
+        zero, such as null and empty texts, and sources without a positive weight are never taken. Repeated rows and
+        null or repeated ids count as separate documents. Ties in finish time go to the source that sorts first, and the
+        same seed gives the same mix however the input is partitioned. An empty table gives an empty mix.
 
         Only sizes and keys are sorted, by range, so one large source spreads over many tasks.
         """
-        targets = source_targets(self.sizes, weights, budget, max_epochs)
-        queued = self._with_queues(targets)
-        turns = queued.where("size > 0 AND epochs > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
+        targets = source_targets(self.sizes, weights, budget, max_epochs).select(_queue(), "source_size", "target")
+        queued = join_salted(self._measured.select("*", _queue()), targets, ["queue"], "row")
+        epochs = F.sequence(F.lit(1), F.ceil(F.col("target") / F.col("source_size")).cast("int"))
+        turns = queued.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
         shuffled = turns.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key.document"))
         lined_up = _with_start(shuffled, ["queue"], ["epoch", "draw", "key", "row"])
         finish = (F.col("start") + F.col("size")) / F.col("target")
         timed = lined_up.select("row", "key", "queue", "epoch", "size", finish.alias("finish"))
         ordered = _with_start(timed, [], ["finish", "queue"])
-        served = ordered.where(F.col("start") + F.col("size") / 2 <= float(sum(targets.values())))
-        return Mix(self._docs, queued, served)
-
-    def _with_queues(self, targets: Mapping[Source, Fraction]) -> DataFrame:
-        entries = (
-            {
-                "name": source,
-                "queue": queue,
-                "source_size": self.sizes[source],
-                "target": float(targets[source]),
-                "epochs": math.ceil(targets[source] / (self.sizes[source] or 1)),
-            }
-            for queue, source in enumerate(in_name_order(self.sizes))
-        )
-        schema = "name string, queue int, source_size bigint, target double, epochs int"
-        queues = metadata_frame(self._docs.sparkSession, entries, schema)
-        return self._measured.join(queues, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-
-
-def in_name_order(sources) -> list[Source]:
-    """Sources by code point, with the null source last."""
-    return sorted(sources, key=lambda source: (source is None, source or ""))
+        return Mix(self._docs, queued, ordered.where(F.col("start") + F.col("size") / 2 <= budget))
 
 
 def _with_start(turns: DataFrame, group: list[str], order: list[str]) -> DataFrame:

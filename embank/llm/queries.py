@@ -16,12 +16,13 @@ from embank.llm.buffers import list_offsets
 from embank.llm.jaccard_join import jaccard_classes
 from embank.llm.language_id import fit_language_model, identify_languages
 from embank.llm.main_text import extract_main_text
-from embank.llm.mixing import Mix, Sources, in_name_order
+from embank.llm.mixing import Mix, Sources
 from embank.llm.neighbours import build_index, nearest_neighbours
 from embank.llm.quality import judge_quality, learn_quality_rules
 from embank.llm.sanitising import sanitise
 from embank.llm.token_files import read_token_files, write_token_files
 from embank.llm.tokenizing import load_tokenizer, tokenize
+from embank.operators.ordering import number_rows
 from embank.session import tune
 from embank.sources.scratch import scratch_folder
 from embank.sources.tables import table_path
@@ -77,8 +78,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with the sources weighted 5, 2, 1 in turn and no document taken thrice."""
     sources = Sources(docs)
-    weights = dict(zip(in_name_order(sources.sizes), itertools.cycle(SOURCE_WEIGHTS)))
-    return sources.mix(weights, MIX_BUDGET_SHARE * sum(sources.sizes.values()), MIX_MAX_EPOCHS)
+    numbered = number_rows(sources.sizes, [], [F.asc_nulls_last("source")], "number")
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("number") - 1) % len(SOURCE_WEIGHTS)]
+    total = sources.sizes.agg(F.sum("source_size")).first()[0] or 0
+    return sources.mix(numbered.withColumn("weight", weight), MIX_BUDGET_SHARE * total, MIX_MAX_EPOCHS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

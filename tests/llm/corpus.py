@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 CLASHING = (
     "ids decoded word count key position row size start epoch target draw queue packed score lang_pred fingerprint "
     "node block copies class_id spans sanitised terms kind scope host paths pages n_words kept counts quality "
-    "dimensions shard rank query_id _rank _row _slice a.b"
+    "dimensions shard rank query_id _key _rank _row _salt _slice a.b"
 ).split()
 
 

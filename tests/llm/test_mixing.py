@@ -23,16 +23,39 @@ def docs(spark):
     return documents(spark, [(at, "w " * rng.randint(1, LONGEST), source) for at, source in enumerate(sources)], SCHEMA)
 
 
-def test_excess_is_shared_again_until_no_source_is_over_its_limit():
-    targets = source_targets({"a": 10, "b": 40, "c": 100, "d": 5}, {"a": 5, "b": 2, "c": 1}, 150, 2)
+def _weights(spark, weights):
+    return documents(spark, weights.items(), "source string, weight double")
+
+
+def _targets(spark, sizes, weights, budget):
+    sizes = documents(spark, sizes.items(), "source string, source_size bigint")
+    return dict(source_targets(sizes, _weights(spark, weights), budget, 2).select("source", "target").collect())
+
+
+def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
+    targets = _targets(spark, {"a": 10, "b": 40, "c": 100, "d": 5}, {"a": 5, "b": 2, "c": 1}, 150)
     assert targets == {"a": 20, "b": 80, "c": 50, "d": 0}
-    assert source_targets({"a": 10, "b": 0}, {"a": 1, "b": 1}, 150, 2) == {"a": 20, "b": 0}
+    assert _targets(spark, {"a": 10, "b": 0}, {"a": 1, "b": 1}, 150) == {"a": 20, "b": 0}
+
+
+def test_targets_of_many_sources_equal_repeated_resharing(spark):
+    rng = random.Random(1)
+    sizes = {source: rng.randint(0, 1_000) for source in [None, "null", "", *map(str, range(2_000))]}
+    weights, budget, full = dict(zip(sizes, itertools.cycle([5, 2, 1]))), 1.5 * sum(sizes.values()), {}
+    while True:
+        rate = (budget - sum(full.values())) / sum(weights[source] for source in sizes.keys() - full.keys())
+        over = {source: 2 * size for source, size in sizes.items() if rate * weights[source] > 2 * size}
+        if over == full:
+            break
+        full = over
+    expected = {source: rate * weight for source, weight in weights.items()} | full
+    assert _targets(spark, sizes, weights, budget) == pytest.approx(expected)
 
 
-def test_turns_are_served_in_order_of_finish_time_until_the_budget_is_spent(docs):
+def test_turns_are_served_in_order_of_finish_time_until_the_budget_is_spent(spark, docs):
     sources = Sources(docs)
-    targets = source_targets(sources.sizes, WEIGHTS, 8_000, 2)
-    turns = sources.mix(WEIGHTS, 8_000, max_epochs=2).documents().orderBy("start").collect()
+    targets = _targets(spark, dict(sources.sizes.collect()), WEIGHTS, 8_000)
+    turns = sources.mix(_weights(spark, WEIGHTS), 8_000, max_epochs=2).documents().orderBy("start").collect()
     taken, finishes = Counter(), []
     for turn in turns:
         assert turn.start == taken.total()
@@ -47,16 +70,17 @@ def test_turns_are_served_in_order_of_finish_time_until_the_budget_is_spent(docs
     assert [turn.doc_id for turn in nameless[:20]] != [turn.doc_id for turn in nameless[300:320]]
 
 
-def test_only_the_seed_changes_a_mix(docs):
+def test_only_the_seed_changes_a_mix(spark, docs):
     def taken(rows, seed):
-        return dict(Sources(rows).mix(WEIGHTS, 5_000, seed=seed).report().select("doc_id", "taken").collect())
+        mix = Sources(rows).mix(_weights(spark, WEIGHTS), 5_000, seed=seed)
+        return dict(mix.report().select("doc_id", "taken").collect())
 
     assert taken(docs, 0) == taken(docs.repartition(3), 0) != taken(docs, 1)
 
 
 def test_odd_rows_and_columns(spark):
     docs = with_clashing_columns(documents(spark, [(*row, None) for row in ODD_ROWS], SCHEMA))
-    mix = Sources(docs).mix({None: 1}, 10**9, max_epochs=2)
+    mix = Sources(docs).mix(_weights(spark, {None: 1}), 10**9, max_epochs=2)
     sizes = [len((text or "").encode().split()) for _, text in ODD_ROWS]
     assert_rows(mix.report().select("doc_id", "size", "taken"), [(r[0], n, 2 * n) for r, n in zip(ODD_ROWS, sizes)])
     assert_rows(mix.documents().select("doc_id", "text"), 2 * list(itertools.compress(ODD_ROWS, sizes)))
