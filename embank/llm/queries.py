@@ -3,16 +3,12 @@
 Where an operator's result is as large as its input, the query returns counts and digests of it.
 """
 
-import itertools
-import zlib
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embank.llm import credentials, identifiers, word_table
-from embank.llm.buffers import list_offsets
 from embank.llm.jaccard_join import jaccard_classes
 from embank.llm.language_id import fit_language_model, identify_languages
 from embank.llm.main_text import extract_main_text
@@ -40,22 +36,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return tune(spark).read.parquet(table_path(data_dir, name))
 
 
-def _ids_crc32(documents: pa.Array) -> pa.Array:
-    ids, offsets = documents.flatten().to_numpy().astype("<u4"), list_offsets(documents)
-    return pa.array([zlib.crc32(ids[first:stop]) for first, stop in itertools.pairwise(offsets)], pa.int64())
-
-
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as entropy-coded token files, and report each one's place and checksum as read back."""
     tokenizer, location = load_tokenizer(), scratch_folder(spark, "tokens")
     encoded = tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer)
     write_token_files(encoded, location, tokenizer.get_vocab_size(), END_OF_DOCUMENT_ID)
-    return read_token_files(spark, location).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_crc32, "bigint")("ids").alias("ids_crc32"),
-    )
+    stored = read_token_files(spark, location, as_bytes=True)
+    n_tokens = (F.length("ids") / 4).cast("bigint").alias("n_tokens")
+    return stored.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_digests(docs: DataFrame) -> DataFrame:

@@ -114,11 +114,14 @@ def _read_blocks(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(f"{_BLOCK}, first_doc_id bigint, last_doc_id bigint").parquet(f"{location}/blocks")
 
 
-def read_token_files(spark: SparkSession, location: str, between: tuple[int, int] | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, location: str, between: tuple[int, int] | None = None, as_bytes: bool = False
+) -> DataFrame:
     """``(doc_id, start, ids)`` of every document, where ``start`` counts the tokens of all documents before it.
 
     ``between`` gives the least and greatest ``doc_id`` wanted: other blocks are not read, and within a block decoding
-    begins at the nearest checkpoint. A block that fails its checksums fails the job.
+    begins at the nearest checkpoint. A block that fails its checksums fails the job. With ``as_bytes``, ``ids`` is a
+    binary of little-endian unsigned 32-bit integers instead of an array.
     """
     table = tune(spark).read.parquet(f"{location}/frequencies").toArrow()
     frequencies = table.sort_by("id")["frequency"].to_numpy()
@@ -136,13 +139,13 @@ def read_token_files(spark: SparkSession, location: str, between: tuple[int, int
         for block in (block for batch in batches for block in batch.to_pylist()):
             if wanted := [at for at, doc_id in enumerate(block["doc_ids"]) if is_wanted(doc_id)]:
                 offsets = offsets_of(block["lengths"])[wanted[0] : wanted[-1] + 2]
-                ids = coder.decode(block["frame"], offsets[0], offsets[-1])
+                ids, cuts = coder.decode(block["frame"], offsets[0], offsets[-1]), offsets - offsets[0]
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(block["doc_ids"], pa.int64()).take(wanted),
                         "start": shard_starts[block["shard"]] + block["offset"] + offsets[:-1],
-                        "ids": as_lists(ids, offsets - offsets[0]),
+                        "ids": as_binaries(ids.astype("<u4"), 4 * cuts) if as_bytes else as_lists(ids, cuts),
                     }
                 )
 
-    return blocks.mapInArrow(decode, "doc_id bigint, start bigint, ids array<int>")
+    return blocks.mapInArrow(decode, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}")

@@ -28,7 +28,7 @@ from embank.llm.buffers import (
 from embank.llm.frames import whole_text
 from embank.session import tune
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 400_000
 
 # Ranges without white space, which in UTF-8 can be told by their first byte.
 _VISIBLE = r"!-~\xc0-\u0fff\u4000-\ud7ff"
