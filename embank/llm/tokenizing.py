@@ -28,7 +28,7 @@ from embank.llm.buffers import (
 from embank.llm.frames import whole_text
 from embank.session import tune
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 1_000_000
 
 # Ranges without white space, which in UTF-8 can be told by their first byte.
 _VISIBLE = r"!-~\xc0-\u0fff\u4000-\ud7ff"
@@ -103,20 +103,23 @@ def encode_words(words: pa.Array, tokenizer: Tokenizer, pieces: pa.Array) -> pa.
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, max_cached_words: int = MAX_CACHED_WORDS) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, without a shuffle. A null or empty text has none.
 
-    A task remembers up to ``max_cached_words`` words, so that the tokenizer sees each of them only once.
+    A Python worker remembers the first ``max_cached_words`` words that it meets, and encodes those only once.
     """
-    shared = tune(docs.sparkSession).sparkContext.broadcast((tokenizer, piece_table(tokenizer)))
+    # Each worker keeps its own copy of a broadcast from task to task, and with it what it adds to the cache.
+    empty_cache = [pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))]
+    shared = tune(docs.sparkSession).sparkContext.broadcast((tokenizer, piece_table(tokenizer), empty_cache))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        *encoder, cache = shared.value
         for texts in batches:
+            known, known_ids = cache
             words, word_offsets = split_batch(texts)
             # Numbers are given in order of first appearance, so the known words keep theirs.
             numbered = pa.concat_arrays([known, words]).dictionary_encode()
-            known_ids = pa.concat_arrays([known_ids, encode_words(numbered.dictionary[len(known) :], *shared.value)])
+            ids = pa.concat_arrays([known_ids, encode_words(numbered.dictionary[len(known) :], *encoder)])
+            cache[:] = numbered.dictionary[:max_cached_words], ids[:max_cached_words]
             for (documents,) in row_slices(as_lists(numbered.indices[len(known) :], word_offsets)):
-                yield concatenate_lists(known_ids.take(documents.flatten()), list_offsets(documents))
-            known, known_ids = numbered.dictionary[:max_cached_words], known_ids[:max_cached_words]
+                yield concatenate_lists(ids.take(documents.flatten()), list_offsets(documents))
 
     return docs.withColumn("ids", token_ids(whole_text()))
