@@ -103,6 +103,6 @@ def nearest_neighbours(
     task = ["dimensions", "shard", "block"]
     meetings = forests.groupBy(*task).cogroup(visits.groupBy(*task))
     found = meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
