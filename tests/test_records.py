@@ -2,6 +2,8 @@
 
 import pytest
 
+from embank.operators.changes import differing_cells
+from embank.operators.children import child_rows, grandchild_rows
 from embank.operators.model import ClassModel
 from embank.operators.records import build_records
 from embank.sources.exports import read_model_files
@@ -16,6 +18,32 @@ def _records(spark, documents, *narrowing):
     return {row["_id"]: (row.cls, row.cells.get("name")) for row in build_records(rows, SCHEMAS, *narrowing).collect()}
 
 
+def _named(spark, names):
+    """Records whose ``name`` is each of the given JSON texts."""
+    docs = [("t", str(at), f'{{"@class":"{PREFIX}Kiosk","name":{name}}}') for at, name in enumerate(names)]
+    return build_records(frame(spark, "tenant string, doc_id string, doc string", docs), SCHEMAS)
+
+
+def test_numbers_keep_every_digit_in_records_children_and_grandchildren(spark):
+    inner = '[{"n":1e999,"m":0.12345678901234567891}]'
+    nested = f'[{{"a":12345678901234567890.5,"b":0.0005,"c":{inner}}}]'
+    records = _named(spark, ["0.12345678901234567891", nested.upper()])
+    assert sorted(row.cells["name"] for row in records.collect()) == ["0.12345678901234567891", nested]
+    children = child_rows(records)
+    assert children.first().cells == {"a": "12345678901234567890.5", "b": "0.0005", "c": inner}
+    assert grandchild_rows(children).first().cells == {"n": "1e999", "m": "0.12345678901234567891"}
+
+
+def test_only_edits_that_change_the_json_are_reported(spark):
+    edits = {
+        '[{"n":10000000}]': '[{"n":10000000.0}]',
+        '[{"id":"o","Date":"a","date":"b"}]': '[{"id":"o","date":"b"}]',
+        "0.12345678901234567891": "0.12345678901234567892",
+    }
+    changed = differing_cells(_named(spark, edits), _named(spark, edits.values()))
+    assert changed.select("old_value", "new_value").collect() == list(edits.items())[2:]
+
+
 def test_the_least_loadable_id_wins_a_collision_even_if_its_class_is_not_asked_for(spark):
     documents = [document("AB", "Unknown"), document("Ab", "Crete", name="Won"), document("ab", "Kiosk", name="lost")]
     assert _records(spark, documents) == {"ab": ("crete", "won")}
