@@ -113,7 +113,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_bytes: int = MAX
 
     key, ranks, rare_ids = spare_name(), spare_name(), spare_name()
     ranked = docs.withColumns({key: document_key(), ranks: word_ranks(whole_text())})
-    joined = look_up(ranked, F.col(key), rare, rare_ids)
+    # The rare ids grow with the corpus, and broadcasting them would put both Python steps into one task.
+    joined = look_up(ranked, F.col(key), rare.hint("merge"), rare_ids)
     return joined.withColumn("ids", assemble(ranks, rare_ids)).drop(key, ranks, rare_ids)
 
 
