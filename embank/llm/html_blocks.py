@@ -2,7 +2,8 @@
 
 A step of a path is a tag with its first class, or else its id, in which all numbers are alike: ``div.post-0``. A
 container that has neither goes by its place among such siblings. Pages made from one template therefore share their
-paths. Elements that declare themselves page furniture give no blocks.
+paths. Elements that declare themselves page furniture give no blocks. Forms and elements with a telltale name are
+*suspects*: they give none either, unless the page turns out to have its article inside them.
 """
 
 import dataclasses
@@ -17,7 +18,8 @@ import xxhash
 _RAW = "script|style|title|textarea|noscript|iframe"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold one block of text, and elements that group blocks.
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre figcaption caption summary address dt".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("p pre figcaption caption summary address dt".split())
 _GROUPS = frozenset("blockquote dd details dl figure hgroup hr li ol table tbody tfoot th thead tr ul".split())
 _CONTAINERS = frozenset("article center div main section td".split())
 # Tags, ARIA roles and words in class names that mark page furniture.
@@ -29,6 +31,8 @@ _FURNITURE_WORDS = frozenset(
     header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies reply share
     sidebar social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Furniture of these names holds the title of the site, so a title inside it is no sign of an article.
+_HEADER_WORDS = frozenset("banner header masthead topbar".split())
 # Class names that begin like this describe the content or the layout, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-", "entry-header", "post-header", "article-header")
 # The open elements that a start tag ends without saying so.
@@ -42,6 +46,8 @@ _IMPLIED_ENDS = {
 }
 _BLOCKS = _PARAGRAPHS | _GROUPS | _CONTAINERS | _FURNITURE_BLOCKS
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+# A suspect with a title but no article element, and with at most this much text, is a notice or a true form.
+_NOTICE_CHARACTERS = 200
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)|({_RAW})(?=[\s>]).*?(?:</\1\s*>|\Z)|[!?][^>]*+>?"""
@@ -53,13 +59,20 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 
 @dataclasses.dataclass(slots=True)
 class Element:
-    """An element with the hash of its path, and the amount of text and of links inside it."""
+    """An element with the hash of its path, and the amount of text and of links inside it.
+
+    Furniture ``is_certain`` unless it lies only within suspects, in which case its text counts as ``withheld``.
+    ``suspect_at`` is the place of a suspect's start tag in the source.
+    """
 
     tag: str
     path: int
     parent: "Element | None"
     is_furniture: bool
     first_block: int
+    is_certain: bool = False
+    suspect_at: int | None = None
+    withheld: int = 0
     stop_block: int = 0
     characters: int = 0
     linked: int = 0
@@ -70,78 +83,115 @@ class Element:
 
 
 class Page(NamedTuple):
-    """The blocks in page order, and the containers that hold any, inner ones before outer ones."""
+    """The blocks in page order, the containers that hold any, inner ones first, and the paths of those without."""
 
     blocks: list[str]
     containers: list[Element]
+    empty_paths: set[int]
 
 
-def _describe(tag: str, source: str) -> tuple[str, bool]:
-    """A start tag's step in a path, and whether its attributes mark it as furniture or hide it."""
+def _describe(tag: str, source: str) -> tuple[str, bool, bool]:
+    """A start tag's step in a path, whether its attributes make it certain furniture, and whether a suspect."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = f"{attributes.get('class', '')} {attributes.get('id', '') if tag not in _PARAGRAPHS else ''}".split()
     telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
-    is_furniture = (
-        any(word.lower() in _FURNITURE_WORDS for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling))
+    words = _FURNITURE_WORDS.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)))
+    if tag in _HEADINGS:
+        words -= {"header"}
+    is_certain = (
+        not words.isdisjoint(_HEADER_WORDS)
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
     )
-    return f"{tag}.{re.sub('[0-9]+', '0', names[0].lower())}" if names else tag, is_furniture
+    return f"{tag}.{re.sub('[0-9]+', '0', names[0].lower())}" if names else tag, is_certain, bool(words)
 
 
 class _Reader:
     """Follows the open elements of one page, forgiving missing and stray end tags as browsers do."""
 
-    def __init__(self, decay: float):
-        self.page = Page([], [])
+    def __init__(self, decay: float, wrappers: frozenset[int] = frozenset()):
+        self.page = Page([], [], set())
         self._decay = decay
+        self._wrappers = wrappers
+        self._title, self._title_in_article = None, False
         self._top = Element("body", 0, None, False, 0)
         self._open = Counter()
         self._pieces, self._linked = [], 0
 
-    def text(self, piece: str) -> None:
+    def read(self, source: str) -> Page:
+        done = 0
+        for markup in _MARKUP.finditer(source):
+            if markup.start() > done:
+                self._text(source[done : markup.start()])
+            done = markup.end()
+            _, is_end, tag, attributes = markup.groups()
+            if tag and is_end:
+                self._end(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes, markup.start())
+        self._text(source[done:])
+        while self._top:
+            self._pop()
+        return self.page
+
+    def wrappers(self) -> frozenset[int]:
+        """The places of the suspects around the title, if the page has no article outside them and less text."""
+        if not self._title or any(kept.has_title or kept.tag in ("article", "main") for kept in self.page.containers):
+            return frozenset()
+        suspects, element = [], self._title
+        while element:
+            if element.suspect_at is not None:
+                suspects.append(element)
+            element = element.parent
+        to_beat = max(sum(map(len, self.page.blocks)), 0 if self._title_in_article else _NOTICE_CHARACTERS)
+        return frozenset(suspect.suspect_at for suspect in suspects if suspect.withheld > to_beat)
+
+    def _text(self, piece: str) -> None:
         if not self._top.is_furniture:
             self._pieces.append(html.unescape(piece))
             self._linked += len(self._pieces[-1].strip()) if self._open["a"] else 0
+        elif not (self._top.is_certain or self._open["a"]):
+            self._top.withheld += len(piece.strip())
 
-    def start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, place: int) -> None:
         if tag in _BLOCKS:
             self._end_block()
             self._end_implied(tag)
         if tag == "br":
-            self.text(" ")
+            self._text(" ")
         closes_itself = tag not in _BLOCKS and attributes[-2:] in ("/", '"/', " /")
         if closes_itself or tag in _VOID or tag in ("html", "head", "body"):
             return
-        step, is_furniture = _describe(tag, attributes) if attributes else (tag, False)
-        is_furniture |= tag in _FURNITURE_TAGS and not (tag == "header" and self._open["article"])
+        step, is_certain, is_suspect = _describe(tag, attributes) if attributes else (tag, False, False)
+        heads_article = tag == "header" and (self._open["article"] or self._open["main"])
+        is_certain |= tag in _FURNITURE_TAGS and tag != "form" and not heads_article
+        is_suspect = (is_suspect or tag == "form") and place not in self._wrappers
         parent = self._top
         if step in _CONTAINERS:
             parent.nameless_children += 1
             step = f"{tag}[{parent.nameless_children}]"
         path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1 if tag in _BLOCKS else parent.path
         # Whatever wraps the main element is the page itself, even if it is a form or has an unlucky class.
-        is_furniture = tag != "main" and (is_furniture or parent.is_furniture)
-        is_link = tag == "a" and not is_furniture
-        self._top = Element(tag, path, parent, is_furniture, len(self.page.blocks), links=int(is_link))
+        is_certain = tag != "main" and (is_certain or parent.is_certain)
+        is_furniture = tag != "main" and (is_certain or is_suspect or parent.is_furniture)
+        self._top = element = Element(tag, path, parent, is_furniture, len(self.page.blocks), is_certain)
+        element.suspect_at = place if is_suspect else None
+        element.links = int(tag == "a" and not is_furniture)
         self._open[tag] += 1
+        if tag == "h1" and not (is_certain or self._title_in_article) and (self._open["article"] or not self._title):
+            self._title, self._title_in_article = element, self._open["article"] > 0
 
-    def end(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         if self._open[tag]:
             while self._pop().tag != tag:
                 pass
 
-    def finish(self) -> Page:
-        while self._top:
-            self._pop()
-        return self.page
-
     def _end_implied(self, tag: str) -> None:
         if self._open["p"]:
-            self.end("p")
+            self._end("p")
         while self._top.tag in _IMPLIED_ENDS.get(tag, ()) or self._top.tag in _PARAGRAPHS:
             self._pop()
 
@@ -170,30 +220,27 @@ class _Reader:
         element.stop_block = len(self.page.blocks)
         if is_container and element.characters:
             self.page.containers.append(element)
+        elif is_container and not element.is_furniture:
+            self.page.empty_paths.add(element.path)
         if parent:
+            parent.withheld += element.withheld
             parent.characters += element.characters
             parent.linked += element.linked
             parent.links += element.links
             is_title = element.tag == "h1" and element.characters > 0
             parent.has_title |= is_title or (element.has_title and not is_container)
-            parent.score += element.score * (self._decay if is_container else 1)
+            stands_apart = is_container and (element.tag == "article" or not self._open["article"])
+            parent.score += element.score * (self._decay if stands_apart else 1)
         return element
 
 
 def read_page(source: str, decay: float) -> Page:
     """Split a page into blocks and score its containers.
 
-    A container scores the characters outside links that it holds, times ``decay`` for each container in between.
+    A container scores the characters outside links that it holds, times ``decay`` for each container in between. The
+    parts of an ``article`` count for it in full. A page whose article lies inside suspects is read a second time.
     """
-    reader, done = _Reader(decay), 0
-    for markup in _MARKUP.finditer(source):
-        if markup.start() > done:
-            reader.text(source[done : markup.start()])
-        done = markup.end()
-        _, is_end, tag, attributes = markup.groups()
-        if tag and is_end:
-            reader.end(tag.lower())
-        elif tag:
-            reader.start(tag.lower(), attributes)
-    reader.text(source[done:])
-    return reader.finish()
+    reader = _Reader(decay)
+    page = reader.read(source)
+    wrappers = reader.wrappers()
+    return _Reader(decay, wrappers).read(source) if wrappers else page

@@ -42,8 +42,9 @@ def _vote(source: str) -> int | None:
 
 def _extract(source: str, winners: list[int] | None) -> str:
     page = read_page(source, _DECAY)
-    present = {element.path for element in page.containers}
-    path = next((path for path in winners or () if path in present), _best_path(page))
+    filled = {element.path for element in page.containers}
+    present = (path for paths in (filled, page.empty_paths) for path in winners or () if path in paths)
+    path = next(present, _best_path(page))
     chosen = (element for element in page.containers if element.path == path)
     return "\n\n".join(block for element in chosen for block in page.blocks[element.first_block : element.stop_block])
 
@@ -69,9 +70,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out. Character
     references are decoded and white space inside a block becomes one space. Pages are read whole, and nothing is cut.
 
-    A page follows the strongest winning path that it has, with ties settled by the path's hash. If it has none, or no
-    host, it follows its own best container. Null or empty ``html`` gives the empty text. Every row comes back once,
-    repeated rows each have a vote, and a column named ``text`` is replaced. The pages of large hosts are not shuffled.
+    A page follows the strongest winning path that leads to text, with ties settled by the path's hash. If its winning
+    containers are all empty, it has no article. If it has none, or no host, it follows its own best container. Null or
+    empty ``html`` gives the empty text. Every row comes back once, repeated rows each have a vote, and a column named
+    ``text`` is replaced. The pages of large hosts are not shuffled.
     """
     tune(pages.sparkSession)
     host, n_pages, paths = spare_name(), spare_name(), spare_name()

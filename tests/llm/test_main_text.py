@@ -36,6 +36,32 @@ SINGLE_PAGES = {
         "same\n\nsame\n\nx\n\na source",
     ),
     "wrapped in a form": ('<form><div class="has-sidebar"><main><p>kept</p></main></div>no</form>', "kept"),
+    "wrapper named after its sidebar": (
+        '<div class="layout-sidebar"><div class="sidebar"><h1>Recent</h1>Other stories</div>'
+        '<article class="post comments-open"><h1>Title</h1><p>One.</p><div class="comments">First!</div></article>',
+        "Title\n\nOne.",
+    ),
+    "form around the page": (
+        f'<form><div class="menu">Home</div><div class="story"><h1>Title</h1><p>{prose(0, 80)}</p></div></form>',
+        f"Title\n\n{prose(0, 80)}",
+    ),
+    "titled furniture alone": (
+        f'<div class="masthead"><h1>Site</h1><p>{prose(0, 80)}</p></div><form><h1>Log in</h1><p>Your name</p></form>',
+        "",
+    ),
+    "titled comments": (
+        f'<article><p>One.</p></article><div class="comments"><article><h1>Re</h1><p>{prose(0, 80)}</p></article>',
+        "One.",
+    ),
+    "headings called headers": (
+        '<main><header><h1>Title</h1></header><h2 class="section-header">Part</h2><p>One.</p>'
+        '<h2 class="comments-header">Replies</h2></main>',
+        "Title\n\nPart\n\nOne.",
+    ),
+    "deeply wrapped body": (
+        f"<article><h1>Title</h1>{'<div>' * 5}<p>{prose(0, 80)}</p></article>",
+        f"Title\n\n{prose(0, 80)}",
+    ),
     "unmarked comments": (
         "<div><div><h1>Title</h1><p>The story.</p></div><div>" + "<div>So very true!</div>" * 4,
         "Title\n\nThe story.",
@@ -75,6 +101,15 @@ def test_a_host_overrules_a_misleading_page_and_keeps_its_second_template(spark)
     assert_rows(result, rows)
 
 
+def test_a_page_that_leaves_the_winning_container_empty_has_no_text(spark):
+    articles = [*(prose(at, 80) for at in range(3)), ""]
+    rows = [
+        (at, "https://a.example/", f'<div class="x">{article}</div><div class="z">Buy now</div>', article)
+        for at, article in enumerate(articles)
+    ]
+    assert_rows(extract_main_text(documents(spark, [row[:3] for row in rows], SCHEMA)), rows)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(None, None, None, ""), (1, "no url", "<p>a", "a"), (1, "http://c.example", None, "")]
     rows += [(2, "http://d.example", "<div class=a>tie</div>", "tie"), (3, "http://d.example", "<p>b", "b")] * 2
