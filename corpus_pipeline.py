@@ -19,7 +19,7 @@ from embank.sources.scratch import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language a model of the labelled ones cannot tell, such as null and empty texts.
 
-    A document needs no label of its own to stay. If no document has one, there is no language to keep.
+    A document needs no label of its own to stay. If no document has one, only texts without a letter go.
     """
     return keep_identified(docs, fit_language_model(docs))
 

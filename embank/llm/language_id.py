@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embank.functions.binding import constant
@@ -98,8 +98,8 @@ def fit_language_model(
     whole texts, chosen by their hash, of which a fifth is kept back to fit the temperature. Copies count once there.
     """
     tune(docs.sparkSession)
-    labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string"))
-    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    usable = docs.where(F.isnotnull("lang") & _has_letter())
+    labelled = usable.select(whole_text().alias("text"), F.col("lang").cast("string"))
     sizes = dict(labelled.groupBy("lang").count().collect())
     idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
     examples, names = _training_sample(labelled, sizes, max_training_rows)
@@ -125,9 +125,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with a probability above ``min_score``."""
-    return docs.where(_prediction(model)["score"] > min_score)
+    """The rows, unchanged, whose text is in one of the model's languages with a probability above ``min_score``.
+
+    A model that had nothing to learn from has no grounds to reject a language, and keeps every text with a letter.
+    """
+    return docs.where(_prediction(model)["score"] > min_score if model.languages else _has_letter())
+
+
+def _has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
 
 
-def _prediction(model: LanguageModel):
+def _prediction(model: LanguageModel) -> Column:
     return per_row(model.predict, "struct<lang_pred: string, score: double>")(whole_text())

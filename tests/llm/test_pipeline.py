@@ -47,6 +47,12 @@ def test_a_stage_copes_with_odd_rows_and_with_none(spark, docs, name):
     assert STEPS[name](spark, documents(spark, [], DOCUMENTS), "").collect() == []
 
 
+def test_a_corpus_without_language_labels_keeps_every_text_with_a_letter(spark):
+    unlabelled = documents(spark, [(*row, None, None, None) for row in ODD_ROWS], DOCUMENTS)
+    kept = STEPS["language_id"](spark, unlabelled, "").collect()
+    assert Counter(row[:2] for row in kept) == Counter(row for row in ODD_ROWS if (row[1] or "").strip())
+
+
 def test_the_whole_table(spark, data_dir, given):
     texts = {row["doc_id"]: row["text"] for row in given("documents")}
     rows = corpus_pipeline.run(spark, data_dir).drop("ids").collect()
