@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These affect speed, memory and disk only, and can be set on a running session.
+# These change no result, and can be set on a running session.
 TUNING = {
     # One section or one referenced record may attract a large share of the rows of a join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,6 +25,8 @@ TUNING = {
     # A warehouse has thousands of small folders, and a task for each would cost more than listing it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Stored tables have no checksum files, so damage to them must show in the checksums of their pages.
+    "parquet.page.verify-checksum.enabled": "true",
     # Streams that accept changes however late keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from embank.sources.folders import make_temporary_folder
+from embank.sources.writers import creating
 
 # Parquet options that keep a row group within a task's memory even when single rows take megabytes.
 SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
@@ -49,7 +50,8 @@ def scratch_scope() -> Iterator[None]:
 
 def _write_scratch(rows: DataFrame, *partition_by: str) -> str:
     location = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.options(**SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(location, compression="zstd")
+    writer = creating(rows, *partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.options(**SMALL_ROW_GROUPS).parquet(location, compression="zstd")
     return location
 
 

@@ -4,13 +4,22 @@ import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+# On a mounted file system Hadoop would put a hidden checksum file beside every file, which doubles their number.
+# Parquet pages carry checksums of their own. Other file systems are not affected.
+_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+def creating(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that fills a new folder."""
+    return rows.write.options(**_WITHOUT_SIDE_FILES).partitionBy(*partition_by)
+
 
 def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces the partitions that get rows, once all are written, and leaves the others alone."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    return creating(rows, *partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def appending(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that adds files. Its own attempt number keeps it from committing what a crashed writer left behind."""
     attempt = secrets.randbelow(2**31)
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt).partitionBy(*partition_by)
+    return creating(rows, *partition_by).mode("append").option("mapreduce.job.application.attempt.id", attempt)

@@ -1,0 +1,23 @@
+"""What the writers leave on a mounted file system."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from embank.sources.writers import appending, creating, replacing
+
+
+@pytest.mark.parametrize("writer", [creating, replacing, appending])
+def test_a_partition_holds_nothing_but_its_data(spark, tmp_path, writer):
+    writer(spark.range(3, numPartitions=1).withColumn("tenant", F.lit("a")), "tenant").parquet(f"{tmp_path}/table")
+    assert [file.suffix for file in (tmp_path / "table/tenant=a").iterdir()] == [".parquet"]
+    assert spark.read.parquet(f"{tmp_path}/table").collect() == [(0, "a"), (1, "a"), (2, "a")]
+
+
+def test_a_damaged_value_fails_the_read(spark, tmp_path):
+    rows = spark.range(1, numPartitions=1).select(F.lit("levee").alias("name"))
+    creating(rows).parquet(f"{tmp_path}/table", compression="none")
+    (file,) = (tmp_path / "table").glob("*.parquet")
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes().replace(b"levee", b"level"))
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        spark.read.parquet(f"{tmp_path}/table").collect()
