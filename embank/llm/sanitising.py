@@ -5,14 +5,13 @@ direct identifiers of :mod:`~embank.llm.identifiers`. An entity ``c`` carries ``
 which a term ``t`` gives away ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))``. Probabilities are shares of all documents.
 """
 
-import bisect
 import dataclasses
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embank.llm.frames import document_key, look_up, per_row, spare_name, whole_text, with_results
@@ -32,13 +31,12 @@ _MAX_COUNTED_TERMS = 500_000
 class Policy:
     """A term is risky if it gives away more than the share ``max_disclosure`` of an entity's information.
 
-    The two occur together where at most ``window`` terms lead from one to the other, and must do so in at least
+    The two occur together in every document that holds both, however far apart, and must do so in at least
     ``min_documents`` documents. A term is generalised to its entry in ``taxonomy``, which maps lower-case terms to
     broader ones, or else to its first ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.9
-    window: int = 10
     min_documents: int = 2
     stem_length: int = 3
     taxonomy: Mapping[str, str] = dataclasses.field(default_factory=dict)
@@ -62,25 +60,43 @@ def _free_terms(text: str, identifiers: list[Span]) -> list[re.Match]:
     return [*terms, *_TERM.finditer(text, done)]
 
 
-def _contexts(suspects: DataFrame, policy: Policy) -> DataFrame:
-    """``(key, entity, terms)``: the terms around each entity of each document."""
+def _distinct_terms(text: str, policy: Policy) -> set[str]:
+    return policy.with_generalisations(set(map(str.lower, _TERM.findall(text))))
 
-    def surroundings(text: str) -> list[tuple[str, list[str]]]:
+
+def _holders(suspects: DataFrame, policy: Policy) -> DataFrame:
+    """``(key, entities, terms, fragments, row)`` for each document that holds an entity. ``row`` is unique.
+
+    Fragments are the further terms that masking leaves behind, as when a name runs into a number.
+    """
+
+    def contents(text: str) -> list[tuple[list[str], list[str], list[str]]]:
         identifiers = find_identifiers(text)
-        terms = _free_terms(text, identifiers) if identifiers else []
-        near = defaultdict(set)
-        for span in identifiers:
-            at = bisect.bisect_left(terms, span.start, key=re.Match.start)
-            within = terms[max(0, at - policy.window) : at + policy.window]
-            near[entity_name(text, span)].update(term[0].lower() for term in within)
-        return [(entity, list(policy.with_generalisations(terms))) for entity, terms in near.items()]
+        if not identifiers:
+            return []
+        terms = _distinct_terms(text, policy)
+        free = policy.with_generalisations({term[0].lower() for term in _free_terms(text, identifiers)})
+        return [(list({entity_name(text, span) for span in identifiers}), list(terms), list(free - terms))]
+
+    read = per_row(contents, "array<struct<entities: array<string>, terms: array<string>, fragments: array<string>>>")
+    found = suspects.select(document_key().alias("key"), F.inline_outer(read(whole_text())))
+    return found.where(F.isnotnull("entities")).withColumn("row", F.monotonically_increasing_id())
 
-    found = per_row(surroundings, "array<struct<entity: string, terms: array<string>>>")(whole_text())
-    return suspects.select(document_key().alias("key"), F.inline_outer(found)).where(F.isnotnull("entity"))
 
+def _entities(holders: DataFrame) -> DataFrame:
+    """``(entity_hash, row, key, n_entity)``: the entities to score in each document.
 
-def _document_counts(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """``(hash, documents)`` for every term and entity of the corpus, counted within each task before the shuffle."""
+    Entities found in exactly the same documents score alike, so one stands for all, as in a long list of addresses.
+    """
+    held = holders.select("row", "key", F.explode("entities").alias("entity"))
+    held = held.select("row", "key", F.xxhash64("entity").alias("entity_hash"))
+    counts = held.groupBy("entity_hash").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows"))
+    chosen = counts.groupBy("n_entity", "rows").agg(F.min("entity_hash").alias("entity_hash")).drop("rows")
+    return join_skewed(held, stage(chosen), ["entity_hash"], "n_entity")
+
+
+def _term_counts(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """``(term_hash, n_term)``: the documents of every term of the corpus, counted within tasks before the shuffle."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -92,30 +108,34 @@ def _document_counts(docs: DataFrame, contexts: DataFrame, policy: Policy) -> Da
 
         for batch in batches:
             for text in batch["text"].to_pylist():
-                counts.update(policy.with_generalisations(set(map(str.lower, _TERM.findall(text)))))
+                counts.update(_distinct_terms(text, policy))
             if len(counts) > _MAX_COUNTED_TERMS:
                 yield drain()
         yield drain()
 
     terms = docs.select(whole_text().alias("text")).mapInArrow(count, "name string, n bigint")
-    names = terms.union(contexts.select("entity", F.lit(1)))
-    return names.groupBy(F.xxhash64("name").alias("hash")).agg(F.sum("n").alias("documents"))
+    names = terms.union(holders.select(F.explode("fragments"), F.lit(1)))
+    return names.groupBy(F.xxhash64("name").alias("term_hash")).agg(F.sum("n").alias("n_term"))
 
 
 def _risky_terms(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
     """``(key, terms)``: the terms and generalisations that give away an entity of the document."""
-    contexts = stage(_contexts(suspects, policy))
-    counts = stage(_document_counts(docs, contexts, policy))
-    pair = ["entity_hash", "term_hash"]
-    mentions = contexts.select("key", F.xxhash64("entity").alias("entity_hash"), F.explode("terms").alias("term"))
-    mentions = mentions.withColumn("term_hash", F.xxhash64("term"))
-    together = mentions.groupBy(*pair).agg(F.count("*").alias("n_both"))
-    pairs = together.where(F.col("n_both") >= policy.min_documents)
-    for side in ("term", "entity"):
-        pairs = join_skewed(stage(pairs), counts.toDF(f"{side}_hash", f"n_{side}"), [f"{side}_hash"], f"n_{side}")
     information = F.log(docs.count() / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
-    risky = stage(pairs.where(disclosed > policy.max_disclosure * information).select(*pair, "n_both"))
+
+    def gives_away(n_both: Column) -> Column:
+        disclosed = information + F.log(n_both / F.col("n_term"))
+        return (n_both >= policy.min_documents) & (disclosed > policy.max_disclosure * information)
+
+    holders = stage(_holders(suspects, policy))
+    # Spark takes the exploded terms to be as small as their staged arrays, and would otherwise broadcast them.
+    counts = stage(_term_counts(docs, holders, policy)).hint("merge")
+    terms = holders.select("row", F.explode(F.concat("terms", "fragments")).alias("term"))
+    terms = join_skewed(terms.withColumn("term_hash", F.xxhash64("term")), counts, ["term_hash"], "n_term")
+    # A pair shares at most the documents of its rarer side. If it is safe even then, it need not be counted.
+    mentions = stage(terms.join(stage(_entities(holders)), "row").where(gives_away(F.least("n_entity", "n_term"))))
+    pair = ["entity_hash", "term_hash"]
+    together = mentions.groupBy(*pair, "n_entity", "n_term").agg(F.count("*").alias("n_both"))
+    risky = stage(together.where(gives_away(F.col("n_both"))).select(*pair, "n_both"))
     return join_skewed(mentions, risky, pair, "n_both").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
@@ -133,7 +153,7 @@ def _sanitise_text(text: str, risky: set[str], policy: Policy) -> tuple[list[Spa
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` and ``sanitised`` to ``docs(doc_id, text, ...)``, replacing columns of those names.
 
-    Every identifier is masked. A term that stands near an entity and gives it away is replaced, throughout that
+    Every identifier is masked. A term that gives away an entity of its document is replaced, throughout that
     document, by its first generalisation that does not, or removed if there is none. ``spans`` lists the identifiers by
     kind and then these terms, as kind ``term``. A disclosure right at the threshold is allowed.
 

@@ -1,8 +1,10 @@
 """Personal data and the terms that give it away. All names, addresses and numbers are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -36,14 +38,47 @@ def brute_force(text):
     ]
 
 
+def brute_force_terms(texts, policy=Policy()):
+    """The term spans of each text, from scoring all its terms against all its entities."""
+    contents, with_term, with_entity = [], defaultdict(set), defaultdict(set)
+    for at, text in enumerate(text or "" for text in texts):
+        entities, blanked = set(), text
+        for kind, start, end in brute_force(text):
+            value = text[start:end].lower()
+            entities.add((kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value))
+            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+        for entity in entities:
+            with_entity[entity].add(at)
+        for term in re.findall(r"\w+", f"{text} {blanked}"):
+            with_term[term.lower()].add(at)
+        contents.append((entities, re.finditer(r"\w+", blanked)))
+
+    def gives_away(term, entity):
+        n_both = len(with_term[term] & with_entity[entity])
+        information = math.log(len(texts) / len(with_entity[entity]))
+        disclosed = information + math.log(n_both / len(with_term[term]))
+        return n_both >= policy.min_documents and disclosed > policy.max_disclosure * information
+
+    return [
+        [("term", *term.span()) for term in terms if any(gives_away(term[0].lower(), entity) for entity in entities)]
+        for entities, terms in contents
+    ]
+
+
+def _sanitised(spark, texts):
+    result = dict(rows_of(sanitise(documents(spark, enumerate(texts))).select("doc_id", "sanitised")))
+    return [result[at] for at in range(len(texts))]
+
+
 def test_identifiers_equal_the_plain_patterns(spark):
     rng = random.Random(0)
     pieces = [*"a_@@..+- ()019🙂٣\n", "25", "256", "1.2", "b.cc", "4111 1111", "4111111111111111", "+1 555", "0199"]
     rows = [(at, "".join(rng.choices(pieces, k=rng.randint(1, 30)))) for at in range(4_000)]
-    found = dict(rows_of(sanitise(documents(spark, rows), Policy(window=0)).select("doc_id", "spans")))
-    assert {span["kind"] for spans in found.values() for span in spans} == set(PLAIN_PATTERNS)
+    found = dict(rows_of(sanitise(documents(spark, rows)).select("doc_id", "spans")))
+    assert {span["kind"] for spans in found.values() for span in spans} == {*PLAIN_PATTERNS, "term"}
+    terms = brute_force_terms([text for _, text in rows])
     for doc_id, text in rows:
-        assert [tuple(span.values()) for span in found[doc_id]] == brute_force(text)
+        assert [tuple(span.values()) for span in found[doc_id]] == brute_force(text) + terms[doc_id]
 
 
 @pytest.mark.parametrize("run", ["a", "1", "1.", "a@", "+1", "0"])
@@ -65,6 +100,15 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [result[at] for at in range(5, 205)] == others
 
 
+def test_a_term_counts_however_far_it_is_from_the_identifier(spark):
+    filler = "of the " * 200
+    never_near = [f"Zyxwell {filler}zw@example.org"] * 2
+    seldom_near = [*["Quux qx@example.org"] * 3, *[f"Quux {filler}qx@example.org"] * 7]
+    others = ["news of the day"] * 200
+    far, near = f"[REMOVED] {filler}[EMAIL]", "[REMOVED] [EMAIL]"
+    assert _sanitised(spark, [*never_near, *seldom_near, *others]) == [far] * 2 + [near] * 3 + [far] * 7 + others
+
+
 def test_odd_rows_and_columns(spark):
     marked = [(None, "+1.2.3.4 555 0199 1", "[PHONE]"), *[(905, "a@example.org", "[EMAIL]")] * 2]
     result = sanitise(with_clashing_columns(documents(spark, [*ODD_ROWS, *(row[:2] for row in marked)])))
