@@ -37,7 +37,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    min_documents: int = 2
+    min_documents: int = 1
     stem_length: int = 3
     taxonomy: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
@@ -155,7 +155,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Every identifier is masked. A term that gives away an entity of its document is replaced, throughout that
     document, by its first generalisation that does not, or removed if there is none. ``spans`` lists the identifiers by
-    kind and then these terms, as kind ``term``. A disclosure right at the threshold is allowed.
+    kind and then these terms, as kind ``term``. A disclosure right at the threshold is allowed. An entity found in
+    only one of ``N`` documents is given away by each term there that fewer than ``N ** (1 - max_disclosure)`` documents
+    hold, be it a name or just a rare word.
 
     Every row comes back once, whatever its id, and repeated rows count as separate documents. Texts are read whole. One
     without an identifier, such as a null or empty one, has no spans and stays as it is. Only texts that may hold an

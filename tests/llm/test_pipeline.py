@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, each on its own and in sequence. The address is made up for the tests."""
+"""The stages of the corpus pipeline, each on its own and in sequence. Names and addresses are made up for the tests."""
 
 import hashlib
 from collections import Counter
@@ -36,6 +36,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, docs, tokenizer):
     assert encoded == Counter((row.doc_id, *tokenizer.encode(row.text).ids) for row in kept["source_mix"])
 
 
+def test_a_unique_name_beside_a_unique_address_is_removed_after_deduplication(spark):
+    others = [f"Write to {prose(at, 20)} at noon" for at in range(20)]
+    texts = [*["Write to Zyxwell at zw@example.org"] * 2, *others]
+    docs = documents(spark, [(at, text, "aa", "s0", len(text)) for at, text in enumerate(texts)], DOCUMENTS)
+    cleaned = STEPS["personal_data"](spark, stage(STEPS["near_duplicates"](spark, docs, "")), "")
+    assert [row.text for row in sorted(cleaned.collect())] == ["Write to [REMOVED] at [EMAIL]", *others]
+
+
 @pytest.mark.parametrize("name", STEPS)
 def test_a_stage_copes_with_odd_rows_and_with_none(spark, docs, name):
     result = STEPS[name](spark, docs, "")

@@ -96,7 +96,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     result = dict(rows_of(sanitise(documents(spark, enumerate(texts)), policy).select("doc_id", "sanitised")))
     assert result[0] == "Ask [REMOVED], the musician of mar*, at [EMAIL]"
     assert result[3] == f"[REMOVED] {'of the ' * 20}[EMAIL] [REMOVED]"
-    assert result[4] == "Quux met [IP]"
+    assert result[4] == "[REMOVED] [REMOVED] [IP]"
     assert [result[at] for at in range(5, 205)] == others
 
 
@@ -109,6 +109,17 @@ def test_a_term_counts_however_far_it_is_from_the_identifier(spark):
     assert _sanitised(spark, [*never_near, *seldom_near, *others]) == [far] * 2 + [near] * 3 + [far] * 7 + others
 
 
+def test_a_name_that_runs_into_an_identifier(spark):
+    others = ["ask at noon"] * 20
+    assert _sanitised(spark, ["ask Quux10.0.0.1", "at10.0.0.2", *others]) == ["ask [REMOVED][IP]", "at[IP]", *others]
+
+
+def test_every_name_in_a_long_list_of_addresses_is_removed(spark):
+    listing = "".join(f"Quux{at} at q{at}@example.org\n" for at in range(20_000))
+    others = ["ask at noon"] * 20
+    assert _sanitised(spark, [listing, *others]) == ["[REMOVED] at [EMAIL]\n" * 20_000, *others]
+
+
 def test_odd_rows_and_columns(spark):
     marked = [(None, "+1.2.3.4 555 0199 1", "[PHONE]"), *[(905, "a@example.org", "[EMAIL]")] * 2]
     result = sanitise(with_clashing_columns(documents(spark, [*ODD_ROWS, *(row[:2] for row in marked)])))
@@ -122,6 +133,7 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_whole_table(spark, data_dir, given):
     expected = {row["doc_id"]: brute_force(row["text"]) for row in given("documents")}
+    terms = dict(zip(expected, brute_force_terms([row["text"] for row in given("documents")]), strict=True))
     rows = rows_of(queries.personal_data_spans(spark, data_dir))
     assert sorted(row[0] for row in rows) == sorted(expected)
     for doc_id, *counts, digest, spans in rows:
@@ -129,3 +141,4 @@ def test_the_query_on_the_whole_table(spark, data_dir, given):
         assert counts == [sum(span[0] == kind for span in expected[doc_id]) for kind in PLAIN_PATTERNS]
         assert digest == hashlib.sha256(listed.encode()).hexdigest()
         assert re.fullmatch(f"{listed}(,term:[0-9]+:[0-9]+)*", spans)
+        assert spans == ",".join(":".join(map(str, span)) for span in expected[doc_id] + terms[doc_id])
