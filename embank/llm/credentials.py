@@ -1,7 +1,7 @@
 """Secret scanning that links the parts of a credential.
 
 Some patterns are *certain* enough to report alone. Others are *weak*: a user name, a host or a random-looking string
-is usually harmless. A weak candidate is reported only if a part with a complementary role lies close by in the same
+is usually harmless. A weak candidate is reported only if a part with a complementary role lies anywhere in the same
 *scope*, which is a paragraph or a ``[section]`` of a settings file.
 """
 
@@ -25,7 +25,6 @@ from embank.llm.spans import SPANS_TYPE, Span, masks, rewrite
 from embank.session import tune
 from embank.sources.scratch import stage
 
-MAX_GAP = 200
 MIN_BITS_PER_CHARACTER = 3.5
 
 
@@ -113,12 +112,16 @@ def _scan() -> Column:
     return scan(whole_text())
 
 
-def _confirmed(parts: DataFrame, max_gap: int) -> DataFrame:
-    """The weak parts that have a complementary one within ``max_gap`` characters in their scope.
+def _confirmed(parts: DataFrame, max_gap: int | None) -> DataFrame:
+    """The weak parts that have a complementary one in their scope, and within ``max_gap`` characters if that is given.
 
     The interval join is an equi-join on bins of positions. The parts of one role that reach into a bin are reduced to
     their outermost ends first. That loses nothing, as a part that begins or ends within a bin reaches all of it.
     """
+    partners = constant(_CONFIRMED_BY, "map<string,array<string>>")[F.col("role")]
+    seeking = parts.where(~F.col("kind").isin(*CERTAIN_KINDS)).withColumn("role", F.explode(partners))
+    if max_gap is None:
+        return seeking.join(parts.select("key", "scope", "role").distinct(), ["key", "scope", "role"])
     width = max_gap + 1
 
     def bins(margin: int) -> Column:
@@ -132,17 +135,16 @@ def _confirmed(parts: DataFrame, max_gap: int) -> DataFrame:
         F.max(F.when(~is_ahead, F.col("end") + max_gap)).alias("reached_until"),
         F.min(F.when(is_ahead, F.col("start") - max_gap)).alias("reached_from"),
     )
-    partners = constant(_CONFIRMED_BY, "map<string,array<string>>")[F.col("role")]
-    weak = parts.where(~F.col("kind").isin(*CERTAIN_KINDS))
-    met = weak.withColumn("role", F.explode(partners)).withColumn("bin", bins(0)).join(reach, place)
+    met = seeking.withColumn("bin", bins(0)).join(reach, place)
     return met.where((F.col("start") <= F.col("reached_until")) | (F.col("end") >= F.col("reached_from")))
 
 
-def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+def find_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
     """Add ``spans`` to ``docs(doc_id, text, ...)``, ordered by position and then by kind.
 
     The kinds ``assign``, ``access`` and ``hex`` are always reported, and may overlap. The kinds ``identifier``,
-    ``secret`` and ``endpoint`` are reported if at most ``max_gap`` characters separate them from a complementary part.
+    ``secret`` and ``endpoint`` are reported if their scope holds a complementary part, however far away. Give
+    ``max_gap`` to link only parts that at most so many characters separate.
 
     Texts are read whole; a null or empty one has no spans. Every row comes back once, and parts of different texts are
     never linked, even if their ids are null or equal. A column named ``spans`` is replaced.
@@ -160,7 +162,7 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     return joined.withColumn("spans", F.coalesce(spans, F.array().cast(SPANS_TYPE))).drop(key, spans)
 
 
-def redact_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+def redact_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
     """As :func:`find_secrets`, and add ``redacted``: the text with the name of its kind in the place of each span."""
     redact = per_row(lambda text, spans: rewrite(text, masks(Span(**span) for span in spans)), "string")
     redacted = F.when(F.isnotnull("text"), redact(whole_text(), "spans"))

@@ -59,6 +59,19 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
     assert_rows(redacted.select("text", "redacted"), [(text, expected or text) for text, expected in LINKING.items()])
 
 
+def test_parts_are_linked_over_their_whole_scope(spark):
+    # The key id, session token and secret key are made up for the test.
+    profile = "[default]\naws_access_key_id={}\naws_session_{}\naws_secret_access_key={}\n[other]\npwd=hunter"
+    settings = profile.format("ASIA" + "EXAMPLE0" * 2, "token=" + "Zz" * 200, RANDOM)
+    remarks = "# a remark\n" * 5_000
+    expected = {
+        settings: profile.format("[IDENTIFIER]", "[ASSIGN]", "[SECRET]"),
+        f"user=alice\n{remarks}pwd=hunter": f"user=[IDENTIFIER]\n{remarks}pwd=[SECRET]",
+    }
+    redacted = redact_secrets(documents(spark, enumerate(expected)))
+    assert_rows(redacted.select("text", "redacted"), list(expected.items()))
+
+
 @pytest.mark.parametrize("max_gap", [1, 12, 40])
 def test_the_interval_join_equals_a_comparison_of_all_pairs(spark, max_gap):
     rng, texts, expected = random.Random(max_gap), [], []
