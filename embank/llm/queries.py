@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embank.llm import credentials, identifiers, word_table
+from embank.llm import byte_bpe, credentials, identifiers, word_table
+from embank.llm.collocations import collocations
 from embank.llm.jaccard_join import jaccard_classes
 from embank.llm.language_id import fit_language_model, identify_languages
+from embank.llm.lexical_search import build_sketch_index, search
 from embank.llm.main_text import extract_main_text
 from embank.llm.mixing import Mix, Sources
 from embank.llm.neighbours import build_index, nearest_neighbours
@@ -29,10 +31,11 @@ MIX_BUDGET_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
 HELD_OUT_ONE_IN = 5
 QUERY_ID_STEP = 50
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+    """One of the tables ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``."""
     return tune(spark).read.parquet(table_path(data_dir, name))
 
 
@@ -137,3 +140,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, and the other parts of the credentials that they belong to."""
     found = credentials.find_secrets(read_corpus_table(spark, data_dir, "documents"))
     return _span_report(found, credentials.CERTAIN_KINDS)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand frequent phrases of each language whose words belong together most strongly."""
+    ranked = collocations(read_corpus_table(spark, data_dir, "documents"))
+    return ranked.where(F.col("rank") <= COLLOCATIONS_PER_LANGUAGE)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which is where to look for leaked test material."""
+    index = build_sketch_index(read_corpus_table(spark, data_dir, "documents"))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents by a file of byte-level ranks, decode them again, and report digests of both."""
+    bpe = byte_bpe.ByteBpe.load()
+    return byte_bpe.decode(byte_bpe.encode(read_corpus_table(spark, data_dir, "documents"), bpe), bpe).select(
+        "doc_id",
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+    )

@@ -34,7 +34,7 @@ MAX_CACHED_WORDS = 1_000_000
 _VISIBLE = r"!-~\xc0-\u0fff\u4000-\ud7ff"
 _WORD_BOUNDARY = rf"(?=[ \n.,])(?:(?<=[A-Za-z])|(?=[ \n])(?<=[{_VISIBLE}]))"
 # The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _WORDS_PER_CALL = 512
 
 
@@ -56,7 +56,7 @@ def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 def piece_table(tokenizer: Tokenizer) -> pa.Array:
     """The bytes that each token stands for, in the row whose number is the token's id."""
-    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
     to_bytes = {256 + rank: byte for rank, byte in enumerate(others)}
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     pieces = {number: token.translate(to_bytes).encode("latin-1") for token, number in vocabulary.items()}
