@@ -84,6 +84,16 @@ def string_member(text: Column, members: Column, key: str) -> Column:
     return let(_last_member(members, key), if_string)
 
 
+def member_types(text: Column) -> Column:
+    """``struct<key, is_string>`` for each member of a valid JSON object, in order."""
+
+    def describe(member: Column) -> Column:
+        is_string = member["value"].startswith(_STRING_MARK).alias("is_string")
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("key"), is_string)
+
+    return F.transform(F.map_entries(F.from_json(_mark_strings(text), _OBJECT)), describe)
+
+
 def opens_array(text: Column) -> Column:
     """Whether the text starts like a JSON array. A cheap test that saves parsing ordinary values."""
     return text.rlike(r"\A\s*\[")

@@ -41,7 +41,8 @@ def changed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     old = stage(changes.touched_documents(data.documents, changes.touched_ids(data.changes)))
     new = changes.current_documents(old, data.changes)
-    return changes.differing_cells(data.records(documents=old), data.records(documents=new))
+    sides = (changes.comparable_records(assign_tenants(side, data.registry), data.schemas) for side in (old, new))
+    return changes.differing_cells(*sides)
 
 
 def incremental_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

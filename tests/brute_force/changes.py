@@ -28,7 +28,8 @@ def changed_cells(w):
         before, after = old.get(key, {}), new.get(key, {})
         change = "added" if not before else "removed" if not after else "edited"
         for column in before | after:
-            if not _same(before.get(column), after.get(column)):
+            are_strings = change == "edited" and all(column in s.by_id[key[::2]].strings for s in (w, w.next_night))
+            if before[column] != after[column] if are_strings else not _same(before.get(column), after.get(column)):
                 yield *key, column, change, before.get(column), after.get(column)
 
 

@@ -37,6 +37,7 @@ class Record:
     doc_id: str
     cells: dict
     keys: set
+    strings: set
 
     def __getitem__(self, column):
         return self.cells.get(column)
@@ -163,7 +164,8 @@ class World:
         members = fold(parse_json(doc))
         columns = (schemas or self.schemas)[cls]
         cells = {name: to_text(members[name]) for name in columns if members.get(name) is not None}
-        return Record(tenant, cls, fold(doc_id), doc_id, cells | {"_id": fold(doc_id)}, set(members))
+        strings = {name for name, value in members.items() if type(value) is str}
+        return Record(tenant, cls, fold(doc_id), doc_id, cells | {"_id": fold(doc_id)}, set(members), strings)
 
     def load(self, sources, schemas=None):
         records, by_source = {}, grouped(sorted(self.documents), lambda key: key[0])
