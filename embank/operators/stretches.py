@@ -1,5 +1,7 @@
 """Stretches: the closed intervals, in metres along a section, that placed objects occupy."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,20 +57,24 @@ def defects_on_structures(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_reaches(stretches: DataFrame) -> DataFrame:
-    """Merge each section's overlapping or touching stretches: ``(tenant, section_id, n_stretches, length_m)``.
+def merge_stretches(stretches: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Merge each group's overlapping or touching stretches into *reaches*: ``(*group, from_m, n_stretches, to_m)``.
 
     A reach begins at each stretch that starts beyond the ends of all earlier ones.
     """
     start = F.col("min_m")
-    starts = stretches.groupBy(*SECTION_KEY, "min_m").agg(F.max("max_m").alias("max_m"), F.count("*").alias("n"))
-    swept = with_running(slice_in_order(starts, SECTION_KEY, [start]), SECTION_KEY, "reached", "max", F.col("max_m"))
+    starts = stretches.groupBy(*group, "min_m").agg(F.max("max_m").alias("max_m"), F.count("*").alias("n"))
+    swept = with_running(slice_in_order(starts, group, [start]), group, "reached", "max", F.col("max_m"))
     begins_at = F.when(F.isnull("reached") | (start > F.col("reached")), start)
-    swept = with_running(swept, SECTION_KEY, "began_at", "max", begins_at)
-    reaches = swept.groupBy(*SECTION_KEY, F.coalesce(begins_at, "began_at").alias("from_m"))
-    return reaches.agg(F.sum("n").alias("n_stretches"), F.max("max_m").alias("to_m")).select(
-        *SECTION_KEY, "n_stretches", (F.col("to_m") - F.col("from_m")).alias("length_m")
-    )
+    swept = with_running(swept, group, "began_at", "max", begins_at)
+    reaches = swept.groupBy(*group, F.coalesce(begins_at, "began_at").alias("from_m"))
+    return reaches.agg(F.sum("n").alias("n_stretches"), F.max("max_m").alias("to_m"))
+
+
+def merge_into_reaches(stretches: DataFrame) -> DataFrame:
+    """The reaches of each section: ``(tenant, section_id, n_stretches, length_m)``."""
+    length = (F.col("to_m") - F.col("from_m")).alias("length_m")
+    return merge_stretches(stretches, SECTION_KEY).select(*SECTION_KEY, "n_stretches", length)
 
 
 def open_defect_coverage(records: DataFrame) -> DataFrame:

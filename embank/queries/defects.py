@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embank.conventions import DEFECT, SECTION, URGENT_LEVEL, WORK
-from embank.operators import defects, groups, hierarchy, layers, shapes, stretches
+from embank.operators import defects, groups, hierarchy, layers, pieces, shapes, stretches
 from embank.queries.snapshot import Snapshot
 from embank.sources.scratch import stage
 
@@ -58,6 +58,11 @@ def section_defect_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stretches.open_defect_coverage(records)
 
 
+def uniform_section_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every section cut into pieces of uniform materials and urgency, the units that a safety study assesses."""
+    return pieces.uniform_pieces(stage(Snapshot(spark, data_dir).wide(pieces.CLASSES, pieces.COLUMNS)))
+
+
 def defect_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect counts on square grids of three sizes across all tenants, for overview maps."""
     return defects.density_grid(Snapshot(spark, data_dir).wide([DEFECT], [*shapes.ANCHOR_COLUMNS, *defects.COLUMNS]))

@@ -3,7 +3,7 @@
 import datetime
 import math
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from tests.brute_force.geometry import stretch
 from tests.brute_force.values import components, grouped, to_array, to_code, to_date, to_number, to_text
@@ -103,6 +103,27 @@ def section_defect_coverage(w):
             yield tenant, section_id, len(records), len(reaches), sum(lengths), max(lengths)
 
 
+def uniform_section_pieces(w):
+    def codes(records, cls):
+        return ",".join(sorted({to_code(r["materiauid"]) for r in records if r.cls == cls} - {None, ""}))
+
+    def state(step):
+        covering = [r for start, end, r in placed if start <= step[0] and step[1] <= end]
+        levels = filter(None, (urgency(r) for r in covering if r.cls == "desordre"))
+        return codes(covering, "crete"), codes(covering, "talusdigue"), max(levels, default=None)
+
+    relevant = [*w.of_class("crete", "talusdigue"), *filter(is_open, w.of_class("desordre"))]
+    objects = by_section(filter(stretch, relevant))
+    for section in (r for r in w.of_class("troncondigue") if r.kind == "linestring"):
+        placed = [(*(round(m, 3) for m in stretch(r)), r) for r in objects.get((section.tenant, section.id), ())]
+        length = round(section.shape.length, 3)
+        cuts = sorted({0.0, length, *(m for *ends, _ in placed for m in ends if 0 < m < length)})
+        for number, (same, steps) in enumerate(groupby(pairwise(cuts), state), 1):
+            first, *_, last = (m for step in steps for m in step)
+            n_open = sum(r.cls == "desordre" and start <= last and first <= end for start, end, r in placed)
+            yield section.tenant, section.id, number, first, last, *same, n_open
+
+
 def defect_density_grid(w):
     placed = [r for r in w.of_class("desordre") if r.anchor]
     for size in (100, 1000, 10000):
