@@ -1,15 +1,18 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from embank.functions.binding import unused_name
-from embank.sources.scratch import metadata_frame
+from embank.sources.scratch import metadata_frame, stage
 
 MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 50_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def join_skewed(
@@ -47,3 +50,43 @@ def join_salted(
 
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), shares) + 1)
     return dealt.join(salted(table, F.explode(F.sequence(F.lit(1), shares))), [*key, salt], how).drop(salt)
+
+
+def _grids(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``(key, (down, across))`` for the keys that need several cells. The cells are as square as they can be."""
+    whole_key, n_left, n_right = F.struct(*key).alias("key"), F.col("n_left"), F.col("n_right")
+    both = left.select(whole_key, F.lit(True).alias("is_left")).union(right.select(whole_key, F.lit(False)))
+    sizes = both.groupBy("key").agg(F.count_if("is_left").alias("n_left"), F.count_if(~both.is_left).alias("n_right"))
+    cells = F.ceil(n_left / PAIRS_PER_TASK * n_right)
+    down = F.greatest(F.least(F.ceil(n_left / PAIRS_PER_TASK**0.5), cells), F.ceil(n_left / ROWS_PER_TASK), F.lit(1))
+    across = F.greatest(F.ceil(cells / down), F.ceil(n_right / ROWS_PER_TASK), F.lit(1))
+    return sizes.where(down * across > 1).select("key", F.struct(down.alias("down"), across.alias("across")))
+
+
+def join_grid(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join for keys that may be common on both sides, whose pairs no one-sided split can spread.
+
+    Each key with more than :data:`PAIRS_PER_TASK` pairs, or :data:`ROWS_PER_TASK` rows on a side, gets a grid of its
+    own. A left row goes to one line of cells and a right row to one column, picked by its content, so every pair meets
+    in exactly one cell (Okcan and Riedewald, 2011). The rows are those of a plain join. Both inputs are read twice.
+    """
+    whole_key, grid, cell, matched = (unused_name(stem, left, right) for stem in ("key", "grid", "cell", "matched"))
+    right = right.where(reduce(operator.and_, map(F.isnotnull, key)))
+    grids = stage(_grids(left, right, key)).toDF(whole_key, grid)
+    n_grids = grids.count()
+    if not n_grids:
+        return left.join(right, list(key), how)
+    down, across = (F.coalesce(F.col(grid)[name], F.lit(1)) for name in ("down", "across"))
+
+    def dealt(side: DataFrame, shares: Column, copies: Column, place: Callable[[Column, Column], Column]) -> DataFrame:
+        listed = F.broadcast(grids) if n_grids <= MAX_HOT_KEYS else grids
+        share = F.when(shares > 1, F.pmod(F.xxhash64(F.to_json(F.struct(*side.columns))), shares)).otherwise(0)
+        placed = side.withColumn(whole_key, F.struct(*key)).join(listed, whole_key, "left").withColumn(cell, share)
+        cells = F.transform(F.sequence(F.lit(0), copies - 1), lambda copy: place(F.col(cell), copy))
+        return placed.withColumn(cell, F.explode(cells)).drop(whole_key)
+
+    lines = dealt(left, down, across, lambda share, copy: share * across + copy)
+    columns = dealt(right, across, down, lambda share, copy: copy * across + share).drop(grid)
+    joined = lines.join(columns.withColumn(matched, F.lit(True)), [*key, cell], how)
+    # A left row is copied only if it has matches, so a copy that finds none in its own cell is no unmatched row.
+    return joined.where(F.col(matched) | (across == 1)).drop(grid, cell, matched)
