@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 from embank.operators.conversion import declared_types
 from embank.operators.model import ClassModel
+from embank.operators.records import assign_tenants
 from embank.operators.views import Lookups
+from embank.plans.consolidation import consolidate_layers
 from embank.plans.load import load_source, read_registry, single_pair, store_typed_tables
 from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views, stored_tenants
 from embank.plans.refresh import Locations, refresh_all
-from embank.plans.run import Run
+from embank.plans.run import TENANTS_PER_WAVE, Run
 from embank.plans.view_refresh import refresh_views
 from embank.session import build_session
 from embank.sources.exports import read_documents, read_model_files
@@ -36,9 +38,11 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the source to load"},
     "--tenant": {"required": True, "help": "the tenant to load it into"},
     "--tenants": {"nargs": "+", "help": "only these tenants"},
-    "--tenants-per-wave": {"type": int, "help": "complete this many tenants at a time"},
+    "--tenants-per-wave": {"type": int, "help": f"complete this many tenants at a time ({TENANTS_PER_WAVE})"},
     "--strict": {"action": "store_true", "help": "fail on an invalid value instead of leaving it out"},
-    "--only-changed": {"action": "store_true", "help": "leave the files of views that come out the same untouched"},
+    "--only-changed": {"action": "store_true", "help": "compute and write only what depends on edited records"},
+    "--target": {"required": True, "help": "folder of the warehouse that gets the combined layers"},
+    "--region": {"required": True, "help": "the tenant that holds them there"},
     "--output": {"required": True, "help": "folder for the feature files"},
 }
 
@@ -90,6 +94,14 @@ def _export(spark: SparkSession, args: argparse.Namespace, _: Run) -> None:
     FeatureExport(spark, args.output).replace(warehouse.layers.rows(warehouse.layers.catalog(tenants)), tenants)
 
 
+def _consolidate(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
+    """Combine all tenants' layers into region-wide ones."""
+    warehouse, target = Warehouse(spark, args.warehouse), Warehouse(spark, args.target)
+    registry = read_registry(warehouse, args.registry)
+    documents = assign_tenants(read_documents(spark, args.exports, registry, args.keyed), registry)
+    consolidate_layers(warehouse, documents, _model(spark, args).schemas(), target, args.region, run)
+
+
 _COMMANDS = {
     "refresh": (
         _refresh,
@@ -100,6 +112,7 @@ _COMMANDS = {
     "publish": (_publish, "--lookup-mapping --lookup-codes --tenants --strict --only-changed"),
     "convert": (_convert, "--model --tenants"),
     "export": (_export, "--output --tenants"),
+    "consolidate": (_consolidate, "--registry --exports --keyed --model --target --region"),
 }
 
 

@@ -7,14 +7,14 @@ null for an element that is no object.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embank.conventions import TECHNICAL_COLUMNS, VIEW_PREFIX
 from embank.functions.json_text import array_objects, is_nested, opens_array
 from embank.functions.text import as_date
 from embank.operators.layers import VIEW_KEY
-from embank.operators.ordering import number_rows
+from embank.operators.ordering import number_rows, number_slices, slice_in_order, slice_sorted
 from embank.operators.profile import kind_from_counts, value_counts
 from embank.operators.records import TABLE_KEY, cell, long_form
 from embank.sources.scratch import stage
@@ -23,61 +23,103 @@ CHILD_KEY = (*TABLE_KEY, "column_name")
 GRANDCHILD_KEY = (*CHILD_KEY, "child_key")
 
 
-def array_elements(parents: DataFrame, array_name: str, dropped_keys: Sequence[str] = ("_id",)) -> DataFrame:
-    """One row per element of every array among the non-technical ``cells``, whose key goes into ``array_name``."""
-    carried = [name for name in parents.columns if name != "cells"]
-    value = F.col("value")
-    arrays = long_form(parents, array_name).where(opens_array(value) & ~F.col(array_name).isin(*TECHNICAL_COLUMNS))
-    return arrays.select("*", F.posexplode(array_objects(value)).alias("at", "element")).select(
-        *carried,
-        array_name,
+def _arrays(parents: DataFrame, array_name: str, view_prefix: Column) -> DataFrame:
+    """One row per array among the non-technical ``cells``, with its key in ``array_name`` and its text in ``value``."""
+    is_array = opens_array(F.col("value")) & ~F.col(array_name).isin(*TECHNICAL_COLUMNS)
+    return long_form(parents, array_name).where(is_array).withColumn("view_name", F.concat(view_prefix, array_name))
+
+
+def _child_arrays(records: DataFrame) -> DataFrame:
+    return _arrays(records, "column_name", F.concat(F.lit(VIEW_PREFIX), "cls"))
+
+
+def _grandchild_arrays(children: DataFrame, *carried: str) -> DataFrame:
+    parent = F.col("view_name").alias("parent_view"), cell("id").alias("parent_id"), F.col("_pos").alias("parent_pos")
+    return _arrays(children.select(*CHILD_KEY, "_id", *parent, *carried, "cells"), "child_key", F.col("parent_view"))
+
+
+def _elements(arrays: DataFrame, *dropped_keys: str) -> DataFrame:
+    return arrays.select("*", F.posexplode(array_objects(F.col("value"))).alias("at", "element")).select(
+        *arrays.drop("value").columns,
         (F.col("at") + 1).alias("_pos"),
-        F.map_filter("element", lambda key, _: ~key.isin(*dropped_keys)).alias("cells"),
+        F.map_filter("element", lambda key, _: ~key.isin("_id", *dropped_keys)).alias("cells"),
     )
 
 
+def child_elements(records: DataFrame) -> DataFrame:
+    """A child row for each element of every array of the records, whether or not its column has a view."""
+    return _elements(_child_arrays(records))
+
+
+def grandchild_elements(children: DataFrame, *carried: str) -> DataFrame:
+    """A grandchild row for each element of every array in child rows. Unlike those, they leave technical keys out."""
+    return _elements(_grandchild_arrays(children, *carried), *TECHNICAL_COLUMNS)
+
+
+def _opens_with_object() -> Column:
+    return (F.col("_pos") == 1) & F.isnotnull("cells")
+
+
 def _in_nested_arrays(elements: DataFrame, array_key: Sequence[str]) -> DataFrame:
     """Keep the elements of the columns in which some array starts with an object. Each array is parsed only once."""
     staged = stage(elements)
-    nested = staged.where((F.col("_pos") == 1) & F.isnotnull("cells")).select(*array_key).distinct()
+    nested = staged.where(_opens_with_object()).select(*array_key).distinct()
     return staged.join(stage(nested), list(array_key), "left_semi")
 
 
 def child_rows(records: DataFrame, only_links: bool = False) -> DataFrame:
     """The rows of all child views of the given records, which should be those of spatial classes.
 
-    With ``only_links`` they keep just their ``id`` and their arrays, which is all that :func:`grandchild_rows` reads.
+    With ``only_links`` they keep just their ``id`` and their arrays, which is all that grandchild rows need.
     """
-    elements = array_elements(records, "column_name")
+    elements = child_elements(records)
     if only_links:
         links = F.map_filter("cells", lambda key, text: (key == "id") | opens_array(text))
         elements = elements.withColumn("cells", links)
-    rows = _in_nested_arrays(elements, CHILD_KEY)
-    return rows.withColumn("view_name", F.concat(F.lit(VIEW_PREFIX), "cls", "column_name"))
+    return _in_nested_arrays(elements, CHILD_KEY)
 
 
 def grandchild_rows(children: DataFrame) -> DataFrame:
-    """The rows of all grandchild views. Unlike child rows, they leave technical keys out."""
-    parents = children.select(
-        *CHILD_KEY,
-        "_id",
-        F.col("view_name").alias("parent_view"),
-        cell("id").alias("parent_id"),
-        F.col("_pos").alias("parent_pos"),
-        "cells",
-    )
-    rows = _in_nested_arrays(array_elements(parents, "child_key", ("_id", *TECHNICAL_COLUMNS)), GRANDCHILD_KEY)
-    return rows.withColumn("view_name", F.concat("parent_view", "child_key"))
+    """The rows of all grandchild views."""
+    return _in_nested_arrays(grandchild_elements(children), GRANDCHILD_KEY)
 
 
-def number_children(children: DataFrame) -> DataFrame:
-    """Add ``gid``, which numbers each tenant's child view by record and position."""
-    return number_rows(children, VIEW_KEY, ["_id", "_pos"])
+def _among(arrays: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return arrays if wanted is None else arrays.join(wanted, wanted.columns, "left_semi")
+
+
+def _nested_slices(sliced: DataFrame, array_key: Sequence[str]) -> DataFrame:
+    """As :func:`_in_nested_arrays`, for elements that are sorted and staged already."""
+    arrays = stage(sliced.groupBy(*array_key, "view_name").agg(F.bool_or(_opens_with_object()).alias("is_nested")))
+    nested, others = arrays.where("is_nested"), arrays.where("NOT is_nested")
+    kept = sliced.join(nested, list(array_key), "left_semi")
+    # Two columns can have one view name. If only one of them is nested, the other leaves gaps between its rows.
+    has_gaps = not nested.join(others, list(VIEW_KEY)).isEmpty()
+    return slice_in_order(kept, VIEW_KEY, ["_row"]) if has_gaps else kept
+
+
+def numbered_children(records: DataFrame, nested: DataFrame | None = None) -> DataFrame:
+    """:func:`child_rows` with a ``gid`` by record and position. They are parsed once, and staged once, in view order.
+
+    ``nested`` may give the ``(tenant, cls, column_name)`` that have views, and with ``_id`` only some of their arrays.
+    """
+    sliced = slice_sorted(_elements(_among(_child_arrays(records), nested).orderBy(*VIEW_KEY, "_id")))
+    return number_slices(_nested_slices(sliced, CHILD_KEY) if nested is None else sliced, VIEW_KEY)
 
 
-def number_grandchildren(grandchildren: DataFrame) -> DataFrame:
-    """Add ``gid`` by parent id, then position. Parents that share an id follow the order of their own view."""
-    return number_rows(grandchildren, VIEW_KEY, [F.asc_nulls_last("parent_id"), "_pos", "_id", "parent_pos"])
+def numbered_grandchildren(children: DataFrame, nested: DataFrame | None = None) -> DataFrame:
+    """:func:`grandchild_rows` with a ``gid`` by parent id, position and the parents' own order, staged once.
+
+    ``nested`` may give the ``(tenant, cls, column_name, child_key)`` that have views.
+    """
+    elements = _elements(_among(_grandchild_arrays(children), nested), *TECHNICAL_COLUMNS)
+    sliced = slice_in_order(elements, VIEW_KEY, [F.asc_nulls_last("parent_id"), "_pos", "_id", "parent_pos"])
+    return number_slices(_nested_slices(sliced, GRANDCHILD_KEY) if nested is None else sliced, VIEW_KEY)
+
+
+def number_children(children: DataFrame) -> DataFrame:
+    """Add the ``gid`` of :func:`numbered_children` to child rows in any order."""
+    return number_rows(children, VIEW_KEY, ["_id", "_pos"])
 
 
 def child_keys(children: DataFrame) -> DataFrame:

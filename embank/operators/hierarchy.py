@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from embank.conventions import LEVEE, SECTION, SYSTEM
 from embank.functions.binding import is_among
-from embank.operators.profile import is_scalar
+from embank.operators.profile import SCALAR, is_scalar
 from embank.operators.records import TABLE_KEY, of_class
 from embank.operators.skew import join_salted
 from embank.sources.scratch import stage
@@ -47,6 +47,23 @@ def whole_chains(assets: DataFrame) -> DataFrame:
     return section_chains(assets).where(F.isnotnull("system_id")).drop("missing_id")
 
 
+def on_one_side(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The rows that only one of two frames of distinct rows has."""
+    return a.union(b).groupBy(*a.columns).count().where(F.col("count") == 1).drop("count")
+
+
+def changed_sections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(tenant, linearid)`` of the sections that gain, lose or rename their system from old to new assets."""
+    ends = ("tenant", F.col("section_id").alias("linearid"), "system_name")
+    return on_one_side(whole_chains(old).select(*ends), whole_chains(new).select(*ends)).drop("system_name")
+
+
+def chained_in(profile: DataFrame) -> DataFrame:
+    """:func:`chained_tables` from a profile of the tables' columns."""
+    links = profile.where(F.col("column_name").isin("designation", "linearid") & (F.col("kind") == SCALAR))
+    return links.where(F.col("cls") != SECTION).groupBy(*TABLE_KEY).count().where("count = 2").drop("count")
+
+
 def chained_tables(assets: DataFrame) -> DataFrame:
     """``(tenant, cls)`` of the tables whose records need a whole chain: those that use designations and sections."""
     uses_both = (is_scalar("designation") & is_scalar("linearid")).alias("uses_both")

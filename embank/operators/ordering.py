@@ -34,17 +34,26 @@ def slice_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
     The slice boundaries come from a sample, so the result is staged: all readers and retries then see the same ones.
     """
-    placed = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return stage(rows.orderBy(*group, *order).withColumns(placed))
+    return slice_sorted(rows.orderBy(*group, *order))
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "gid") -> DataFrame:
-    """Number each group's rows from 1 without gaps, exactly as ``row_number()`` would."""
-    sliced = slice_in_order(rows, group, order)
+def slice_sorted(rows: DataFrame) -> DataFrame:
+    """:func:`slice_in_order` for rows that come straight from a sort, or are exploded from such rows."""
+    return stage(rows.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+
+
+def number_slices(sliced: DataFrame, group: Sequence[str], name: str = "gid") -> DataFrame:
+    """Number the rows of whole groups out of :func:`slice_in_order`, without moving them again."""
     runs = sliced.groupBy(*group, "_slice").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("size")
     shifts = stage(runs.select(*group, "_slice", (before + 1 - F.col("first")).alias("_shift")))
-    return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    number = (F.col("_row") + F.col("_shift")).alias(name)
+    return sliced.join(shifts, [*group, "_slice"]).select(*sliced.drop("_slice", "_row").columns, number)
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "gid") -> DataFrame:
+    """Number each group's rows from 1 without gaps, exactly as ``row_number()`` would."""
+    return number_slices(slice_in_order(rows, group, order), group, name)
 
 
 def with_running(

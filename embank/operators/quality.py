@@ -128,15 +128,17 @@ def dangling_references(records: DataFrame, references: DataFrame, ancestors: Da
     )
 
 
+def revision(doc: Column, members: Column) -> Column:
+    """The number that a document's ``_rev`` starts with, or else 0; null if the document has no ``members``."""
+    digits = F.regexp_extract(string_member(doc, members, "_rev"), r"\A([0-9]{1,9})-", 1)
+    return F.when(members.isNotNull(), F.coalesce(digits.try_cast("int"), F.lit(0)))
+
+
 def cross_source_copies(documents: DataFrame) -> DataFrame:
     """The ids held by several sources, with their number of versions and the source of the newest revision."""
     doc = F.col("doc")
-
-    def revision_of(members: Column) -> Column:
-        digits = F.regexp_extract(string_member(doc, members, "_rev"), r"\A([0-9]{1,9})-", 1)
-        return F.when(members.isNotNull(), F.coalesce(digits.try_cast("int"), F.lit(0)))
-
-    readable = with_values(documents, revision=let(object_members(doc), revision_of)).where(F.isnotnull("revision"))
+    number = let(object_members(doc), lambda members: revision(doc, members))
+    readable = with_values(documents, revision=number).where(F.isnotnull("revision"))
     # Digests stand in for the texts, so that only a few bytes per document are shuffled.
     copies = readable.select("doc_id", "source_db", "revision", F.unhex(F.sha2(doc, 256)).alias("digest")).distinct()
     compared = copies.groupBy("doc_id").agg(

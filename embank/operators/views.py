@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embank.conventions import HIDDEN_COLUMNS, VIEW_PREFIX
+from embank.functions.binding import is_among
 from embank.functions.maps import entry, overlay
-from embank.operators import children, layers, lookups
+from embank.operators import hierarchy, layers, lookups
 from embank.operators.layers import VIEW_KEY
 from embank.operators.profile import layer_attributes
 from embank.operators.records import TABLE_KEY, cell
@@ -21,12 +23,12 @@ class Views:
     """``rows(tenant, view_name, cells)`` and ``layouts(tenant, view_name, owner, columns)`` for many views.
 
     ``owner`` is the class or view that a view was built from, and ``columns`` pairs its columns with SQL types.
-    ``keys(tenant, view_name, keys)`` lists the columns that come from the data.
+    ``numbered`` holds the rows before decoding, with the ``_id`` of their records.
     """
 
     rows: DataFrame
     layouts: DataFrame
-    keys: DataFrame
+    numbered: DataFrame
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,30 @@ class Lookups:
     mapping: DataFrame
     codes: DataFrame
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Equal for lookups with the same rows, so that a job can tell whether stored labels are still right."""
+        texts = (rows.select(F.to_json(F.struct("*")).alias("row")) for rows in (self.mapping, self.codes))
+        return f"lookups {DataFrame.union(*texts).agg(F.sum(F.xxhash64('row').cast('decimal(38)'))).first()[0]}"
 
-def _finish(rows: DataFrame, keys: DataFrame, own_columns: Sequence[tuple[Column, str, Column]]) -> Views:
+    @cached_property
+    def spares_ids(self) -> bool:
+        """Whether decoding leaves alone the columns ``_id`` and ``id``, by which view rows point to their origin."""
+        return self.mapping.where(F.lower("attribute").rlike(r"(?s)\A_?id(..)?\z")).isEmpty()
+
+
+def _finish(
+    numbered: DataFrame, decoded: DataFrame, keys: DataFrame, own_columns: Sequence[tuple[Column, str, Column]]
+) -> Views:
     """Put a view's own ``(name, type, value)`` columns before its keys. They win over keys of the same name."""
     cells = overlay(F.col("cells"), *(entry(name, value) for name, _, value in own_columns))
     names = F.array(*(name for name, _, _ in own_columns))
     own = F.array(*(entry(name, F.lit(sql_type)) for name, sql_type, _ in own_columns))
     others = F.transform(F.sort_array(F.array_except("keys", names)), lambda key: entry(key, F.lit("string")))
     return Views(
-        rows.select(*VIEW_KEY, cells.alias("cells")),
+        decoded.select(*VIEW_KEY, cells.alias("cells")),
         keys.select(*VIEW_KEY, "owner", F.concat(own, others).alias("columns")),
-        keys.select(*VIEW_KEY, "keys"),
+        numbered,
     )
 
 
@@ -60,12 +75,12 @@ def _rename_decoded(keys: DataFrame, resolution: DataFrame, on: Sequence[str]) -
 
 
 class LayerBuilder:
-    """The layers of some records, which must include the levees and systems, given the ``profile`` of their columns.
+    """The layer rows of some records, given the ``profile`` of their whole tables. ``drawn`` includes the orphans.
 
-    ``layers`` lists the layers that exist, and ``rows`` holds their rows before decoding and numbering.
+    Unless the ``chains`` of the sections are given, the records must include all sections, levees and systems.
     """
 
-    def __init__(self, records: DataFrame, profile: DataFrame, spatial: Iterable[str]):
+    def __init__(self, records: DataFrame, profile: DataFrame, spatial: Iterable[str], chains: DataFrame | None = None):
         self._attributes = stage(layer_attributes(profile, spatial))
         self._keys = self._attributes.groupBy(*TABLE_KEY).agg(F.collect_set("column_name").alias("keys"))
         is_shown = F.map_from_arrays("keys", F.array_repeat(F.lit(True), F.size("keys"))).alias("is_shown")
@@ -75,46 +90,52 @@ class LayerBuilder:
             .withColumn("cells", F.map_filter("cells", lambda name, _: F.col("is_shown")[name].isNotNull()))
             .drop("is_shown")
         )
-        drawn = stage(layers.draw(assets))
-        self.layers = layers.existing_layers(drawn)
-        self.rows = layers.layer_rows(drawn, spatial)
+        self.drawn = stage(layers.draw(assets))
+        objects = self.drawn.where(is_among("cls", spatial) & F.isnotnull("view_name"))
+        chains = hierarchy.section_chains(self.drawn) if chains is None else chains
+        self._rows = hierarchy.qualify(hierarchy.attach_chains(objects, chains, stage(hierarchy.chained_in(profile))))
+
+    def views(self, coding: Lookups, existing: DataFrame | None = None) -> Views:
+        """The layers with ``gid``, ``geom`` and the attributes that each tenant uses.
 
-    def views(self, coding: Lookups) -> Views:
-        """The layers with ``gid``, ``geom`` and the attributes that each tenant uses."""
+        ``existing(tenant, cls, view_name)`` lists the layers, where the records are not all that there are.
+        """
+        existing = layers.existing_layers(self.drawn) if existing is None else existing
         resolution = stage(lookups.resolve_layer_columns(self._attributes, coding.mapping))
         shown = F.transform_values(
             "cells", lambda name, value: F.when(name == "designation", F.col("designation")).otherwise(value)
         )
-        numbered = layers.number_layers(self.rows.select(*TABLE_KEY, "view_name", "_id", "geom", shown.alias("cells")))
-        keys = _rename_decoded(self.layers.join(self._keys, list(TABLE_KEY)), resolution, TABLE_KEY)
+        numbered = layers.number_layers(self._rows.select(*TABLE_KEY, "view_name", "_id", "geom", shown.alias("cells")))
+        keys = _rename_decoded(existing.join(self._keys, list(TABLE_KEY)), resolution, TABLE_KEY)
         return _finish(
+            numbered,
             lookups.decode_cells(numbered, resolution, TABLE_KEY, lookups.layer_labels(coding.codes)),
             keys.withColumnRenamed("cls", "owner"),
             [(F.lit("gid"), "bigint", F.col("gid")), (F.lit("geom"), "string", layers.geom_text())],
         )
 
 
-def child_views(numbered: DataFrame, coding: Lookups | None = None) -> Views:
-    """The child views of numbered child rows. Without ``coding`` their codes stay raw."""
-    keys = children.view_keys(numbered, "cls")
+def child_views(numbered: DataFrame, keys: DataFrame, coding: Lookups | None = None) -> Views:
+    """Numbered child rows as the views ``keys(tenant, view_name, owner, keys)``. Without ``coding`` codes stay raw."""
+    decoded = numbered
     if coding:
         array_name = F.substr("view_name", F.length("owner") + len(VIEW_PREFIX) + 1).alias("column_name")
         listed = keys.select(*VIEW_KEY, array_name, F.explode("keys").alias("key_name"))
         resolution = stage(lookups.resolve_child_keys(listed, coding.mapping))
-        numbered = lookups.decode_cells(numbered, resolution, VIEW_KEY, lookups.child_labels(coding.codes))
+        decoded = lookups.decode_cells(numbered, resolution, VIEW_KEY, lookups.child_labels(coding.codes))
         keys = _rename_decoded(keys, resolution, VIEW_KEY)
     own = {"gid": "bigint", "_id": "string", "_pos": "int"}
-    return _finish(numbered, keys, [(F.lit(name), sql_type, F.col(name)) for name, sql_type in own.items()])
+    return _finish(numbered, decoded, keys, [(F.lit(name), sql_type, F.col(name)) for name, sql_type in own.items()])
 
 
-def grandchild_views(numbered: DataFrame) -> Views:
-    """The grandchild views of numbered grandchild rows. Their codes always stay raw."""
+def grandchild_views(numbered: DataFrame, keys: DataFrame) -> Views:
+    """As :func:`child_views`, for numbered grandchild rows. Their codes always stay raw."""
     own = [
         (F.lit("gid"), "bigint", F.col("gid")),
         (parent_id_column("owner"), "string", F.col("parent_id")),
         (F.lit("_pos"), "int", F.col("_pos")),
     ]
-    return _finish(numbered.withColumnRenamed("parent_view", "owner"), children.view_keys(numbered, "parent_view"), own)
+    return _finish(numbered, numbered.withColumnRenamed("parent_view", "owner"), keys, own)
 
 
 def for_display(view: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from embank.operators import hierarchy, layers
 from embank.operators.layers import VIEW_KEY
 from embank.operators.records import RECORD_KEY, TABLE_KEY, widen
 from embank.plans.run import Run
+from embank.sources.listing import TEXT, Table
 from embank.sources.scratch import distinct_keys, stage
-from embank.sources.table_store import TEXT, Table, TableStore
 from embank.sources.warehouse import Warehouse
 
 _COLUMNS = {"gid": "bigint", "_id": TEXT, "designation": TEXT, "geom": TEXT}
@@ -29,21 +29,18 @@ def _map_rows(objects: DataFrame, chains: DataFrame, chained: DataFrame) -> Data
     return hierarchy.qualify(linked).select(*_ROW_KEY, "designation", layers.geom_text())
 
 
-def _rewrite(store: TableStore, rows: DataFrame, names: Iterable[tuple[str, str]], run: Run) -> None:
+def _rewrite(warehouse: Warehouse, rows: DataFrame, names: Iterable[tuple[str, str]], run: Run) -> None:
     blanks = [Table(tenant, name, _COLUMNS, "records", run.day) for tenant, name in sorted(names)]
-    store.update(store.draft(layers.number_layers(rows).select(*VIEW_KEY, to_cells(_COLUMNS)), blanks), blanks)
-
-
-def _on_one_side(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The rows that only one of two frames of distinct rows has."""
-    return a.union(b).groupBy(*a.columns).count().where(F.col("count") == 1).drop("count")
+    numbered = layers.number_layers(rows).select(*VIEW_KEY, to_cells(_COLUMNS))
+    with warehouse.updating({table.tenant for table in blanks}) as update:
+        update.replace(warehouse.base_layers, numbered, blanks, in_order=True)
 
 
 def store_layers(warehouse: Warehouse, assets: DataFrame, spatial: Iterable[str], run: Run) -> None:
     """Build all base layers of the assets and write them."""
     objects = assets.where(is_among("cls", spatial))
     rows = stage(_map_rows(objects, hierarchy.section_chains(assets), hierarchy.chained_tables(objects)))
-    _rewrite(warehouse.base_layers, rows, distinct_keys(rows, *VIEW_KEY), run)
+    _rewrite(warehouse, rows, distinct_keys(rows, *VIEW_KEY), run)
 
 
 def update_layers(
@@ -58,9 +55,8 @@ def update_layers(
     store, key, is_spatial = warehouse.base_layers, list(RECORD_KEY), is_among("cls", spatial)
     objects = new.where(is_spatial)
     chains, chained = stage(hierarchy.whole_chains(new)), hierarchy.chained_tables(objects)
-    prefix = ("tenant", F.col("section_id").alias("linearid"), "system_name")
-    changed_sections = _on_one_side(hierarchy.whole_chains(old).select(*prefix), chains.select(*prefix))
-    changed_tables = _on_one_side(hierarchy.chained_tables(old.where(is_spatial)), chained)
+    changed_sections = hierarchy.changed_sections(old, new)
+    changed_tables = hierarchy.on_one_side(hierarchy.chained_tables(old.where(is_spatial)), chained)
     affected = stage(
         edited.select(*key)
         .union(objects.join(changed_sections, ["tenant", "linearid"], "left_semi").select(*key))
@@ -80,5 +76,5 @@ def update_layers(
 
     stale = distinct_keys(differences, *VIEW_KEY)
     kept = stored_rows(table for table in catalog if table.key in stale).join(differences, _ROW_KEY, "left_anti")
-    _rewrite(store, kept.unionByName(differences.where(F.col("action") != "delete").drop("action")), stale, run)
+    _rewrite(warehouse, kept.unionByName(differences.where(F.col("action") != "delete").drop("action")), stale, run)
     return differences

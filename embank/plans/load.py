@@ -1,21 +1,31 @@
 """Loading documents into the class tables of a warehouse."""
 
 import dataclasses
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embank.functions.binding import is_among
+from embank.functions.maps import to_cells
 from embank.operators import conversion, quality
 from embank.operators.model import Schemas
 from embank.operators.records import LOADED, TABLE_KEY, assign_tenants, tenant_sources
-from embank.plans.run import Run
+from embank.plans.edits import forget_edits
+from embank.plans.run import Run, waves
 from embank.session import side_by_side
+from embank.sources.listing import TEXT, Table
 from embank.sources.scratch import metadata_frame, scratch_scope, stage
-from embank.sources.table_store import TEXT, Draft, Table, TableStore
+from embank.sources.table_store import TableStore
 from embank.sources.tables import SCHEMAS, read_table
+from embank.sources.update import Update
 from embank.sources.warehouse import Warehouse
 
+# What became of each document is written along with the class tables, under a name that no loadable class has.
+_OUTCOMES = "load.outcomes"
+_OUTCOME_COLUMNS = dict.fromkeys(("source_db", "doc_id", "cls", "status", "doc", "n_copies"), TEXT)
+
 
 def read_registry(warehouse: Warehouse, location: str | None) -> DataFrame:
     """The registry at ``location``, or else the one that the warehouse keeps."""
@@ -37,11 +47,11 @@ def blank_tables(sources: Mapping[str, str], schemas: Schemas, run: Run) -> list
     ]
 
 
-def replace_class_tables(store: TableStore, draft: Draft, tenants: Iterable[str]) -> None:
-    """Make the draft's rows all that the tenants hold. A table that had rows before and gets none stays, empty."""
-    tables = {table.key: table for table in store.catalog(tenants)}
-    tables |= {table.key: table for table in draft.tables if table.key in draft.parts or table.key in tables}
-    store.update(draft, list(tables.values()))
+def put_class_tables(update: Update, store: TableStore, written: Sequence[Table]) -> None:
+    """Make the written rows all that the tenants hold. A table that had rows before and gets none stays, empty."""
+    tables = {table.key: table.emptied() for table in update.current(store)}
+    tables |= {table.key: table for table in written if table.has_rows or table.key in tables}
+    update.put(store, list(tables.values()))
 
 
 def log_load(warehouse: Warehouse, outcomes: DataFrame, registry: DataFrame, run: Run) -> None:
@@ -53,19 +63,37 @@ def log_load(warehouse: Warehouse, outcomes: DataFrame, registry: DataFrame, run
 def load_tenants(warehouse: Warehouse, documents: DataFrame, registry: DataFrame, schemas: Schemas, run: Run) -> None:
     """Replace the class tables of every tenant in ``registry`` by its source's ``documents(source_db, doc_id, doc)``.
 
-    Skipped documents go to quarantine with the reason, and the run is logged. Each document is read and parsed once.
+    Skipped documents go to quarantine with the reason, and the run is logged. Each document is parsed once, and its
+    record is written once.
     """
     sources = sources_by_tenant(registry)
-    with scratch_scope():
-        sorted_out = quality.records_and_outcomes(assign_tenants(documents, registry), schemas)
-        draft = warehouse.tables.draft(sorted_out, blank_tables(sources, schemas, run))
-        outcomes = draft.rest().select("tenant", "outcome.*", "n_copies")
+    for wave in waves(sources):
+        pairs = registry.where(is_among("tenant", wave))
+        with scratch_scope(), warehouse.updating(wave) as update:
+            tables = blank_tables({tenant: sources[tenant] for tenant in wave}, schemas, run)
+            outcomes = _load(warehouse, update, assign_tenants(documents, pairs), tables, schemas, run)
         side_by_side(
             warehouse.spark,
-            lambda: replace_class_tables(warehouse.tables, draft, sources),
-            lambda: warehouse.skipped_documents.add(run.id, outcomes.where(F.col("status") != LOADED)),
+            partial(warehouse.skipped_documents.add, run.id, outcomes.where(F.col("status") != LOADED)),
+            partial(log_load, warehouse, outcomes, pairs, run),
         )
-        log_load(warehouse, outcomes, registry, run)
+
+
+def _load(
+    warehouse: Warehouse, update: Update, documents: DataFrame, tables: list[Table], schemas: Schemas, run: Run
+) -> DataFrame:
+    """Write the class tables, and return the outcome of each distinct document."""
+    sorted_out = quality.records_and_outcomes(documents, schemas).withColumnRenamed("cls", "table")
+    name = F.coalesce("table", F.lit(_OUTCOMES)).alias("cls")
+    cells = F.coalesce("cells", to_cells(_OUTCOME_COLUMNS)).alias("cells")
+    logs = [Table(tenant, _OUTCOMES, _OUTCOME_COLUMNS, run.id, run.day) for tenant in update.tenants]
+    tables = [table for table in tables if table.name != _OUTCOMES]
+    rows = sorted_out.select("*", "outcome.*").select("tenant", name, cells)
+    written = update.write(warehouse.tables, rows, logs + tables)
+    put_class_tables(update, warehouse.tables, written[len(logs) :])
+    forget_edits(warehouse, update, update.tenants)
+    outcomes = warehouse.tables.typed_rows(written[: len(logs)], _OUTCOME_COLUMNS)
+    return outcomes.withColumn("n_copies", F.col("n_copies").cast("bigint"))
 
 
 def names_a_pair() -> Column:
@@ -111,5 +139,6 @@ def store_typed_tables(
         columns = {name: conversion.SQL_TYPES.get(declared.get(name), TEXT) for name in table.columns}
         return dataclasses.replace(table, columns=columns, stamped_on=run.day)
 
-    draft = warehouse.typed_tables.draft(checked.select(*TABLE_KEY, "cells"), [typed(table) for table in text_tables])
-    replace_class_tables(warehouse.typed_tables, draft, {table.tenant for table in text_tables})
+    store, rows = warehouse.typed_tables, checked.select(*TABLE_KEY, "cells")
+    with warehouse.updating({table.tenant for table in text_tables}) as update:
+        put_class_tables(update, store, update.write(store, rows, map(typed, text_tables)))

@@ -1,12 +1,22 @@
-"""The identity of one run of a job."""
+"""The identity of one run of a job, and the waves in which it takes its tenants."""
 
 import datetime
+import itertools
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A job holds the definitions of its tenants' tables in memory, so it takes only this many tenants at a time.
+TENANTS_PER_WAVE = 200
+
+
+def waves(tenants: Iterable[str], size: int | None = None) -> Iterator[tuple[str, ...]]:
+    """The tenants in groups of ``size``, by default :data:`TENANTS_PER_WAVE`."""
+    return itertools.batched(dict.fromkeys(tenants), size or TENANTS_PER_WAVE)
+
 
 @dataclass(frozen=True)
 class Run:

@@ -73,8 +73,8 @@ def link_catalog_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the relations and key pairs that a map project needs between the listed views."""
     listing = _listing(spark, data_dir)
     tenants = [tenant for (tenant,) in distinct_keys(listing, "tenant")]
-    store = Snapshot(spark, data_dir).new_warehouse().relations
-    return store_relations(store, catalog.listed_relations(listing), tenants, Run())
+    warehouse = Snapshot(spark, data_dir).new_warehouse()
+    return store_relations(warehouse, catalog.listed_relations(listing), tenants, Run())
 
 
 def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,21 +12,23 @@ from embank.operators import children, layers, lookups, relations, views
 from embank.operators.layers import VIEW_KEY
 from embank.operators.records import assign_tenants, build_records, widen
 from embank.plans.load import sources_by_tenant
-from embank.plans.publish import draft_views, store_relations
+from embank.plans.publish import replace_views, store_relations
 from embank.plans.run import Run
 from embank.queries.layers import drawn_assets
 from embank.queries.snapshot import Snapshot
-from embank.sources.table_store import TableStore
 
 _OBSERVATION_TEXTS = ("id", "date", "evolution", "nombre")
 _OBSERVATION_LABELS = {"urgenceid": "urgence", "suiviid": "suivi"}
 
 
+def _parent_records(data: Snapshot) -> DataFrame:
+    documents = assign_tenants(data.documents, data.registry)
+    return build_records(documents, data.schemas, data.spatial, data.view_columns, opens_array)
+
+
 def all_child_rows(data: Snapshot, only_links: bool = False) -> DataFrame:
     """The rows of every tenant's child views; with ``only_links``, just the cells that grandchild rows need."""
-    documents = assign_tenants(data.documents, data.registry)
-    records = build_records(documents, data.schemas, data.spatial, data.view_columns, opens_array)
-    return children.child_rows(records, only_links)
+    return children.child_rows(_parent_records(data), only_links)
 
 
 def _child_rows_of(drawn: DataFrame, spatial: Iterable[str]) -> DataFrame:
@@ -54,27 +56,28 @@ def discover_grandchild_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return children.grandchild_keys(children.grandchild_rows(parents))
 
 
-def _store(store: TableStore, built: views.Views) -> None:
-    draft = draft_views(store, built, Run())
-    store.update(draft, draft.tables)
+def _store(data: Snapshot, object_type: str, built: views.Views) -> None:
+    warehouse = data.new_warehouse()
+    with warehouse.updating(sources_by_tenant(data.registry)) as update:
+        replace_views(update, warehouse.stores[object_type], built, Run())
 
 
 def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every array column as a child view with raw codes, and return one row per view row and key."""
     data = Snapshot(spark, data_dir)
-    numbered = children.number_children(all_child_rows(data))
-    built = views.child_views(numbered)
-    _store(data.new_warehouse().children, built)
-    return children.one_row_per_key(numbered, built.keys, "gid", "_id", "_pos")
+    numbered = children.numbered_children(_parent_records(data))
+    keys = children.view_keys(numbered, "cls")
+    _store(data, "child", views.child_views(numbered, keys))
+    return children.one_row_per_key(numbered, keys, "gid", "_id", "_pos")
 
 
 def explode_grandchildren(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the arrays inside child rows as grandchild views, and return one row per view row and key."""
     data = Snapshot(spark, data_dir)
-    numbered = children.number_grandchildren(children.grandchild_rows(all_child_rows(data, only_links=True)))
-    built = views.grandchild_views(numbered)
-    _store(data.new_warehouse().grandchildren, built)
-    return children.one_row_per_key(numbered, built.keys, "gid", "parent_id", "_pos")
+    numbered = children.numbered_grandchildren(all_child_rows(data, only_links=True))
+    keys = children.view_keys(numbered, "parent_view")
+    _store(data, "grandchild", views.grandchild_views(numbered, keys))
+    return children.one_row_per_key(numbered, keys, "gid", "parent_id", "_pos")
 
 
 def resolve_child_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +106,7 @@ def follow_defect_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path from a mapped defect through its observations to their photos."""
     drawn = drawn_assets(Snapshot(spark, data_dir), [DEFECT], cells=["observations"])
     observations = _child_rows_of(drawn, [DEFECT])
-    photos = children.number_grandchildren(children.grandchild_rows(observations).where(F.col("child_key") == "photos"))
+    photos = children.numbered_grandchildren(observations).where(F.col("child_key") == "photos")
     return relations.photo_paths(layers.layer_rows(drawn, [DEFECT]), observations, photos)
 
 
@@ -114,7 +117,7 @@ def published_view_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped, child_rows = layers.layer_rows(drawn, data.spatial), _child_rows_of(drawn, data.spatial)
     grandchild_rows = children.grandchild_rows(child_rows)
     links = relations.counted_relations(layers.existing_layers(drawn), mapped, child_rows, grandchild_rows)
-    return store_relations(data.new_warehouse().relations, links, sources_by_tenant(data.registry), Run())
+    return store_relations(data.new_warehouse(), links, sources_by_tenant(data.registry), Run())
 
 
 def photo_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

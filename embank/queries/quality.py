@@ -34,7 +34,7 @@ def quarantine_invalid_values(spark: SparkSession, data_dir: str, strict: bool =
     """Quarantine and return the values that would break view building. If ``strict``, fail on the first of them."""
     data, run = Snapshot(spark, data_dir), Run()
     warehouse, records = data.new_warehouse(), stage(data.records(data.spatial))
-    quarantine_values(warehouse, records, children.child_rows(records), run, strict)
+    quarantine_values(warehouse, records, children.child_columns(children.child_rows(records)), run, strict)
     return warehouse.invalid_values.read(run.id).drop("run_id")
 
 

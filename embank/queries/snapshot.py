@@ -89,9 +89,9 @@ class Snapshot:
         columns = list(columns)
         return widen(self.records(classes, columns, documents), columns)
 
-    def new_warehouse(self) -> Warehouse:
-        """An empty warehouse in scratch space."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+    def new_warehouse(self, sql_prefix: str | None = None) -> Warehouse:
+        """An empty warehouse in scratch space. It enters the session's catalog only if it is given a prefix."""
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), sql_prefix)
 
     def loaded_warehouse(self) -> Warehouse:
         """A new warehouse that holds the class tables of the export."""

@@ -27,6 +27,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and whole path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _resolve(spark, location)
@@ -46,6 +52,12 @@ def list_below(spark: SparkSession, root: str, pattern: str) -> set[str]:
     return {"/".join(path.split("/")[-depth:]) for path in paths.split("\0")}
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder if it is missing."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
     """Create a new folder, refusing an existing one. It goes when the application ends or the result is called."""
     file_system, path = _resolve(spark, location)

@@ -6,7 +6,7 @@ import pathlib
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +40,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[contextlib.ExitStack]:
     """Give back, when the block ends, the scratch folders that were made inside it."""
     with contextlib.ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        outer = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(outer)
 
 
 def _write_scratch(rows: DataFrame, *partition_by: str) -> str:
@@ -62,6 +65,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows))
 
 
+def stage_until_released(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """As :func:`stage`, but outside any scope: the second result gives the folder back when it is called."""
+    with scratch_scope() as scope:
+        return stage(rows), scope.pop_all().close
+
+
 class StagedParts:
     """Rows staged in a folder for each number in their column ``part``, so that each part can be read on its own."""
 
@@ -88,3 +97,9 @@ def metadata_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
     """A DataFrame of a few rows held in memory, whose size Spark knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def keys_frame(spark: SparkSession, keys: Iterable[tuple[str, ...]], *columns: str) -> DataFrame:
+    """The reverse of :func:`distinct_keys`."""
+    schema = ", ".join(f"{name} string" for name in columns)
+    return metadata_frame(spark, (dict(zip(columns, key)) for key in keys), schema)

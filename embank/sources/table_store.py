@@ -1,12 +1,9 @@
-"""Plain Parquet tables, one per tenant and name, each with only its own columns.
+"""Plain Parquet tables, one per tenant and name, in ``<root>/slot=<slot>/table=<name>/tenant=<tenant>/``.
 
-A table lies in ``<root>/table=<name>/tenant=<tenant>/``, where any Parquet reader finds exactly its current rows. An
-ordinary table, partitioned by tenant, lists their columns, origins and dates. Tenants whose tables of one name have the
-same columns are written by one job.
+Tables with different columns are written together, under the union of their columns, so the number of jobs does not
+grow with the tenants. A file may therefore have further columns, all null; a table's definition names only its own.
 """
 
-import dataclasses
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
@@ -17,81 +14,45 @@ from embank.functions.binding import constant, let, quoted
 from embank.functions.maps import without_nulls
 from embank.session import side_by_side
 from embank.sources.folders import folder_column, folder_name, list_below
+from embank.sources.listing import Listing, Table, stored_name, stored_schema
 from embank.sources.scratch import StagedParts, distinct_keys, metadata_frame
-from embank.sources.writers import appending, replacing
 
-TEXT = "string"
-
-_CATALOG = "tenant string, name string, columns map<string,string>, origin string, stamped_on string"
-_PARTITION_COLUMNS = ("table", "tenant")
-_NO_TABLE = -1
-# Tables are read together only up to this many distinct columns, so that one with many keys does not widen the rest.
-_MAX_SCAN_COLUMNS = 128
-
-
-@dataclasses.dataclass(frozen=True)
-class Table:
-    """``columns`` gives the SQL type of each column, in order. ``origin`` is the source or table it was made from."""
-
-    tenant: str
-    name: str
-    columns: dict[str, str]
-    origin: str
-    stamped_on: str
-
-    @property
-    def key(self) -> tuple[str, str]:
-        """The tenant and the name."""
-        return self.tenant, self.name
-
-    @property
-    def folder(self) -> str:
-        """Where a store keeps the table's files."""
-        return f"table={folder_name(self.name)}/tenant={folder_name(self.tenant)}"
-
-
-def stored_name(column: str) -> str:
-    """A column's name in files and in SQL.
-
-    Names come from data and can be anything, so punctuation and capitals are percent-encoded. The empty name and the
-    names of the partition columns get a final ``%``.
-    """
-
-    def escape(character: str) -> str:
-        is_plain = character in "_@" or (character.isalnum() and character.upper().lower() == character)
-        return character if is_plain else "".join(f"%{byte:02x}" for byte in character.encode())
-
-    return "".join(map(escape, column)) + "%" * (column in ("", *_PARTITION_COLUMNS))
-
-
-def stored_schema(columns: dict[str, str]) -> str:
-    """The DDL of some columns as they are stored."""
-    return ", ".join(f"`{stored_name(column)}` {sql_type}" for column, sql_type in columns.items())
-
-
-@dataclasses.dataclass(frozen=True)
-class Draft:
-    """Tables that are computed but not yet stored. ``parts`` says where those that have rows are staged."""
-
-    tables: Sequence[Table]
-    staged: StagedParts
-    parts: dict[tuple[str, str], int]
-
-    def rest(self) -> DataFrame:
-        """The rows that belong to none of the tables."""
-        return self.staged.all().where(F.col("part") == _NO_TABLE)
+# Tables share a scan or a write only up to this many distinct columns, so that a few with many keys widen no others.
+MAX_SCAN_COLUMNS = 128
+MAX_WRITE_COLUMNS = 256
+
+_PLACE = ("slot", "table", "tenant")
+_PLACE_SCHEMA = "slot string, table string, tenant string"
+
+
+def _sharing_columns(
+    tables: Iterable[Table], limit: int, wanted: set[str] | None = None
+) -> list[tuple[dict[str, str], list[Table]]]:
+    """Groups of tables, each with the union of its members' ``wanted`` columns, on whose types they agree."""
+    groups = []
+    for table in sorted(tables, key=lambda table: table.name):
+        own = {name: sql_type for name, sql_type in table.columns.items() if wanted is None or name in wanted}
+        for fields, members in groups:
+            if own == fields or (len(own | fields) <= limit and own | fields == fields | own):
+                fields.update(own)
+                members.append(table)
+                break
+        else:
+            groups.append((own, [table]))
+    return groups
 
 
 class TableStore:
     """The tables of one kind. Rows go in and out as ``(tenant, <name_column>, cells)``.
 
-    A tenant must have one writer at a time. DataFrames over a table end with its next replacement.
+    A DataFrame over a table outlasts one replacement of it, and ends with the second.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str, kind: str, name_column: str):
+    def __init__(self, spark: SparkSession, warehouse: str, listing: Listing, kind: str, name_column: str):
+        self.kind = kind
         self._spark = spark
         self._root = f"{warehouse}/{kind}"
-        self._catalog = f"{warehouse}/catalog/{kind}"
+        self._listing = listing
         self._name_column = name_column
         self._key_schema = f"tenant string, {name_column} string"
 
@@ -100,74 +61,61 @@ class TableStore:
         return f"{self._root}/{table.folder}"
 
     def listing(self, tenants: Iterable[str] | None = None) -> DataFrame:
-        """The fields of :class:`Table` for the given tenants, or for all. Other tenants' entries are not read."""
-        folders = list_below(self._spark, self._catalog, "owner=*")
-        if tenants is not None:
-            folders &= {f"owner={folder_name(tenant)}" for tenant in tenants}
-        return self._spark.read.schema(_CATALOG).parquet(*(f"{self._catalog}/{folder}" for folder in folders))
+        """The fields of :class:`Table` for the given tenants, or for all."""
+        return self._listing.frame(tenants).where(F.col("kind") == self.kind)
 
     def catalog(self, tenants: Iterable[str] | None = None) -> list[Table]:
-        """:meth:`listing` in memory, for a job that has to plan over those tables."""
-        listed = self.listing(tenants).withColumn("columns", F.map_entries("columns")).collect()
-        return [Table(tenant, name, dict(columns), *notes) for tenant, name, columns, *notes in sorted(listed)]
-
-    def with_files(self, tables: Sequence[Table]) -> list[Table]:
-        """Those of the tables that have been written, even by a job that failed before it could list them."""
-        tenants = ",".join({folder_name(table.tenant) for table in tables})
-        present = list_below(self._spark, self._root, f"table=*/tenant={{{tenants}}}")
-        return [table for table in tables if table.folder in present]
+        """:meth:`listing` in memory."""
+        return [table for table in self._listing.read(tenants)[0] if table.kind == self.kind]
 
-    def draft(self, rows: DataFrame, tables: Sequence[Table]) -> Draft:
-        """Compute the rows of some tables in one pass. They may derive from the very tables that they will replace.
+    def write(
+        self, rows: DataFrame, tables: Sequence[Table], writer: Callable[..., DataFrameWriter], in_order: bool = False
+    ) -> set[tuple[str, str]]:
+        """Write the tables' rows into their slots, and return the keys of those that got any. Other rows are ignored.
 
-        Rebalancing splits a huge table over many tasks and gives a small one a single file.
+        Rows that are ``in_order`` by table are written where they are. Others are rebalanced, which splits a huge table
+        over many tasks and gives a small one a single file.
         """
-        key, layouts = ["tenant", self._name_column], {}
+        if not tables:
+            return set()
+        key, groups = ["tenant", self._name_column], _sharing_columns(tables, MAX_WRITE_COLUMNS)
         entries = (
-            dict(zip(key, table.key), part=layouts.setdefault((table.name, *table.columns.items()), len(layouts)))
-            for table in tables
+            dict(zip(key, table.key), part=part, place=(table.slot, *map(folder_name, reversed(table.key))))
+            for part, (_, members) in enumerate(groups)
+            for table in members
         )
-        numbered = rows.join(metadata_frame(self._spark, entries, f"{self._key_schema}, part int"), key, "left")
-        staged = StagedParts(numbered.fillna({"part": _NO_TABLE}).hint("rebalance", "part"))
-        filled = distinct_keys(staged.all().where(F.col("part") != _NO_TABLE), *key, "part")
-        return Draft(tables, staged, {(tenant, name): part for tenant, name, part in filled})
-
-    def replace(self, draft: Draft, tenants: Iterable[str]) -> None:
-        """Make the draft's tables all that the given tenants have. Other tenants are untouched."""
-        kept = {table.key for table in draft.tables}
-        self.update(draft, draft.tables, [table for table in self.catalog(tenants) if table.key not in kept])
-
-    def update(self, draft: Draft, tables: Sequence[Table], dropped: Sequence[Table] = ()) -> None:
-        """Replace ``tables`` by their rows in the draft, if any. ``dropped`` ones are emptied and leave the listing."""
-        emptied = [*dropped, *(table for table in tables if table.key not in draft.parts)]
-        side_by_side(
-            self._spark,
-            *self._writes(draft, tables, replacing),
-            *(partial(self._write_nothing, stored_schema(table.columns), self.location(table)) for table in emptied),
-        )
-        self._relist(tables, dropped)
+        places = metadata_frame(self._spark, entries, f"{self._key_schema}, part int, place struct<{_PLACE_SCHEMA}>")
+        placed = rows.join(F.broadcast(places), key).select("part", "place.*", "cells")
+
+        def write_group(own_rows: DataFrame, fields: dict[str, str]) -> None:
+            columns = (f"cast(cells[{quoted(name)}] AS {fields[name]}) AS `{stored_name(name)}`" for name in fields)
+            arranged = (own_rows if in_order else own_rows.hint("rebalance", *_PLACE)).sortWithinPartitions(*_PLACE)
+            writer(arranged.selectExpr(*columns, *_PLACE), *_PLACE).parquet(self._root)
 
-    def append(self, draft: Draft, tables: Sequence[Table]) -> None:
-        """Add the draft's rows to ``tables``, which must have the same columns wherever they have the same name."""
-        side_by_side(self._spark, *self._writes(draft, tables, appending))
-        self._relist(tables)
+        before = self._files(tables)
+        if len(groups) == 1:
+            write_group(placed, groups[0][0])
+        else:
+            staged = StagedParts(placed)
+            parts = distinct_keys(staged.all(), "part")
+            side_by_side(self._spark, *(partial(write_group, staged.part(at), groups[at][0]) for (at,) in parts))
+        # Spark names the files of every write anew.
+        filled = {file.rpartition("/")[0] for file in self._files(tables) - before}
+        return {table.key for table in tables if table.folder in filled}
 
     def rows(self, tables: Iterable[Table] | None = None, columns: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given tables or of all, with their non-null ``cells`` as text. Only ``columns`` are read."""
-        wanted, scans = None if columns is None else set(columns), []
-        for table in sorted(self.catalog() if tables is None else tables, key=lambda table: table.name):
-            own = {name: sql_type for name, sql_type in table.columns.items() if wanted is None or name in wanted}
-            for fields, members in scans:
-                if own == fields or (len(own | fields) <= _MAX_SCAN_COLUMNS and own | fields == fields | own):
-                    fields.update(own)
-                    members.append(table)
-                    break
-            else:
-                scans.append((own, [table]))
+        filled = (table for table in (self.catalog() if tables is None else tables) if table.has_rows)
+        scans = _sharing_columns(filled, MAX_SCAN_COLUMNS, None if columns is None else set(columns))
         if not scans:
             return metadata_frame(self._spark, [], f"{self._key_schema}, cells map<string,string>")
         return reduce(DataFrame.union, (self._gather(*scan) for scan in scans))
 
+    def typed_rows(self, tables: Iterable[Table], columns: dict[str, str]) -> DataFrame:
+        """``(tenant, *columns)`` of some tables that all have those columns."""
+        stored = (F.col(f"`{stored_name(name)}`").alias(name) for name in columns)
+        return self._scan(columns, [table for table in tables if table.has_rows]).select("tenant", *stored)
+
     def table(self, tenant: str, name: str) -> DataFrame:
         """One table, with its columns under their true names. Raises ``KeyError`` if there is none."""
         return self.open({table.name: table for table in self.catalog([tenant])}[name])
@@ -178,14 +126,10 @@ class TableStore:
 
     def summary(self) -> DataFrame:
         """``(tenant, <name_column>, origin, columns, n_rows)`` of every table, counted from its files."""
-        listed = self.listing()
-        if listed.inputFiles():
-            files = self._spark.read.schema("table string, tenant string").parquet(self._root)
-        else:
-            files = metadata_frame(self._spark, [], "table string, tenant string")
-        counts = files.groupBy(F.concat_ws("/", *_PARTITION_COLUMNS).alias("folder")).count()
-        folder = F.concat_ws("/", folder_column(F.col("name")), folder_column(F.col("tenant")))
-        return listed.join(counts, folder == F.col("folder"), "left").select(
+        slots = (f"{self._root}/{slot}" for slot in list_below(self._spark, self._root, "slot=?"))
+        counts = self._read({}, slots).groupBy(F.concat_ws("/", *_PLACE).alias("folder")).count()
+        folder = F.concat_ws("/", "slot", folder_column(F.col("name")), folder_column(F.col("tenant")))
+        return self.listing().join(counts, folder == F.col("folder"), "left").select(
             "tenant",
             F.col("name").alias(self._name_column),
             "origin",
@@ -193,54 +137,33 @@ class TableStore:
             F.zeroifnull("count").alias("n_rows"),
         )
 
-    def _writes(self, draft: Draft, tables: Sequence[Table], writer: Callable[..., DataFrameWriter]) -> list[Callable]:
-        def write(part: int, members: list[Table]) -> None:
-            rows = draft.staged.part(part).where(f"tenant IN ({', '.join(quoted(table.tenant) for table in members)})")
-            columns = (
-                f"cast(cells[{quoted(column)}] AS {sql_type}) AS `{stored_name(column)}`"
-                for column, sql_type in members[0].columns.items()
-            )
-            placed = rows.withColumn("tenant", tenant_folder).selectExpr(*columns, "tenant")
-            writer(placed, "tenant").parquet(f"{self._root}/table={folder_name(members[0].name)}")
-
-        tenant_folder, by_part = folder_column(F.col("tenant")), defaultdict(list)
-        for table in tables:
-            if table.key in draft.parts:
-                by_part[draft.parts[table.key]].append(table)
-        return [partial(write, part, members) for part, members in by_part.items()]
-
-    def _write_nothing(self, schema: str, location: str) -> None:
-        metadata_frame(self._spark, [], schema).write.parquet(location, mode="overwrite")
-
-    def _relist(self, tables: Sequence[Table], dropped: Sequence[Table] = ()) -> None:
-        tenants = {table.tenant for table in [*tables, *dropped]}
-        before = {table.key: table for table in self.catalog(tenants)}
-        after = before | {table.key: table for table in tables}
-        for table in dropped:
-            del after[table.key]
-        changed = {key[0] for key in before | after if before.get(key) != after.get(key)}
-        entries = [vars(table) for table in after.values() if table.tenant in changed]
-        if entries:
-            owned = metadata_frame(self._spark, entries, _CATALOG).withColumn("owner", folder_column(F.col("tenant")))
-            replacing(owned.repartition("owner"), "owner").parquet(self._catalog)
-        for tenant in changed - {entry["tenant"] for entry in entries}:
-            self._write_nothing(_CATALOG, f"{self._catalog}/owner={folder_name(tenant)}")
+    def _files(self, tables: Sequence[Table]) -> set[str]:
+        tenants, names = (",".join(set(map(folder_name, part))) for part in zip(*(table.key for table in tables)))
+        return list_below(self._spark, self._root, f"slot=?/table={{{names}}}/tenant={{{tenants}}}/part-*")
+
+    def _read(self, fields: dict[str, str], folders: Iterable[str]) -> DataFrame:
+        schema = ", ".join(filter(None, [stored_schema(fields), _PLACE_SCHEMA]))
+        if not (folders := list(folders)):
+            return metadata_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self._root).parquet(*folders)
+
+    def _scan(self, fields: dict[str, str], tables: Sequence[Table]) -> DataFrame:
+        """Some stored columns, with the true names of their ``table`` and ``tenant``."""
 
-    def _gather(self, fields: dict[str, str], tables: Sequence[Table]) -> DataFrame:
         def true_name(folder: str, names: set[str]) -> Column:
             digested = {folder_name(name): name for name in names if folder_name(name) != name}
             return F.coalesce(constant(digested, "map<string,string>")[F.col(folder)], folder)
 
-        schema = ", ".join(filter(None, [stored_schema(fields), "table string, tenant string"]))
-        files = self._spark.read.schema(schema).option("basePath", self._root).parquet(*map(self.location, tables))
+        tenant = true_name("tenant", {table.tenant for table in tables})
+        name = true_name("table", {table.name for table in tables})
+        return self._read(fields, map(self.location, tables)).withColumns({"tenant": tenant, "table": name})
+
+    def _gather(self, fields: dict[str, str], tables: Sequence[Table]) -> DataFrame:
         texts = ", ".join(f"string(`{stored_name(column)}`)" for column in fields)
         places = constant({column: at for at, column in enumerate(fields)}, "map<string,int>")
         cells = let(
             F.expr(f"cast(array({texts}) as array<string>)"),
             lambda values: F.transform_values(places, lambda _, at: values[at]),
         )
-        return files.select(
-            true_name("tenant", {table.tenant for table in tables}).alias("tenant"),
-            true_name("table", {table.name for table in tables}).alias(self._name_column),
-            without_nulls(cells).alias("cells"),
-        )
+        name = F.col("table").alias(self._name_column)
+        return self._scan(fields, tables).select("tenant", name, without_nulls(cells).alias("cells"))

@@ -1,58 +1,113 @@
-"""A keyed Parquet table for merges and streams to upsert into."""
+"""A keyed Parquet table for streams to upsert into."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from embank.functions.binding import constant
 from embank.operators.ordering import first_per_key
 from embank.sources.folders import folder_column, list_below
-from embank.sources.scratch import distinct_keys, stage
+from embank.sources.journal import Journal
+from embank.sources.scratch import distinct_keys, metadata_frame, stage
 from embank.sources.writers import replacing
 
-BUCKETS = 2
+ROWS_PER_BUCKET = 10_000
 
 _PARTITION = ("owner", "bucket")
+_SIZES = "owner string, buckets bigint"
+
+# The number of buckets of each owner that has more than one.
+_Sizes = dict[str, int]
 
 
 class UpsertTable:
     """Holds, for each key, the row with the greatest value in the column ``precedence``.
 
-    Upserts therefore commute: late, repeated and replayed rows change nothing. The table is partitioned by the first
-    key column, a source or tenant, and by a hash of the second. An upsert reads and rewrites only the partitions of its
-    own rows, so give ``buckets`` a value, once and for all, at which a partition is about the size of a file.
+    Upserts therefore commute: late, repeated and replayed rows change nothing. The table is partitioned by its *owner*,
+    the source or tenant in the first key column, and by a hash of the second. An upsert reads and rewrites only the
+    buckets of its own rows. An owner's buckets are doubled whenever one would pass ``rows_per_bucket``, so the cost of
+    a change does not grow with the table.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, key: Sequence[str], precedence: str, buckets: int = BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        precedence: str,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
         self._spark = spark
         self._root = root
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._key = key
         self._precedence = precedence
-        self._place = {"owner": folder_column(F.col(key[0])), "bucket": F.pmod(F.hash(key[1]), F.lit(buckets))}
+        self._rows_per_bucket = rows_per_bucket
+        self._owner = folder_column(F.col(key[0]))
+        self._growth = Journal(spark, f"{root}/_layout/buckets", _SIZES, ["owner", "buckets"])
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self._scan(list_below(self._spark, self._root, "owner=*/bucket=*"))
+        return self._scan(list_below(self._spark, self._root, "owner=*/bucket=*"), self._sizes())
 
     def matching(self, probes: DataFrame) -> DataFrame:
         """The rows that agree with one of ``probes``, whose columns are the first two or more of the key."""
-        return self._partitions_of(probes).join(probes, probes.columns, "left_semi")
+        return self._buckets_of(probes, self._sizes()).join(probes, probes.columns, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys, and replace the stored rows that they take precedence over."""
-        arrived = stage(rows.select(*self._schema.names))
-        merged = arrived.unionByName(self._partitions_of(arrived))
-        winners = first_per_key(merged, self._key, F.desc_nulls_last(self._precedence)).withColumns(self._place)
-        replacing(winners.hint("rebalance", *_PARTITION), *_PARTITION).parquet(self._root)
-
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        touched = distinct_keys(rows.withColumns(self._place), *_PARTITION)
-        present = list_below(self._spark, self._root, f"owner={{{','.join(dict(touched))}}}/bucket=*")
-        return self._scan(present & {f"owner={owner}/bucket={bucket}" for owner, bucket in touched})
-
-    def _scan(self, partitions: set[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._root}/{folder}" for folder in partitions))
+        arrived, sizes = stage(rows.select(*self._columns)), self._sizes()
+        merged = arrived.union(self._buckets_of(arrived, sizes))
+        if grown := self._outgrown(merged, sizes):
+            self._split(sizes, grown)
+            sizes |= grown
+            merged = arrived.union(self._buckets_of(arrived, sizes))
+        self._write(first_per_key(merged, self._key, F.desc_nulls_last(self._precedence)), sizes)
+
+    def _sizes(self) -> _Sizes:
+        return dict(sorted(self._growth.read().collect()))
+
+    def _n_buckets(self, sizes: _Sizes) -> Column:
+        return F.coalesce(constant(sizes, "map<string,bigint>")[self._owner], F.lit(1))
+
+    def _place(self, sizes: _Sizes) -> dict[str, Column]:
+        return {"owner": self._owner, "bucket": F.pmod(F.xxhash64(self._key[1]), self._n_buckets(sizes))}
+
+    def _outgrown(self, rows: DataFrame, sizes: _Sizes) -> _Sizes:
+        """Rows that agree in the hashed column cannot be parted, and count as one."""
+        hashed = rows.select(*self._key[:2]).withColumns(self._place(sizes))
+        counts = hashed.groupBy(*_PARTITION).agg(F.approx_count_distinct(self._key[1], 0.1).alias("n"))
+        factor = F.pow(2, F.ceil(F.log2(F.col("n") / self._rows_per_bucket))).cast("bigint")
+        overfull = counts.where(F.col("n") > self._rows_per_bucket).groupBy("owner").agg(F.max(factor))
+        return {owner: sizes.get(owner, 1) * times for owner, times in overfull.collect()}
+
+    def _split(self, sizes: _Sizes, grown: _Sizes) -> None:
+        """Fill the new buckets, record their number, and only then take the moved rows out of the old ones."""
+        rows = stage(self._scan(self._folders(grown), sizes))
+        moves = self._place(grown)["bucket"] >= self._n_buckets(sizes)
+        self._write(rows.where(moves), grown)
+        self._growth.add(metadata_frame(self._spark, (dict(owner=o, buckets=n) for o, n in grown.items()), _SIZES))
+        self._write(rows.where(~moves), grown)
+
+    def _write(self, rows: DataFrame, sizes: _Sizes) -> None:
+        replacing(rows.withColumns(self._place(sizes)).hint("rebalance", *_PARTITION), *_PARTITION).parquet(self._root)
+
+    def _folders(self, owners: Iterable[str]) -> set[str]:
+        return list_below(self._spark, self._root, f"owner={{{','.join(owners)}}}/bucket=*")
+
+    def _buckets_of(self, rows: DataFrame, sizes: _Sizes) -> DataFrame:
+        touched = distinct_keys(rows.withColumns(self._place(sizes)), *_PARTITION)
+        wanted = {f"owner={owner}/bucket={bucket}" for owner, bucket in touched}
+        return self._scan(self._folders(dict(touched)) & wanted, sizes)
+
+    def _scan(self, folders: set[str], sizes: _Sizes) -> DataFrame:
+        """The rows of some buckets, without the copies that an interrupted split has left in the wrong one."""
+        if not folders:
+            return metadata_frame(self._spark, [], self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, owner string, bucket bigint").option("basePath", self._root)
+        stored = reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        return stored.where(F.col("bucket") == self._place(sizes)["bucket"]).select(*self._columns)

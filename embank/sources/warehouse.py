@@ -1,38 +1,43 @@
 """The warehouse: every tenant's class tables and views, with the logs and quarantines of the jobs that fill them."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embank.session import side_by_side, tune
 from embank.sources.journal import Journal, RunJournal
-from embank.sources.table_store import Table, TableStore
+from embank.sources.listing import Listing, Table
+from embank.sources.sql_names import DATABASE_PREFIX, OBJECT_TYPES, SqlNames
+from embank.sources.table_store import TableStore
 from embank.sources.tables import SCHEMAS
-from embank.sources.upsert_table import UpsertTable
+from embank.sources.update import Update
 
 
 class Warehouse:
-    """A folder on any file system that Spark can use. It is created by the first job that writes to it."""
+    """A folder on any file system that Spark can use. It is created by the first job that writes to it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every job leaves its tenants' tables and views readable as ``<sql_prefix><tenant>.<name>`` in the session's catalog.
+    With no ``sql_prefix`` the catalog is left alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sql_prefix: str | None = DATABASE_PREFIX):
         self.spark = tune(spark)
         self.root = root
-        self.tables = TableStore(spark, root, "tables", "cls")
-        self.typed_tables = TableStore(spark, root, "typed_tables", "cls")
-        self.layers = TableStore(spark, root, "layers", "view_name")
-        self.children = TableStore(spark, root, "children", "view_name")
-        self.grandchildren = TableStore(spark, root, "grandchildren", "view_name")
-        self.relations = TableStore(spark, root, "relations", "name")
-        self.base_layers = TableStore(spark, root, "base_layers", "view_name")
-        self.merged = UpsertTable(
-            spark,
-            f"{root}/merged",
-            "tenant string, _id string, source_db string, seq bigint",
-            ["tenant", "_id", "source_db"],
-            precedence="seq",
-        )
+        self.listing = Listing(spark, f"{root}/catalog")
+        self.sql_names = None if sql_prefix is None else SqlNames(spark, root, sql_prefix)
+        store = partial(TableStore, spark, root, self.listing)
+        self.tables = store("tables", "cls")
+        self.typed_tables = store("typed_tables", "cls")
+        self.layers = store("layers", "view_name")
+        self.children = store("children", "view_name")
+        self.grandchildren = store("grandchildren", "view_name")
+        self.base_layers = store("base_layers", "view_name")
+        self.relations = store("relations", "name")
+        self.counts = store("counts", "name")
+        self.edits = store("edits", "name")
+        self.merged = store("merged", "name")
         self.registry = Journal(spark, f"{root}/registry", SCHEMAS["source_registry"], ["source_db", "tenant"])
         self.manifest = RunJournal(
             spark,
@@ -62,6 +67,10 @@ class Warehouse:
             ["tenant", "_id", "column_name", "reason"],
         )
 
+    def updating(self, tenants: Iterable[str]) -> Update:
+        """The way to change the tables of some tenants: ``with warehouse.updating(tenants) as update``."""
+        return Update(self.spark, self.listing, self.sql_names, tenants)
+
     @property
     def view_levels(self) -> tuple[TableStore, TableStore, TableStore]:
         """The stores of the views by nesting level."""
@@ -70,7 +79,7 @@ class Warehouse:
     @property
     def stores(self) -> dict[str, TableStore]:
         """The stores of the class tables and of the views, by the type of object that they hold."""
-        return {"table": self.tables, "layer": self.layers, "child": self.children, "grandchild": self.grandchildren}
+        return {OBJECT_TYPES[store.kind]: store for store in (self.tables, *self.view_levels)}
 
     def records(self, tables: Iterable[Table] | None = None, columns: Iterable[str] | None = None) -> DataFrame:
         """The records ``(tenant, cls, _id, cells)`` of the given class tables or of all, reading only ``columns``."""
@@ -79,10 +88,9 @@ class Warehouse:
 
     def table(self, tenant: str, name: str) -> DataFrame:
         """A tenant's class table or view, with exactly its own columns. Raises ``KeyError`` if there is none."""
-        for store in self.stores.values():
-            for table in store.catalog([tenant]):
-                if table.name == name:
-                    return store.open(table)
+        for table in reversed(self.listing.read([tenant])[0]):
+            if table.name == name and table.kind in OBJECT_TYPES:
+                return self.stores[OBJECT_TYPES[table.kind]].open(table)
         raise KeyError(f"Tenant {tenant!r} has no table or view {name!r}")
 
     def inventory(self) -> DataFrame:
@@ -96,6 +104,6 @@ class Warehouse:
 
     def column_listing(self) -> DataFrame:
         """``(tenant, table_name, column_name)`` for all class tables and views, as the catalog operators take it."""
-        listed = reduce(DataFrame.union, (store.listing() for store in self.stores.values()))
+        listed = self.listing.frame().where(F.col("kind").isin(*OBJECT_TYPES))
         column_name = F.explode(F.map_keys("columns")).alias("column_name")
         return listed.select("tenant", F.col("name").alias("table_name"), column_name)

@@ -19,7 +19,7 @@ from embank.operators.ordering import slice_in_order, with_running
 from embank.operators.records import LOADED, assign_tenants, declared_cells, narrow, route, widen
 from embank.operators.views import Lookups
 from embank.sources.scratch import scratch_folder, stage
-from embank.sources.upsert_table import BUCKETS, UpsertTable
+from embank.sources.upsert_table import ROWS_PER_BUCKET, UpsertTable
 from embank.streaming.sinks import Schedule
 
 
@@ -40,8 +40,8 @@ class LatestDocuments(FeedJob):
         "source_db string, doc_id string, last_seq bigint, is_deleted boolean, cls string, status string, doc string"
     )
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Schemas, buckets: int = BUCKETS):
-        self._table = UpsertTable(spark, root, self._SCHEMA, DOCUMENT_KEY, "last_seq", buckets)
+    def __init__(self, spark: SparkSession, root: str, schemas: Schemas, rows_per_bucket: int = ROWS_PER_BUCKET):
+        self._table = UpsertTable(spark, root, self._SCHEMA, DOCUMENT_KEY, "last_seq", rows_per_bucket)
         self._schemas = schemas
 
     def start(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -103,7 +103,7 @@ class NewChildKeys(FeedJob):
     def start(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
         records = change_records(assign_tenants(changes, self._registry), self._schemas, spatial_classes(self._schemas))
         counts = (
-            children.array_elements(records, "column_name")
+            children.child_elements(records)
             .select(*children.CHILD_KEY, "seq", F.explode(F.map_keys("cells")).alias("key_name"))
             .join(self._known, list(self._KEY), "left_anti")
             .dropDuplicates()
@@ -166,15 +166,15 @@ class UrgencyAlerts(FeedJob):
         registry: DataFrame,
         schemas: Schemas,
         exported: DataFrame,
-        buckets: int = BUCKETS,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
-        self._table = UpsertTable(spark, root, self._SCHEMA, [*self._DOCUMENT, "seq"], "previous_seq", buckets)
+        self._table = UpsertTable(spark, root, self._SCHEMA, [*self._DOCUMENT, "seq"], "previous_seq", rows_per_bucket)
         self._registry = registry
         self._schemas = schemas
         # An exported document is a version without a seq, which sorts before all changes.
         as_changes = exported.withColumns({"seq": F.lit(None).cast("long"), "deleted": F.lit(False)})
         baseline = scratch_folder(spark, "exported")
-        self._exported = UpsertTable(spark, baseline, self._VERSION, self._DOCUMENT, "seq", buckets)
+        self._exported = UpsertTable(spark, baseline, self._VERSION, self._DOCUMENT, "seq", rows_per_bucket)
         self._exported.upsert(self._urgencies(as_changes).dropna(subset="new_urgency"))
 
     def start(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from embank.functions.binding import is_among
 from embank.operators.model import Schemas
 from embank.operators.records import (
     LOADED,
@@ -14,8 +15,9 @@ from embank.operators.records import (
     parse_documents,
     record_candidates,
 )
+from embank.plans.edits import note_edits
 from embank.plans.load import blank_tables, sources_by_tenant
-from embank.plans.run import Run
+from embank.plans.run import Run, waves
 from embank.sources.scratch import distinct_keys, stage
 from embank.sources.warehouse import Warehouse
 from embank.streaming.sinks import Schedule
@@ -32,14 +34,20 @@ def append_documents(warehouse: Warehouse, documents: DataFrame, schemas: Schema
     skipped = parsed.where(F.col("status") != LOADED).drop("cells")
     if not skipped.isEmpty():
         warehouse.skipped_documents.add(run.id, skipped.distinct())
-    key, blanks = list(RECORD_KEY), blank_tables(sources_by_tenant(parsed), schemas, run)
-    arrived, stored = record_candidates(parsed, "cells"), warehouse.tables.with_files(blanks)
-    # The stored ids are narrowed to the batch first, so that for a small batch they are scanned but not shuffled.
-    repeats = warehouse.records(stored, columns=()).join(arrived, key, "left_semi")
-    draft = warehouse.tables.draft(one_per_id(arrived).join(repeats, key, "left_anti"), blanks)
-    # A replayed batch adds no rows, but may still have to list the tables that its first try wrote.
-    named = distinct_keys(arrived, *TABLE_KEY) & {*draft.parts, *(table.key for table in stored)}
-    warehouse.tables.append(draft, [table for table in blanks if table.key in named])
+    key, sources = list(RECORD_KEY), sources_by_tenant(parsed)
+    for wave in waves(sources):
+        arrived = record_candidates(parsed.where(is_among("tenant", wave)), "cells")
+        # Appended files show at once, so the edits are noted before them, in an update of their own.
+        with warehouse.updating(wave) as update:
+            # The stored ids are narrowed to the batch first, so that for a small batch they are not shuffled.
+            repeats = warehouse.records(update.current(warehouse.tables), columns=()).join(arrived, key, "left_semi")
+            new = stage(one_per_id(arrived).join(repeats, key, "left_anti"))
+            named = distinct_keys(new, *TABLE_KEY)
+            blanks = blank_tables({tenant: sources[tenant] for tenant in wave}, schemas, run)
+            tables = [table for table in blanks if table.key in named]
+            note_edits(warehouse, update, tables, warehouse.records([]), new, run)
+        with warehouse.updating(wave) as update:
+            update.append(warehouse.tables, new, tables)
 
 
 def start_loading(

@@ -1,7 +1,10 @@
 """Expected rows of the queries that run whole warehouse jobs."""
 
+import re
 from collections import Counter, defaultdict
 
+from tests.brute_force.quality import revision_text
+from tests.brute_force.values import grouped
 from tests.compare import canonical_json
 
 
@@ -89,3 +92,34 @@ def publish_tenant_databases(w):
         for column in columns:
             n_values = sum(column in row for row in rows[tenant, view])
             yield tenant, ("layer", "child", "grandchild")[level], view, column, n_rows, n_values, None
+
+
+def keep_sql_names_current(w):
+    readings = [grouped(publish_tenant_databases(side), lambda row: row[:3]) for side in (w, w.next_night)]
+    built = {}
+    for stage, objects in enumerate([*readings, *reversed(readings)], 1):
+        built |= objects
+        for key, columns in built.items():
+            if key in objects:
+                yield stage, *key, columns[0][4], len(columns), sum(column[5] for column in columns)
+            else:
+                yield stage, *key, 0, len(columns) if key[1] == "table" else 0, 0
+
+
+def consolidate_tenant_layers(w):
+    def age(row):
+        match = re.match("([0-9]{1,9})-", revision_text(w.documents[w.sources[row.tenant], row.record.doc_id]) or "")
+        return int(match[1]) if match else 0, row.tenant
+
+    shared = defaultdict(set)
+    for _, view, level, _, columns in _views(w):
+        shared[view, level] |= columns
+    cells = {(*view, row["gid"]): row for view, rows in _view_rows(w).items() for row in rows}
+    copies = grouped(w.layer_rows, lambda row: row.record.id)
+    winners = (max(copies[record_id], key=age) for record_id in sorted(copies))
+    for view, rows in grouped(winners, lambda row: row.view).items():
+        for gid, row in enumerate(rows, 1):
+            shown = cells[row.tenant, view, canonical_json(str(row.gid))]
+            designation = row.designation if "designation" in shown else None
+            counts = len(copies[row.record.id]), len(shared[view, 0]), len(shown)
+            yield view, gid, row.record.id, row.tenant, designation, row.geom.text, *counts

@@ -120,9 +120,9 @@ def test_strict_publishing_names_the_record_and_keeps_the_old_views(root, wareho
 
 
 def test_publishing_only_what_changed_leaves_current_views_untouched(root, warehouse):
-    before = files_in(root / "warehouse", "*/table=v_*/*")
+    before = files_in(root / "warehouse", "*/*/table=v_*/*")
     _run(root, "publish {lookup_mapping} {lookup_codes} --only-changed")
-    assert files_in(root / "warehouse", "*/table=v_*/*") == before != set()
+    assert files_in(root / "warehouse", "*/*/table=v_*/*") == before != set()
 
 
 def test_typed_copies(root, warehouse):
@@ -152,9 +152,18 @@ def test_a_second_export_replaces_the_first(spark, root, warehouse):
     assert not file.parent.exists()
 
 
+def test_a_second_consolidation_replaces_the_first(spark, root, warehouse):
+    command = "consolidate {source_registry} --exports {root} {model} --target {root}/regional --region all"
+    _run(root, command)
+    combined = spark.sql("SELECT gid, _id, _tenant, _copies FROM embank_all.v_desordre_p")
+    assert_rows(combined, [(1, "d1", "demo", 1), (2, "d6", "demo", 1)])
+    _run(root, command, "without_layers")
+    assert spark.sql("SHOW TABLES IN embank_all").where("NOT isTemporary").isEmpty()
+
+
 def test_load_registers_the_pair_and_merge_applies_changes(spark, root):
     _run(root, "load --exports {root} {model} --source db_demo --tenant new", "second")
     _run(root, "merge {model} --changes {root}/doc_changes.parquet", "second")
     second = Warehouse(spark, f"{root}/second")
     assert_rows(second.registry.read(), [("db_demo", "new")])
-    assert second.table("new", "desordre").count() == 5
+    assert second.table("new", "desordre").count() == spark.table("embank_new.desordre").count() == 5
