@@ -3,7 +3,8 @@
 A step of a path is a tag with its first class, or else its id, in which all numbers are alike: ``div.post-0``. A
 container that has neither goes by its place among such siblings. Pages made from one template therefore share their
 paths. Elements that declare themselves page furniture give no blocks. Forms and elements with a telltale name are
-*suspects*: they give none either, unless the page turns out to have its article inside them.
+*suspects*: they give none either, unless the page turns out to have its article inside them. A name that only hints
+at furniture, like ``related-work``, drops nothing. No block is ever dropped for its length or its number of links.
 """
 
 import dataclasses
@@ -31,10 +32,18 @@ _FURNITURE_WORDS = frozenset(
     header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies reply share
     sidebar social sponsor sponsored subscribe toolbar topbar""".split()
 )
-# Furniture of these names holds the title of the site, so a title inside it is no sign of an article.
+# Furniture of these names holds the title of the site, unless it lies within an article.
 _HEADER_WORDS = frozenset("banner header masthead topbar".split())
-# Class names that begin like this describe the content or the layout, as in "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-", "entry-header", "post-header", "article-header")
+# Words that say where or how something is shown. Beside a furniture word, they leave no doubt about a name.
+_LAYOUT_WORDS = frozenset(
+    """area bar block bottom box btn button buttons column container form global icon icons inline inner item items
+    layout left link links list main mobile module outer page panel posts primary reader right secondary section signup
+    site slot stories sticky thread tools top unit user widget wrap wrapper""".split()
+)
+# What the links of a menu say that leads through a site rather than to sources.
+_NAVIGATION_WORDS = frozenset("back first home index last newer next older page prev previous to top up".split())
+# The classes of table parts and of code describe their content.
+_CONTENT_TAGS = frozenset("caption code pre tbody tfoot th thead tr".split())
 # The open elements that a start tag ends without saying so.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -45,9 +54,6 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _BLOCKS = _PARAGRAPHS | _GROUPS | _CONTAINERS | _FURNITURE_BLOCKS
-_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
-# A suspect with a title but no article element, and with at most this much text, is a notice or a true form.
-_NOTICE_CHARACTERS = 200
 
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)|({_RAW})(?=[\s>]).*?(?:</\1\s*>|\Z)|[!?][^>]*+>?"""
@@ -55,14 +61,16 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_REFERENCE = re.compile("&#([0-9]{8,})")
 
 
 @dataclasses.dataclass(slots=True)
 class Element:
-    """An element with the hash of its path, and the amount of text and of links inside it.
+    """An element with the hash of its path, and the amount of text inside it.
 
     Furniture ``is_certain`` unless it lies only within suspects, in which case its text counts as ``withheld``.
-    ``suspect_at`` is the place of a suspect's start tag in the source.
+    ``suspect_at`` is the place of a suspect's start tag in the source. ``is_doubtful`` says that its name or one
+    around it hints at furniture.
     """
 
     tag: str
@@ -75,49 +83,81 @@ class Element:
     withheld: int = 0
     stop_block: int = 0
     characters: int = 0
-    linked: int = 0
-    links: int = 0
+    is_doubtful: bool = False
+    only_navigates: bool = True
     score: float = 0.0
     has_title: bool = False
     nameless_children: int = 0
 
 
 class Page(NamedTuple):
-    """The blocks in page order, the containers that hold any, inner ones first, and the paths of those without."""
+    """The blocks in page order, the containers that hold any, inner ones first, and the paths of those without.
+
+    ``titles`` are the numbers of the blocks that are main headings, and ``links`` of those that are only links.
+    """
 
     blocks: list[str]
     containers: list[Element]
     empty_paths: set[int]
+    titles: list[int]
+    links: set[int]
+
+    def lead_of(self, container: Element) -> list[str]:
+        """The title and the text after it, if they stand beside a plain container that has no title of its own."""
+        around = container
+        while around.parent and around.first_block == container.first_block and around.tag not in ("article", "main"):
+            around = around.parent
+        title = max((at for at in self.titles if around.first_block <= at < container.stop_block), default=None)
+        if title is None:
+            return []
+        return [self.blocks[at] for at in range(title, container.first_block) if at == title or at not in self.links]
+
+
+def _unescape(text: str) -> str:
+    """Decode character references, even those with more digits than Python converts. Eight are beyond Unicode."""
+    return html.unescape(_LONG_REFERENCE.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", text))
 
 
-def _describe(tag: str, source: str) -> tuple[str, bool, bool]:
-    """A start tag's step in a path, whether its attributes make it certain furniture, and whether a suspect."""
+class _Description(NamedTuple):
+    step: str
+    is_certain: bool = False
+    is_suspect: bool = False
+    is_doubtful: bool = False
+
+
+def _describe(tag: str, source: str, in_article: bool, in_code: bool) -> _Description:
+    """A start tag's step in a path, and what its attributes say about its being furniture."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = f"{attributes.get('class', '')} {attributes.get('id', '') if tag not in _PARAGRAPHS else ''}".split()
-    telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
-    words = _FURNITURE_WORDS.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)))
-    if tag in _HEADINGS:
-        words -= {"header"}
+    hints, telltale = set(), set()
+    for name in () if in_code or tag in _CONTENT_TAGS else names:
+        words = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", name))) - _LAYOUT_WORDS
+        if in_article or tag in _HEADINGS:
+            words.discard("header")
+        hints |= words & _FURNITURE_WORDS
+        telltale |= words if words <= _FURNITURE_WORDS else set()
     is_certain = (
-        not words.isdisjoint(_HEADER_WORDS)
+        not telltale.isdisjoint(_HEADER_WORDS)
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
     )
-    return f"{tag}.{re.sub('[0-9]+', '0', names[0].lower())}" if names else tag, is_certain, bool(words)
+    step = f"{tag}.{re.sub('[0-9]+', '0', names[0].lower())}" if names else tag
+    return _Description(step, is_certain, bool(telltale), bool(hints))
 
 
 class _Reader:
     """Follows the open elements of one page, forgiving missing and stray end tags as browsers do."""
 
     def __init__(self, decay: float, wrappers: frozenset[int] = frozenset()):
-        self.page = Page([], [], set())
+        self.page = Page([], [], set(), [], set())
         self._decay = decay
         self._wrappers = wrappers
         self._title, self._title_in_article = None, False
         self._top = Element("body", 0, None, False, 0)
         self._open = Counter()
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._has_plain_words = [], 0, False
+        self._has_certain_text = False
 
     def read(self, source: str) -> Page:
         done = 0
@@ -136,22 +176,33 @@ class _Reader:
         return self.page
 
     def wrappers(self) -> frozenset[int]:
-        """The places of the suspects around the title, if the page has no article outside them and less text."""
+        """The places of the suspects around the title, if the page has no article outside them and less text.
+
+        A title that stands directly in a suspect is that of a form or a notice, unless the page has nothing else.
+        """
         if not self._title or any(kept.has_title or kept.tag in ("article", "main") for kept in self.page.containers):
             return frozenset()
+        has_other_text = self.page.blocks or self._has_certain_text
+        if self._title.parent.suspect_at is not None and has_other_text and not self._title_in_article:
+            return frozenset()
         suspects, element = [], self._title
         while element:
             if element.suspect_at is not None:
                 suspects.append(element)
             element = element.parent
-        to_beat = max(sum(map(len, self.page.blocks)), 0 if self._title_in_article else _NOTICE_CHARACTERS)
-        return frozenset(suspect.suspect_at for suspect in suspects if suspect.withheld > to_beat)
+        outside = sum(map(len, self.page.blocks))
+        return frozenset(suspect.suspect_at for suspect in suspects if suspect.withheld > outside)
 
     def _text(self, piece: str) -> None:
         if not self._top.is_furniture:
-            self._pieces.append(html.unescape(piece))
-            self._linked += len(self._pieces[-1].strip()) if self._open["a"] else 0
-        elif not (self._top.is_certain or self._open["a"]):
+            self._pieces.append(text := _unescape(piece))
+            if self._open["a"]:
+                self._linked += len(text.strip())
+            else:
+                self._has_plain_words = self._has_plain_words or any(map(str.isalnum, text))
+        elif self._top.is_certain:
+            self._has_certain_text |= not (self._open["form"] or piece.isspace())
+        elif not self._open["a"]:
             self._top.withheld += len(piece.strip())
 
     def _start(self, tag: str, attributes: str, place: int) -> None:
@@ -163,8 +214,10 @@ class _Reader:
         closes_itself = tag not in _BLOCKS and attributes[-2:] in ("/", '"/', " /")
         if closes_itself or tag in _VOID or tag in ("html", "head", "body"):
             return
-        step, is_certain, is_suspect = _describe(tag, attributes) if attributes else (tag, False, False)
-        heads_article = tag == "header" and (self._open["article"] or self._open["main"])
+        in_article, in_code = self._open["article"] or self._open["main"], self._open["pre"] or self._open["code"]
+        description = _describe(tag, attributes, in_article, in_code) if attributes else _Description(tag)
+        step, is_certain, is_suspect, is_doubtful = description
+        heads_article = tag == "header" and in_article
         is_certain |= tag in _FURNITURE_TAGS and tag != "form" and not heads_article
         is_suspect = (is_suspect or tag == "form") and place not in self._wrappers
         parent = self._top
@@ -177,7 +230,7 @@ class _Reader:
         is_furniture = tag != "main" and (is_certain or is_suspect or parent.is_furniture)
         self._top = element = Element(tag, path, parent, is_furniture, len(self.page.blocks), is_certain)
         element.suspect_at = place if is_suspect else None
-        element.links = int(tag == "a" and not is_furniture)
+        element.is_doubtful = tag != "main" and (is_doubtful or parent.is_doubtful)
         self._open[tag] += 1
         if tag == "h1" and not (is_certain or self._title_in_article) and (self._open["article"] or not self._title):
             self._title, self._title_in_article = element, self._open["article"] > 0
@@ -198,11 +251,25 @@ class _Reader:
     def _end_block(self) -> None:
         if self._pieces:
             if block := " ".join("".join(self._pieces).split()):
+                is_links = self._linked > 0 and not self._has_plain_words
+                if is_links:
+                    self.page.links.add(len(self.page.blocks))
+                if self._open["h1"]:
+                    self.page.titles.append(len(self.page.blocks))
                 self.page.blocks.append(block)
                 self._top.characters += len(block)
-                self._top.linked += self._linked
+                self._top.only_navigates &= is_links and _NAVIGATION_WORDS.issuperset(re.findall(r"\w+", block.lower()))
                 self._top.score += len(block) - self._linked
-            self._pieces, self._linked = [], 0
+            self._pieces, self._linked, self._has_plain_words = [], 0, False
+
+    def _discard(self, menu: Element) -> None:
+        page = self.page
+        page.links.difference_update(range(menu.first_block, len(page.blocks)))
+        del page.blocks[menu.first_block :]
+        while page.titles and page.titles[-1] >= menu.first_block:
+            page.titles.pop()
+        while page.containers and page.containers[-1].first_block >= menu.first_block:
+            page.containers.pop()
 
     def _pop(self) -> Element:
         element = self._top
@@ -211,11 +278,8 @@ class _Reader:
             self._end_block()
         self._top = parent = element.parent
         self._open[element.tag] -= 1
-        is_linked = element.links >= _MENU_LINKS and element.linked > _MENU_LINK_SHARE * element.characters
-        if is_linked and element.tag in ("ul", "ol", "div"):
-            del self.page.blocks[element.first_block :]
-            while self.page.containers and self.page.containers[-1].first_block >= element.first_block:
-                self.page.containers.pop()
+        if element.characters and element.only_navigates and element.tag in ("ul", "ol", "div"):
+            self._discard(element)
             return element
         element.stop_block = len(self.page.blocks)
         if is_container and element.characters:
@@ -225,8 +289,7 @@ class _Reader:
         if parent:
             parent.withheld += element.withheld
             parent.characters += element.characters
-            parent.linked += element.linked
-            parent.links += element.links
+            parent.only_navigates &= element.only_navigates
             is_title = element.tag == "h1" and element.characters > 0
             parent.has_title |= is_title or (element.has_title and not is_container)
             stands_apart = is_container and (element.tag == "article" or not self._open["article"])

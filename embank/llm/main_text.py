@@ -18,6 +18,7 @@ WINS_WITH_ONE_IN = 10
 
 _DECAY = 0.7
 _TAG_BONUS = {"article": 2.5, "main": 1.5}
+_DOUBT = 0.1
 
 
 def _host() -> Column:
@@ -28,8 +29,10 @@ def _host() -> Column:
 
 
 def _merit(container: Element) -> float:
-    """A container that holds the page's title itself is as good as an ``article``."""
-    return container.score * _TAG_BONUS.get("article" if container.has_title and container.parent else container.tag, 1)
+    """A container that holds a title itself is as good as an ``article``, whatever its name hints at."""
+    if container.has_title and container.parent:
+        return container.score * _TAG_BONUS["article"]
+    return container.score * _TAG_BONUS.get(container.tag, _DOUBT if container.is_doubtful else 1)
 
 
 def _best_path(page: Page) -> int | None:
@@ -45,8 +48,9 @@ def _extract(source: str, winners: list[int] | None) -> str:
     filled = {element.path for element in page.containers}
     present = (path for paths in (filled, page.empty_paths) for path in winners or () if path in paths)
     path = next(present, _best_path(page))
-    chosen = (element for element in page.containers if element.path == path)
-    return "\n\n".join(block for element in chosen for block in page.blocks[element.first_block : element.stop_block])
+    chosen = [element for element in page.containers if element.path == path]
+    lead = page.lead_of(chosen[0]) if chosen else []
+    return "\n\n".join(lead + [block for part in chosen for block in page.blocks[part.first_block : part.stop_block]])
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
@@ -68,12 +72,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text`` to ``pages(url, html, ...)``: the article's blocks in page order, with a blank line between them.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out. Character
-    references are decoded and white space inside a block becomes one space. Pages are read whole, and nothing is cut.
+    references are decoded and white space inside a block becomes one space. Pages are read whole, and nothing is cut. A
+    title and a lead that stand beside the article's body belong to it.
 
     A page follows the strongest winning path that leads to text, with ties settled by the path's hash. If its winning
     containers are all empty, it has no article. If it has none, or no host, it follows its own best container. Null or
     empty ``html`` gives the empty text. Every row comes back once, repeated rows each have a vote, and a column named
-    ``text`` is replaced. The pages of large hosts are not shuffled.
+    ``text`` is replaced. An empty table stays empty. The pages of large hosts are not shuffled.
     """
     tune(pages.sparkSession)
     host, n_pages, paths = spare_name(), spare_name(), spare_name()

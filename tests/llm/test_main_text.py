@@ -1,7 +1,9 @@
 """Main-text extraction, on pages that are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -66,6 +68,30 @@ SINGLE_PAGES = {
         "<div><div><h1>Title</h1><p>The story.</p></div><div>" + "<div>So very true!</div>" * 4,
         "Title\n\nThe story.",
     ),
+    **{
+        f"{n} linked sources": (
+            "<article><p>See:</p><ul>" + "<li><a href=1>A long study</a>" * n,
+            "\n\n".join(["See:", *["A long study"] * n]),
+        )
+        for n in (2, 3, 50)
+    },
+    **{
+        f"{n} characters in a {opening}": (f"{opening}<h1>Title</h1><p>{'x' * n}</p></form>", f"Title\n\n{'x' * n}")
+        for n in (1, 190, 210)
+        for opening in ("<form>", "<footer>c</footer><form><div>")
+    },
+    "names that only hint at furniture": (
+        '<article><header class="article__header"><h1>Title</h1></header><section id="related-work">One.</section>'
+        '<section id="social-history">Two.</section><table><tr class="header"><th>Year</table>'
+        '<pre>x <span class="hljs-comment"># a</span> <i class="comment"># b</i></pre><div class="share-bar">no</div>',
+        "Title\n\nOne.\n\nTwo.\n\nYear\n\nx # a # b",
+    ),
+    "title, lead and body side by side": (
+        '<div class="x">Weather</div><div class="title"><h1>Title</h1></div><div class="lead">Lead.</div>'
+        f'<div><a href=1>Print</a></div><div class="body"><p>{prose(0, 80)}</p></div><div class="y">Buy now</div>',
+        f"Title\n\nLead.\n\n{prose(0, 80)}",
+    ),
+    "endless references": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
     "plain text": ("just  words", "just words"),
     "only furniture": ("<nav>Home</nav><script>never closed", ""),
     "deep": ("<div>" * 20_000 + "bottom", "bottom"),
@@ -101,6 +127,21 @@ def test_a_host_overrules_a_misleading_page_and_keeps_its_second_template(spark)
     assert_rows(result, rows)
 
 
+def test_the_vote_equals_a_plain_count(spark):
+    rng, rows = random.Random(0), []
+    for host in range(12):
+        favourites = rng.choices("abcd", [20, 6, 2, 1], k=rng.choice([1, 3, 40]))
+        votes = Counter(favourites)
+        winners = {name: n for name, n in votes.items() if n > 1 and 10 * n >= len(favourites)}
+        for own in favourites:
+            other = rng.choice([name for name in "abcde" if votes[name] != votes[own]])
+            texts = {own: prose(len(rows), 50), other: "Brief."}
+            page = "".join(f'<div class="{name}">{text}</div>' for name, text in texts.items())
+            rows.append((len(rows), f"//h{host}.example", page, texts[max(texts, key=lambda n: winners.get(n, 0))]))
+    assert any(row[3] == "Brief." for row in rows)
+    assert_rows(extract_main_text(documents(spark, [row[:3] for row in rows], SCHEMA)), rows)
+
+
 def test_a_page_that_leaves_the_winning_container_empty_has_no_text(spark):
     articles = [*(prose(at, 80) for at in range(3)), ""]
     rows = [
