@@ -5,10 +5,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embank.functions.binding import constant
+from embank.llm.buffers import as_lists
 from embank.llm.frames import per_row, whole_text, with_results
 from embank.llm.ftrl import Ftrl, Sparse, fit_temperature, log_softmax
 from embank.session import tune
@@ -17,10 +18,12 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 18
 MAX_TRAINING_ROWS = 4_000
+MAX_LANGUAGES = 500
 MIN_SCORE = 0.65
 
 _CALIBRATE_ON_ONE_IN = 5
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_FITTED = "languages array<string>, features array<bigint>, weights array<float>, temperature double"
 
 
 def ngram_counts(text: str) -> Sparse:
@@ -48,6 +51,15 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def of_used_features(
+        cls, languages: Iterable[str], idf: np.ndarray, features: np.ndarray, weights: np.ndarray
+    ) -> "LanguageModel":
+        """The uncalibrated model that has a row of ``weights`` for each of some ``features``."""
+        rows = np.zeros(len(idf), np.int32)
+        rows[features] = 1 + np.arange(len(features))
+        return cls(tuple(languages), idf, rows, np.pad(weights, ((1, 0), (0, 0))))
+
     def logits(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The uncalibrated evidence for each language."""
         return (_tf_idf(features, counts, self.idf) @ self.weights.take(self.rows.take(features), 0)).astype(float)
@@ -77,16 +89,40 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
     return (1 + np.log((1 + n_documents) / (1 + counts))).astype(np.float32)
 
 
-def _training_sample(labelled: DataFrame, sizes: dict[str, int], max_rows: int) -> tuple[list[Sparse], list[str]]:
-    """The n-gram counts and languages of up to ``max_rows`` distinct texts, about as many for each language."""
-    rates = constant({lang: max_rows / len(sizes) / size for lang, size in sizes.items()}, "map<string,double>")
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) / rates[F.col("lang")])
-    chosen = drawn.where("draw < 1").distinct().orderBy("draw", "lang").limit(max_rows)
-    count = per_row(ngram_counts, "struct<features: array<int>, counts: array<int>>")
-    sample = chosen.select("draw", "lang", count("text").alias("ngrams")).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
-    examples = [(row["features"].values.to_numpy(), row["counts"].values.to_numpy()) for row in sample["ngrams"]]
-    return examples, sample["lang"].to_pylist()
+def _training_sample(labelled: DataFrame, n_texts: dict[str, int], max_rows: int) -> DataFrame:
+    """``(text, lang, turn)``: each language's equal share of ``max_rows``, its distinct texts with the least hashes.
+
+    ``n_texts`` counts those texts. It lets all but twice the share be ruled out by their hash before any is shuffled.
+    """
+    share = max_rows // len(n_texts)
+    reach = constant({lang: (2 * share + 64) / n for lang, n in n_texts.items()}, "map<string,double>")
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    return labelled.where(draw < reach[F.col("lang")]).distinct().withColumn("turn", turn).where(F.col("turn") <= share)
+
+
+def _fit(sample: DataFrame, idf: np.ndarray, learner: Ftrl) -> LanguageModel:
+    """Fit and calibrate in one task, which sends back only the weights that are not zero."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        counted = {(row["lang"], row["turn"]): ngram_counts(row["text"]) for row in rows}
+        examples, (names, turns) = [counted[key] for key in sorted(counted)], zip(*sorted(counted))
+        languages, labels = np.unique_inverse(np.array(names, object))
+        kept_back = np.array(turns) % _CALIBRATE_ON_ONE_IN == 0
+        training = [(examples[at][0], _tf_idf(*examples[at], idf)) for at in np.flatnonzero(~kept_back)]
+        weights = learner.fit(training, labels[~kept_back], len(idf), len(languages))
+        used = np.flatnonzero(weights.any(axis=1))
+        model = LanguageModel.of_used_features(languages, idf, used, weights[used])
+        logits = np.array([model.logits(*examples[at]) for at in np.flatnonzero(kept_back)])
+        lists = {"languages": languages, "features": used, "weights": weights[used].ravel()}
+        fields = {name: as_lists(values, [0, len(values)]) for name, values in lists.items()}
+        yield pa.record_batch(fields | {"temperature": [fit_temperature(logits, labels[kept_back])]})
+
+    *lists, temperature = (column[0] for column in sample.repartition(1).mapInArrow(fit, _FITTED).toArrow().columns)
+    languages, features, weights = (values.values.to_numpy(zero_copy_only=False) for values in lists)
+    model = LanguageModel.of_used_features(languages, idf, features, weights.reshape(len(features), len(languages)))
+    return dataclasses.replace(model, temperature=temperature.as_py())
 
 
 def fit_language_model(
@@ -95,31 +131,29 @@ def fit_language_model(
     """Learn from ``docs(text, lang)``, leaving out rows without a language or without a letter.
 
     Document frequencies cover all those rows. The weights are fitted on a sample of at most ``max_training_rows``
-    whole texts, chosen by their hash, of which a fifth is kept back to fit the temperature. Copies count once there.
+    whole texts, of which a fifth is kept back to fit the temperature. Every language is in it, and copies of a text
+    have no effect on it. An empty table gives a model without languages. More languages than the sample has rows, or
+    than :data:`MAX_LANGUAGES`, raise ``ValueError``.
     """
     tune(docs.sparkSession)
-    usable = docs.where(F.isnotnull("lang") & _has_letter())
+    usable, max_languages = docs.where(F.isnotnull("lang") & _has_letter()), min(MAX_LANGUAGES, max_training_rows)
     labelled = usable.select(whole_text().alias("text"), F.col("lang").cast("string"))
-    sizes = dict(labelled.groupBy("lang").count().collect())
-    idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
-    examples, names = _training_sample(labelled, sizes, max_training_rows)
-    languages, firsts, labels = np.unique(np.array(names, object), return_index=True, return_inverse=True)
-    kept_back = (np.arange(len(labels)) - firsts[labels] + 1) % _CALIBRATE_ON_ONE_IN == 0
-
-    training = [(examples[at][0], _tf_idf(*examples[at], idf)) for at in np.flatnonzero(~kept_back)]
-    weights = learner.fit(training, labels[~kept_back], len(idf), len(languages))
-    is_used = weights.any(axis=1)
-    rows = (np.cumsum(is_used) * is_used).astype(np.int32)
-    model = LanguageModel(tuple(languages), idf, rows, np.pad(weights[is_used], ((1, 0), (0, 0))))
-    logits = np.array([model.logits(*examples[at]) for at in np.flatnonzero(kept_back)])
-    return dataclasses.replace(model, temperature=fit_temperature(logits, labels[kept_back]))
+    counted = labelled.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    sizes = counted.orderBy("lang").take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The documents have more than {max_languages} languages")
+    idf = _inverse_document_frequencies(labelled, sum(n_rows for _, n_rows, _ in sizes))
+    if not sizes:
+        return LanguageModel.of_used_features([], idf, np.empty(0, int), np.empty((0, 0)))
+    return _fit(_training_sample(labelled, {lang: n for lang, _, n in sizes}, max_training_rows), idf, learner)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` alone and without a shuffle.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model had nothing to learn
-    from. A tie goes to the language that sorts first. Every row comes back, and columns of these names are replaced.
+    from. A tie goes to the language that sorts first. Every row comes back, an empty table stays empty, and columns
+    of these names are replaced.
     """
     return with_results(docs, _prediction(model))
 

@@ -1,13 +1,18 @@
 """Language identification: accuracy on held-out texts, sparsity and calibration. The languages are made up."""
 
+import dataclasses
+import math
 import zlib
+from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from embank.llm import queries
+from embank.llm import language_id, queries
 from embank.llm.ftrl import Ftrl, fit_temperature, log_softmax
-from embank.llm.language_id import fit_language_model, identify_languages, keep_identified
+from embank.llm.language_id import fit_language_model, identify_languages, keep_identified, ngram_counts
 from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, documents, prose, with_clashing_columns
 
 SYLLABLES = {"aa": ("ka", "lo", "mi", "ne"), "bb": ("sch", "ür", "ein", "ne"), "cc": ("да", "ни", "ло", "ка")}
@@ -41,6 +46,64 @@ def test_partitioning_does_not_change_the_model(labelled, model):
     assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
 
 
+def test_a_flood_of_copies_changes_no_training_text_and_loses_no_language(spark):
+    rows = [(prose(seed, 30, syllables), lang) for lang, syllables in SYLLABLES.items() for seed in range(100)]
+    plain = documents(spark, rows, LABELLED)
+    flooded = plain.union(spark.range(30_000).select(*map(F.lit, rows[0])))
+    with mock.patch.object(language_id, "_training_sample", wraps=language_id._training_sample) as sampling:
+        model = fit_language_model(flooded, max_training_rows=30)
+    arguments = sampling.call_args.args, (plain, dict.fromkeys(SYLLABLES, 100), 30)
+    with_copies, without = (sorted(language_id._training_sample(*given).collect()) for given in arguments)
+    assert with_copies == without and len(without) == 30
+    assert keep_identified(plain, model).count() == len(rows)
+
+
+def test_scores_follow_from_tf_idf_over_all_labelled_rows(labelled, model):
+    texts = [row.text for row in labelled.collect() if row.lang in SYLLABLES]
+    frequencies = Counter(feature for text in texts for feature in ngram_counts(text)[0])
+    sample = prose("new", 3, SYLLABLES["aa"] + SYLLABLES["bb"])
+    values = {
+        feature: (1 + math.log(count)) * (1 + math.log((1 + len(texts)) / (1 + frequencies[feature])))
+        for feature, count in zip(*ngram_counts(sample))
+    }
+    evidence = sum(value * model.weights[model.rows[feature]] for feature, value in values.items())
+    odds = np.exp(evidence / math.hypot(*values.values()) / model.temperature)
+    assert model.predict(sample) == (model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-4))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    assert dataclasses.replace(model, weights=0 * model.weights).predict("ür") == ("aa", pytest.approx(1 / 3))
+
+
+def test_ftrl_follows_the_update_rule_weight_by_weight():
+    learner, rng = Ftrl(epochs=1), np.random.default_rng(1)
+    examples, labels = [(rng.choice(6, 3, replace=False), rng.random(3)) for _ in range(30)], rng.integers(2, size=30)
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(key):
+        rate = (learner.beta + math.sqrt(n[key])) / learner.alpha + learner.l2
+        return 0 if abs(z[key]) <= learner.l1 else (math.copysign(learner.l1, z[key]) - z[key]) / rate
+
+    for at in np.random.default_rng(learner.seed).permutation(30):
+        odds = [math.exp(sum(x * weight((feature, k)) for feature, x in zip(*examples[at]))) for k in range(2)]
+        for key, x in (((feature, k), x) for feature, x in zip(*examples[at]) for k in range(2)):
+            gradient = x * (odds[key[1]] / sum(odds) - (key[1] == labels[at]))
+            z[key] += gradient - (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / learner.alpha * weight(key)
+            n[key] += gradient**2
+    expected = [[weight((feature, k)) for k in range(2)] for feature in range(6)]
+    assert np.allclose(learner.fit(examples, labels, 6, 2), expected, atol=1e-4)
+
+
+def test_held_out_labels_have_no_effect(spark, tmp_path):
+    def label(doc_id, lang):
+        return "wrong" if zlib.crc32(b"%d" % doc_id) % 5 == 0 else lang
+
+    truth = dict(enumerate([*SYLLABLES] * 30))
+    rows = [(doc_id, prose(doc_id, 20, SYLLABLES[lang]), label(doc_id, lang)) for doc_id, lang in truth.items()]
+    documents(spark, rows, f"doc_id bigint, {LABELLED}").write.parquet(str(tmp_path / "documents.parquet"))
+    assert dict(queries.document_languages(spark, str(tmp_path)).select("doc_id", "lang_pred").collect()) == truth
+
+
 def test_the_l1_penalty_zeroes_uninformative_features():
     rng = np.random.default_rng(0)
     labels = rng.integers(2, size=400)
