@@ -8,7 +8,7 @@ which a term ``t`` gives away ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))``. Probab
 import dataclasses
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from embank.llm.frames import document_key, look_up, per_row, spare_name, whole_text, with_results
 from embank.llm.identifiers import POSSIBLE_IDENTIFIER, entity_name, find_identifiers
 from embank.llm.spans import SPANS_TYPE, Span, masks, rewrite
-from embank.operators.skew import join_skewed
+from embank.operators.skew import join_grid, join_skewed
 from embank.session import tune
 from embank.sources.scratch import stage
 
@@ -84,15 +84,21 @@ def _holders(suspects: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _entities(holders: DataFrame) -> DataFrame:
-    """``(entity_hash, row, key, n_entity)``: the entities to score in each document.
+    """``(entity_hash, row, n_entity, fullest_row)``: the entities to score in each document.
 
     Entities found in exactly the same documents score alike, so one stands for all, as in a long list of addresses.
+    ``fullest_row`` is the one of those documents that has the most pairs of an entity and a term.
     """
-    held = holders.select("row", "key", F.explode("entities").alias("entity"))
-    held = held.select("row", "key", F.xxhash64("entity").alias("entity_hash"))
-    counts = held.groupBy("entity_hash").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows"))
-    chosen = counts.groupBy("n_entity", "rows").agg(F.min("entity_hash").alias("entity_hash")).drop("rows")
-    return join_skewed(held, stage(chosen), ["entity_hash"], "n_entity")
+    n_pairs = (F.size("entities").cast("bigint") * F.size("terms")).alias("n_pairs")
+    entity_hash = F.explode(F.transform("entities", lambda name: F.xxhash64(name))).alias("entity_hash")
+    held = holders.select("row", "entities", n_pairs).select("row", "n_pairs", entity_hash)
+    counts = held.groupBy("entity_hash").agg(
+        F.count("*").alias("n_entity"),
+        F.bit_xor(F.xxhash64("row")).alias("rows"),
+        F.max(F.struct("n_pairs", "row"))["row"].alias("fullest_row"),
+    )
+    chosen = counts.groupBy("n_entity", "rows", "fullest_row").agg(F.min("entity_hash").alias("entity_hash"))
+    return join_skewed(held.drop("n_pairs"), stage(chosen.drop("rows")), ["entity_hash"], "n_entity")
 
 
 def _term_counts(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
@@ -118,25 +124,46 @@ def _term_counts(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFra
     return names.groupBy(F.xxhash64("name").alias("term_hash")).agg(F.sum("n").alias("n_term"))
 
 
+def _risky_by_recurring(terms: DataFrame, entities: DataFrame, gives_away: Callable[..., Column]) -> DataFrame:
+    """``(row, term)`` for the terms that give away an entity by sharing two or more documents with it.
+
+    Such a pair also meets outside the entity's fullest document. Pairs are therefore formed only in the others, and
+    merely looked up in that one, which keeps a long list of names and addresses from being paired with itself.
+    """
+    pair, terms = ["entity_hash", "term_hash"], terms.where("n_term > 1").drop("rarest")
+    paired = join_grid(terms, entities.where("row != fullest_row"), ["row"])
+    # A pair shares at most the documents of its rarer side. If it is safe even then, it need not be counted.
+    met = stage(paired.where(gives_away(F.least("n_entity", "n_term"), "n_entity")))
+    counted = met.groupBy(*pair, "n_entity", "n_term", "term", F.col("fullest_row").alias("row")).count()
+    looked_up = counted.join(terms.select("row", "term_hash", F.lit(1).alias("found")), ["row", "term_hash"], "left")
+    risky = stage(looked_up.where(gives_away(F.col("count") + F.zeroifnull("found"), "n_entity")))
+    elsewhere = join_skewed(met, risky.select(*pair, "count"), pair, "count")
+    return elsewhere.select("row", "term").union(risky.where("found = 1").select("row", "term"))
+
+
 def _risky_terms(docs: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
     """``(key, terms)``: the terms and generalisations that give away an entity of the document."""
-    information = F.log(docs.count() / F.col("n_entity"))
+    n_documents = docs.count()
 
-    def gives_away(n_both: Column) -> Column:
+    def gives_away(n_both: Column, n_entity: str) -> Column:
+        information = F.log(n_documents / F.col(n_entity))
         disclosed = information + F.log(n_both / F.col("n_term"))
         return (n_both >= policy.min_documents) & (disclosed > policy.max_disclosure * information)
 
     holders = stage(_holders(suspects, policy))
+    entities = stage(_entities(holders))
     # Spark takes the exploded terms to be as small as their staged arrays, and would otherwise broadcast them.
     counts = stage(_term_counts(docs, holders, policy)).hint("merge")
-    terms = holders.select("row", F.explode(F.concat("terms", "fragments")).alias("term"))
-    terms = join_skewed(terms.withColumn("term_hash", F.xxhash64("term")), counts, ["term_hash"], "n_term")
-    # A pair shares at most the documents of its rarer side. If it is safe even then, it need not be counted.
-    mentions = stage(terms.join(stage(_entities(holders)), "row").where(gives_away(F.least("n_entity", "n_term"))))
-    pair = ["entity_hash", "term_hash"]
-    together = mentions.groupBy(*pair, "n_entity", "n_term").agg(F.count("*").alias("n_both"))
-    risky = stage(together.where(gives_away(F.col("n_both"))).select(*pair, "n_both"))
-    return join_skewed(mentions, risky, pair, "n_both").groupBy("key").agg(F.collect_set("term").alias("terms"))
+    extremes = entities.groupBy("row").agg(F.min("n_entity").alias("rarest"), F.max("n_entity").alias("commonest"))
+    term = F.explode(F.concat("terms", "fragments")).alias("term")
+    terms = holders.join(extremes, "row").select(*extremes.columns, term).withColumn("term_hash", F.xxhash64("term"))
+    # A term that is safe even beside every mention of the document's commonest entity is safe beside all of them.
+    terms = join_skewed(terms, counts, ["term_hash"], "n_term").where(gives_away(F.col("commonest"), "commonest"))
+    terms = stage(terms.drop("commonest"))
+    # If one shared document gives away any entity of that document, it gives away the rarest.
+    at_once = terms.where(gives_away(F.lit(1), "rarest")).select("row", "term")
+    risky = at_once.union(_risky_by_recurring(terms, entities, gives_away))
+    return risky.join(holders.select("row", "key"), "row").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def _sanitise_text(text: str, risky: set[str], policy: Policy) -> tuple[list[Span], str]:
@@ -161,7 +188,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Every row comes back once, whatever its id, and repeated rows count as separate documents. Texts are read whole. One
     without an identifier, such as a null or empty one, has no spans and stays as it is. Only texts that may hold an
-    identifier are shuffled.
+    identifier are shuffled. An empty table stays empty.
     """
     tune(docs.sparkSession)
     is_suspect = whole_text().rlike(POSSIBLE_IDENTIFIER)

@@ -11,6 +11,7 @@ import pytest
 from embank.llm import queries
 from embank.llm.identifiers import find_identifiers
 from embank.llm.sanitising import Policy, sanitise
+from embank.sources import scratch
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, documents, with_clashing_columns
 
@@ -120,6 +121,22 @@ def test_every_name_in_a_long_list_of_addresses_is_removed(spark):
     assert _sanitised(spark, [listing, *others]) == ["[REMOVED] at [EMAIL]\n" * 20_000, *others]
 
 
+def test_a_list_of_addresses_that_each_occur_elsewhere_stages_linearly_many_rows(spark, monkeypatch):
+    staged, write = [], scratch._write_scratch
+
+    def counting(*arguments):
+        location = write(*arguments)
+        staged.append(spark.read.parquet(location).count())
+        return location
+
+    lines = [f"Quux{at} at q{at}@example.org\n" for at in range(20_000)]
+    mentions = [f"Quux{at} at noon" for at in range(20_000)]
+    monkeypatch.setattr(scratch, "_write_scratch", counting)
+    masked = ["quu* at [EMAIL]\n"] * len(lines)
+    assert _sanitised(spark, ["".join(lines), *lines, *mentions]) == ["".join(masked), *masked, *mentions]
+    assert sum(staged) < 30 * len(lines)
+
+
 def test_odd_rows_and_columns(spark):
     marked = [(None, "+1.2.3.4 555 0199 1", "[PHONE]"), *[(905, "a@example.org", "[EMAIL]")] * 2]
     result = sanitise(with_clashing_columns(documents(spark, [*ODD_ROWS, *(row[:2] for row in marked)])))
