@@ -84,13 +84,18 @@ _PARTS_TYPE = "array<struct<kind: string, role: string, scope: int, start: int,
 
 
 def _parts(text: str, detectors: list[_Detector]) -> list[tuple]:
-    """Everything that the detectors find. A weak candidate that overlaps an earlier part is no part of its own."""
+    """Everything that the detectors find. A weak candidate that overlaps an earlier part is no part of its own.
+
+    Only a named secret counts as far as it goes on beyond such a part, as a password with punctuation does.
+    """
     scope_ends = [match.start() for match in _SCOPE_END.finditer(text)]
     parts, is_taken = [], bytearray(len(text))
     for kind, role, pattern, accepts in detectors:
         for match in filter(accepts, re.finditer(pattern, text, re.ASCII)):
             start, end = match.span(0 if kind in CERTAIN_KINDS else match.lastindex or 0)
-            if kind in CERTAIN_KINDS or not any(is_taken[start:end]):
+            if kind == role == "secret":
+                start = max(start, is_taken.rfind(1, start, end) + 1)
+            if kind in CERTAIN_KINDS or (start < end and not any(is_taken[start:end])):
                 parts.append((kind, role, bisect.bisect(scope_ends, start), start, end))
                 is_taken[start:end] = b"\1" * (end - start)
     return parts
@@ -147,7 +152,8 @@ def find_secrets(docs: DataFrame, max_gap: int | None = None) -> DataFrame:
     ``max_gap`` to link only parts that at most so many characters separate.
 
     Texts are read whole; a null or empty one has no spans. Every row comes back once, and parts of different texts are
-    never linked, even if their ids are null or equal. A column named ``spans`` is replaced.
+    never linked, even if their ids are null or equal. A column named ``spans`` is replaced, and an empty table stays
+    empty.
     """
     tune(docs.sparkSession)
     found = docs.select(document_key().alias("key"), F.inline_outer(_scan()))

@@ -66,26 +66,29 @@ def test_parts_are_linked_over_their_whole_scope(spark):
     remarks = "# a remark\n" * 5_000
     expected = {
         settings: profile.format("[IDENTIFIER]", "[ASSIGN]", "[SECRET]"),
+        "password=Tr0ub4dor&3xyz!! user=alice": "[ASSIGN][SECRET] user=[IDENTIFIER]",
         f"user=alice\n{remarks}pwd=hunter": f"user=[IDENTIFIER]\n{remarks}pwd=[SECRET]",
     }
     redacted = redact_secrets(documents(spark, enumerate(expected)))
     assert_rows(redacted.select("text", "redacted"), list(expected.items()))
 
 
-@pytest.mark.parametrize("max_gap", [1, 12, 40])
-def test_the_interval_join_equals_a_comparison_of_all_pairs(spark, max_gap):
+@pytest.mark.parametrize("max_gap", [None, 1, 12, 40])
+def test_linking_equals_a_comparison_of_all_pairs(spark, max_gap):
     rng, texts, expected = random.Random(max_gap), [], []
     for _ in range(300):
         text, parts = "", []
         for name in rng.choices(["user", "pwd", "host"], k=8):
-            text += f"{' ' * rng.randint(1, 25)}{name}="
+            text += rng.choice(["", "", "\n", "\n\n", "\n[next]"]) + f"{' ' * rng.randint(1, 25)}{name}="
             value = "x" * rng.choice([4, 7, 60])
             kind = {"user": "identifier", "pwd": "secret", "host": "endpoint"}[name]
             parts.append((kind, len(text), len(text + value)))
             text += value
 
         def are_linked(a, b):
-            return (a[0] == "secret") != (b[0] == "secret") and max(a[1] - b[2], b[1] - a[2]) <= max_gap
+            between = text[min(a[2], b[2]) : max(a[1], b[1])]
+            is_near = len(between) <= (max_gap or len(text)) and not re.search(r"\n[\n\[]", between)
+            return (a[0] == "secret") != (b[0] == "secret") and is_near
 
         texts.append(text)
         expected.append([part for part in parts if any(are_linked(part, other) for other in parts)])
@@ -110,7 +113,7 @@ def test_the_query_on_the_whole_table(spark, data_dir, given):
         spans = brute_force(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
-        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     expected = [report(row["doc_id"], row["text"]) for row in given("documents")]
-    assert_rows(queries.secret_spans(spark, data_dir).drop("spans"), expected)
+    assert_rows(queries.secret_spans(spark, data_dir), expected)
