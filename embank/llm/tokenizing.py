@@ -28,7 +28,7 @@ from embank.llm.buffers import (
 from embank.llm.frames import whole_text
 from embank.session import tune
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_BYTES = 32 * 1024 * 1024
 
 # Ranges without white space, which in UTF-8 can be told by their first byte.
 _VISIBLE = r"!-~\xc0-\u0fff\u4000-\ud7ff"
@@ -100,10 +100,18 @@ def encode_words(words: pa.Array, tokenizer: Tokenizer, pieces: pa.Array) -> pa.
     return as_lists(ids, np.searchsorted(token_offsets, word_offsets))
 
 
-def tokenize(docs: DataFrame, tokenizer: Tokenizer, max_cached_words: int = MAX_CACHED_WORDS) -> DataFrame:
+def first_entries(words: pa.Array, ids: pa.Array, max_bytes: int) -> list[pa.Array]:
+    """Copies of as many words and their ids as fit into ``max_bytes``. Slices would keep all the others alive."""
+    sizes = pc.binary_length(words).to_numpy() + 4 * np.diff(list_offsets(ids)) + 8
+    n_fitting = np.searchsorted(np.cumsum(sizes), max_bytes, side="right")
+    return [pa.concat_arrays([column[:n_fitting]]) for column in (words, ids)]
+
+
+def tokenize(docs: DataFrame, tokenizer: Tokenizer, max_cached_bytes: int = MAX_CACHED_BYTES) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, without a shuffle. A null or empty text has none.
 
-    A Python worker remembers the first ``max_cached_words`` words that it meets, and encodes those only once.
+    Every row comes back once, an empty table stays empty, and a column named ``ids`` is replaced. A Python worker
+    remembers the first words that it meets, up to ``max_cached_bytes`` with their ids, and encodes those only once.
     """
     # Each worker keeps its own copy of a broadcast from task to task, and with it what it adds to the cache.
     empty_cache = [pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))]
@@ -118,7 +126,7 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, max_cached_words: int = MAX_
             # Numbers are given in order of first appearance, so the known words keep theirs.
             numbered = pa.concat_arrays([known, words]).dictionary_encode()
             ids = pa.concat_arrays([known_ids, encode_words(numbered.dictionary[len(known) :], *encoder)])
-            cache[:] = numbered.dictionary[:max_cached_words], ids[:max_cached_words]
+            cache[:] = first_entries(numbered.dictionary, ids, max_cached_bytes)
             for (documents,) in row_slices(as_lists(numbered.indices[len(known) :], word_offsets)):
                 yield concatenate_lists(ids.take(documents.flatten()), list_offsets(documents))
 

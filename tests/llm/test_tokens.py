@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from embank.llm import queries, rans, word_table
 from embank.llm.buffers import as_lists, offsets_of, pack_numbers, unpack_numbers
 from embank.llm.token_files import read_token_files, write_token_files
-from embank.llm.tokenizing import load_tokenizer, split_batch, split_words, tokenize
+from embank.llm.tokenizing import first_entries, load_tokenizer, split_batch, split_words, tokenize
 from tests.compare import rows_of
 from tests.frames import evaluate
 from tests.llm.corpus import ODD_ROWS, assert_other_columns_kept, documents, with_clashing_columns
@@ -46,11 +46,17 @@ def _same(frame, expected):
     assert sorted(rows_of(frame), key=repr) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("max_cached_words", [3, 100_000])
-def test_cached_tokenizing_equals_the_tokenizer(spark, tokenizer, rows, max_cached_words):
+def test_the_cache_is_bounded_in_bytes_however_long_the_words_are():
+    words, ids = pa.array(["東" * 1000 + str(number) for number in range(100)]), [[7] * 2000] * 100
+    cached = first_entries(words, pa.array(ids, pa.list_(pa.int32())), 50_000)
+    assert len(cached[0]) == 4 and sum(column.get_total_buffer_size() for column in cached) <= 50_000
+
+
+@pytest.mark.parametrize("max_cached_bytes", [50, 10**7])
+def test_cached_tokenizing_equals_the_tokenizer(spark, tokenizer, rows, max_cached_bytes):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     try:
-        encoded = tokenize(documents(spark, rows).coalesce(2), tokenizer, max_cached_words)
+        encoded = tokenize(documents(spark, rows).coalesce(2), tokenizer, max_cached_bytes)
         _same(encoded, [(*row, _ids(tokenizer, row[1])) for row in rows])
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
