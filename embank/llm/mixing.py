@@ -61,7 +61,10 @@ class Mix:
         return joined.select("key.document.doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
-        """An input row for each time it is taken, with its ``epoch`` and ``start``, the size of the mix before it."""
+        """An input row for each time it is taken, with its ``epoch`` and ``start``, the size of the mix before it.
+
+        Input columns of these two names are replaced.
+        """
         key, turn = spare_name(), spare_name()
         keyed = self._docs.withColumn(key, _row_key(self._docs))
         turns = self._served.select(F.col("key").alias(key), F.struct("epoch", "start").alias(turn))

@@ -81,7 +81,8 @@ def nearest_neighbours(
 
     ``score`` is the exact cosine in double precision, and ties go to the smaller ``vec_id``. A query meets only vectors
     of its own length, and gets all of them if there are fewer than ``k``. Queries that could not be indexed get no
-    rows. An id that has several vectors, as a query or as a neighbour, counts once with its best score.
+    rows. An id that has several vectors, as a query or as a neighbour, counts once with its best score. An empty
+    index or an empty table of queries gives no rows.
     """
     tune(index.sparkSession)
     shards = dict(index.groupBy("dimensions").agg(F.max("shard") + 1).collect())

@@ -118,7 +118,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the fields of :func:`text_counts`, ``base_failed``, ``kept``, and as ``reason`` the first rule that rejects.
 
     Each row is judged alone on its whole text, without a shuffle. A null or empty text has no words and so fails the
-    fixed rules. Every row comes back, repeated ones too, and input columns of these names are replaced.
+    fixed rules. Every row comes back, repeated ones too, and input columns of these names are replaced. An empty
+    table stays empty.
     """
     name = spare_name()
     counts = F.col(name)

@@ -101,5 +101,17 @@ def test_the_query_on_the_whole_table(spark, data_dir, given):
         assert words in (0, size, 2 * size) and target <= 2 * source_size
         taken[source] += words
         targets[source] = target
+    totals = Counter()
+    for row in given("documents"):
+        totals[row["source"]] += sizes[row["doc_id"]]
+    weights = dict(zip(sorted(totals, key=lambda source: (source is None, source)), itertools.cycle([5, 2, 1])))
+    full = {}
+    while True:
+        rate = (1.5 * totals.total() - sum(full.values())) / sum(weights[name] for name in weights.keys() - full.keys())
+        overflowing = {name: 2 * size for name, size in totals.items() if rate * weights[name] > 2 * size}
+        if overflowing == full:
+            break
+        full = overflowing
+    assert targets == pytest.approx({name: rate * weight for name, weight in weights.items()} | full)
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     assert all(abs(taken[source] - target) <= max(sizes.values()) for source, target in targets.items())
