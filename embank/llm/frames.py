@@ -1,12 +1,15 @@
 """What the corpus operators share: how they read a text, identify a row and add their results to it."""
 
+import dataclasses
+import pickle
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 
@@ -63,3 +66,37 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
         return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
 
     return F.arrow_udf(apply, result_type)
+
+
+@dataclasses.dataclass(frozen=True)
+class _Recipe:
+    """Unpickles as the result of a call."""
+
+    build: Callable
+    arguments: tuple
+
+    def __reduce__(self) -> tuple:
+        return self.build, self.arguments
+
+
+def broadcast_table(rows: DataFrame, *order: Column) -> Broadcast:
+    """Broadcast rows of a bounded size as an Arrow table, for use in tasks.
+
+    One task compresses the rows, and they stay that way until a Python worker needs them.
+    """
+    schema = to_arrow_schema(rows.schema)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            for batch in batches:
+                writer.write_batch(batch.cast(schema))
+        yield pa.record_batch({"packed": [stream.getvalue().to_pybytes()]})
+
+    def unpack(*streams: bytes) -> pa.Table:
+        batches = [batch for stream in streams for batch in pa.ipc.open_stream(stream)]
+        return pa.Table.from_batches(batches, schema).combine_chunks()
+
+    packed = rows.repartition(1).sortWithinPartitions(*order).mapInArrow(pack, "packed binary").collect()
+    recipe = cloudpickle.dumps(_Recipe(unpack, tuple(row.packed for row in packed)))
+    return rows.sparkSession.sparkContext.broadcast(_Recipe(pickle.loads, (recipe,)))

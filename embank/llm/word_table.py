@@ -26,7 +26,7 @@ from embank.llm.buffers import (
     row_slices,
     unpack_numbers,
 )
-from embank.llm.frames import document_key, look_up, spare_name, whole_text, with_results
+from embank.llm.frames import broadcast_table, document_key, look_up, spare_name, whole_text, with_results
 from embank.llm.tokenizing import encode_words, piece_table, split_batch, split_words
 from embank.session import tune
 from embank.sources.scratch import stage
@@ -91,12 +91,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_bytes: int = MAX
     """Add ``ids`` to ``docs(doc_id, text, ...)``: exactly the tokenizer's ids for the whole text.
 
     Every row comes back once, also if its id is null or repeated. A null or empty text has no ids. An input column
-    named ``ids`` is replaced. The result does not depend on ``max_broadcast_bytes``.
+    named ``ids`` is replaced, and an empty table stays empty. The result does not depend on ``max_broadcast_bytes``.
     """
     table = stage(word_table(docs, tokenizer))
     is_common = _is_common(table, max_broadcast_bytes)
-    commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")]).drop_columns("count")
-    common = docs.sparkSession.sparkContext.broadcast(commonest_first)
+    common = broadcast_table(table.where(is_common), F.desc("count"))
     rare = stage(_rare_word_ids(docs, table.where(~is_common), common))
 
     @F.arrow_udf("binary")
