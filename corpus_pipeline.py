@@ -13,7 +13,7 @@ from embank.llm.jaccard_join import drop_near_duplicates
 from embank.llm.language_id import fit_language_model, keep_identified
 from embank.llm.queries import bpe_digests, read_corpus_table, training_mix
 from embank.llm.sanitising import sanitise
-from embank.sources.scratch import stage
+from embank.sources.scratch import scratch_scope, stage_until_released
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of repeated rows, copies and near copies."""
+    """Keep the document with the least id of each group of repeated rows, copies and near copies.
+
+    Null and empty texts are nobody's copy and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -37,12 +40,18 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a row for every time that the training mix takes it: none, one or two."""
+    """Give each document a row for every time that the training mix takes it: none, one or two.
+
+    Null and empty texts are never taken, and a null source is a source like any other.
+    """
     return keeping_columns(docs, ["doc_id", "text", "source"], lambda rows: training_mix(rows).documents())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every row, with their number and the digests of the ids and of the text they decode to."""
+    """The token ``ids`` of every row, with their number and the digests of the ids and of the text they decode to.
+
+    A null text is encoded as the empty one.
+    """
     return bpe_digests(docs)
 
 
@@ -56,8 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` of a folder through all stages."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Take the table ``documents`` of a folder through all stages, keeping on disk only what the next one reads."""
+    docs, release = read_corpus_table(spark, sf_dir, "documents"), None
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        with scratch_scope() as scope:
+            if release:
+                scope.callback(release)
+            docs, release = stage_until_released(step(spark, docs, sf_dir))
     return docs
