@@ -11,12 +11,12 @@ Each length takes three steps:
 
 A relation is stored in *runs*: the occurrences of a few megabytes of text, sorted by place and dictionary-encoded. No
 piece crosses runs, so the merge join needs neither a shuffle nor a sort. A phrase enters counts and joins once for each
-run however often it occurs there, so the commonest words are no hot keys. No phrase is hashed or leaves the cluster.
+run however often it occurs there, so the commonest words are no hot keys. Phrases are numbered, never hashed.
 """
 
 import dataclasses
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,18 @@ from embank.llm.frames import whole_text
 from embank.llm.terms import Terms, byte_set, text_blocks
 from embank.operators.ordering import number_rows
 from embank.session import tune
-from embank.sources.scratch import stage
+from embank.sources.scratch import stage, stage_until_released
 
 NO_LANGUAGE = "und"
 RUN_BYTES = 4 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Punctuation and line breaks end a piece; spaces and tabs only end a word.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _WORD_ENDS = b" \t"
 
+# What a frequent phrase takes at most besides its texts: its number, and two numbers or offsets.
+_FIXED_BYTES = 24
 _WORD_RUNS = "lang string, n_words bigint, steps binary, entries binary, word array<string>, n array<bigint>"
 _PHRASE_RUNS = "steps binary, entries binary, head array<bigint>, tail array<bigint>, n array<bigint>"
 
@@ -46,14 +49,17 @@ _PHRASE_RUNS = "steps binary, entries binary, head array<bigint>, tail array<big
 class Mining:
     """Candidates have from two to ``max_words`` words and occur at least ``min_count`` times in their language.
 
-    A candidate is dropped if a longer one around it has ``absorbed_percent`` of its occurrences or more. ``run_bytes``
-    sizes the work of a task and does not affect the result.
+    A candidate is dropped if a longer one around it has ``absorbed_percent`` of its occurrences or more.
+
+    The rest does not affect the result. ``run_bytes`` sizes the work of a task, and the semi-join shuffles the runs if
+    the frequent phrases of a length take more than ``max_broadcast_bytes``.
     """
 
     min_count: int = 100
     max_words: int = 5
     absorbed_percent: int = 100
     run_bytes: int = RUN_BYTES
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def __post_init__(self):
         if self.min_count < 1 or self.max_words < 2:
@@ -67,10 +73,6 @@ def _run(places: np.ndarray, entries: np.ndarray, **dictionary) -> dict[str, pa.
     return packed | {name: as_lists(values, [0, len(values)]) for name, values in dictionary.items()}
 
 
-def _persist(runs: DataFrame) -> DataFrame:
-    return stage(runs.withColumn("run", F.monotonically_increasing_id()))
-
-
 def _word_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
     """The occurrence relation of single words. Each of its runs has one language."""
     separators, piece_ends = byte_set(_PIECE_ENDS + _WORD_ENDS), byte_set(_PIECE_ENDS)
@@ -85,27 +87,29 @@ def _word_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
                 yield pa.record_batch({"lang": block["lang"][:1], "n_words": [n_words], **run})
 
     lang = F.when(F.isnull("lang"), NO_LANGUAGE).otherwise(whole_text("lang"))
-    return _persist(docs.select(lang.alias("lang"), whole_text().alias("text")).mapInArrow(split, _WORD_RUNS))
+    return docs.select(lang.alias("lang"), whole_text().alias("text")).mapInArrow(split, _WORD_RUNS)
 
 
-def _dictionaries(runs: DataFrame, *key: str) -> DataFrame:
+def _dictionaries(runs: DataFrame, key: list[str]) -> DataFrame:
     """``(run, entry, n, *key)`` for every entry of every run's dictionary."""
     listed = [name for name in (*key, "n") if name != "lang"]
     entries = runs.select("*", F.posexplode_outer(F.arrays_zip(*listed)).alias("entry", "fields"))
     return entries.withColumns({name: F.col("fields")[name] for name in listed}).select("run", "entry", "n", *key)
 
 
-def _frequent(entries: DataFrame, min_count: int) -> DataFrame:
+def _frequent(runs: DataFrame, key: list[str], min_count: int) -> DataFrame:
     """The keys that occur often enough, each with its ``count`` and a ``phrase`` number."""
-    counted = entries.groupBy(*entries.columns[3:]).agg(F.sum("n").alias("count"))
+    counted = _dictionaries(runs, key).groupBy(*key).agg(F.sum("n").alias("count"))
     return stage(counted.where(F.col("count") >= min_count).withColumn("phrase", F.monotonically_increasing_id()))
 
 
-def _merge_join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the occurrences of each run's ``frequent`` entries, and pair each with the one at the next place."""
+def _merge_join(
+    frequent_entries: Callable[[pa.RecordBatch], pa.Table], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Keep the occurrences of each run's frequent ``(entry, phrase)``, and pair each with the one at the next place."""
     for run in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
         places, entries = np.cumsum(unpack_numbers(run["steps"])[0], dtype=np.int64), unpack_numbers(run["entries"])[0]
-        kept, phrases = (field.to_numpy() for field in run["frequent"].flatten().flatten())
+        kept, phrases = (column.to_numpy() for column in frequent_entries(run).select(["entry", "phrase"]).columns)
         seat_of = np.full(entries.max() + 1, -1)
         seat_of[kept] = np.arange(len(kept))
         seats = seat_of[entries]
@@ -118,17 +122,53 @@ def _merge_join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(_run(places[matched], entries, head=phrases[heads], tail=phrases[tails]))
 
 
-def _extend(runs: DataFrame, entries: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrence relation of the next length."""
-    surviving = entries.join(frequent, entries.columns[3:]).groupBy("run")
+def _extend_in_place(runs: DataFrame, key: list[str], frequent: DataFrame) -> DataFrame:
+    """The occurrence relation of the next length, from frequent phrases that are few enough to broadcast."""
+    shared = runs.sparkSession.sparkContext.broadcast(frequent.select(*key, "phrase").toArrow().combine_chunks())
+
+    def frequent_entries(run: pa.RecordBatch) -> pa.Table:
+        numbers = np.arange(len(run[key[-1]][0]))
+        columns = (pa.repeat(run[name][0], len(numbers)) if name == "lang" else run[name].flatten() for name in key)
+        dictionary = pa.table([*columns, numbers], [*key, "entry"])
+        return dictionary.join(shared.value, key, join_type="inner", use_threads=False)
+
+    return runs.drop("n").mapInArrow(partial(_merge_join, frequent_entries), _PHRASE_RUNS)
+
+
+def _extend_by_shuffle(runs: DataFrame, key: list[str], frequent: DataFrame) -> DataFrame:
+    """The occurrence relation of the next length, from any number of frequent phrases."""
+
+    def frequent_entries(run: pa.RecordBatch) -> pa.Table:
+        return pa.Table.from_struct_array(run["frequent"].flatten())
+
+    surviving = _dictionaries(runs, key).join(frequent, key).groupBy("run")
     by_run = surviving.agg(F.collect_list(F.struct("entry", "phrase")).alias("frequent"))
     reduced = runs.select("run", "steps", "entries").join(by_run.hint("merge"), "run")
-    return _persist(reduced.mapInArrow(_merge_join, _PHRASE_RUNS))
+    return reduced.mapInArrow(partial(_merge_join, frequent_entries), _PHRASE_RUNS)
+
+
+def _frequent_by_length(docs: DataFrame, mining: Mining) -> Iterator[DataFrame]:
+    """The frequent words, with the ``n`` of their language, and then the frequent phrases of each length."""
+    run_number, key = F.monotonically_increasing_id(), ["lang", "word"]
+    runs, release = stage_until_released(_word_runs(docs, mining.run_bytes).withColumn("run", run_number))
+    frequent = _frequent(runs, key, mining.min_count)
+    yield frequent.join(stage(runs.groupBy("lang").agg(F.sum("n_words").alias("n"))), "lang")
+    for _ in range(1, mining.max_words):
+        texts = (F.octet_length(name) for name, sql_type in frequent.dtypes if sql_type == "string")
+        if not (size := frequent.agg(F.sum(sum(texts, F.lit(_FIXED_BYTES)))).first()[0]):
+            break
+        longer = (_extend_in_place if size <= mining.max_broadcast_bytes else _extend_by_shuffle)(runs, key, frequent)
+        release_shorter, key = release, ["head", "tail"]
+        runs, release = stage_until_released(longer.withColumn("run", run_number))
+        release_shorter()
+        frequent = _frequent(runs, key, mining.min_count)
+        yield frequent
+    release()
 
 
 def _spell_out(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
     """Give phrases their ``words`` and the counts of their ``beginnings`` and ``endings``, from heads and tails."""
-    heads = shorter.select(F.col("phrase").alias("head"), "lang", "words", "beginnings")
+    heads = shorter.select(F.col("phrase").alias("head"), "lang", "words", "beginnings", "n")
     tails = shorter.select(F.col("phrase").alias("tail"), F.element_at("words", -1).alias("last"), "endings")
     return frequent.join(heads, "head").join(tails, "tail").select(
         "phrase",
@@ -137,6 +177,7 @@ def _spell_out(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
         "count",
         F.array_append("beginnings", F.col("count")).alias("beginnings"),
         F.array_prepend("endings", F.col("count")).alias("endings"),
+        "n",
     )
 
 
@@ -147,18 +188,12 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     of all words in the language. See :func:`collocations` for how texts are read.
     """
     tune(docs.sparkSession)
-    runs = _word_runs(docs, mining.run_bytes)
-    totals = runs.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    entries = _dictionaries(runs, "lang", "word")
-    frequent = _frequent(entries, mining.min_count)
+    words, *longer = _frequent_by_length(docs, mining)
     alone = (F.array("count").alias(name) for name in ("beginnings", "endings"))
-    levels = [frequent.select("phrase", "lang", F.array("word").alias("words"), "count", *alone)]
-    while len(levels) < mining.max_words and not frequent.isEmpty():
-        runs = _extend(runs, entries, frequent)
-        entries = _dictionaries(runs, "head", "tail")
-        frequent = _frequent(entries, mining.min_count)
+    levels = [words.select("phrase", "lang", F.array("word").alias("words"), "count", *alone, "n")]
+    for frequent in longer:
         levels.append(stage(_spell_out(frequent, levels[-1])))
-    return reduce(DataFrame.union, levels).drop("phrase").join(stage(totals), "lang")
+    return reduce(DataFrame.union, levels).drop("phrase")
 
 
 def association(a: Column, n: Column, left: Column, right: Column) -> Column:

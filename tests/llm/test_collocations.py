@@ -40,7 +40,7 @@ def brute_force(rows, mining):
     return ranked
 
 
-@pytest.mark.parametrize("mining", [Mining(3, run_bytes=300), Mining(1, 3, absorbed_percent=60)])
+@pytest.mark.parametrize("mining", [Mining(3, run_bytes=300), Mining(1, 3, 60), Mining(2, max_broadcast_bytes=0)])
 def test_random_texts_with_many_ties(spark, mining):
     rng = random.Random(0)
     parts = ["a ", "A ", "b\t", "é ", "É ", "🙂 ", "\uffff ", "c", "\x00", "\xa0", " ", ". ", "?", "\v", "one of us "]
