@@ -1,6 +1,8 @@
 """Spark settings that suit the library's jobs, and a way to run independent jobs side by side."""
 
 import contextvars
+import functools
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The JVM never compiles a larger method, and the fused code for a table of a hundred columns is larger.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Equal stages then share their compiled code wherever they stand in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Sketches are kept for every column of every class, which is more groups than Spark hashes by default.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A Python worker needs many times the size of the batch that it is working on.
@@ -62,7 +66,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the small jobs of one fill the gaps of another. Returns their results."""
-    inherit = inheritable_thread_target(spark)
+    # Each wrapper holds one copy of the thread's Spark properties, which running queries write to and must not share.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(contextvars.copy_context().run, inherit(step)) for step in steps]
+        running = [pool.submit(contextvars.copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
+
+
+def shared_step[T](step: Callable[[], T]) -> Callable[[], T]:
+    """A step that several steps :func:`side_by_side` need. The first to ask runs it, and the others wait for it."""
+    lock, cached = threading.Lock(), functools.cache(step)
+
+    def result() -> T:
+        with lock:
+            return cached()
+
+    return result

@@ -1,5 +1,7 @@
 """Replacing tables: what SQL reads when a job is lost at any step, and what the writes cost."""
 
+import threading
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -9,6 +11,7 @@ from embank.plans.load import load_source, load_tenants
 from embank.plans.merge import merge_changes
 from embank.plans.refresh import Attempt, Inputs
 from embank.plans.run import Run
+from embank.session import side_by_side
 from embank.sources.listing import Listing
 from embank.sources.sql_names import SqlNames
 from embank.sources.table_store import TableStore
@@ -113,3 +116,14 @@ def test_jobs_hold_only_one_wave_of_tenants_by_default(spark, schemas, tmp_path,
         load_tenants(warehouse, inputs.documents(None), inputs.registry, schemas, Run())
     assert [call.args[0] for call in read.call_args_list] == [["t0", "t1"], ["t2"]]
     assert warehouse.records().count() == 3 * 13
+
+
+def test_steps_side_by_side_do_not_share_their_spark_properties(spark):
+    all_set = threading.Barrier(3)
+
+    def step(name):
+        spark.sparkContext.setLocalProperty("step", name)
+        all_set.wait()
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert side_by_side(spark, *(partial(step, name) for name in "abc")) == list("abc")
