@@ -90,11 +90,14 @@ def _among(arrays: DataFrame, wanted: DataFrame | None) -> DataFrame:
 
 def _nested_slices(sliced: DataFrame, array_key: Sequence[str]) -> DataFrame:
     """As :func:`_in_nested_arrays`, for elements that are sorted and staged already."""
-    arrays = stage(sliced.groupBy(*array_key, "view_name").agg(F.bool_or(_opens_with_object()).alias("is_nested")))
-    nested, others = arrays.where("is_nested"), arrays.where("NOT is_nested")
-    kept = sliced.join(nested, list(array_key), "left_semi")
+    arrays = sliced.groupBy(*array_key, "view_name").agg(F.bool_or(_opens_with_object()).alias("is_nested"))
+    plain = arrays.where("NOT is_nested")
+    if plain.isEmpty():
+        return sliced
+    plain = stage(plain)
+    kept = sliced.join(plain, list(array_key), "left_anti")
     # Two columns can have one view name. If only one of them is nested, the other leaves gaps between its rows.
-    has_gaps = not nested.join(others, list(VIEW_KEY)).isEmpty()
+    has_gaps = not kept.join(plain, list(VIEW_KEY), "left_semi").isEmpty()
     return slice_in_order(kept, VIEW_KEY, ["_row"]) if has_gaps else kept
 
 

@@ -56,8 +56,9 @@ def put_class_tables(update: Update, store: TableStore, written: Sequence[Table]
 
 def log_load(warehouse: Warehouse, outcomes: DataFrame, registry: DataFrame, run: Run) -> None:
     """Record which source each tenant took in this run, and what became of its documents."""
-    warehouse.manifest.add(run.id, quality.outcome_counts(outcomes).withColumn("loaded_at", run.timestamp))
-    warehouse.loads.add(run.id, tenant_sources(registry).withColumn("loaded_at", run.timestamp))
+    entries = {warehouse.manifest: quality.outcome_counts(outcomes), warehouse.loads: tenant_sources(registry)}
+    additions = (partial(log.add, run.id, rows.withColumn("loaded_at", run.timestamp)) for log, rows in entries.items())
+    side_by_side(warehouse.spark, *additions)
 
 
 def load_tenants(warehouse: Warehouse, documents: DataFrame, registry: DataFrame, schemas: Schemas, run: Run) -> None:

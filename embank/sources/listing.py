@@ -112,4 +112,6 @@ class Listing:
     def _copies(self, tenants: Iterable[str] | None) -> DataFrame:
         owners = "*" if tenants is None else f"{{{','.join(map(folder_name, tenants))}}}"
         folders = list_below(self._spark, self._location, f"copy=*/owner={owners}")
+        if not folders:
+            return metadata_frame(self._spark, [], _SCHEMA)
         return self._spark.read.schema(_SCHEMA).parquet(*(f"{self._location}/{folder}" for folder in folders))

@@ -82,8 +82,8 @@ class UpsertTable:
         hashed = rows.select(*self._key[:2]).withColumns(self._place(sizes))
         counts = hashed.groupBy(*_PARTITION).agg(F.approx_count_distinct(self._key[1], 0.1).alias("n"))
         factor = F.pow(2, F.ceil(F.log2(F.col("n") / self._rows_per_bucket))).cast("bigint")
-        overfull = counts.where(F.col("n") > self._rows_per_bucket).groupBy("owner").agg(F.max(factor))
-        return {owner: sizes.get(owner, 1) * times for owner, times in overfull.collect()}
+        overfull = counts.where(F.col("n") > self._rows_per_bucket).select("owner", factor)
+        return {owner: sizes.get(owner, 1) * times for owner, times in sorted(overfull.collect())}
 
     def _split(self, sizes: _Sizes, grown: _Sizes) -> None:
         """Fill the new buckets, record their number, and only then take the moved rows out of the old ones."""
