@@ -2,7 +2,7 @@
 
 import pytest
 
-from embank.operators.changes import differing_cells
+from embank.operators.changes import comparable_records, differing_cells
 from embank.operators.children import child_rows, grandchild_rows
 from embank.operators.model import ClassModel
 from embank.operators.records import build_records
@@ -18,10 +18,10 @@ def _records(spark, documents, *narrowing):
     return {row["_id"]: (row.cls, row.cells.get("name")) for row in build_records(rows, SCHEMAS, *narrowing).collect()}
 
 
-def _named(spark, names):
+def _named(spark, names, build=build_records):
     """Records whose ``name`` is each of the given JSON texts."""
     docs = [("t", str(at), f'{{"@class":"{PREFIX}Kiosk","name":{name}}}') for at, name in enumerate(names)]
-    return build_records(frame(spark, "tenant string, doc_id string, doc string", docs), SCHEMAS)
+    return build(frame(spark, "tenant string, doc_id string, doc string", docs), SCHEMAS)
 
 
 def test_numbers_keep_every_digit_in_records_children_and_grandchildren(spark):
@@ -38,10 +38,15 @@ def test_only_edits_that_change_the_json_are_reported(spark):
     edits = {
         '[{"n":10000000}]': '[{"n":10000000.0}]',
         '[{"id":"o","Date":"a","date":"b"}]': '[{"id":"o","date":"b"}]',
+        "1.10": "1.1",
+        "2": "2.0",
         "0.12345678901234567891": "0.12345678901234567892",
+        '"1.10"': '"1.1"',
+        '"[1, 2]"': '"[1,2]"',
     }
-    changed = differing_cells(_named(spark, edits), _named(spark, edits.values()))
-    assert changed.select("old_value", "new_value").collect() == list(edits.items())[2:]
+    changed = differing_cells(*(_named(spark, side, comparable_records) for side in (edits, edits.values())))
+    expected = [(old.strip('"'), new.strip('"')) for old, new in list(edits.items())[4:]]
+    assert changed.orderBy("_id").select("old_value", "new_value").collect() == expected
 
 
 def test_the_least_loadable_id_wins_a_collision_even_if_its_class_is_not_asked_for(spark):
