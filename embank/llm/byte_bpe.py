@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from embank.llm.buffers import as_binaries, as_lists, flat_bytes, list_offsets, offsets_of, row_slices
-from embank.llm.frames import whole_text, with_results
+from embank.llm.frames import broadcast_with_code, whole_text, with_results
 from embank.llm.tokenizing import PRINTABLE_BYTES, split_batch
 from embank.session import tune
 
@@ -118,7 +118,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, with_offsets: bool = False) -> DataFra
     share a character cover it. A null or empty text has no tokens, and invalid UTF-8 is read as U+FFFD. Every row comes
     back once, repeated ones too, an empty table stays empty, and columns with the names of the results are replaced.
     """
-    shared = tune(docs.sparkSession).sparkContext.broadcast(bpe)
+    shared = broadcast_with_code(tune(docs.sparkSession), bpe)
     fields = "ids: array<int>" + ", offsets: array<struct<start: int, end: int>>" * with_offsets
 
     @F.arrow_udf(f"struct<{fields}>")
@@ -156,7 +156,7 @@ def decode(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
     A null list is empty, and null or unknown ids spell nothing; a null id is packed as -1. Every row comes back once,
     an empty table stays empty, and columns with the names of the results are replaced.
     """
-    shared = tune(rows.sparkSession).sparkContext.broadcast(dataclasses.replace(bpe, tokenizer=None))
+    shared = broadcast_with_code(tune(rows.sparkSession), dataclasses.replace(bpe, tokenizer=None))
     cut_type = pa.struct({"head": pa.binary(), "decoded": pa.string(), "tail": pa.binary()})
 
     # Handing the ids back lets Spark run this in the same Python worker as a step that has just made them.

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -79,6 +79,11 @@ class _Recipe:
         return self.build, self.arguments
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object for use in tasks. A plain broadcast would need its class to be installed on the executors."""
+    return spark.sparkContext.broadcast(_Recipe(pickle.loads, (cloudpickle.dumps(value),)))
+
+
 def broadcast_table(rows: DataFrame, *order: Column) -> Broadcast:
     """Broadcast rows of a bounded size as an Arrow table, for use in tasks.
 
@@ -98,5 +103,4 @@ def broadcast_table(rows: DataFrame, *order: Column) -> Broadcast:
         return pa.Table.from_batches(batches, schema).combine_chunks()
 
     packed = rows.repartition(1).sortWithinPartitions(*order).mapInArrow(pack, "packed binary").collect()
-    recipe = cloudpickle.dumps(_Recipe(unpack, tuple(row.packed for row in packed)))
-    return rows.sparkSession.sparkContext.broadcast(_Recipe(pickle.loads, (recipe,)))
+    return broadcast_with_code(rows.sparkSession, _Recipe(unpack, tuple(row.packed for row in packed)))

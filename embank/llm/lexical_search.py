@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embank.functions.text import fold
-from embank.llm.frames import whole_text
+from embank.llm.frames import broadcast_with_code, whole_text
 from embank.llm.max_sketch import BLOCK_SCHEMA, Block, Bm25, Leaders, QueryBatch, sketch_block
 from embank.llm.terms import Terms, byte_set, text_blocks
 from embank.operators.ordering import slice_in_order, with_running
@@ -86,7 +86,7 @@ def _weighted_terms(index: SketchIndex, queries: DataFrame) -> DataFrame:
 
 def _leaders(index: SketchIndex, terms: DataFrame, k: int) -> DataFrame:
     """Each task's ``k`` best documents for every query of one batch."""
-    shared, scoring = terms.sparkSession.sparkContext.broadcast(QueryBatch(terms.toArrow())), index.scoring
+    shared, scoring = broadcast_with_code(terms.sparkSession, QueryBatch(terms.toArrow())), index.scoring
 
     def search_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = Leaders(shared.value, k)

@@ -3,7 +3,11 @@
 import base64
 import hashlib
 import os
+import pickle
 import struct
+import subprocess
+import sys
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -90,6 +94,17 @@ def test_an_empty_table(spark, bpe):
     assert decode(encode(documents(spark, []), bpe), bpe).collect() == []
 
 
+def test_the_broadcast_tokenizer_needs_no_library_on_the_executors(spark, bpe, plain):
+    with mock.patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        encode(documents(spark, []), bpe)
+    worker = (
+        "import pickle, sys, pyarrow; sys.modules['embank'] = None;"
+        "print(next(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['a word'])))[0].as_py())"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=pickle.dumps(broadcast.call_args.args[0]))
+    assert printed.decode().strip() == str(plain("a word"))
+
+
 def test_ranks_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe.from_ranks({b"a": 0})
