@@ -1,42 +1,65 @@
 """Approximate nearest neighbours by cosine, through forests of random-projection trees.
 
-Vectors are dealt by hash into shards of bounded size, so no cluster or repeated vector can make a shard hot, and each
-shard grows its own forest. Queries visit every shard in blocks. The candidates from the leaves are reranked exactly,
-and the best of all shards are merged.
+The top levels of the trees are fitted on a sample and send every vector to one *region*. A region is dealt by hash into
+as many *shards* of bounded size as it needs, so no cluster or repeated vector can make a task hot, and each shard grows
+its own forest. A query visits only the regions that come first in its priority queue. The candidates from their leaves
+are reranked exactly, and the best of all shards are merged.
 """
 
 import dataclasses
 import math
+from collections.abc import Container, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embank.functions.binding import constant
-from embank.llm.projection_forest import Forest, rescaled
+from embank.llm.frames import broadcast_with_code
+from embank.llm.projection_forest import Forest, Router, directions, rescaled
 from embank.session import tune
-from embank.sources.scratch import stage
+from embank.sources.scratch import metadata_frame, stage
 
 QUERY_BLOCK_ROWS = 2_048
+ROUTING_PROBES = 256
+
+_REGION = ["dimensions", "region"]
+_DRAWS = 1 << 48
+
+# The router for each length of vector that has one. The vectors of any other length all lie in region zero.
+_Routers = dict[int, Router]
+_Probes = dict[int, np.ndarray]
 
 
 @dataclasses.dataclass(frozen=True)
 class ForestSettings:
-    """``shard_values`` is about the number of vector components in a shard.
+    """``shard_values`` is about the greatest number of vector components in a shard.
 
-    Each shard compares a sample of its own vectors with brute force, and from that sets how many leaves a search must
-    visit to find the share ``recall`` of the ``k`` nearest.
+    The top levels are fitted on a sample of about ``sample_values`` components at most, which also bounds the number
+    of regions. Some of the sampled vectors are then compared with all rows, which sets how many regions a query must
+    visit to meet the share ``routing_recall`` of its ``k`` nearest. Vectors without any structure need most regions.
+
+    In the same way, each shard sets how many leaves a search must visit to find the share ``recall`` of those in it.
     """
 
     trees: int = 32
     leaf_size: int = 64
     shard_values: int = 1 << 20
+    sample_values: int = 1 << 21
     k: int = 5
     recall: float = 0.97
+    routing_recall: float = 0.98
     seed: int = 0
 
 
+@dataclasses.dataclass(frozen=True)
+class Index:
+    """Tables to keep and reuse: ``routers(dimensions, router)`` and ``forests(dimensions, region, shard, forest)``."""
+
+    routers: DataFrame
+    forests: DataFrame
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """``(vec_id, embedding, dimensions)`` of the rows that have an id and a direction."""
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
@@ -45,52 +68,139 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.withColumn("dimensions", F.size("embedding"))
 
 
-def _by_dimensions(counts: dict[int, int]) -> Column:
-    return F.try_element_at(constant(counts, "map<string,int>"), F.col("dimensions").cast("string"))
-
-
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Index every row of ``vectors(vec_id, embedding)`` as ``(dimensions, shard, forest)``, a table to keep and reuse.
+def _by_length(embeddings: pa.Array, wanted: Container[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each wanted length among some vectors, with the positions and directions of those that have it."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths).tolist():
+        if length in wanted:
+            at = np.flatnonzero(lengths == length)
+            yield length, at, directions(embeddings.take(at).flatten().to_numpy().reshape(len(at), length))
+
+
+def _fit_routers(usable: DataFrame, settings: ForestSettings) -> tuple[_Routers, _Probes]:
+    """A router and some probes for each length whose vectors fill several shards. Equal vectors are sampled as one."""
+    values = usable.groupBy("dimensions").agg(F.sum("dimensions").alias("n_values"))
+    if not (large := dict(values.where(F.col("n_values") > settings.shard_values).collect())):
+        return {}, {}
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "embedding"), F.lit(_DRAWS))
+    is_drawn = F.col("dimensions").isin(*large) & (draw < _DRAWS * settings.sample_values / sum(large.values()))
+    sample = usable.where(is_drawn).select("embedding", draw.alias("draw")).distinct().toArrow().sort_by("draw")
+    routers, probes = {}, {}
+    for length, _, units in _by_length(sample["embedding"].combine_chunks(), large):
+        routers[length] = Router.fit(units, math.ceil(large[length] / settings.shard_values), settings.seed)
+        probes[length] = units[:ROUTING_PROBES]
+    return routers, probes
+
+
+def _with_homes(usable: DataFrame, routers: _Routers) -> DataFrame:
+    shared = broadcast_with_code(usable.sparkSession, routers)
+
+    def home(embeddings: pa.Array) -> pa.Array:
+        regions = np.zeros(len(embeddings), np.int32)
+        for length, at, units in _by_length(embeddings, shared.value):
+            regions[at] = shared.value[length].homes(units)
+        return pa.array(regions)
+
+    return usable.withColumn("region", F.arrow_udf(home, "int")("embedding"))
+
+
+def _calibrated(routers: _Routers, probes: _Probes, homed: DataFrame, settings: ForestSettings) -> _Routers:
+    """Give each router its sizes, and a budget from the turns at which its probes reach their true neighbours."""
+    if not routers:
+        return {}
+    shared, n_nearest = broadcast_with_code(homed.sparkSession, probes), settings.k + 1
+
+    def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, at, units in _by_length(batch["embedding"], shared.value):
+                scores = shared.value[length] @ units.T
+                best = scores.argpartition(-min(n_nearest, len(at)))[:, -n_nearest:]
+                probe, row = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
+                found = batch.select(_REGION).take(at[row]).append_column("probe", pa.array(probe))
+                yield found.append_column("score", pa.array(scores[probe, row]))
+
+    scored = homed.mapInArrow(nearest, "dimensions int, region int, probe bigint, score double")
+    rank = F.row_number().over(Window.partitionBy("dimensions", "probe").orderBy(F.desc("score"), "region"))
+    # The nearest row of all is the probe itself.
+    neighbours = scored.withColumn("rank", rank).where(F.col("rank").between(2, n_nearest))
+    turns = {length: [1] for length in routers}
+    for length, probe, regions in neighbours.groupBy("dimensions", "probe").agg(F.collect_list("region")).collect():
+        route = routers[length].route(probes[length][probe])
+        turns[length] += [route.index(region) + 1 for region in regions]
+    budgets = {length: math.ceil(np.quantile(turns[length], settings.routing_recall)) for length in routers}
+    sizes = {length: np.zeros_like(router.sizes) for length, router in routers.items()}
+    for length, region, n_rows in homed.where(F.col("dimensions").isin(*routers)).groupBy(*_REGION).count().collect():
+        sizes[length][region] = n_rows
+    return {length: Router(top.planes, top.cuts, sizes[length], budgets[length]) for length, top in routers.items()}
+
+
+def build_index(vectors: DataFrame, settings: ForestSettings = ForestSettings()) -> Index:
+    """Index every row of ``vectors(vec_id, embedding)``.
 
     Rows with a null id, and vectors that are null, empty or zero or have a null or non-finite component, take no part.
-    Repeated rows count once. Other columns are ignored.
+    Repeated rows count once. Other columns are ignored, and an empty table gives an empty index.
     """
-    tune(vectors.sparkSession)
-    usable = _usable(vectors)
-    sizes = usable.groupBy("dimensions").count().collect()
-    n_shards = _by_dimensions({length: math.ceil(rows * length / settings.shard_values) for length, rows in sizes})
+    spark, usable = tune(vectors.sparkSession), _usable(vectors)
+    routers, probes = _fit_routers(usable, settings)
+    homed = stage(_with_homes(usable.distinct(), routers))
 
     def grow(rows: pa.Table) -> pa.Table:
         ids = rows["vec_id"].to_numpy()
         forest = Forest.grow(ids, _matrix(rows), settings.trees, settings.leaf_size, settings.seed)
         archive = forest.calibrated(settings.k, settings.recall, settings.seed).to_bytes()
-        return rows.select(["dimensions", "shard"]).slice(0, 1).append_column("forest", pa.array([archive]))
+        return rows.select([*_REGION, "shard"]).slice(0, 1).append_column("forest", pa.array([archive]))
+
+    shards = homed.groupBy(*_REGION).agg(F.ceil(F.sum("dimensions") / settings.shard_values).alias("shards"))
+    shard = F.pmod(F.hash("vec_id", "embedding"), "shards")
+    dealt = homed.join(F.broadcast(shards), _REGION).withColumn("shard", shard).groupBy(*_REGION, "shard")
+    forests = dealt.applyInArrow(grow, "dimensions int, region int, shard bigint, forest binary")
+    calibrated = _calibrated(routers, probes, homed, settings)
+    archives = ({"dimensions": length, "router": router.to_bytes()} for length, router in calibrated.items())
+    return Index(metadata_frame(spark, archives, "dimensions int, router binary"), stage(forests))
+
+
+def route_queries(index: Index, queries: DataFrame, k: int = 5) -> DataFrame:
+    """``(vec_id, embedding, dimensions, regions)``: where each distinct usable query looks for its ``k`` nearest."""
+    routers = {length: Router.from_bytes(archive) for length, archive in index.routers.collect()}
+    shared = broadcast_with_code(queries.sparkSession, routers)
 
-    dealt = usable.distinct().withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), n_shards))
-    return stage(dealt.groupBy("dimensions", "shard").applyInArrow(grow, "dimensions int, shard int, forest binary"))
+    def route(embeddings: pa.Array) -> pa.Array:
+        routes = {}
+        for length, at, units in _by_length(embeddings, shared.value):
+            routes.update(zip(at.tolist(), (shared.value[length].route(unit, k + 1) for unit in units)))
+        return pa.array([routes.get(at, [0]) for at in range(len(embeddings))], pa.list_(pa.int32()))
+
+    return _usable(queries).distinct().withColumn("regions", F.arrow_udf(route, "array<int>")("embedding"))
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 5, exclude_own: bool = True, block_rows: int = QUERY_BLOCK_ROWS
+    index: Index, queries: DataFrame, k: int = 5, exclude_own: bool = True, block_rows: int = QUERY_BLOCK_ROWS
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of ``queries(vec_id, embedding)``.
 
     ``score`` is the exact cosine in double precision, and ties go to the smaller ``vec_id``. A query meets only vectors
     of its own length, and gets all of them if there are fewer than ``k``. Queries that could not be indexed get no
     rows. An id that has several vectors, as a query or as a neighbour, counts once with its best score. An empty
-    index or an empty table of queries gives no rows.
+    index or an empty table of queries gives no rows. Build the index for a ``k`` at least as great as this one.
+
+    The visitors of a region come in blocks of about ``block_rows``, so a popular region is searched by many tasks.
     """
-    tune(index.sparkSession)
-    shards = dict(index.groupBy("dimensions").agg(F.max("shard") + 1).collect())
-    usable = _usable(queries)
-    blocks = {length: math.ceil(rows / block_rows) for length, rows in usable.groupBy("dimensions").count().collect()}
-    blocked = usable.distinct().withColumn("block", F.pmod(F.hash("embedding", "vec_id"), _by_dimensions(blocks)))
-    visits = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), _by_dimensions(shards) - 1)))
-    forests = index.withColumn("block", F.explode(F.sequence(F.lit(0), _by_dimensions(blocks) - 1)))
+    tune(queries.sparkSession)
+    visits = stage(route_queries(index, queries, k)).withColumn("region", F.explode("regions")).drop("regions")
+    shards = index.forests.groupBy(*_REGION).agg((F.max("shard") + 1).alias("shards"))
+    blocks = visits.groupBy(*_REGION).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    grids = F.broadcast(stage(shards.join(blocks, _REGION)))
+    blocked = visits.join(grids, _REGION).withColumn("block", F.pmod(F.hash("embedding", "vec_id"), "blocks"))
+    visitors = blocked.withColumn("shard", _each_below("shards"))
+    forests = index.forests.join(grids, _REGION).withColumn("block", _each_below("blocks"))
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -101,9 +211,9 @@ def nearest_neighbours(
                 found += [(query_id, *hit) for hit in forest.search(query, k, query_id if exclude_own else None)]
         return pa.Table.from_struct_array(pa.array(found, pa.struct(schema)))
 
-    task = ["dimensions", "shard", "block"]
-    meetings = forests.groupBy(*task).cogroup(visits.groupBy(*task))
-    found = meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    task = [*_REGION, "shard", "block"]
+    hosts, guests = (side.drop("shards", "blocks").groupBy(*task) for side in (forests, visitors))
+    found = hosts.cogroup(guests).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one shard of vectors (Dasgupta and Freund, 2008).
+"""Random-projection trees (Dasgupta and Freund, 2008): the levels that all vectors share, and a shard's own forest.
 
 Every node halves its points along a random direction, so a tree is complete and is stored as a heap: node ``i`` has
 the children ``2i`` and ``2i + 1``, and each leaf is a stretch of the tree's ordering of the points.
@@ -10,10 +10,12 @@ import io
 import itertools
 import math
 from collections.abc import Iterator
+from typing import Self
 
 import numpy as np
 
 CALIBRATION_PROBES = 128
+SAMPLES_PER_REGION = 16
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -21,6 +23,12 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Each vector at length one."""
+    points = rescaled(vectors)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def _grow_tree(units: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
     size, dimensions = units.shape
     planes, cuts = np.zeros((1 << depth, dimensions), np.float32), np.zeros(1 << depth, np.float32)
@@ -39,8 +47,71 @@ def _grow_tree(units: np.ndarray, depth: int, random: np.random.Generator) -> tu
     return planes, cuts, order
 
 
+def _best_first(planes: np.ndarray, cuts: np.ndarray, unit: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each tree and leaf, most promising first.
+
+    All trees share one priority queue, in which a branch costs the squared distances to the planes crossed for it.
+    """
+    n_trees, n_leaves = cuts.shape
+    queue = [(0.0, tree, 1) for tree in range(n_trees)]
+    while queue:
+        cost, tree, node = heapq.heappop(queue)
+        while node < n_leaves:
+            margin = float(planes[tree, node].dot(unit) - cuts[tree, node])
+            node = 2 * node + (margin >= 0)
+            heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+        yield tree, node - n_leaves
+
+
+class _Archived:
+    def to_bytes(self) -> bytes:
+        """The fields as a NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> Self:
+        """Read what :meth:`to_bytes` wrote."""
+        return cls(**np.load(io.BytesIO(archive)))
+
+
+@dataclasses.dataclass(frozen=True)
+class Router(_Archived):
+    """The top levels of all trees. Their leaves are *regions* of ``sizes`` rows; a query visits ``region_budget``."""
+
+    planes: np.ndarray
+    cuts: np.ndarray
+    sizes: np.ndarray
+    region_budget: int
+
+    @classmethod
+    def fit(cls, units: np.ndarray, n_regions: int, seed: int) -> Self:
+        """Halve a sample of directions into ``n_regions`` or more, as far as its size allows. All are visited."""
+        depth = min((n_regions - 1).bit_length(), max(1, len(units) // SAMPLES_PER_REGION).bit_length() - 1)
+        planes, cuts, _ = _grow_tree(units, depth, np.random.default_rng(seed))
+        return cls(planes, cuts, np.zeros(len(cuts), np.int64), len(cuts))
+
+    def homes(self, units: np.ndarray) -> np.ndarray:
+        """The region in which each direction lies."""
+        nodes = np.ones(len(units), np.int32)
+        for _ in range(len(self.cuts).bit_length() - 1):
+            nodes = 2 * nodes + (np.einsum("ij,ij->i", units, self.planes[nodes]) >= self.cuts[nodes])
+        return nodes - len(self.cuts)
+
+    def route(self, unit: np.ndarray, least_rows: int = 0) -> list[int]:
+        """The regions to search for a direction, its own first. It goes beyond the budget to meet ``least_rows``."""
+        regions = []
+        for _, region in _best_first(self.planes[None], self.cuts[None], unit):
+            regions.append(region)
+            least_rows -= self.sizes[region]
+            if len(regions) >= self.region_budget and least_rows <= 0:
+                break
+        return regions
+
+
 @dataclasses.dataclass(frozen=True)
-class Forest:
+class Forest(_Archived):
     """Equal vectors share a *point*: ``ids[id_offsets[p]:id_offsets[p + 1]]`` are those of ``points[p]``, ascending."""
 
     points: np.ndarray
@@ -53,7 +124,7 @@ class Forest:
     leaf_budget: int = 0
 
     @classmethod
-    def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int, seed: int) -> "Forest":
+    def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int, seed: int) -> Self:
         """Index every vector. The result does not depend on the order of the rows."""
         points, point_of = np.unique(rescaled(vectors), axis=0, return_inverse=True)
         point_of, ids = np.unique(np.column_stack([point_of, ids]), axis=0).T
@@ -63,7 +134,7 @@ class Forest:
         planes, cuts, orders = map(np.stack, zip(*(_grow_tree(units, depth, random) for _ in range(trees))))
         return cls(points, norms, ids, np.searchsorted(point_of, np.arange(len(points) + 1)), planes, cuts, orders)
 
-    def calibrated(self, k: int, recall: float, seed: int) -> "Forest":
+    def calibrated(self, k: int, recall: float, seed: int) -> Self:
         """Set the number of leaves to search so that sampled points find this share of their true ``k`` nearest."""
         needed = [len(self.orders)]
         for probe in np.random.default_rng(seed).permutation(len(self.points))[:CALIBRATION_PROBES]:
@@ -79,20 +150,10 @@ class Forest:
         return dataclasses.replace(self, leaf_budget=max(len(self.orders), math.ceil(np.quantile(needed, recall))))
 
     def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The points of each leaf, most promising first.
-
-        All trees share one priority queue, in which a branch costs the squared distances to the planes crossed for it.
-        """
+        """The points of each leaf of all trees, most promising first."""
         unit = (query / np.linalg.norm(query)).astype(np.float32)
         n_leaves, size = self.cuts.shape[1], len(self.points)
-        queue = [(0.0, tree, 1) for tree in range(len(self.orders))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < n_leaves:
-                margin = float(self.planes[tree, node].dot(unit) - self.cuts[tree, node])
-                node = 2 * node + (margin >= 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - n_leaves
+        for tree, leaf in _best_first(self.planes, self.cuts, unit):
             yield self.orders[tree, leaf * size // n_leaves : (leaf + 1) * size // n_leaves]
 
     def search(self, query: np.ndarray, k: int, own_id: int | None) -> list[tuple[int, float]]:
@@ -114,14 +175,3 @@ class Forest:
                 if vec_id != own_id:
                     found.setdefault(vec_id, last_score)
         return sorted(found.items(), key=lambda item: (-item[1], item[0]))[:k]
-
-    def to_bytes(self) -> bytes:
-        """The forest as a NumPy archive."""
-        archive = io.BytesIO()
-        np.savez(archive, **vars(self))
-        return archive.getvalue()
-
-    @classmethod
-    def from_bytes(cls, archive: bytes) -> "Forest":
-        """Read what :meth:`to_bytes` wrote."""
-        return cls(**np.load(io.BytesIO(archive)))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from embank.llm import queries
-from embank.llm.neighbours import ForestSettings, build_index, nearest_neighbours
-from embank.llm.projection_forest import Forest
+from embank.llm.neighbours import ForestSettings, Index, build_index, nearest_neighbours, route_queries
+from embank.llm.projection_forest import Forest, Router, directions
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, with_clashing_columns
 
@@ -34,7 +34,9 @@ def test_recall_across_shards_with_a_third_of_the_vectors_equal(spark):
     vectors[::3] = vectors[0]
     rows = documents(spark, enumerate(vectors.tolist()), SCHEMA)
     index = build_index(rows, ForestSettings(trees=8, leaf_size=32, shard_values=64_000))
-    assert index.count() == 3
+    shards = [Forest.from_bytes(row.forest).ids for row in index.forests.collect()]
+    assert sorted(np.concatenate(shards)) == list(range(6_000))
+    assert max(map(len, shards)) * 32 <= 1.05 * 64_000
     result = nearest_neighbours(index, rows.where("vec_id % 50 = 0"), block_rows=50)
     _assert_recall_and_exact_scores(result, list(range(6_000)), vectors)
 
@@ -47,6 +49,46 @@ def test_clustered_vectors_need_only_a_small_part_of_the_leaves():
     assert np.bincount(np.concatenate(list(forest.leaves(vectors[0])))).tolist() == [8] * len(vectors)
 
 
+def test_queries_visit_a_falling_share_of_a_growing_index(spark):
+    rng, shares = np.random.default_rng(0), []
+    for size in (2_000, 16_000):
+        vectors = np.repeat(rng.standard_normal((size // 40, 32)), 40, axis=0) + 0.2 * rng.standard_normal((size, 32))
+        rows = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+        asked = rows.where("vec_id % 50 = 0")
+        index = build_index(rows, ForestSettings(trees=8, leaf_size=32, shard_values=10_000, sample_values=100_000))
+        visits = route_queries(index, asked).selectExpr("explode(regions) AS region").join(index.forests, "region")
+        shares.append(visits.count() / (size // 50 * index.forests.count()))
+        _assert_recall_and_exact_scores(nearest_neighbours(index, asked), list(range(size)), vectors)
+    assert shares[1] < min(0.25, shares[0] / 2)
+
+
+def test_a_route_starts_at_home_and_can_reach_every_region():
+    units = directions(np.random.default_rng(0).standard_normal((400, 8)))
+    router = Router.fit(units, n_regions=1_000, seed=0)
+    routes = list(map(router.route, units))
+    assert [route[0] for route in routes] == router.homes(units).tolist()
+    assert all(sorted(route) == list(range(16)) for route in routes)
+
+
+def test_a_stored_index_of_several_lengths_gives_the_same_rows_however_it_was_partitioned(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    vectors = [rng.standard_normal(length).tolist() for length in [4, 6] * 300 + [5] * 3] + [[1.0] * 3] * 300
+    rows, settings = documents(spark, enumerate(vectors), SCHEMA), ForestSettings(trees=4, shard_values=400)
+    for name, table in vars(build_index(rows.union(rows).repartition(3), settings)).items():
+        table.write.parquet(str(tmp_path / name))
+    stored = Index(*(spark.read.parquet(str(tmp_path / name)) for name in ("routers", "forests")))
+    found = sorted(nearest_neighbours(stored, rows).collect())
+    assert len(found) == 900 * 5 + 3 * 2
+    assert found == sorted(nearest_neighbours(build_index(rows.union(rows), settings), rows).collect())
+
+
+def test_a_query_alone_in_its_region_still_gets_five_neighbours(spark):
+    rows = documents(spark, [(0, [-1.0]), *((vec_id, [float(vec_id)]) for vec_id in range(1, 600))], SCHEMA)
+    index = build_index(rows, ForestSettings(trees=2, shard_values=40))
+    assert index.forests.select("region").distinct().count() == 2
+    assert_rows(nearest_neighbours(index, rows.where("vec_id = 0")), [(0, rank, rank, -1.0) for rank in range(1, 6)])
+
+
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(0, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, 1e300]), (2, [0.0, 1e300]), (2, [-1.0, 0.0]), (4, [3.0, 4.0])]
