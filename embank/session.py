@@ -1,9 +1,10 @@
 """Spark settings that suit the library's jobs, and a way to run independent jobs side by side."""
 
+import contextlib
 import contextvars
 import functools
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -38,11 +39,12 @@ TUNING = {
 
 MAX_CONCURRENT_STEPS = 12
 
+_EXPLAIN_MODE = "spark.sql.ui.explainMode"
 _STARTUP = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Spark describes every plan for its listeners, again at each adaptive step, which is slow in the longer modes.
-    "spark.sql.ui.explainMode": "simple",
+    _EXPLAIN_MODE: "simple",
     # The jobs share many stages, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows the building of large expressions.
@@ -64,6 +66,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
+@contextlib.contextmanager
+def brief_plans(spark: SparkSession) -> Iterator[None]:
+    """Let Spark describe the plans of a block of many small statements briefly, unless the session says otherwise."""
+    with contextlib.ExitStack() as restoring:
+        if spark.conf.get(_EXPLAIN_MODE, None) is None:
+            spark.conf.set(_EXPLAIN_MODE, "simple")
+            restoring.callback(spark.conf.unset, _EXPLAIN_MODE)
+        yield
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the small jobs of one fill the gaps of another. Returns their results."""
     # Each wrapper holds one copy of the thread's Spark properties, which running queries write to and must not share.

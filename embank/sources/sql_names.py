@@ -1,15 +1,16 @@
 """A database for each tenant in Spark's own catalog, whose external tables point at the warehouse's folders."""
 
+import dataclasses
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from embank.functions.binding import quoted
-from embank.session import side_by_side
+from embank.session import brief_plans, side_by_side
 from embank.sources.folders import absolute
 from embank.sources.listing import Table, stored_schema
 
@@ -17,6 +18,11 @@ DATABASE_PREFIX = "embank_"
 # The kinds of table that get a name, and the type of object that each is.
 OBJECT_TYPES = {"tables": "table", "layers": "layer", "children": "child", "grandchildren": "grandchild"}
 
+# Parts of the text with which SHOW TABLE EXTENDED describes a table.
+_DEFINITION = re.compile("embank_definition=([0-9a-f]{32})")
+_PLAIN_NOTES = re.compile(r", object_name=(\w+), object_type=(\w+), origin=([\w.-]*)]\n")
+_COLUMN = re.compile(r"^ \|-- (\S+): ", re.MULTILINE)
+
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
@@ -29,6 +35,40 @@ def sql_name(name: str) -> str:
     return f"{re.sub('[^a-z0-9]', '_', name.lower())[:80]}__{_digest(name)}"
 
 
+@dataclasses.dataclass(frozen=True)
+class NamedObject:
+    """What the catalog says about a published table. ``at`` is its qualified name, and ``columns`` are as in SQL."""
+
+    at: str
+    columns: list[str]
+    object_name: str
+    object_type: str
+    origin: str
+
+
+def _definitions(spark: SparkSession, database: str) -> dict[str, re.Match]:
+    """The digest in the description of each published table of a database. Tables that users added have none."""
+    rows = spark.sql(f"SHOW TABLE EXTENDED IN `{database}` LIKE '*'").collect()
+    found = {row.tableName: _DEFINITION.search(row.information) for row in rows if not row.isTemporary}
+    return {name: match for name, match in found.items() if match}
+
+
+def named_objects(spark: SparkSession, database: str) -> Iterator[NamedObject]:
+    """The published tables of a database, from one statement.
+
+    That statement does not quote properties, so a table with an unusual name or origin is asked for its own.
+    """
+    for name, definition in _definitions(spark, database).items():
+        at, description = f"`{database}`.`{name}`", definition.string
+        plain = _PLAIN_NOTES.match(description, definition.end())
+        if plain and plain[1] == name and "]\n" not in description[plain.end() :]:
+            notes = plain.groups()
+        else:
+            properties = dict(spark.sql(f"SHOW TBLPROPERTIES {at}").collect())
+            notes = (properties[key] for key in ("object_name", "object_type", "origin"))
+        yield NamedObject(at, _COLUMN.findall(description.rpartition("Schema: root\n")[2]), *notes)
+
+
 class SqlNames:
     """The databases ``<prefix><tenant>`` of the warehouse at ``root``.
 
@@ -58,7 +98,9 @@ class SqlNames:
         for table in sorted(tables, key=lambda table: table.kind):
             if table.kind in OBJECT_TYPES:
                 wanted[table.tenant][sql_name(table.name)] = table
-        side_by_side(self._spark, *(partial(self._align, self.database(name), wanted[name]) for name in set(tenants)))
+        steps = [partial(self._align, self.database(name), wanted[name]) for name in set(tenants)]
+        with brief_plans(self._spark):
+            side_by_side(self._spark, *steps)
 
     def reread(self, tables: Iterable[Table]) -> None:
         """Make the session list again the files of tables that have gained some."""
@@ -68,11 +110,7 @@ class SqlNames:
     def _align(self, database: str, wanted: dict[str, Table]) -> None:
         sql = self._spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted(f'{self._root}/sql/{database}')}")
-        present = {
-            row.tableName: match[1]
-            for row in sql(f"SHOW TABLE EXTENDED IN `{database}` LIKE '*'").collect()
-            if not row.isTemporary and (match := re.search("embank_definition=([0-9a-f]{32})", row.information))
-        }
+        present = {name: match[1] for name, match in _definitions(self._spark, database).items()}
         for name in present.keys() - wanted.keys():
             sql(f"DROP TABLE `{database}`.`{name}`")
         for name, table in wanted.items():

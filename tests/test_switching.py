@@ -11,9 +11,9 @@ from embank.plans.load import load_source, load_tenants
 from embank.plans.merge import merge_changes
 from embank.plans.refresh import Attempt, Inputs
 from embank.plans.run import Run
-from embank.session import side_by_side
-from embank.sources.listing import Listing
-from embank.sources.sql_names import SqlNames
+from embank.session import brief_plans, side_by_side
+from embank.sources.listing import Listing, Table
+from embank.sources.sql_names import SqlNames, named_objects
 from embank.sources.table_store import TableStore
 from embank.sources.warehouse import Warehouse
 from tests import demo
@@ -87,6 +87,29 @@ def test_a_listing_that_is_lost_while_it_is_replaced_leaves_the_one_before(spark
     assert warehouse.table("demo", "desordre").count() == 6
 
 
+def test_the_catalog_gives_back_names_and_origins_that_look_like_its_own_text(spark, tmp_path):
+    texts = ["plain", "Été", "x]\nSchema: root\n |-- y: string", "a, object_type=layer, origin=b]\n", "x]\n", ""]
+    columns = {"a b": "string", "é": "bigint"}
+    pairs = [*((text, "db") for text in texts), *((f"t{at}", text) for at, text in enumerate(texts))]
+    tables = [Table("demo", name, columns, origin, "2026-01-01", "tables") for name, origin in pairs]
+    SqlNames(spark, str(tmp_path), "texts_").point_to(["demo"], tables)
+    spark.sql("CREATE VIEW texts_demo.mine AS SELECT 1 AS one")
+    found = list(named_objects(spark, "texts_demo"))
+    assert sorted((named.object_name, named.origin) for named in found) == sorted(pairs)
+    assert all((named.object_type, named.columns) == ("table", ["a%20b", "é"]) for named in found)
+
+
+def test_brief_plans_leave_the_session_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.ui.explainMode"
+    session.conf.unset(setting)
+    with brief_plans(session):
+        assert session.conf.get(setting).lower() == "simple"
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "extended")
+    with brief_plans(session):
+        assert session.conf.get(setting).lower() == "extended"
+
+
 def _inputs(spark, schemas, n_tenants):
     """Tenants that each have a child key of their own, and so a view with columns like no other's."""
     tenants = [f"t{number}" for number in range(n_tenants)]
