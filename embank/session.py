@@ -3,6 +3,7 @@
 import contextlib
 import contextvars
 import functools
+import gc
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -76,6 +77,12 @@ def brief_plans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def free_finished_work(spark: SparkSession) -> None:
+    """Let go of the plans, broadcasts and shuffles of earlier jobs, which Spark keeps until a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the small jobs of one fill the gaps of another. Returns their results."""
     # Each wrapper holds one copy of the thread's Spark properties, which running queries write to and must not share.
