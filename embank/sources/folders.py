@@ -58,16 +58,23 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
-    """Create a new folder, refusing an existing one. It goes when the application ends or the result is called."""
+def make_own_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Create a new folder, refusing an existing one. It goes only when the result is called."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
+    return lambda: file_system.delete(path, True)
+
+
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """As :func:`make_own_folder`, but the folder goes at the latest when the application ends."""
+    remove = make_own_folder(spark, location)
+    file_system, path = _resolve(spark, location)
     file_system.deleteOnExit(path)
 
     def release() -> None:
-        file_system.delete(path, True)
+        remove()
         file_system.cancelDeleteOnExit(path)
 
     return release

@@ -1,6 +1,8 @@
 """A keyed Parquet table for streams to upsert into."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +10,16 @@ from pyspark.sql.types import StructType
 
 from embank.functions.binding import constant
 from embank.operators.ordering import first_per_key
-from embank.sources.folders import folder_column, list_below
+from embank.session import side_by_side
+from embank.sources.folders import folder_column, list_below, make_own_folder
 from embank.sources.journal import Journal
 from embank.sources.scratch import distinct_keys, metadata_frame, stage
-from embank.sources.writers import replacing
+from embank.sources.writers import appending, replacing
 
 ROWS_PER_BUCKET = 10_000
 
 _PARTITION = ("owner", "bucket")
+_BUCKETS = "owner=*/bucket=*"
 _SIZES = "owner string, buckets bigint"
 
 # The number of buckets of each owner that has more than one.
@@ -29,6 +33,10 @@ class UpsertTable:
     the source or tenant in the first key column, and by a hash of the second. An upsert reads and rewrites only the
     buckets of its own rows. An owner's buckets are doubled whenever one would pass ``rows_per_bucket``, so the cost of
     a change does not grow with the table.
+
+    Spark replaces a bucket by removing its folder and then moving the new one in. Old buckets are therefore copied
+    beside the table for the time of a write. If a job is lost between the two steps, the copy stands in for the missing
+    bucket until the next upsert restores it. After that, what the lost job left in ``_layout/copies`` may be removed.
     """
 
     def __init__(
@@ -48,25 +56,39 @@ class UpsertTable:
         self._precedence = precedence
         self._rows_per_bucket = rows_per_bucket
         self._owner = folder_column(F.col(key[0]))
+        self._copies = f"{root}/_layout/copies"
         self._growth = Journal(spark, f"{root}/_layout/buckets", _SIZES, ["owner", "buckets"])
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self._scan(list_below(self._spark, self._root, "owner=*/bucket=*"), self._sizes())
+        return self._stored(list_below(self._spark, self._root, _BUCKETS), self._sizes())
 
     def matching(self, probes: DataFrame) -> DataFrame:
         """The rows that agree with one of ``probes``, whose columns are the first two or more of the key."""
-        return self._buckets_of(probes, self._sizes()).join(probes, probes.columns, "left_semi")
+        sizes = self._sizes()
+        return self._stored(self._buckets_of(probes, sizes), sizes).join(probes, probes.columns, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys, and replace the stored rows that they take precedence over."""
         arrived, sizes = stage(rows.select(*self._columns)), self._sizes()
-        merged = arrived.union(self._buckets_of(arrived, sizes))
-        if grown := self._outgrown(merged, sizes):
+        if stand_ins := self._stand_ins():
+            self._write(self._winners(self._scan(self._copies, stand_ins, sizes)), sizes)
+        touched = self._buckets_of(arrived, sizes)
+        merged = arrived.union(self._scan(self._root, touched, sizes))
+        grown, release = side_by_side(
+            self._spark, partial(self._outgrown, merged, sizes), partial(self._copy, touched, sizes)
+        )
+        if grown:
+            release()
             self._split(sizes, grown)
             sizes |= grown
-            merged = arrived.union(self._buckets_of(arrived, sizes))
-        self._write(first_per_key(merged, self._key, F.desc_nulls_last(self._precedence)), sizes)
+            touched = self._buckets_of(arrived, sizes)
+            merged, release = arrived.union(self._scan(self._root, touched, sizes)), self._copy(touched, sizes)
+        self._write(self._winners(merged), sizes)
+        release()
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._key, F.desc_nulls_last(self._precedence))
 
     def _sizes(self) -> _Sizes:
         return dict(sorted(self._growth.read().collect()))
@@ -87,11 +109,30 @@ class UpsertTable:
 
     def _split(self, sizes: _Sizes, grown: _Sizes) -> None:
         """Fill the new buckets, record their number, and only then take the moved rows out of the old ones."""
-        rows = stage(self._scan(self._folders(grown), sizes))
+        old = self._folders(grown)
+        rows = stage(self._scan(self._root, old, sizes))
         moves = self._place(grown)["bucket"] >= self._n_buckets(sizes)
         self._write(rows.where(moves), grown)
         self._growth.add(metadata_frame(self._spark, (dict(owner=o, buckets=n) for o, n in grown.items()), _SIZES))
+        release = self._copy(old, grown)
         self._write(rows.where(~moves), grown)
+        release()
+
+    def _copy(self, folders: set[str], sizes: _Sizes) -> Callable[[], None]:
+        """Copy buckets that are about to be replaced. The result drops the copy, and is for after a good write only."""
+        if not folders:
+            return lambda: None
+        location = f"{self._copies}/_copy={uuid.uuid4().hex}"
+        release = make_own_folder(self._spark, location)
+        rows = self._scan(self._root, folders, sizes).withColumns(self._place(sizes))
+        appending(rows, *_PARTITION).parquet(location)
+        return release
+
+    def _stand_ins(self) -> set[str]:
+        """The copies of the buckets that the table lacks. Copies from several lost jobs merge like any rows."""
+        copies = list_below(self._spark, self._copies, f"_copy=*/{_BUCKETS}")
+        present = list_below(self._spark, self._root, _BUCKETS) if copies else set()
+        return {copy for copy in copies if copy.partition("/")[2] not in present}
 
     def _write(self, rows: DataFrame, sizes: _Sizes) -> None:
         replacing(rows.withColumns(self._place(sizes)).hint("rebalance", *_PARTITION), *_PARTITION).parquet(self._root)
@@ -99,15 +140,19 @@ class UpsertTable:
     def _folders(self, owners: Iterable[str]) -> set[str]:
         return list_below(self._spark, self._root, f"owner={{{','.join(owners)}}}/bucket=*")
 
-    def _buckets_of(self, rows: DataFrame, sizes: _Sizes) -> DataFrame:
+    def _buckets_of(self, rows: DataFrame, sizes: _Sizes) -> set[str]:
         touched = distinct_keys(rows.withColumns(self._place(sizes)), *_PARTITION)
-        wanted = {f"owner={owner}/bucket={bucket}" for owner, bucket in touched}
-        return self._scan(self._folders(dict(touched)) & wanted, sizes)
+        return self._folders(dict(touched)) & {f"owner={owner}/bucket={bucket}" for owner, bucket in touched}
+
+    def _stored(self, folders: set[str], sizes: _Sizes) -> DataFrame:
+        """The rows of some buckets, and of any that are missing."""
+        rows, stand_ins = self._scan(self._root, folders, sizes), self._stand_ins()
+        return rows.union(self._winners(self._scan(self._copies, stand_ins, sizes))) if stand_ins else rows
 
-    def _scan(self, folders: set[str], sizes: _Sizes) -> DataFrame:
-        """The rows of some buckets, without the copies that an interrupted split has left in the wrong one."""
+    def _scan(self, base: str, folders: set[str], sizes: _Sizes) -> DataFrame:
+        """The rows of some buckets, without those that an interrupted split has left in the wrong one."""
         if not folders:
             return metadata_frame(self._spark, [], self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, owner string, bucket bigint").option("basePath", self._root)
-        stored = reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        reader = self._spark.read.schema(f"{self._schema}, _copy string, owner string, bucket bigint")
+        stored = reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders))
         return stored.where(F.col("bucket") == self._place(sizes)["bucket"]).select(*self._columns)
