@@ -15,11 +15,12 @@ from embank.plans.load import load_source, read_registry, single_pair, store_typ
 from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views, stored_tenants
 from embank.plans.refresh import Locations, refresh_all
-from embank.plans.run import TENANTS_PER_WAVE, Run
+from embank.plans.run import TENANTS_PER_WAVE, Run, waves
 from embank.plans.view_refresh import refresh_views
 from embank.session import build_session
 from embank.sources.exports import read_documents, read_model_files
 from embank.sources.geojson import FeatureExport
+from embank.sources.scratch import scratch_scope
 from embank.sources.tables import read_table
 from embank.sources.warehouse import Warehouse
 
@@ -82,16 +83,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
 
 def _convert(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:
     """Write typed copies of the stored class tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = warehouse.tables.catalog(args.tenants)
-    store_typed_tables(warehouse, warehouse.records(tables), tables, declared_types(_model(spark, args)), run)
+    warehouse, types = Warehouse(spark, args.warehouse), declared_types(_model(spark, args))
+    for wave in waves(args.tenants or stored_tenants(warehouse)):
+        tables = warehouse.tables.catalog(wave)
+        with scratch_scope():
+            store_typed_tables(warehouse, warehouse.records(tables), tables, types, run)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace, _: Run) -> None:
     """Write the published layers as line-delimited GeoJSON."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tenants = args.tenants or stored_tenants(warehouse)
-    FeatureExport(spark, args.output).replace(warehouse.layers.rows(warehouse.layers.catalog(tenants)), tenants)
+    warehouse, export = Warehouse(spark, args.warehouse), FeatureExport(spark, args.output)
+    for wave in waves(args.tenants or stored_tenants(warehouse)):
+        with scratch_scope():
+            export.replace(warehouse.layers.rows(warehouse.layers.catalog(wave)), wave)
 
 
 def _consolidate(spark: SparkSession, args: argparse.Namespace, run: Run) -> None:

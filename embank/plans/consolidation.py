@@ -11,9 +11,10 @@ from embank.operators.model import Schemas
 from embank.operators.ordering import number_rows
 from embank.operators.quality import revision
 from embank.operators.records import RECORD_KEY, cell, one_per_id, record_candidates, route
-from embank.plans.run import Run
+from embank.plans.run import Run, waves
 from embank.sources.listing import TEXT, Table
-from embank.sources.scratch import scratch_scope, stage
+from embank.sources.scratch import distinct_keys, scratch_scope, stage
+from embank.sources.table_store import TableStore
 from embank.sources.warehouse import Warehouse
 
 # What a combined layer adds to the shared columns: whose copy a row is, and how many tenants have one.
@@ -31,6 +32,18 @@ def _winning_copies(held: DataFrame, documents: DataFrame, schemas: Schemas) ->
     return stage(dated.groupBy("_id").agg(winner, F.count("*").alias("n_copies")))
 
 
+def _published(store: TableStore) -> tuple[dict[tuple[str, str], dict[str, str]], DataFrame, DataFrame]:
+    """The shared columns by layer name and class, every ``(tenant, _id)``, and all rows, from one wave at a time."""
+    shared = defaultdict(lambda: {"gid": "bigint", "geom": TEXT, "_id": TEXT})
+    held, rows = store.typed_rows([], {"_id": TEXT}), store.rows([])
+    for wave in waves(sorted(tenant for (tenant,) in distinct_keys(store.listing(), "tenant"))):
+        layers = store.catalog(wave)
+        for layer in layers:
+            shared[layer.name, layer.origin] |= layer.columns
+        held, rows = held.union(store.typed_rows(layers, {"_id": TEXT})), rows.union(store.rows(layers))
+    return shared, held, rows.select("*", cell("_id"))
+
+
 def consolidate_layers(
     source: Warehouse, documents: DataFrame, schemas: Schemas, target: Warehouse, region: str, run: Run
 ) -> None:
@@ -40,13 +53,9 @@ def consolidate_layers(
     doc_id, doc)`` wins, and of equal ones that of the greatest tenant. A combined layer has the columns of all layers
     of its name, its winners' own values and a new ``gid``. The region's earlier layers are replaced.
     """
-    published, shared = source.layers.catalog(), defaultdict(lambda: {"gid": "bigint", "geom": TEXT, "_id": TEXT})
-    for layer in published:
-        shared[layer.name, layer.origin] |= layer.columns
+    shared, held, rows = _published(source.layers)
     tables = [Table(region, name, columns | PROVENANCE, cls, run.day) for (name, cls), columns in shared.items()]
     with scratch_scope(), target.updating([region]) as update:
-        held = source.layers.typed_rows(published, {"_id": TEXT})
-        rows = source.layers.rows(published).select("*", cell("_id"))
         judged = rows.join(_winning_copies(held, documents, schemas), "_id", "left")
         numbered = number_rows(judged.where("winner IS NULL OR winner = tenant"), ["view_name"], ["_id"])
         own = {"gid": F.col("gid"), "_tenant": F.col("tenant"), "_copies": F.coalesce("n_copies", F.lit(1))}

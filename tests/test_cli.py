@@ -1,6 +1,7 @@
 """The commands, run on export files, and the warehouse that they leave behind."""
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from embank.operators.views import for_display
 from embank.plans.databases import publish_databases
 from embank.plans.run import Run
 from embank.sources.geojson import FeatureExport
+from embank.sources.table_store import TableStore
 from embank.sources.warehouse import Warehouse
 from tests import awkward, demo
 from tests.compare import assert_rows, files_in
@@ -152,6 +154,14 @@ def test_a_second_export_replaces_the_first(spark, root, warehouse):
     assert not file.parent.exists()
 
 
+@pytest.mark.parametrize("command", ["convert {model}", "export --output {root}/in_waves"])
+def test_commands_hold_the_definitions_of_one_wave_at_a_time(root, warehouse, monkeypatch, command):
+    monkeypatch.setattr("embank.plans.run.TENANTS_PER_WAVE", 1)
+    with mock.patch.object(TableStore, "catalog", autospec=True, side_effect=TableStore.catalog) as catalog:
+        _run(root, f"{command} --tenants demo other")
+    assert [call.args[1] for call in catalog.call_args_list] == [("demo",), ("other",)]
+
+
 def test_a_second_consolidation_replaces_the_first(spark, root, warehouse):
     command = "consolidate {source_registry} --exports {root} {model} --target {root}/regional --region all"
     _run(root, command)
