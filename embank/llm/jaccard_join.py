@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Exact copies collapse to one *node* per distinct text.
-2. Nodes are shuffled on their band hashes. Two nodes that share such a *bucket* are a candidate pair.
+2. Nodes are shuffled on their band hashes. Two nodes that share such a *bucket* are a candidate pair. Only the
+   texts of candidates are fetched.
 3. Candidates gather in *groups* around the fullest buckets. A large group gets a *core*, the n-grams that most of its
    members have. Jaccard distance obeys the triangle inequality, so the members within half the allowed distance of the
    core are all linked to each other. A flood of near copies is thus verified in linear time.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embank.functions.kernels import least_connected
-from embank.llm.frames import look_up, per_row, spare_name, whole_text
+from embank.llm.frames import per_row, spare_name, whole_text
 from embank.llm.minhash import Banding, jaccard, ngram_hashes, ngram_set, overlaps
 from embank.operators.components import connected_components
 from embank.operators.ordering import first_per_key, with_group_totals
@@ -68,6 +69,15 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return counted.withColumn("node", F.monotonically_increasing_id())
 
 
+def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each staged node's ``text``. Its first id and its length single out the few rows that have to be moved."""
+    sought = nodes.select(F.xxhash64("first_doc_id", "bytes").alias("clue"))
+    clued = docs.select("text", F.xxhash64("doc_id", F.octet_length(whole_text())).alias("clue"))
+    found = clued.join(sought, "clue", "left_semi")
+    bodies = found.select(_fingerprint().alias("fingerprint"), whole_text().cast("binary").alias("text"))
+    return first_per_key(bodies, ["fingerprint"], "fingerprint").join(nodes, "fingerprint")
+
+
 def _candidates(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes that share a bucket, each with its ``group``, its ``text`` and only the ``buckets`` that it shares."""
     members = texts.select("node", F.explode("buckets").alias("bucket"))
@@ -79,9 +89,7 @@ def _candidates(docs: DataFrame, texts: DataFrame) -> DataFrame:
     neighbours = homed.select(F.explode("buckets").alias("bucket"), "fullest").groupBy("bucket")
     leads = neighbours.agg(F.max("fullest")["bucket"].alias("group"))
     grouped = join_salted(homed.select("node", "buckets", "fullest.bucket"), leads, ["bucket"], "node").drop("bucket")
-    bodies = docs.select(_fingerprint().alias("fingerprint"), whole_text().cast("binary").alias("text"))
-    distinct_bodies = first_per_key(bodies, ["fingerprint"], "fingerprint")
-    return distinct_bodies.join(grouped.join(texts.drop("buckets"), "node"), "fingerprint")
+    return _with_text(stage(grouped.join(texts.drop("buckets"), "node")), docs)
 
 
 def _with_tightness(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,7 +163,9 @@ def _verify(tiles: DataFrame, similarity: Similarity, banding: Banding) -> DataF
         links = {"node": nodes, "root": nodes[least_connected(len(nodes), a, b)], "n_links": n_links.astype(np.int64)}
         return pa.table(links).filter(n_links > 0)
 
-    return tiles.groupBy("low", "high").applyInArrow(verify, "node bigint, root bigint, n_links bigint")
+    # Ranges hold about equally many rows, so full tiles get a task each and small ones share the rest evenly.
+    dealt = tiles.repartitionByRange("low", "high")
+    return dealt.groupBy("low", "high").applyInArrow(verify, "node bigint, root bigint, n_links bigint")
 
 
 def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
@@ -168,25 +178,25 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, banding: B
     return _verify(tiles.withColumns(corners), similarity, banding).union(among_tight)
 
 
-def _classified_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The fingerprint of every row, and ``(fingerprint, copies, n_links, leader)`` for each distinct text."""
+def _classified_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fingerprint of every row, the distinct texts with their ``component`` and ``precedence``, and their links.
+
+    The text with the least precedence leads its class.
+    """
     tune(docs.sparkSession)
     banding = Banding.for_recall(similarity.threshold, similarity.recall)
     signed = stage(_signed(docs, similarity.n, banding))
     texts = stage(_distinct_texts(signed))
     links = stage(_links(docs, texts, similarity, banding))
     edges = links.select(F.lit("").alias("tenant"), F.col("node").alias("a"), F.col("root").alias("b"))
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = texts.join(degrees, "node", "left").join(connected_components(edges), "node", "left")
-    members = linked.select(
+    classified = texts.join(connected_components(edges), "node", "left").select(
+        "node",
         "fingerprint",
-        "first_doc_id",
         "copies",
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"),
+        F.struct(F.isnull("first_doc_id").alias("nameless"), "first_doc_id", "fingerprint").alias("precedence"),
     )
-    precedence = F.struct(F.isnull("first_doc_id").alias("nameless"), "first_doc_id", "fingerprint")
-    return signed, stage(with_group_totals(stage(members), ["component"], ["fingerprint"], leader=("min", precedence)))
+    return signed, classified, links
 
 
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -199,20 +209,38 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     links only to texts of the same words. A text that is null or has no word links to nothing. A similarity right at
     the threshold is a link. Other columns are ignored, and an empty table gives no rows.
     """
-    signed, texts = _classified_texts(docs, similarity)
-    classes = texts.select("fingerprint", "copies", F.col("leader.first_doc_id").alias("class_id"), "n_links")
+    signed, texts, links = _classified_texts(docs, similarity)
+    linked = texts.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+    members = stage(linked.withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1))
+    led = stage(with_group_totals(members, ["component"], ["node"], leader=("min", "precedence")).drop("precedence"))
+    classes = led.select("fingerprint", "copies", F.col("leader.first_doc_id").alias("class_id"), "n_links")
     worded = join_skewed(signed, classes, ["fingerprint"], "copies").select("doc_id", "class_id", "n_links")
     return worded.union(signed.where(F.isnull("fingerprint")).select("doc_id", "doc_id", F.lit(0)))
 
 
+def _surplus(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(row, leads)`` for the ids and texts that have rows too many: all of them, or all but one if they lead."""
+    leaders = texts.groupBy("component").agg(F.min("precedence").alias("leader"))
+    rows = signed.where(F.isnotnull("fingerprint")).select("doc_id", "fingerprint", F.lit(False).alias("is_mark"))
+    marked = rows.union(leaders.select("leader.first_doc_id", "leader.fingerprint", F.lit(True)))
+    tallies = F.bool_or("is_mark").alias("leads"), F.count_if(~F.col("is_mark")).alias("repeats")
+    surplus = marked.groupBy("doc_id", "fingerprint").agg(*tallies).where("NOT leads OR repeats > 1")
+    return surplus.select(F.struct("doc_id", "fingerprint").alias("row"), "leads")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of :func:`jaccard_classes`, the one with the least ``doc_id``, nulls last.
 
-    Rows without a word are nobody's duplicate and all stay.
+    Rows without a word are nobody's duplicate and all stay. What goes is decided on ids and fingerprints. While that
+    list is small enough for Spark to broadcast, the rows that stay are not moved; beyond, they are shuffled once.
     """
-    _, texts = _classified_texts(docs, similarity)
-    leaders = texts.where("fingerprint = leader.fingerprint").select("fingerprint", "copies")
-    key, copies = spare_name(), spare_name()
-    has_word = whole_text().rlike(r"\S")
-    distinct = first_per_key(docs.where(has_word).withColumn(key, _fingerprint()), [key], F.asc_nulls_last("doc_id"))
-    return look_up(distinct, F.col(key), leaders, copies, "inner").drop(key, copies).union(docs.where(~has_word))
+    signed, texts, _ = _classified_texts(docs, similarity)
+    listed, key = spare_name(), spare_name()
+    surplus = stage(_surplus(signed, texts)).withColumnRenamed("row", listed)
+    keyed = docs.withColumn(key, F.struct("doc_id", _fingerprint().alias("fingerprint")))
+    kept = keyed.join(surplus.select(listed), F.col(key) == F.col(listed), "left_anti")
+    repeated_leaders = surplus.where("leads").select(listed)
+    if not repeated_leaders.isEmpty():
+        repeats = keyed.join(repeated_leaders, F.col(key) == F.col(listed), "left_semi")
+        kept = kept.union(first_per_key(repeats, [key], key))
+    return kept.drop(key)

@@ -76,6 +76,22 @@ def test_one_row_of_each_class_stays(spark, rows):
     assert_other_columns_kept(kept)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_rows_that_share_an_id_or_a_length_are_told_apart(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    text, other, third = prose("one", 90), prose("one", 90)[::-1], prose("three", 90)
+    staying = [(1, f"{text} a"), (1, f"{other} a"), (None, third), (1, None), (1, None), (2, " ")]
+    going = [(1, f"{text} a"), (2, f"{text} b"), (2, f"{text} b"), (None, f"{text} c"), (None, third)]
+    assert_rows(drop_near_duplicates(documents(session, staying + going)).select("doc_id", "text"), staying)
+
+
+def test_the_rows_that_stay_are_not_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [(doc_id, prose(doc_id % 40, 30)) for doc_id in range(50)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.5, 0.9), (0.95, 0.99), (1.0, 0.99)])
 def test_the_banding_reaches_the_recall_asked_for(threshold, recall):
     assert Banding.for_recall(threshold, recall).recall(threshold) >= recall
