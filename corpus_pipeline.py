@@ -5,6 +5,9 @@ as Parquet to the shared checkpoint folder, so a lost executor costs only a part
 return the columns that they were given, whatever else those are called, and an empty table passes through them all.
 """
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,24 @@ from embank.llm.jaccard_join import drop_near_duplicates
 from embank.llm.language_id import fit_language_model, keep_identified
 from embank.llm.queries import bpe_digests, read_corpus_table, training_mix
 from embank.llm.sanitising import sanitise
+from embank.session import free_finished_work
 from embank.sources.scratch import scratch_scope, stage_until_released
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _starting_afresh(step: Stage) -> Stage:
+    """A stage needs only the files of the one before, so it first frees the memory that this still holds."""
+
+    @functools.wraps(step)
+    def started(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        free_finished_work(spark)
+        return step(spark, docs, sf_dir)
+
+    return started
+
 
+@_starting_afresh
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language a model of the labelled ones cannot tell, such as null and empty texts.
 
@@ -24,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, fit_language_model(docs))
 
 
+@_starting_afresh
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of repeated rows, copies and near copies.
 
@@ -32,6 +51,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
+@_starting_afresh
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that give them away. Every row stays, and ``n_chars`` follows a changed text."""
     n_chars = F.when(F.size("spans") > 0, F.length("sanitised")).otherwise(F.col("n_chars"))
@@ -39,6 +59,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keeping_columns(docs, ["doc_id", "text", "n_chars"], lambda rows: sanitise(rows).withColumns(changes))
 
 
+@_starting_afresh
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document a row for every time that the training mix takes it: none, one or two.
 
@@ -47,6 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keeping_columns(docs, ["doc_id", "text", "source"], lambda rows: training_mix(rows).documents())
 
 
+@_starting_afresh
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every row, with their number and the digests of the ids and of the text they decode to.
 
