@@ -24,6 +24,7 @@ from embank.llm.frames import per_row, spare_name, whole_text
 from embank.llm.minhash import Banding, jaccard, ngram_hashes, ngram_set, overlaps
 from embank.operators.components import connected_components
 from embank.operators.ordering import first_per_key, with_group_totals
+from embank.operators.sieve import Sieve
 from embank.operators.skew import join_salted, join_skewed
 from embank.session import tune
 from embank.sources.scratch import stage
@@ -73,7 +74,7 @@ def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each staged node's ``text``. Its first id and its length single out the few rows that have to be moved."""
     sought = nodes.select(F.xxhash64("first_doc_id", "bytes").alias("clue"))
     clued = docs.select("text", F.xxhash64("doc_id", F.octet_length(whole_text())).alias("clue"))
-    found = clued.join(sought, "clue", "left_semi")
+    found = Sieve(sought, ["clue"]).passing(clued)
     bodies = found.select(_fingerprint().alias("fingerprint"), whole_text().cast("binary").alias("text"))
     return first_per_key(bodies, ["fingerprint"], "fingerprint").join(nodes, "fingerprint")
 
@@ -83,7 +84,7 @@ def _candidates(docs: DataFrame, texts: DataFrame) -> DataFrame:
     members = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = stage(members.groupBy("bucket").count().where("count > 1"))
     fullest = F.max(F.struct("count", "bucket")).alias("fullest")
-    seats = join_skewed(members, shared, ["bucket"], "count")
+    seats = join_skewed(Sieve(shared, ["bucket"]).passing(members), shared, ["bucket"], "count")
     homed = stage(seats.groupBy("node").agg(fullest, F.collect_list("bucket").alias("buckets")))
     # A near copy that misses its group's fullest bucket still finds it through the neighbours in its own.
     neighbours = homed.select(F.explode("buckets").alias("bucket"), "fullest").groupBy("bucket")

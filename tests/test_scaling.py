@@ -2,12 +2,20 @@
 
 from unittest import mock
 
+import pytest
+
+from embank.llm import jaccard_join
+from embank.operators.sieve import Sieve
 from embank.plans.load import load_tenants
 from embank.plans.run import Run
+from embank.sources.scratch import stage
 from embank.sources.warehouse import Warehouse
 from embank.sources.writers import replacing
 from tests import demo
 from tests.awkward import document
+from tests.compare import assert_rows, rows_of
+from tests.frames import frame
+from tests.llm.corpus import documents, prose
 
 MANY = [document(f"d{number}", "Desordre", designation=f"D{number}", geometry="POINT (1 1)") for number in range(1000)]
 
@@ -28,3 +36,42 @@ def _loaded(spark, schemas, folder):
 def test_a_load_shuffles_its_documents_once(spark, schemas, tmp_path):
     plan = _rows_written_by(lambda: _loaded(spark, schemas, tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") - plan.count("BroadcastExchange ") == 1
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session in which no table is small enough to be broadcast unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def _shuffled(rows):
+    """How many rows pass through shuffles while these are computed."""
+
+    def below(node):
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        deeper = sum(below(children.apply(at)) for at in range(children.size()))
+        return deeper + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_a_sieve_gives_the_rows_of_plain_joins_even_when_it_is_full(shuffling, monkeypatch, words):
+    monkeypatch.setattr("embank.operators.sieve.MAX_WORDS", words)
+    keys, key = [(name, number) for name in ("a", "b", None) for number in (*range(100), None)], ["word", "bits"]
+    rows, sought = (frame(shuffling, "word string, bits int", some * 2) for some in (keys, keys[::2]))
+    sieve = Sieve(sought, key)
+    assert_rows(sieve.matching(rows), rows_of(rows.join(sought, key, "left_semi")))
+    assert_rows(sieve.others(rows), rows_of(rows.join(sought, key, "left_anti")))
+
+
+def test_only_the_texts_of_candidates_are_shuffled(shuffling):
+    docs = documents(shuffling, [(doc_id, prose(doc_id, 30)) for doc_id in range(500)])
+    signed = docs.where("doc_id < 5").withColumn("fingerprint", jaccard_join._fingerprint())
+    nodes = stage(signed.selectExpr("doc_id AS first_doc_id", "octet_length(text) AS bytes", "fingerprint"))
+    fetched = jaccard_join._with_text(nodes, docs)
+    assert _shuffled(fetched) < 20 and fetched.count() == 5
