@@ -232,16 +232,17 @@ def _surplus(signed: DataFrame, texts: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of :func:`jaccard_classes`, the one with the least ``doc_id``, nulls last.
 
-    Rows without a word are nobody's duplicate and all stay. What goes is decided on ids and fingerprints. While that
-    list is small enough for Spark to broadcast, the rows that stay are not moved; beyond, they are shuffled once.
+    Rows without a word are nobody's duplicate and all stay. What goes is decided on ids and fingerprints. Only rows
+    whose id may be on that list are compared with it, and the others are not moved.
     """
     signed, texts, _ = _classified_texts(docs, similarity)
     listed, key = spare_name(), spare_name()
     surplus = stage(_surplus(signed, texts)).withColumnRenamed("row", listed)
-    keyed = docs.withColumn(key, F.struct("doc_id", _fingerprint().alias("fingerprint")))
+    sieve = Sieve(surplus.select(F.col(listed)["doc_id"].alias("doc_id")), ["doc_id"])
+    keyed = sieve.passing(docs).withColumn(key, F.struct("doc_id", _fingerprint().alias("fingerprint")))
     kept = keyed.join(surplus.select(listed), F.col(key) == F.col(listed), "left_anti")
     repeated_leaders = surplus.where("leads").select(listed)
     if not repeated_leaders.isEmpty():
         repeats = keyed.join(repeated_leaders, F.col(key) == F.col(listed), "left_semi")
         kept = kept.union(first_per_key(repeats, [key], key))
-    return kept.drop(key)
+    return kept.drop(key).union(sieve.stopped(docs))

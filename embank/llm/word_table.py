@@ -59,15 +59,27 @@ def _is_common(table: DataFrame, max_bytes: int) -> Column:
     return (size <= _MAX_ENTRY_BYTES) & (F.col("count") > too_rare)
 
 
+def _ranked_words(texts: pa.Array, common_words: pa.ChunkedArray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each slice of a batch: its words, their ranks among the common ones or 0, and the words before each text.
+
+    Splitting needs many times the memory of its input, and so goes by slices. The common words are hashed only once.
+    """
+    slices = [split_batch(some) for (some,) in row_slices(texts)]
+    places, first = pc.index_in(pa.chunked_array([words for words, _ in slices], pa.string()), common_words), 0
+    pa.default_memory_pool().release_unused()
+    for words, word_offsets in slices:
+        yield words, places.slice(first, len(words)).fill_null(-1).to_numpy() + 1, word_offsets
+        first += len(words)
+
+
 def _rare_word_ids(docs: DataFrame, rare_table: DataFrame, common: Broadcast) -> DataFrame:
     """For each document that has rare words: its key, and the ids of those words in order of position."""
 
     @F.arrow_udf("array<string>")
-    def rare_words(texts: pa.Array) -> pa.Array:
-        words, word_offsets = split_batch(texts)
-        is_rare = pc.invert(pc.is_in(words, common.value["word"]))
-        rare_before = offsets_of(is_rare.to_numpy(zero_copy_only=False))
-        return as_lists(words.filter(is_rare), rare_before[word_offsets])
+    def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for words, ranks, word_offsets in _ranked_words(texts, common.value["word"]):
+                yield as_lists(words.filter(ranks == 0), offsets_of(ranks == 0)[word_offsets])
 
     listed = docs.select(document_key().alias("key"), rare_words(whole_text()).alias("words"))
     wanted = listed.select("key.*", F.posexplode_outer("words").alias("position", "word"))
@@ -99,10 +111,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_bytes: int = MAX
     rare = stage(_rare_word_ids(docs, table.where(~is_common), common))
 
     @F.arrow_udf("binary")
-    def word_ranks(texts: pa.Array) -> pa.Array:
+    def word_ranks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Each word's rank among the common ones, or 0. This is far less to shuffle than the text or its ids."""
-        words, word_offsets = split_batch(texts)
-        return pack_numbers(pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1, word_offsets)
+        for texts in batches:
+            yield from (pack_numbers(*ranked) for _, *ranked in _ranked_words(texts, common.value["word"]))
 
     @F.arrow_udf("array<int>")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -1,10 +1,14 @@
 """How much the jobs move, write and hold. All documents, the broken ones too, are made up for the tests."""
 
+import tracemalloc
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from embank.llm import jaccard_join
+from embank.llm.tokenizing import split_batch
+from embank.llm.word_table import _ranked_words
 from embank.operators.sieve import Sieve
 from embank.plans.load import load_tenants
 from embank.plans.run import Run
@@ -75,3 +79,24 @@ def test_only_the_texts_of_candidates_are_shuffled(shuffling):
     nodes = stage(signed.selectExpr("doc_id AS first_doc_id", "octet_length(text) AS bytes", "fingerprint"))
     fetched = jaccard_join._with_text(nodes, docs)
     assert _shuffled(fetched) < 20 and fetched.count() == 5
+
+
+def test_dropping_duplicates_moves_only_the_suspects(shuffling):
+    docs = documents(shuffling, [(doc_id, prose(doc_id % 495, 30)) for doc_id in range(500)])
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert _shuffled(kept) < 20 and kept.count() == 495
+
+
+def test_ranking_a_batch_takes_far_less_memory_than_splitting_it_whole():
+    texts, common = pa.array(["one two three four " * 100] * 4000), pa.chunked_array([[" two", " one"]])
+
+    def peak(work):
+        tracemalloc.start()
+        try:
+            return work(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    _, whole = peak(lambda: split_batch(texts))
+    found, sliced = peak(lambda: sum((ranks == 1).sum() for _, ranks, _ in _ranked_words(texts, common)))
+    assert found == 400_000 and sliced < whole / 4
