@@ -11,7 +11,10 @@ from embank.llm.tokenizing import split_batch
 from embank.llm.word_table import _ranked_words
 from embank.operators.sieve import Sieve
 from embank.plans.load import load_tenants
+from embank.plans.merge import merge_changes
+from embank.plans.publish import publish_views
 from embank.plans.run import Run
+from embank.plans.view_patch import Patch
 from embank.sources.scratch import stage
 from embank.sources.warehouse import Warehouse
 from embank.sources.writers import replacing
@@ -100,3 +103,14 @@ def test_ranking_a_batch_takes_far_less_memory_than_splitting_it_whole():
     _, whole = peak(lambda: split_batch(texts))
     found, sliced = peak(lambda: sum((ranks == 1).sum() for _, ranks, _ in _ranked_words(texts, common)))
     assert found == 400_000 and sliced < whole / 4
+
+
+def test_finding_edited_records_shuffles_no_others(shuffling, schemas, tmp_path):
+    warehouse, coding = _loaded(shuffling, schemas, tmp_path), demo.coding(shuffling)
+    publish_views(warehouse, coding, Run())
+    changes = demo.changes(shuffling, (1, document("d1", "Desordre", designation="new")))
+    merge_changes(warehouse, changes, demo.registry(shuffling), schemas, Run())
+    with mock.patch("embank.plans.view_patch.stage", wraps=stage) as staging:
+        Patch(warehouse, warehouse.updating(["demo"]), {"demo"}, coding, Run())
+    versions = staging.call_args_list[0].args[0]
+    assert _shuffled(versions) < 20 and versions.count() == 2
