@@ -9,6 +9,7 @@ import pytest
 from embank.llm import jaccard_join
 from embank.llm.tokenizing import split_batch
 from embank.llm.word_table import _ranked_words
+from embank.operators.changes import current_documents
 from embank.operators.sieve import Sieve
 from embank.plans.load import load_tenants
 from embank.plans.merge import merge_changes
@@ -114,3 +115,8 @@ def test_finding_edited_records_shuffles_no_others(shuffling, schemas, tmp_path)
         Patch(warehouse, warehouse.updating(["demo"]), {"demo"}, coding, Run())
     versions = staging.call_args_list[0].args[0]
     assert _shuffled(versions) < 20 and versions.count() == 2
+
+
+def test_current_documents_leave_the_unchanged_ones_where_they_are(shuffling):
+    current = current_documents(demo.documents(shuffling, MANY), demo.changes(shuffling, (1, ("d1", None))))
+    assert _shuffled(current) < 20 and current.count() == 2 * len(MANY) - 1
