@@ -16,6 +16,7 @@ from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views
 from embank.plans.run import Run
 from embank.plans.view_patch import Patch
+from embank.sources.listing import Table
 from embank.sources.scratch import stage
 from embank.sources.warehouse import Warehouse
 from embank.sources.writers import replacing
@@ -120,3 +121,13 @@ def test_finding_edited_records_shuffles_no_others(shuffling, schemas, tmp_path)
 def test_current_documents_leave_the_unchanged_ones_where_they_are(shuffling):
     current = current_documents(demo.documents(shuffling, MANY), demo.changes(shuffling, (1, ("d1", None))))
     assert _shuffled(current) < 20 and current.count() == 2 * len(MANY) - 1
+
+
+def test_a_shared_write_looks_up_only_each_tables_own_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), None)
+    tables = [Table("demo", name, {name: "string"}, "test", "2025-01-01") for name in "ab"]
+    rows = [("demo", name, {"a": "1", "b": "2"}) for name in "ab"]
+    with warehouse.updating(["demo"]) as update:
+        cells = frame(spark, "tenant string, cls string, cells map<string,string>", rows)
+        update.replace(warehouse.tables, cells, tables)
+    assert sorted(warehouse.tables.rows().collect()) == [("demo", "a", {"a": "1"}), ("demo", "b", {"b": "2"})]
