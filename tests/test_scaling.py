@@ -131,3 +131,11 @@ def test_a_shared_write_looks_up_only_each_tables_own_columns(spark, tmp_path):
         cells = frame(spark, "tenant string, cls string, cells map<string,string>", rows)
         update.replace(warehouse.tables, cells, tables)
     assert sorted(warehouse.tables.rows().collect()) == [("demo", "a", {"a": "1"}), ("demo", "b", {"b": "2"})]
+
+
+def test_a_merge_finds_the_changed_records_without_shuffling_the_others(shuffling, schemas, tmp_path):
+    warehouse, changes = _loaded(shuffling, schemas, tmp_path), demo.changes(shuffling, (1, ("d1", None)))
+    with mock.patch.object(warehouse.tables, "write", wraps=warehouse.tables.write) as write:
+        merge_changes(warehouse, changes, demo.registry(shuffling), schemas, Run())
+    merged = write.call_args.args[0]
+    assert _shuffled(merged) < 20 and merged.count() == len(MANY) - 1
