@@ -10,7 +10,7 @@ from embank.functions.text import fold
 from embank.operators.model import Schemas
 from embank.operators.ordering import number_rows
 from embank.operators.quality import revision
-from embank.operators.records import RECORD_KEY, cell, one_per_id, record_candidates, route
+from embank.operators.records import RECORD_KEY, one_per_id, record_candidates, route
 from embank.plans.run import Run, waves
 from embank.sources.listing import TEXT, Table
 from embank.sources.scratch import distinct_keys, scratch_scope, stage
@@ -35,13 +35,13 @@ def _winning_copies(held: DataFrame, documents: DataFrame, schemas: Schemas) ->
 def _published(store: TableStore) -> tuple[dict[tuple[str, str], dict[str, str]], DataFrame, DataFrame]:
     """The shared columns by layer name and class, every ``(tenant, _id)``, and all rows, from one wave at a time."""
     shared = defaultdict(lambda: {"gid": "bigint", "geom": TEXT, "_id": TEXT})
-    held, rows = store.typed_rows([], {"_id": TEXT}), store.rows([])
+    held, rows = store.typed_rows([], {"_id": TEXT}), store.identified_rows([])
     for wave in waves(sorted(tenant for (tenant,) in distinct_keys(store.listing(), "tenant"))):
         layers = store.catalog(wave)
         for layer in layers:
             shared[layer.name, layer.origin] |= layer.columns
-        held, rows = held.union(store.typed_rows(layers, {"_id": TEXT})), rows.union(store.rows(layers))
-    return shared, held, rows.select("*", cell("_id"))
+        held, rows = held.union(store.typed_rows(layers, {"_id": TEXT})), rows.union(store.identified_rows(layers))
+    return shared, held, rows
 
 
 def consolidate_layers(

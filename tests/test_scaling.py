@@ -139,3 +139,9 @@ def test_a_merge_finds_the_changed_records_without_shuffling_the_others(shufflin
         merge_changes(warehouse, changes, demo.registry(shuffling), schemas, Run())
     merged = write.call_args.args[0]
     assert _shuffled(merged) < 20 and merged.count() == len(MANY) - 1
+
+
+def test_the_ids_of_stored_rows_are_read_without_their_cells(spark, schemas, tmp_path):
+    ids = _loaded(spark, schemas, tmp_path).records().select("_id")
+    assert "ReadSchema: struct<_id:string>" in ids._jdf.queryExecution().executedPlan().toString()
+    assert ids.distinct().count() == len(MANY)
