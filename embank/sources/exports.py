@@ -14,16 +14,18 @@ from embank.sources.scratch import metadata_frame
 
 _FOLDER_PREFIX = "source_db="
 _KEYED_LINE = "doc_id string, doc string"
+# A gzip file is read by a single task, so none may grow large.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 50_000}
 
 
-def write_exports(documents: DataFrame, root: str, keyed: bool = False) -> None:
-    """Add ``documents(source_db, doc_id, doc)`` to the export folders as new files."""
+def write_exports(documents: DataFrame, root: str, keyed: bool = False, compressed: bool = False) -> None:
+    """Add ``documents(source_db, doc_id, doc)`` to the export folders as new files, gzipped if ``compressed``."""
     if keyed:
         line = F.to_json(F.struct("doc_id", "doc"))
     else:
         documents, line = documents.dropna(subset="doc"), F.regexp_replace("doc", r"[\r\n]", " ")
     lines = documents.select(folder_column(F.col("source_db")).alias("source_db"), line)
-    lines.write.mode("append").partitionBy("source_db").text(root)
+    lines.write.mode("append").options(**(_GZIP if compressed else {})).partitionBy("source_db").text(root)
 
 
 def _tag_with_source(lines: DataFrame, registry: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views
 from embank.plans.run import Run
 from embank.plans.view_patch import Patch
+from embank.sources import exports
 from embank.sources.listing import Table
 from embank.sources.scratch import stage
 from embank.sources.warehouse import Warehouse
@@ -145,3 +146,10 @@ def test_the_ids_of_stored_rows_are_read_without_their_cells(spark, schemas, tmp
     ids = _loaded(spark, schemas, tmp_path).records().select("_id")
     assert "ReadSchema: struct<_id:string>" in ids._jdf.queryExecution().executedPlan().toString()
     assert ids.distinct().count() == len(MANY)
+
+
+def test_compressed_exports_are_small_and_keep_every_document(spark, tmp_path):
+    exported = demo.documents(spark, [*MANY, *demo.SKIPPED, ("none", None), ("broken", "é\r\n{")])
+    exports.write_exports(exported, str(tmp_path), keyed=True, compressed=True)
+    assert_rows(exports.read_documents(spark, str(tmp_path), demo.registry(spark), keyed=True), rows_of(exported))
+    assert sum(file.stat().st_size for file in tmp_path.glob("*/part-*")) < sum(len(doc) for _, doc in MANY) / 2
