@@ -153,3 +153,8 @@ def test_compressed_exports_are_small_and_keep_every_document(spark, tmp_path):
     exports.write_exports(exported, str(tmp_path), keyed=True, compressed=True)
     assert_rows(exports.read_documents(spark, str(tmp_path), demo.registry(spark), keyed=True), rows_of(exported))
     assert sum(file.stat().st_size for file in tmp_path.glob("*/part-*")) < sum(len(doc) for _, doc in MANY) / 2
+
+
+def test_stored_tables_are_compressed_tightly(spark, schemas, tmp_path):
+    _loaded(spark, schemas, tmp_path)
+    assert {file.suffixes[-2] for file in tmp_path.glob("tables/**/part-*")} == {".zstd"}
