@@ -11,6 +11,7 @@ from embank.llm.tokenizing import split_batch
 from embank.llm.word_table import _ranked_words
 from embank.operators.changes import current_documents
 from embank.operators.sieve import Sieve
+from embank.plans.databases import describe_databases, publish_databases
 from embank.plans.load import load_tenants
 from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views
@@ -158,3 +159,12 @@ def test_compressed_exports_are_small_and_keep_every_document(spark, tmp_path):
 def test_stored_tables_are_compressed_tightly(spark, schemas, tmp_path):
     _loaded(spark, schemas, tmp_path)
     assert {file.suffixes[-2] for file in tmp_path.glob("tables/**/part-*")} == {".zstd"}
+
+
+def test_the_values_of_a_database_are_counted_by_one_statement_on_numeric_keys(spark, schemas, tmp_path):
+    databases = publish_databases(_loaded(spark, schemas, tmp_path), ["demo"], "counted_")
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        described = describe_databases(spark, databases)
+    assert {kind for _, kind in spark.sql(*sql.call_args.args).dtypes} == {"int", "bigint"}
+    filled = described.where("n_values > 0").select("column_name", "n_values")
+    assert_rows(filled, [(name, len(MANY)) for name in ("_id", "designation", "geometry")])
