@@ -168,3 +168,13 @@ def test_the_values_of_a_database_are_counted_by_one_statement_on_numeric_keys(s
     assert {kind for _, kind in spark.sql(*sql.call_args.args).dtypes} == {"int", "bigint"}
     filled = described.where("n_values > 0").select("column_name", "n_values")
     assert_rows(filled, [(name, len(MANY)) for name in ("_id", "designation", "geometry")])
+
+
+def _most_records_in_a_task(job):
+    with mock.patch("embank.operators.records.DOCUMENTS_PER_TASK", 50):
+        records = _rows_written_by(job).where("table = 'desordre'")
+    return max(row["count"] for row in records.selectExpr("spark_partition_id() AS at").groupBy("at").count().collect())
+
+
+def test_the_tasks_of_a_load_stay_small(spark, schemas, tmp_path):
+    assert _most_records_in_a_task(lambda: _loaded(spark, schemas, tmp_path)) < 80
