@@ -12,7 +12,7 @@ from embank.llm.word_table import _ranked_words
 from embank.operators.changes import current_documents
 from embank.operators.sieve import Sieve
 from embank.plans.databases import describe_databases, publish_databases
-from embank.plans.load import load_tenants
+from embank.plans.load import load_source, load_tenants
 from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views
 from embank.plans.run import Run
@@ -178,3 +178,8 @@ def _most_records_in_a_task(job):
 
 def test_the_tasks_of_a_load_stay_small(spark, schemas, tmp_path):
     assert _most_records_in_a_task(lambda: _loaded(spark, schemas, tmp_path)) < 80
+
+
+def test_the_load_of_a_single_source_spreads_over_small_tasks(spark, schemas, tmp_path):
+    warehouse, exported = Warehouse(spark, str(tmp_path), None), demo.documents(spark, MANY)
+    assert _most_records_in_a_task(lambda: load_source(warehouse, exported, "db_demo", "demo", schemas, Run())) < 80
