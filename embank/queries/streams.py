@@ -30,7 +30,7 @@ def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = exports.to_documents(exports.stream_lines(spark, inbox, data.registry), keyed=True)
     replay(
         data.documents,
-        lambda rows: exports.write_exports(rows, inbox, keyed=True),
+        lambda rows: exports.write_exports(rows, inbox, keyed=True, compressed=True),
         lambda: start_loading(documents, warehouse, data.registry, data.schemas, schedule),
     )
     tables = warehouse.records().groupBy(*TABLE_KEY)

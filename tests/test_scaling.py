@@ -17,6 +17,7 @@ from embank.plans.merge import merge_changes
 from embank.plans.publish import publish_views
 from embank.plans.run import Run
 from embank.plans.view_patch import Patch
+from embank.queries import streams
 from embank.sources import exports
 from embank.sources.listing import Table
 from embank.sources.scratch import stage
@@ -183,3 +184,10 @@ def test_the_tasks_of_a_load_stay_small(spark, schemas, tmp_path):
 def test_the_load_of_a_single_source_spreads_over_small_tasks(spark, schemas, tmp_path):
     warehouse, exported = Warehouse(spark, str(tmp_path), None), demo.documents(spark, MANY)
     assert _most_records_in_a_task(lambda: load_source(warehouse, exported, "db_demo", "demo", schemas, Run())) < 80
+
+
+def test_a_replay_delivers_its_exports_compressed(spark, tables_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_folder", lambda _, purpose: str(tmp_path))
+    monkeypatch.setattr(streams, "replay", lambda archive, deliver, start: deliver(archive))
+    streams.stream_load_exports(spark, tables_dir("awkward"))
+    assert {file.suffix for file in tmp_path.glob("*/part-*")} == {".gz"}
