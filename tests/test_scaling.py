@@ -5,11 +5,13 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from embank.llm import jaccard_join
 from embank.llm.tokenizing import split_batch
 from embank.llm.word_table import _ranked_words
 from embank.operators.changes import current_documents
+from embank.operators.records import deal_to_tenants
 from embank.operators.sieve import Sieve
 from embank.plans.databases import describe_databases, publish_databases
 from embank.plans.load import load_source, load_tenants
@@ -186,6 +188,18 @@ def test_the_load_of_a_single_source_spreads_over_small_tasks(spark, schemas, tm
     assert _most_records_in_a_task(lambda: load_source(warehouse, exported, "db_demo", "demo", schemas, Run())) < 80
 
 
+def test_a_task_of_a_load_gets_fewer_documents_when_they_are_large(spark):
+    def export(source, n_documents, length):
+        return spark.range(n_documents).selectExpr(f"'{source}'", "string(id)", f"repeat('x', {length})")
+
+    exported = export("db_small", 100_000, 10).union(export("db_large", 2000, 100_000)).union(export("db", 5, "NULL"))
+    sources = {"large": "db_large", "null": "db", "small": "db_small"}
+    dealt = deal_to_tenants(exported.toDF("source_db", "doc_id", "doc"), sources)
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.octet_length("doc"))).collect()
+    _, counts, sizes = zip(*tasks)
+    assert sum(counts) == 102_005 and max(sizes) < 40_000_000
+
+
 def test_a_replay_delivers_its_exports_compressed(spark, tables_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "scratch_folder", lambda _, purpose: str(tmp_path))
     monkeypatch.setattr(streams, "replay", lambda archive, deliver, start: deliver(archive))
