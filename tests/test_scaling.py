@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from embank.llm import jaccard_join
 from embank.llm.tokenizing import split_batch
 from embank.llm.word_table import _ranked_words
+from embank.operators import quality
 from embank.operators.changes import current_documents
 from embank.operators.records import deal_to_tenants
 from embank.operators.sieve import Sieve
@@ -200,6 +201,20 @@ def test_a_task_of_a_load_gets_fewer_documents_when_they_are_large(spark):
     assert sum(counts) == 102_005 and max(sizes) < 40_000_000
 
 
+def test_the_copies_of_a_document_are_all_counted_but_swell_no_task(spark, schemas, tmp_path):
+    copies = spark.range(20_000).crossJoin(demo.documents(spark, [MANY[0], ("none", None)])).drop("id")
+    exported = demo.documents(spark, [*MANY, MANY[1], document("D0", "Desordre", designation="wins")]).union(copies)
+    warehouse, run = Warehouse(spark, str(tmp_path), None), Run()
+    with mock.patch.object(quality, "records_and_outcomes", wraps=quality.records_and_outcomes) as parse:
+        load_source(warehouse, exported, "db_demo", "demo", schemas, run)
+    tasks = parse.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 200
+    logged = warehouse.manifest.read(run.id).select("status", "n_docs", "n_repeats")
+    assert_rows(logged, [("loaded", len(MANY) + 1, 20_001), ("malformed", 1, 19_999)])
+    stored = warehouse.table("demo", "desordre")
+    assert stored.count() == len(MANY) and stored.where("_id = 'd0'").first().designation == "wins"
+
+
 def test_a_replay_delivers_its_exports_compressed(spark, tables_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(streams, "scratch_folder", lambda _, purpose: str(tmp_path))
     monkeypatch.setattr(streams, "replay", lambda archive, deliver, start: deliver(archive))
